@@ -77,6 +77,22 @@ def place_in_run(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def distance_order(groups: np.ndarray, distances: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The order by small non-negative ``groups``, then non-negative ``distances``, then ``ties``.
+
+    Sorting plain integers is many times faster than ``lexsort``. So the group, the distance's leading bits
+    and the position are packed into one, and only elements that agree in the first two are compared in full.
+    """
+    position_bits, group_bits = len(groups).bit_length(), int(groups.max(initial=0)).bit_length()
+    leading = distances.view(np.int64) >> (group_bits + position_bits)
+    packed = np.sort(groups.astype(np.int64) << (63 - group_bits) | leading << position_bits | np.arange(len(groups)))
+    order, equal = packed & ((1 << position_bits) - 1), np.diff(packed >> position_bits) == 0
+    unsure = np.flatnonzero(np.append(equal, False) | np.append(False, equal))
+    close = order[unsure]
+    order[unsure] = close[np.lexsort((ties[close], distances[close], groups[close]))]
+    return order
+
+
 def concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and size, joined."""
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.functions.arrays import coordinates, with_vector
@@ -228,6 +228,13 @@ def model_crosstab(predictions: DataFrame) -> DataFrame:
     return counts.withColumn("fraction_of_a", share)
 
 
+def label_agreement(predictions: DataFrame, curated: str) -> DataFrame:
+    """How each model's labels divide the cells of each class in the column ``curated``."""
+    grouped = predictions.dropna(subset=curated).groupBy("model", curated, "predicted_labels")
+    counts = grouped.agg(F.expr("count(*) AS n_cells"), F.expr("avg(conf_score) AS mean_conf_score"))
+    return counts.withColumn("fraction", F.col("n_cells") / F.sum("n_cells").over(Window.partitionBy("model", curated)))
+
+
 def with_annotation_columns(cells: DataFrame, annotations: DataFrame, models: Sequence[str]) -> DataFrame:
     """Add a column ``<model>_<field>`` to ``cells`` for each model and each field of ``annotations``."""
     fields = [name for name in annotations.columns if name not in ("cell_id", "model")]

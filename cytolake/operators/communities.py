@@ -23,12 +23,14 @@ from cytolake.config import ClusteringConfig
 from cytolake.functions.arrays import flat, lengths, to_lists
 from cytolake.functions.values import array_literal
 from cytolake.operators.graph import BlockGraph, block_graph
-from cytolake.operators.local_moving import Subgraph, first_members, settle
+from cytolake.operators.local_moving import Subgraph, first_members
 from cytolake.runtime import lookup, materialize, spread
 
 # Each iteration starts again at the cells, from the communities of the one before.
 ITERATIONS = 2
-MAX_TASK_EDGES = 300_000
+# One refinement shrinks a graph only about fourfold, which would not repay a level's shuffles.
+REFINEMENTS_PER_LEVEL = 3
+MAX_TASK_EDGES = 500_000
 # The over-clustering resolution for fewer than so many cells, and beyond.
 FINE_RESOLUTIONS = {5_000: 5.0, 20_000: 10.0, 40_000: 15.0, 100_000: 20.0, 200_000: 25.0, math.inf: 30.0}
 
@@ -120,21 +122,25 @@ def _iterate(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int) -
     """Climb the hierarchy once, and return every cell's ``(run, node, community)``."""
     n_blocks, memberships = graph.n_blocks, []
     while True:
-        parts = materialize(graph.step(state, lambda nodes, seats: _group_block(nodes, seats, runs, seed), PARTS_SCHEMA))
+        group = functools.partial(_group_block, runs=runs, seed=seed, contracted=bool(memberships))
+        parts = materialize(graph.step(state, group, PARTS_SCHEMA))
         memberships.append(parts.selectExpr("run", "explode(members) AS member", "part"))
         nodes, edges = _contract(parts, memberships[-1])
-        sizes = parts.groupBy("run").agg(F.expr("sum(1 + size(targets)) AS size"))
-        size = sizes.agg(F.max("size")).first()[0] or 0
-        if size <= MAX_TASK_EDGES or n_blocks == 1:
+        # The parts list their edges to other blocks node by node, which bounds the contracted size from above.
+        if n_blocks == 1 or _largest_run(parts.selectExpr("run", "1 + size(targets) AS size")) <= MAX_TASK_EDGES:
             break
-        # From here on each clustering has its own graph. Nodes without edges are finished.
+        edges = materialize(edges)
+        linked = edges.selectExpr("run", "explode(array(src, dst)) AS node").distinct()
+        nodes = nodes.join(linked, ["run", "node"])
+        size = _largest_run(edges.selectExpr("run", "1 AS size"))
+        if size <= MAX_TASK_EDGES:
+            break
+        # From here on each clustering has its own graph. Nodes without edges are finished and stay behind.
         merged = max(2, MAX_TASK_EDGES * n_blocks // (2 * size))
         block = F.expr(f"int(run * {math.ceil(n_blocks / merged)} + block % {n_blocks} DIV {merged})")
         n_blocks = math.ceil(n_blocks / merged)
-        edges = materialize(edges.withColumnRenamed("run", "graph"))
-        linked = edges.selectExpr("graph", "explode(array(src, dst)) AS node").distinct()
-        nodes = nodes.withColumns({"graph": F.col("run"), "block": block}).join(linked, ["graph", "node"])
-        graph = block_graph(nodes, edges)
+        nodes = nodes.withColumns({"graph": F.col("run"), "block": block})
+        graph = block_graph(nodes, edges.withColumnRenamed("run", "graph"))
         state = _with_totals(graph.nodes.select("graph", "run", "node", "hub", "degree", "community"))
 
     by_run = [spread(table, "run", len(runs)).groupBy("run") for table in (nodes, edges)]
@@ -144,6 +150,10 @@ def _iterate(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int) -
     return functools.reduce(_hand_down, reversed(memberships), top)
 
 
+def _largest_run(sizes: DataFrame) -> int:
+    return sizes.groupBy("run").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0
+
+
 def _contract(parts: DataFrame, membership: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The graph whose nodes are the parts. A hub's part has rows from several blocks."""
     nodes = parts.groupBy("run", F.col("part").alias("node")).agg(
@@ -164,64 +174,78 @@ def _hand_down(labels: DataFrame, membership: DataFrame) -> DataFrame:
     return joined.selectExpr("run", "member AS node", "nvl(community, part) AS community")
 
 
-def _group_block(nodes: pa.Table, seats: pa.Table, runs: list[_Run], seed: int) -> pa.Table:
+def _group_block(nodes: pa.Table, seats: pa.Table, runs: list[_Run], seed: int, contracted: bool) -> pa.Table:
     """Move one block's nodes for every clustering, and describe the parts they form."""
-    block, nodes = nodes["block"][0].as_py(), nodes.sort_by("node")
+    block, nodes = nodes["block"][0], nodes.sort_by("node")
     ids = np.unique(seats["node"])
     own = np.searchsorted(ids, nodes["node"])
     sources, targets = np.repeat(own, lengths(nodes["targets"])), np.searchsorted(ids, flat(nodes["targets"]))
 
     results = []
-    for number in np.unique(seats["run"]):
-        run, state = runs[number], seats.filter(pc.field("run") == number).sort_by("node")
-        degree, hub = np.asarray(state["degree"]), np.asarray(state["hub"])
-        weights = flat(nodes["weights"]) if run.leiden else np.ones(len(targets))
+    for number in pc.unique(seats["run"]):
+        run, state = runs[number.as_py()], seats.filter(pc.equal(seats["run"], number)).sort_by("node")
+        weights = flat(nodes["weights"]) if run.leiden or contracted else np.ones(len(targets))
         # Hubs stay put, so that nodes of any block can join their parts.
-        movable = np.random.default_rng([seed, block]).permutation(own[~hub[own]])
-        subgraph = Subgraph(sources, targets, weights, degree, movable, run.penalty)
+        hub = np.asarray(state["hub"])
+        movable = np.random.default_rng([seed, block.as_py()]).permutation(own[~hub[own]])
+        graph = Subgraph(sources, targets, weights, np.asarray(state["degree"]), movable, run.penalty)
 
         known, first, community = np.unique(state["community"], return_index=True, return_inverse=True)
-        community = subgraph.move_nodes(community, np.asarray(state["total"])[first])
+        community = graph.move_nodes(community, np.asarray(state["total"])[first])
+        # A new community is named by the complement of a member's id, which no other block would choose.
         label = np.where(community < len(known), known.take(community, mode="clip"), ~ids[first_members(community)])
-        part = np.arange(len(ids))
-        if run.leiden:
-            part = subgraph.refine(community, hub | np.isin(part, own))
-        else:
-            part[own] = own[first_members(community[own])]
-
-        # Each edge is reported once: by its end that is not a hub, else by the smaller one.
-        reports = np.where(hub[sources] == hub[targets], sources < targets, hub[targets])
-        reports &= part[sources] != part[targets]
-        pairs, pair = np.unique((part[sources] * len(ids) + part[targets])[reports], return_inverse=True)
-        near, far = np.divmod(pairs, len(ids))
-        heads, n_members = np.unique(part[own], return_counts=True)
-        columns = {
-            "run": np.full(len(heads), number),
-            "block": np.full(len(heads), block, np.int32),
-            "part": ids[heads],
-            "community": label[heads],
-            "degree": np.bincount(part[own], degree[own])[heads],
-            "members": to_lists(ids[own[np.argsort(part[own])]], n_members),
-            "targets": to_lists(ids[far], np.bincount(near, minlength=len(ids))[heads]),
-        }
-        summed = np.bincount(pair, weights[reports]).astype(np.float64)
-        results.append(pa.table(columns | {"weights": to_lists(summed, lengths(columns["targets"]))}))
+        rows = _part_rows(graph, _parts(graph, community, own, hub, run.leiden), label, own, hub, ids)
+        n_parts = len(rows["part"])
+        results.append(pa.table({"run": pa.repeat(number, n_parts), "block": pa.repeat(block, n_parts), **rows}))
     return pa.concat_tables(results)
 
 
+def _parts(graph: Subgraph, community: np.ndarray, own: np.ndarray, hub: np.ndarray, leiden: bool) -> np.ndarray:
+    """For Louvain a part is all of a community that lies in the block; Leiden's parts are connected."""
+    part = np.arange(len(community))
+    if not leiden:
+        part[own] = own[first_members(community[own])]
+        return part
+    joinable = hub | np.isin(part, own)
+    for _ in range(REFINEMENTS_PER_LEVEL):
+        merged = graph.refine(community, joinable)
+        graph, part = graph.contract(merged), merged[part]
+    return part
+
+
+def _part_rows(
+    graph: Subgraph, part: np.ndarray, label: np.ndarray, own: np.ndarray, hub: np.ndarray, ids: np.ndarray
+) -> dict:
+    """Members and summed edges of each part. An edge is reported by its end that is no hub, else the smaller."""
+    near, far = graph.sources, graph.targets
+    folded = graph.contract(part, arcs=np.where(hub[near] == hub[far], near < far, hub[far]))
+    heads, n_members = np.unique(part[own], return_counts=True)
+    n_edges = np.bincount(folded.sources, minlength=len(ids))[heads]
+    return {
+        "part": ids[heads],
+        "community": label[heads],
+        "degree": np.bincount(part[own], graph.degree[own])[heads],
+        "members": to_lists(ids[own[np.argsort(part[own])]], n_members),
+        "targets": to_lists(ids[folded.targets], n_edges),
+        "weights": to_lists(folded.weights, n_edges),
+    }
+
+
 def _finish(nodes: pa.Table, edges: pa.Table, runs: list[_Run], seed: int) -> pa.Table:
-    """Settle one clustering's contracted graph, naming each community after its smallest node."""
+    """Run the remaining levels of one clustering's contracted graph; a community's smallest node names it."""
     nodes, edges = nodes.sort_by("node"), edges.sort_by([("src", "ascending"), ("dst", "ascending")])
     run, ids = runs[nodes["run"][0].as_py()], np.asarray(nodes["node"])
-    low, high = np.searchsorted(ids, edges["src"]), np.searchsorted(ids, edges["dst"])
-    community = settle(
-        np.concatenate([low, high]),
-        np.concatenate([high, low]),
-        np.tile(edges["weight"], 2),
-        np.asarray(nodes["degree"]),
-        np.asarray(nodes["community"]),
-        run.penalty,
-        run.leiden,
-        np.random.default_rng(seed),
-    )
-    return pa.table({"run": nodes["run"], "node": ids, "community": ids[first_members(community)]})
+    ends = [np.searchsorted(ids, edges[end]) for end in ("src", "dst")]
+    arcs = np.concatenate(ends), np.concatenate(ends[::-1]), np.tile(edges["weight"], 2)
+    order = np.random.default_rng(seed).permutation(len(ids))
+    graph = Subgraph(*arcs, np.asarray(nodes["degree"]), order, run.penalty)
+
+    community, head = first_members(nodes["community"]), np.arange(len(ids))
+    while True:
+        community = graph.move_nodes(community, np.bincount(community, graph.degree))[head]
+        part = graph.refine(community, np.ones(len(ids), bool)) if run.leiden else first_members(community)
+        if np.array_equal(part[head], head):
+            break
+        graph, head = graph.contract(part), part[head]
+    pieces = graph.connected_pieces(community)[head]
+    return pa.table({"run": nodes["run"], "node": ids, "community": ids[first_members(pieces)]})

@@ -50,7 +50,7 @@ def score_doublets(matrix: DataFrame, config: DoubletConfig) -> DataFrame:
     """
     matrix = with_source_file(matrix).select("cell_id", "source_file", "genes", "counts")
     shards, pool_sizes = _plan_shards(matrix)
-    points = materialize(_embed(matrix, shards, config))
+    points = materialize(_embed(matrix, shards, pool_sizes, config))
     ratio = config.sim_doublet_ratio
     k = {pool: round(int(math.sqrt(n) / 2 + 0.5) * (1 + ratio)) for pool, n in enumerate(pool_sizes)}
     # A profile's id is odd if it is synthetic.
@@ -111,7 +111,7 @@ def _plan_shards(matrix: DataFrame) -> tuple[list[tuple], list[int]]:
     return plans, pool_sizes
 
 
-def _embed(matrix: DataFrame, plans: list[tuple], config: DoubletConfig) -> DataFrame:
+def _embed(matrix: DataFrame, plans: list[tuple], pool_sizes: list[int], config: DoubletConfig) -> DataFrame:
     """Real and synthetic profiles in the principal components of their pool's real cells."""
     files = local_table(
         matrix.sparkSession, plans, "source_file string, first_pool int, first_shard int, n_shards int, per_pool int"
@@ -133,7 +133,8 @@ def _embed(matrix: DataFrame, plans: list[tuple], config: DoubletConfig) -> Data
 
     grams = shards.selectExpr("pool AS key", "origin", "gram AS numbers")
     grams = tree_sum(grams, max((plan[4] for plan in plans), default=1))
-    loadings = materialize(grams.mapInArrow(_pool_loadings, "pool int, loadings binary"))
+    fits = grams.mapInArrow(lambda batches: _pool_loadings(batches, pool_sizes), "pool int, loadings binary")
+    loadings = materialize(fits)
 
     def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +157,7 @@ def _variable_gene_panels(cells: DataFrame) -> DataFrame:
 
 def _standardize(counts: np.ndarray, scaling: np.ndarray) -> np.ndarray:
     """Rows of panel counts, followed by the cell's total, as clipped z-scores of their normalised logs."""
-    logs = np.log1p(counts[:, :-1] / counts[:, -1:] * TARGET_SUM)
+    logs = np.log1p(counts[:, :-1] / np.maximum(counts[:, -1:], np.finfo(float).tiny) * TARGET_SUM)
     return np.clip((logs - scaling[0]) / scaling[1], -SCALE_LIMIT, SCALE_LIMIT)
 
 
@@ -172,11 +173,15 @@ def _summarize_shard(cells: pa.Table, panel: pa.Table) -> pa.Table:
     return pa.table(dict(zip(address.column_names, address.columns)) | {k: [v.tobytes()] for k, v in arrays.items()})
 
 
-def _pool_loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pool_loadings(batches: Iterator[pa.RecordBatch], pool_sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Small pools get fewer components: further ones would only set each real cell apart from the rest."""
     for batch in batches:
-        grams = (np.frombuffer(numbers) for numbers in batch["numbers"].to_pylist())
-        fits = (leading_eigenpairs(gram.reshape((math.isqrt(len(gram)),) * 2), N_COMPONENTS) for gram in grams)
-        yield pa.record_batch({"pool": batch["key"], "loadings": [vectors.tobytes() for _, vectors in fits]})
+        loadings = []
+        for pool, numbers in zip(batch["key"].to_pylist(), batch["numbers"].to_pylist()):
+            gram = np.frombuffer(numbers)
+            n_genes, n_components = math.isqrt(len(gram)), min(N_COMPONENTS, math.isqrt(pool_sizes[pool]) // 2 + 1)
+            loadings.append(leading_eigenpairs(gram.reshape(n_genes, n_genes), n_components)[1].tobytes())
+        yield pa.record_batch({"pool": batch["key"], "loadings": loadings})
 
 
 def _simulate_and_project(shard: dict, config: DoubletConfig) -> pa.RecordBatch:
@@ -185,7 +190,7 @@ def _simulate_and_project(shard: dict, config: DoubletConfig) -> pa.RecordBatch:
     n_genes = scaling.shape[1]
     counts = np.frombuffer(shard["counts"]).reshape(-1, n_genes + 1)
     loadings = np.frombuffer(shard["loadings"]).reshape(n_genes, -1 if n_genes else 0)
-    rng = np.random.default_rng([config.seed, shard["shard"]])
+    rng = np.random.default_rng([config.seed, *ids[:1].view(np.uint64).tolist()])
     first = rng.choice(len(ids), round(len(ids) * config.sim_doublet_ratio))
     second = (first + 1 + rng.choice(max(len(ids) - 1, 1), len(first))) % max(len(ids), 1)
     profiles = np.vstack([counts, counts[first] + counts[second]])
@@ -219,7 +224,7 @@ def _threshold(histogram: pa.Table, config: DoubletConfig) -> pa.Table:
 def find_valley(density: np.ndarray) -> int | None:
     """Smooth a histogram until two peaks remain, and return the lowest bin between them if it is clear."""
     while True:
-        density = np.convolve(density, [0.25, 0.5, 0.25], mode="same")
+        density = np.convolve(np.pad(density, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
         padded = np.pad(density, 1)
         peaks = np.flatnonzero((density > padded[:-2]) & (density >= padded[2:]))
         if len(peaks) <= 2:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,9 @@ def connectivities(neighbors: DataFrame, n_neighbors: int) -> DataFrame:
         lambda rows: membership_strengths(to_matrix(rows["distances"]), n_neighbors),
         keep=["id", "neighbors", "distances"],
     )
-    arcs = weighted.selectExpr("id", "inline(arrays_zip(neighbors, distances, strengths)) AS (other, distance, strength)")
+    arcs = weighted.selectExpr(
+        "id", "inline(arrays_zip(neighbors, distances, strengths)) AS (other, distance, strength)"
+    )
     return arcs.groupBy(F.expr("least(id, other) AS src"), F.expr("greatest(id, other) AS dst")).agg(
         F.expr("min(distance) AS distance"),
         F.expr("sum(strength) - if(count(*) = 2, min(strength) * max(strength), 0) AS weight"),
@@ -70,11 +74,13 @@ class BlockGraph:
     total_degree: int
     total_strength: float
 
-    def step(self, state: DataFrame, update, schema: str) -> DataFrame:
+    def step(self, state: DataFrame, update: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``update(nodes, state)`` per block, with the ``(graph, node)`` state of all its seats."""
         nodes = spread(self.nodes.select("block", "node", "targets", "weights"), "block", self.n_blocks)
         seated = spread(self.seats.join(state, ["graph", "node"]).drop("graph"), "block", self.n_blocks)
-        return nodes.groupBy("block").cogroup(seated.groupBy("block")).applyInArrow(update, schema)
+        blocks = nodes.groupBy("block").cogroup(seated.groupBy("block"))
+        # Spark counts a function's parameters, and would take a bound or preset one for the group's key.
+        return blocks.applyInArrow(lambda nodes, seats: update(nodes, seats), schema)
 
 
 def block_graph(nodes: DataFrame, edges: DataFrame) -> BlockGraph:
@@ -109,6 +115,5 @@ def neighbor_graph(neighbors: DataFrame, edges: DataFrame) -> BlockGraph:
 
 
 def graph_of(neighbors: DataFrame, n_neighbors: int) -> BlockGraph:
-    """Weigh and partition neighbour lists in one go."""
-    neighbors = materialize(neighbors)
+    """Weigh and partition stored neighbour lists in one go."""
     return neighbor_graph(neighbors, materialize(connectivities(neighbors, n_neighbors)))

@@ -41,7 +41,7 @@ def umap_layout(graph: BlockGraph, n_components: int = 2, seed: int = 0) -> Data
         sample = collect_bounded(drawn, 4 * SAMPLED_CELLS, "sampled positions").sort_by("node")
         places = flat(sample["position"]).reshape(-1, n_components)
         stint = _Stint(number, seed, graph.n_nodes, np.asarray(sample["node"]), places)
-        moved = graph.step(positions, lambda nodes, seats: stint.run(nodes, seats), "node bigint, position array<float>")
+        moved = graph.step(positions, stint.run, "node bigint, position array<float>")
         positions = materialize(moved).withColumn("graph", F.lit(0))
     return positions.selectExpr("node AS id", "CAST(position AS array<double>) AS position")
 

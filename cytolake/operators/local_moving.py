@@ -2,50 +2,60 @@
 
 from __future__ import annotations
 
+import functools
 from collections import deque
+from dataclasses import dataclass
 
 import numpy as np
 
 MIN_GAIN = 1e-12
 
 
+@dataclass
 class Subgraph:
-    """Nodes numbered from 0. Only those in ``movable`` change community; the rest are context.
+    """Arcs between nodes numbered from 0. Only the ``movable`` ones change community, in that order.
 
     ``penalty`` is the resolution divided by the whole graph's total degree.
     """
 
-    def __init__(self, sources, targets, weights, degree, movable, penalty: float):
-        order = np.argsort(sources, kind="stable")
-        arcs = list(zip(targets[order].tolist(), weights[order].tolist()))
-        ends = np.cumsum(np.bincount(sources, minlength=len(degree))).tolist()
-        self.arcs = [arcs[start:end] for start, end in zip([0, *ends], ends)]
-        self.degree, self.movable, self.penalty = degree.tolist(), movable.tolist(), penalty
+    sources: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+    degree: np.ndarray
+    movable: np.ndarray
+    penalty: float
+
+    @functools.cached_property
+    def _arcs(self) -> list[list[tuple[int, float]]]:
+        order = np.argsort(self.sources, kind="stable")
+        arcs = list(zip(self.targets[order].tolist(), self.weights[order].tolist()))
+        ends = np.cumsum(np.bincount(self.sources, minlength=len(self.degree))).tolist()
+        return [arcs[start:end] for start, end in zip([0, *ends], ends)]
 
     def move_nodes(self, community: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Move nodes to the community with the best modularity gain until none gains.
 
         ``totals`` is each community's summed degree. A node better off alone gets a new number.
         """
-        community, totals = community.tolist(), totals.tolist()
-        queue, settled = deque(self.movable), set()
+        arcs, degree, community, totals = self._arcs, self.degree.tolist(), community.tolist(), totals.tolist()
+        queue, settled = deque(self.movable.tolist()), set()
         while queue:
             node = queue.popleft()
             settled.add(node)
-            old, degree = community[node], self.degree[node]
+            old = community[node]
             pull = {old: MIN_GAIN}
-            for other, weight in self.arcs[node]:
+            for other, weight in arcs[node]:
                 label = community[other]
                 pull[label] = pull.get(label, 0.0) + weight
-            totals[old] -= degree
-            new = _best(pull, totals, self.penalty * degree)
+            totals[old] -= degree[node]
+            new = _best(pull, totals, self.penalty * degree[node])
             if new is None:
                 new = len(totals)
                 totals.append(0.0)
-            totals[new] += degree
+            totals[new] += degree[node]
             if new != old:
                 community[node] = new
-                for other, _ in self.arcs[node]:
+                for other, _ in arcs[node]:
                     if other in settled and community[other] != new:
                         settled.remove(other)
                         queue.append(other)
@@ -53,21 +63,39 @@ class Subgraph:
 
     def refine(self, community: np.ndarray, joinable: np.ndarray) -> np.ndarray:
         """Leiden's refinement: grow connected parts inside each community, named by their first node."""
-        community, joinable = community.tolist(), joinable.tolist()
-        part, totals, grown = list(range(len(community))), list(self.degree), set()
-        for node in self.movable:
+        arcs, community, joinable = self._arcs, community.tolist(), joinable.tolist()
+        part, totals, grown = list(range(len(community))), self.degree.tolist(), set()
+        for node in self.movable.tolist():
             if node in grown:
                 continue
             pull = {}
-            for other, weight in self.arcs[node]:
+            for other, weight in arcs[node]:
                 if joinable[other] and community[other] == community[node]:
                     pull[part[other]] = pull.get(part[other], 0.0) + weight
-            if (new := _best(pull, totals, self.penalty * self.degree[node])) is not None:
+            if (new := _best(pull, totals, self.penalty * totals[node])) is not None:
                 part[node] = new
-                totals[new] += self.degree[node]
+                totals[new] += totals[node]
                 grown.add(new)
         return np.array(part)
 
+    def contract(self, part: np.ndarray, arcs: np.ndarray | bool = True) -> Subgraph:
+        """Fold every node into the node that names its part, adding up the chosen ``arcs`` between parts."""
+        size, sources, targets = len(part), part[self.sources], part[self.targets]
+        between = arcs & (sources != targets)
+        pairs, pair = np.unique((sources * size + targets)[between], return_inverse=True)
+        weights = np.bincount(pair, self.weights[between]).astype(np.float64)
+        movable = self.movable[part[self.movable] == self.movable]
+        return Subgraph(*np.divmod(pairs, size), weights, np.bincount(part, self.degree, size), movable, self.penalty)
+
+    def connected_pieces(self, community: np.ndarray) -> np.ndarray:
+        """Split every community into the pieces that its own arcs connect."""
+        inner = community[self.sources] == community[self.targets]
+        sources, targets, piece = self.sources[inner], self.targets[inner], np.arange(len(community))
+        while np.any(piece[sources] != piece[targets]):
+            np.minimum.at(piece, sources, piece[targets])
+            piece = piece[piece]
+        return piece
+
 
 def _best(pull: dict[int, float], totals: list[float], cost: float) -> int | None:
     best, best_gain = None, 0.0
@@ -81,31 +109,3 @@ def first_members(labels: np.ndarray) -> np.ndarray:
     """For each element, the first position that has its label."""
     _, first, group = np.unique(labels, return_index=True, return_inverse=True)
     return first[group]
-
-
-def connected_pieces(sources: np.ndarray, targets: np.ndarray, community: np.ndarray) -> np.ndarray:
-    """Split every community into the pieces that its own arcs connect."""
-    inner = community[sources] == community[targets]
-    piece = np.arange(len(community))
-    while np.any(piece[sources[inner]] != piece[targets[inner]]):
-        np.minimum.at(piece, sources[inner], piece[targets[inner]])
-        piece = piece[piece]
-    return piece
-
-
-def settle(sources, targets, weights, degree, community, penalty: float, refine: bool, rng) -> np.ndarray:
-    """Alternate moving and contracting on a contracted graph, given by both directions of its edges."""
-    place = np.arange(len(degree))
-    while True:
-        n_nodes = len(degree)
-        graph = Subgraph(sources, targets, weights, degree, rng.permutation(n_nodes), penalty)
-        community = first_members(community)
-        community = graph.move_nodes(community, np.bincount(community, degree))
-        part = graph.refine(community, np.ones(n_nodes, dtype=bool)) if refine else community
-        _, first, part = np.unique(part, return_index=True, return_inverse=True)
-        if len(first) == n_nodes:
-            return connected_pieces(sources, targets, community)[place]
-        between = part[sources] != part[targets]
-        pairs, pair = np.unique((part[sources] * n_nodes + part[targets])[between], return_inverse=True)
-        (sources, targets), weights = np.divmod(pairs, n_nodes), np.bincount(pair, weights[between])
-        place, degree, community = part[place], np.bincount(part, degree), community[first]

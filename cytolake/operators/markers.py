@@ -31,13 +31,13 @@ def clustering_columns(cells: DataFrame) -> list[str]:
     return names
 
 
-def cluster_rows(cells: DataFrame, clusterings: Sequence[str] | None = None) -> DataFrame:
+def cluster_rows(cells: DataFrame, keep: Sequence[str] = ("cell_id",)) -> DataFrame:
     """Clustering columns as ``(cell_id, cluster_col, cluster)`` rows, null clusters included."""
     pairs = [
         F.struct(F.lit(name).alias("cluster_col"), column(name).cast("string").alias("cluster"))
-        for name in clusterings or clustering_columns(cells)
+        for name in clustering_columns(cells)
     ]
-    return cells.select("cell_id", F.inline(F.array(*pairs)))
+    return cells.select(*keep, F.inline(F.array(*pairs)))
 
 
 def propagate_clusterings(joint_cells: DataFrame, modality_cells: dict[str, DataFrame]) -> DataFrame:
@@ -65,7 +65,7 @@ def compare_clusters(
     members = kinds.selectExpr("kind", "n_cells", "posexplode(labels) AS (clustering, cluster)").dropna()
 
     cell_kinds = labelled.join(kinds, "labels").select("cell_id", "kind", "labels")
-    values = matrix.select("cell_id", "genes", "norm_data").join(cell_kinds, "cell_id")
+    values = matrix.select("cell_id", "genes", "norm_data").join(lookup(cell_kinds), "cell_id")
     sums = _rank_sums(values, kinds, len(clusterings)) if ranks else _plain_sums(values)
     stored = sums.join(members, "kind").selectExpr(
         "gene", "clustering", "cluster", "n_stored", "total", "get(ranks, clustering) AS ranks", "0L AS n_cells"
@@ -177,15 +177,15 @@ def dotplot(matrix: DataFrame, cells: DataFrame, strongest: DataFrame) -> DataFr
     """Mean ``norm_data`` and detected fraction of each cluster's strongest markers, within that cluster."""
     keys = ["cluster_col", "cluster"]
     dots = lookup(strongest.select(*keys, "gene", "gene_no"))
-    clusters = cluster_rows(cells)
     shown = entries(matrix, "norm_data").join(dots, "gene", "left_semi")
+    shown = shown.join(cells.select("cell_id", *map(column, clustering_columns(cells))).hint("shuffle_hash"), "cell_id")
     sums = (
-        shown.join(clusters, "cell_id")
+        cluster_rows(shown, keep=["gene", "norm_data"])
         .join(dots, [*keys, "gene"], "left_semi")
         .groupBy(*keys, "gene")
         .agg(F.expr("sum(norm_data) AS total"), F.expr("count_if(norm_data > 0) AS detected"))
     )
-    sizes = clusters.groupBy(*keys).agg(F.count("*").alias("n_cells"))
+    sizes = cluster_rows(cells).groupBy(*keys).agg(F.count("*").alias("n_cells"))
     return (
         sizes.join(dots, keys)
         .join(sums, [*keys, "gene"], "left")

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytolake.functions.arrays import paired_distances, place_in_run, squared_distances, to_lists, to_matrix
+from cytolake.functions.arrays import (
+    distance_order,
+    paired_distances,
+    place_in_run,
+    squared_distances,
+    to_lists,
+    to_matrix,
+)
 from cytolake.functions.values import euclidean_distance
 from cytolake.operators.tiling import TILE_SIZE, Regions, Tiling, assign_tiles, plan_tiles
 from cytolake.runtime import collect_bounded, local_table, materialize, spread
@@ -27,7 +34,7 @@ MAX_SPACES = 100_000
 MAX_COPIES = 256
 # The approximate search follows a point's radius only this far into other regions. In many dimensions,
 # hardly any neighbour lies further than that along one given direction.
-APPROXIMATE_REACH = 0.3
+APPROXIMATE_REACH = 0.4
 # Relative allowance for the floating-point error of distances taken from a matrix product.
 SLACK = 1e-12
 QUERY_BLOCK = 256
@@ -67,7 +74,7 @@ def nearest_neighbors(points: DataFrame, k: int | Mapping[int, int], *, exact: b
     crowded = most_copies > max(MAX_COPIES, largest_k + 1)
     searched = materialize(_first_copies(points, largest_k + 1)) if crowded else points
     searched_sizes = _census(searched)[0] if crowded else sizes
-    tiling = plan_tiles(searched, searched_sizes, min_region_size=6 * largest_k)
+    tiling = plan_tiles(searched, searched_sizes, min_region_size=12 * largest_k)
     found = _search(searched, tiling, wanted, reach=1.0 if exact else APPROXIMATE_REACH)
     if crowded:
         n_extra_tiles = math.ceil((sum(sizes.values()) - sum(searched_sizes.values())) / (TILE_SIZE // 2))
@@ -249,6 +256,6 @@ def _merge_hits(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarr
     for batch in batches:
         ids += b"".join(batch["ids"].to_pylist())
         hits = np.frombuffer(b"".join([best.tobytes(), *batch["hits"].to_pylist()]), HIT)
-        order = np.lexsort((hits["id"], hits["distance"], hits["row"]))
+        order = distance_order(hits["row"], hits["distance"], hits["id"])
         best = hits.take(order[place_in_run(hits["row"][order]) < batch["k"][0].as_py()])
     return np.frombuffer(ids, np.int64), best

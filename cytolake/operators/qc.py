@@ -144,10 +144,21 @@ def flag_outliers(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
         for m in sorted(OUTLIER_METRICS)
     ]
     flagged = with_source_file(metrics).join(lookup(bounds), "source_file", "left")
-    flagged = flagged.select(*metrics.columns, F.concat_ws(",", *beyond).alias("failed_metrics"))
+    flagged = flagged.withColumn("failed_metrics", F.concat_ws(",", *beyond)).drop("bounds")
     return flagged.withColumn("keep", F.col("failed_metrics") == "")
 
 
+def failures_by_metric(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each file's bounds on each metric, with the number of cells below and above them."""
+    keys = ["source_file", "metric"]
+    values = metric_values(with_source_file(metrics), ["source_file"], OUTLIER_METRICS).join(lookup(thresholds), keys)
+    return values.groupBy(*keys, "lower_bound", "upper_bound").agg(
+        F.expr("count(*) AS n_cells"),
+        F.expr("count_if(value < lower_bound) AS n_below"),
+        F.expr("count_if(value > upper_bound) AS n_above"),
+    )
+
+
 def flag_cutoffs(metrics: DataFrame, config: QcConfig) -> DataFrame:
     """Add ``first_failed``, the first configured cut-off that a cell breaks, and ``keep``."""
     broken = []
@@ -176,7 +187,7 @@ def screen_cells(metrics: DataFrame, config: QcConfig) -> tuple[DataFrame, DataF
         .when(F.col("n_genes_by_counts") < (config.min_genes or 0), "few_genes")
         .otherwise("passed")
     )
-    return flagged.select(*metrics.columns, status.alias("qc_status")), thresholds
+    return flagged.withColumn("qc_status", status).drop("keep", "failed_metrics", "first_failed"), thresholds
 
 
 def passed(screened: DataFrame) -> DataFrame:

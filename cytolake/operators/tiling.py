@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cytolake.functions.arrays import row_blocks, squared_distances, to_matrix
 from cytolake.runtime import collect_bounded
 
-TILE_SIZE = 4096
+TILE_SIZE = 6000
 MAX_REGIONS = 16_384
 SAMPLE_PER_REGION = 32
 
@@ -50,7 +50,7 @@ class Tiling:
 def plan_tiles(points: DataFrame, sizes: Mapping[int, int], min_region_size: int) -> Tiling:
     """Choose regions for ``(space, id, vector)`` points, given the number of points in each space."""
     total = sum(sizes.values())
-    region_size = min(max(4 * math.isqrt(total), min_region_size, 1), TILE_SIZE // 2)
+    region_size = min(max(4 * math.isqrt(total), min_region_size, 1), TILE_SIZE * 2 // 3)
     region_size = max(region_size, total // MAX_REGIONS)
     stride = max(2, region_size // SAMPLE_PER_REGION)
     drawn = points.where(F.expr(f"pmod(xxhash64(id, 'sample'), {stride}) = 0")).select("space", "id", "vector")

@@ -118,5 +118,10 @@ def estimate_sizes(count_rows: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("gene"), SKETCH_BITS).alias("genes"),
         )
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"n_{name}") for name in ("cells", "genes")]
-    return by_file_and_total(sketches, F.sum("n_rows").alias("n_rows"), *estimates)
+
+    def estimate(name: str) -> Column:
+        # Merged with itself, a sketch forgets the order of its input, so that reruns agree exactly.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"n_{name}")
+
+    return by_file_and_total(sketches, F.sum("n_rows").alias("n_rows"), estimate("cells"), estimate("genes"))

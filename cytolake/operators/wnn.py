@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.functions.arrays import concatenated_ranges, paired_distances, place_in_run, to_matrix
+from cytolake.functions.arrays import concatenated_ranges, distance_order, paired_distances, place_in_run, to_matrix
 from cytolake.functions.values import euclidean_distance, unit_vector
 from cytolake.operators.neighbors import nearest_neighbors
 from cytolake.runtime import materialize, spread
@@ -176,7 +176,7 @@ def _tile_fringes(guests: pa.Table) -> pa.Table:
         pairs, overlap = np.unique(meetings + chooser[concatenated_ranges(starts, ends - starts)], return_counts=True)
         cell, partner = np.divmod(pairs, len(near))
         distance = paired_distances(vectors, cell, vectors, partner)
-        order = np.lexsort((-distance, cell * (near.shape[1] + 1) + overlap))
+        order = distance_order(cell * (near.shape[1] + 1) + overlap, distance.max(initial=0) - distance, partner)
         weight = (copies[partner] - (cell == partner))[order]
         earlier = np.cumsum(weight) - weight
         earlier -= earlier[np.arange(len(cell)) - place_in_run(cell)]

@@ -32,7 +32,7 @@ def screen(cells: DataFrame, matrix: DataFrame, config: QcConfig) -> Screening:
     """Measure and judge all cells of a stored count matrix."""
     metrics = qc.cell_metrics(matrix.select("cell_id", "genes", "counts"))
     metrics = metrics.withColumn("n_genes", F.col("n_genes_by_counts"))
-    described = qc.with_source_file(cells).drop(*metrics.columns[1:], "qc_status").join(metrics, "cell_id")
+    described = qc.with_source_file(cells).drop(*metrics.columns[1:], "predicted_doublet").join(metrics, "cell_id")
     screened, thresholds = qc.screen_cells(materialize(described), config)
     return Screening(materialize(screened), thresholds)
 
@@ -59,7 +59,7 @@ def filter_and_normalize(
     verdicts = screening.cells.withColumn("predicted_doublet", F.lit(None).cast("boolean"))
     if config.doublets.enabled:
         cells, kept = _detect_doublets(cells, kept, genes, config.doublets, dataset)
-        verdicts = verdicts.drop("predicted_doublet").join(cells.select("cell_id", "predicted_doublet"), "cell_id", "left")
+        verdicts = screening.cells.join(cells.select("cell_id", "predicted_doublet"), "cell_id", "left")
         if config.doublets.remove_after_detection:
             kept = kept.join(cells.where("predicted_doublet").select("cell_id"), "cell_id", "left_anti")
             cells = cells.where("NOT predicted_doublet")

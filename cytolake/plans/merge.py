@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cytolake.operators.matrix import build_matrix
 from cytolake.operators.merge import cells_with_rows, feature_table, name_cells
 from cytolake.operators.ranking import largest_group_size
-from cytolake.runtime import concurrently, materialize
+from cytolake.runtime import concurrently, materialize, scratch_scope
 from cytolake.sources.dataset import Dataset, DatasetWriter
 from cytolake.sources.inputs import RawInputs, input_specs, read_inputs, text_inputs
 from cytolake.sources.matrix_market import MATRIX, MatrixMarket, read_lines
@@ -30,15 +30,16 @@ def merge_inputs(
     the cells present in both modalities are kept.
     """
     specs = input_specs(inputs)
-    raw = read_inputs(spark, specs)
-    if missing := sorted(set(modalities or ()) - raw.counts.keys()):
-        raise ValueError(f"No input holds the modalities {missing}")
-    counts = {modality: raw.counts[modality] for modality in modalities or raw.counts}
-    cells = materialize(raw.cells)
-    if largest_group_size(cells, ["cell_id"]) > 1:
-        raise ValueError("A cell_id occurs more than once in the inputs")
-    cells = name_cells(cells, lone_input=len(specs) == 1)
-    return store_inputs(dataclasses.replace(raw, cells=cells, counts=counts), output)
+    with scratch_scope(spark):
+        raw = read_inputs(spark, specs)
+        if missing := sorted(set(modalities or ()) - raw.counts.keys()):
+            raise ValueError(f"No input holds the modalities {missing}")
+        counts = {modality: raw.counts[modality] for modality in modalities or raw.counts}
+        cells = materialize(raw.cells)
+        if largest_group_size(cells, ["cell_id"]) > 1:
+            raise ValueError("A cell_id occurs more than once in the inputs")
+        cells = name_cells(cells, lone_input=len(specs) == 1)
+        return store_inputs(dataclasses.replace(raw, cells=cells, counts=counts), output)
 
 
 def load_matrix_market(spark: SparkSession, folders: Sequence[str], output: str) -> Dataset:
@@ -47,8 +48,8 @@ def load_matrix_market(spark: SparkSession, folders: Sequence[str], output: str)
     ``rna/entries`` has the values as delivered, and ``quarantine/lines`` the lines that were left out.
     """
     specs = input_specs(f"{folder}/{MATRIX}" for folder in folders)
-    parsed = MatrixMarket.parse(read_lines(spark, [spec.location for spec in specs]))
-    with DatasetWriter(spark, output) as dataset:
+    with scratch_scope(spark), DatasetWriter(spark, output) as dataset:
+        parsed = MatrixMarket.parse(read_lines(spark, [spec.location for spec in specs]))
         raw = text_inputs(parsed, dataset.put("rna/entries", parsed.entries), specs)
         _store(dataclasses.replace(raw, cells=name_cells(raw.cells, lone_input=len(specs) == 1)), dataset)
     return dataset

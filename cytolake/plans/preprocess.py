@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,8 @@ from cytolake.operators.normalize import scale_proteins
 from cytolake.operators.pca import Components, Scaling, fit_components, fit_variable_genes, project
 from cytolake.operators.wnn import joint_neighbors
 from cytolake.plans.filtering import filter_and_normalize
-from cytolake.runtime import concurrently, materialize
-from cytolake.sources.dataset import Dataset, DatasetWriter
+from cytolake.runtime import concurrently, materialize, scratch_scope
+from cytolake.sources.dataset import MODALITIES, Dataset, DatasetWriter
 
 JOINT = "wnn"
 
@@ -30,7 +31,7 @@ def preprocess(spark: SparkSession, source: str, output: str, config: Preprocess
     joint graph of both modalities and the clusterings' names end in ``_wnn``.
     """
     merged = Dataset.open(spark, source)
-    with DatasetWriter(spark, output) as dataset:
+    with scratch_scope(spark), DatasetWriter(spark, output) as dataset:
         dataset.notes["preprocessing"] = dataclasses.asdict(config)
         filter_and_normalize(merged["cells"], rna_matrix(merged), config, dataset)
         if dataset.notes["n_cells"] == 0:
@@ -125,11 +126,10 @@ def _embed_jointly(merged: Dataset, dataset: DatasetWriter, config: EmbeddingCon
     )
 
     def join_modalities() -> None:
-        rna, prot = (dataset[f"{name}/scores"].toDF("id", name) for name in ("rna", "prot"))
+        rna, prot = (dataset[f"{name}/scores"].toDF("id", name) for name in MODALITIES)
         joint = joint_neighbors(rna.join(prot, "id"), config.n_neighbors - 1, exact=config.exact_neighbors)
         dataset.put(f"{JOINT}/weights", joint.weights.withColumnRenamed("id", "cell_id"))
         _store_graph(dataset, JOINT, joint.neighbors, config)
 
-    concurrently(
-        dataset.spark, join_modalities, lambda: _search(dataset, "rna", config), lambda: _search(dataset, "prot", config)
-    )
+    searches = [functools.partial(_search, dataset, modality, config) for modality in MODALITIES]
+    concurrently(dataset.spark, join_modalities, *searches)

@@ -51,7 +51,9 @@ def delivery_overview(dataset: Dataset) -> DataFrame:
     """Per delivered file: the delivery it came from, and its stored cells and counts."""
     totals = cell_totals(dataset["rna/matrix"]).groupBy("source_file")
     totals = totals.agg(
-        F.expr("count(*) AS n_cells"), F.expr("sum(n_entries) AS n_entries"), F.expr("sum(total_counts) AS total_counts")
+        F.expr("count(*) AS n_cells"),
+        F.expr("sum(n_entries) AS n_entries"),
+        F.expr("sum(total_counts) AS total_counts"),
     )
     files = dataset[DELIVERIES].selectExpr("source_file", "delivery", "concat('sample_', input_no) AS batch")
     return files.join(totals, "source_file", "left").fillna(0)

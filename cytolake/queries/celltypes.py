@@ -56,7 +56,8 @@ def celltype_majority_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The label that each model gives most often within each curated cell type."""
     groups = StudyTables(spark, tables_dir)["cell_labels"].selectExpr("cell_id", "cell_type AS over_clustering")
     grouped = celltype_predict(spark, tables_dir).join(groups.dropna(), "cell_id")
-    return celltypes.majority_vote(materialize(grouped.select("cell_id", "model", "over_clustering", "predicted_labels")))
+    ballots = grouped.select("cell_id", "model", "over_clustering", "predicted_labels")
+    return celltypes.majority_vote(materialize(ballots))
 
 
 CELLTYPE_MAJORITY_VOTE_SQL = f"""
@@ -111,6 +112,20 @@ FROM predictions a JOIN predictions b ON a.cell_id = b.cell_id AND a.model < b.m
 """
 
 
+def celltype_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's confusion table against the curated cell types, to see which model suits the study."""
+    curated = StudyTables(spark, tables_dir)["cell_labels"]
+    return celltypes.label_agreement(celltype_predict(spark, tables_dir).join(curated, "cell_id"), "cell_type")
+
+
+CELLTYPE_LABEL_AGREEMENT_SQL = f"""
+WITH {PREDICTIONS_SQL}
+SELECT model, cell_type, predicted_labels, count(*) AS n_cells, avg(conf_score) AS mean_conf_score,
+    n_cells / sum(n_cells) OVER (PARTITION BY model, cell_type) AS fraction
+FROM predictions JOIN cell_labels USING (cell_id) WHERE cell_type IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def export_annotation_columns(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Store the cell table with label and confidence columns per model, and summarise the models in it."""
     tables = StudyTables(spark, tables_dir)

@@ -146,7 +146,7 @@ WITH grid AS (
     SELECT cell_id, gene AS protein FROM cells, features
     WHERE modality = 'prot' AND cell_id IN (SELECT cell_id FROM protein_counts)
 ),
-dense AS (SELECT cell_id, protein, coalesce(clr, 0) AS x FROM grid LEFT JOIN ({PROTEIN_CLR_SQL}) USING (cell_id, protein))
+dense AS (SELECT *, coalesce(clr, 0) AS x FROM grid LEFT JOIN ({PROTEIN_CLR_SQL}) USING (cell_id, protein))
 SELECT cell_id, protein,
     greatest(-10, least(10, (x - avg(x) OVER same) / coalesce(nullif(stddev_samp(x) OVER same, 0), 1))) AS scaled
 FROM dense WINDOW same AS (PARTITION BY protein)

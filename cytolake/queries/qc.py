@@ -121,6 +121,20 @@ WITH {ALL_CELLS_JUDGED_SQL} SELECT cell_id, source_file, failed_metrics = '' AS
 """
 
 
+def qc_failures_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which metric, and which side of it, costs each file its cells in automatic quality control."""
+    metrics = stored_metrics(StudyTables(spark, tables_dir))
+    return qc.failures_by_metric(metrics, qc.mad_thresholds(metrics))
+
+
+QC_FAILURES_BY_METRIC_SQL = f"""
+WITH {ALL_CELLS_JUDGED_SQL}
+SELECT source_file, metric, lower_bound, upper_bound, count(*) AS n_cells,
+    count(*) FILTER (amount < lower_bound) AS n_below, count(*) FILTER (amount > upper_bound) AS n_above
+FROM measured JOIN thresholds USING (source_file, metric) GROUP BY ALL
+"""
+
+
 def qc_manual_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each cell meets the fixed cut-offs, and the first one it breaks."""
     flagged = qc.flag_cutoffs(qc_cell_metrics(spark, tables_dir), QC)

@@ -95,7 +95,8 @@ def cells_per_file_and_sample(spark: SparkSession, tables_dir: str) -> DataFrame
 
 CELLS_PER_FILE_AND_SAMPLE_SQL = """
 WITH grid AS (
-    FROM (SELECT DISTINCT source_file FROM cells), (SELECT DISTINCT sample_name FROM cells WHERE sample_name IS NOT NULL)
+    FROM (SELECT DISTINCT source_file FROM cells),
+        (SELECT DISTINCT sample_name FROM cells WHERE sample_name IS NOT NULL)
 )
 SELECT source_file, sample_name, count(cell_id) AS n_cells
 FROM grid LEFT JOIN cells USING (source_file, sample_name) GROUP BY ALL

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import pathlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -17,12 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cytolake.session import is_local
-from cytolake.sources.files import Files, literal_path
+from cytolake.sources.files import Files, TemporaryFolder, literal_path
 
 MAX_BROADCAST_BYTES = 8 << 20
 BLOCKS_PER_TASK = 16
 
 _scratch_folders: dict[SparkContext, str] = {}
+_scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope_folder", default=None)
 
 
 class TooManyRows(ValueError):
@@ -37,18 +40,32 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or pathlib.Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the cluster's shared checkpoint folder, valid until the application ends."""
+def _scratch_folder(spark: SparkSession) -> str:
     application = spark.sparkContext
     if application not in _scratch_folders:
-        _scratch_folders[application] = Files(spark).make_temporary_folder(shared_folder(spark), "cytolake-")
-    return f"{_scratch_folders[application]}/{label}-{uuid.uuid4().hex}"
+        _scratch_folders[application] = TemporaryFolder(spark, shared_folder(spark), "cytolake-").path
+    return _scope_folder.get() or _scratch_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared checkpoint folder, valid until the scope or the application ends."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _spill(frame: DataFrame) -> tuple[DataFrame, str]:
-    path = scratch_path(frame.sparkSession, "table")
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediates made inside the block when it ends. Its results must be stored elsewhere."""
+    with TemporaryFolder(spark, _scratch_folder(spark), "scope-") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _spill(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path)), path
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -57,12 +74,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike an RDD checkpoint, the Parquet copy keeps
     column pruning and tells the planner its true size.
     """
-    return _spill(frame)[0]
+    return _spill(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the intermediates that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _spill(build(), path)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
     """Materialize the side table of a join. It is broadcast if it turns out small, else shuffled."""
-    stored, path = _spill(frame)
+    path = scratch_path(frame.sparkSession, "lookup")
+    stored = _spill(frame, path)
     small = Files(frame.sparkSession).total_bytes(path) <= MAX_BROADCAST_BYTES
     return F.broadcast(stored) if small else stored
 
@@ -95,5 +120,6 @@ def spread(frame: DataFrame, block: str, n_blocks: int) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent chains of Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in futures]

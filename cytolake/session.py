@@ -39,6 +39,10 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
             "spark.sql.session.timeZone": "UTC",
             # Recording a Python call site for every column expression triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Iterations repeat more distinct plans than the default cache of compiled code holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            # Arrow batches to and from Python workers need not pass through the TCP stack.
+            "spark.python.unix.domain.socket.enabled": "true",
             **(settings or {}),
         }
     )

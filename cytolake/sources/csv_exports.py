@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytolake.sources.files import Files, literal_path
+from cytolake.sources.files import Files, TemporaryFolder, literal_path
 
 # RFC 4180 quoting, with blanks around a value kept.
 CSV_OPTIONS = {
@@ -66,12 +66,12 @@ def doublet_qc_table(cells: DataFrame) -> DataFrame:
 def write_marker_csv(markers: DataFrame, path: str) -> None:
     """Write the top markers as one file, each cluster's genes best first, replacing it as a whole."""
     files = Files(markers.sparkSession)
-    parts = f"{files.make_temporary_folder(posixpath.dirname(files.absolute(path)), '.markers-')}/csv"
     # A few rows per cluster, however many cells there are.
     ordered = markers.repartition(1).sortWithinPartitions("cluster_col", "cluster", "marker_rank")
-    write_csv(ordered.select(*map(str.lower, MARKER_COLUMNS)).toDF(*MARKER_COLUMNS), parts)
-    (part,) = files.children(parts)
-    files.publish(f"{parts}/{part}", path)
+    with TemporaryFolder(markers.sparkSession, posixpath.dirname(files.absolute(path)), ".markers-") as draft:
+        write_csv(ordered.select(*map(str.lower, MARKER_COLUMNS)).toDF(*MARKER_COLUMNS), f"{draft}/csv")
+        (part,) = files.children(f"{draft}/csv")
+        files.publish(f"{draft}/csv/{part}", path)
 
 
 def read_marker_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -33,17 +33,18 @@ class Files:
     def _hadoop(self, name: str):
         return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """The Hadoop file system that serves a path, and the path as its object."""
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def absolute(self, path: str) -> str:
         """The path with its scheme and authority."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def bare(self, path: str) -> str:
@@ -52,36 +53,28 @@ class Files:
 
     def children(self, folder: str) -> list[str]:
         """Sorted names in a folder, without Spark's marker files."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         statuses = system.listStatus(location)
         names = (statuses[i].getPath().getName() for i in range(len(statuses)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def total_bytes(self, path: str) -> int:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getContentSummary(location).getLength()
 
     def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder of a new name under ``parent``; it is removed when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-        system, location = self._locate(path)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-        return path
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
-        system, location = self._locate(target)
+        system, location = self.locate(target)
         system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"Cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.exists(location):
             raise FileNotFoundError(path)
         stream = system.open(location)
@@ -93,7 +86,7 @@ class Files:
     def write_text(self, path: str, text: str) -> None:
         """Write a small file so that readers see either the old or the new content, never a part."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        system, location = self._locate(draft)
+        system, location = self.locate(draft)
         stream = system.create(location, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
@@ -103,9 +96,26 @@ class Files:
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file its final name in one step."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         rename = self._hadoop("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(system.getUri(), self._conf)
         context.rename(self._path(draft), location, options)
+
+
+class TemporaryFolder:
+    """A folder of a new, random name. It is removed after its ``with`` block, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+        self._system, self._location = Files(spark).locate(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

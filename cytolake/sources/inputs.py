@@ -2,9 +2,11 @@
 
 ``<name>.counts``
     A folder of the Parquet tables ``cells``, ``rna``, ``prot`` and ``features``, any of which may be
-    missing. Its cell ids must not occur in another input.
+    missing; without ``features``, the counted genes are its list. Cell ids must not recur between inputs.
 ``<name>/matrix.mtx``
     A MatrixMarket folder. Its cells get negative ids made of the input's and the cell's number.
+``<name>.h5ad``, ``<name>.h5mu``
+    HDF5 containers, numbered in the same way. Reading them needs h5py.
 
 ``<name>`` becomes the cells' ``source_file``; percent escapes in it are decoded.
 """
@@ -20,7 +22,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytolake.runtime import local_table
+from cytolake.operators.ranking import number_rows
+from cytolake.runtime import local_table, materialize
+from cytolake.sources import containers
 from cytolake.sources.files import Files, literal_path, scanned_path
 from cytolake.sources.matrix_market import MatrixMarket, read_lines
 
@@ -106,31 +110,34 @@ def read_inputs(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
 
 def _read_stored(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
     files = Files(spark)
-    paths = {table: [] for table in STORED_SCHEMAS}
-    for spec in specs:
-        if not files.exists(spec.location):
-            raise FileNotFoundError(f"There is no input {spec.path}")
-        for table in paths.keys() & files.children(spec.location):
-            paths[table].append(literal_path(f"{spec.location}/{table}"))
+    if missing := [spec.path for spec in specs if not files.exists(spec.location)]:
+        raise FileNotFoundError(f"There are no inputs at {missing}")
+    contents = {spec.location: files.children(spec.location) for spec in specs}
 
-    def scan(table: str) -> DataFrame:
-        return spark.read.schema(STORED_SCHEMAS[table]).parquet(*paths[table])
+    def scan(table: str, locations: Iterable[str] = contents) -> DataFrame:
+        paths = [literal_path(f"{location}/{table}") for location in locations if table in contents[location]]
+        return spark.read.schema(STORED_SCHEMAS[table]).parquet(*paths)
+
+    modalities = ["rna", "prot"] if any("prot" in tables for tables in contents.values()) else ["rna"]
+    features = scan("features")
+    without_list = [location for location, tables in contents.items() if "features" not in tables]
+    for modality in modalities if without_list else ():
+        counted = scan(modality, without_list).select(F.lit(modality).alias("modality"), "gene")
+        features = features.unionByName(counted.distinct())
 
     described = [(files.bare(spec.location), spec.number, spec.source_file) for spec in specs]
     inputs = local_table(spark, described, "place string, input_no int, source_file string")
     place = F.regexp_replace(scanned_path("_metadata.file_path"), r"/cells(/[^/]+)?\z", "")
-    return RawInputs(
-        scan("cells").withColumn("place", place).join(inputs, "place"),
-        {"rna": scan("rna")} | ({"prot": scan("prot")} if paths["prot"] else {}),
-        scan("features") if paths["features"] else None,
-    )
+    cells = scan("cells").withColumn("place", place).join(inputs, "place")
+    return RawInputs(cells, {modality: scan(modality) for modality in modalities}, features)
 
 
 def numbered_cells(rows: DataFrame, specs: Sequence[InputSpec]) -> DataFrame:
-    """Add ``input_no``, ``source_file`` and ``cell_id`` to rows with a ``folder`` and a ``cell_no``."""
+    """Add their input's columns and ``cell_id`` to rows with a ``cell_no`` and a ``folder`` or ``input_no``."""
     described = [(spec.location, spec.number, spec.source_file) for spec in specs]
     inputs = local_table(rows.sparkSession, described, "folder string, input_no int, source_file string")
-    return rows.join(inputs, "folder").withColumn("cell_id", F.expr("-shiftleft(bigint(input_no), 40) - cell_no"))
+    placed = rows.join(F.broadcast(inputs), "folder" if "folder" in rows.columns else "input_no")
+    return placed.withColumn("cell_id", F.expr("cell_no - shiftleft(bigint(input_no), 40)"))
 
 
 def text_inputs(parsed: MatrixMarket, entries: DataFrame, specs: Sequence[InputSpec]) -> RawInputs:
@@ -150,4 +157,24 @@ def _read_text(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
     return text_inputs(parsed, parsed.entries, specs)
 
 
-READERS = {STORED: _read_stored, TEXT: _read_text}
+def _read_containers(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
+    assays = [assay for spec in specs for assay in containers.find_assays(spark, spec.location, spec.number)]
+    rna, prot = ([assay for assay in assays if assay.modality == name] for name in ("rna", "prot"))
+    cells = numbered_cells(containers.read_cells(spark, rna), specs)
+    counts = {"rna": numbered_cells(containers.read_counts(spark, rna), specs)}
+    features = containers.read_genes(spark, rna).selectExpr("'rna' AS modality", "gene")
+    if prot:
+        # Each modality lists its own cells. They match by barcode, repeated barcodes in their order.
+        keys = ["input_no", "barcode"]
+        rna_cells, prot_cells = (
+            number_rows(materialize(rows), keys, "cell_no", "earlier")
+            for rows in (cells, containers.read_cells(spark, prot))
+        )
+        owners = prot_cells.join(rna_cells.select(*keys, "earlier", "cell_id"), [*keys, "earlier"])
+        counts["prot"] = containers.read_counts(spark, prot).join(owners.hint("shuffle_hash"), ["input_no", "cell_no"])
+        features = features.unionByName(containers.read_genes(spark, prot).selectExpr("'prot' AS modality", "gene"))
+    counts = {modality: rows.select("cell_id", "gene", "raw_count") for modality, rows in counts.items()}
+    return RawInputs(cells, counts, features)
+
+
+READERS = {STORED: _read_stored, TEXT: _read_text, ".h5ad": _read_containers, ".h5mu": _read_containers}

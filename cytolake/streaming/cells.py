@@ -50,6 +50,7 @@ def annotate_arrivals(
         called = valid_samples(batch).select("cell_id", "source_file")
         matrix = build_matrix(count_rows.join(called, "cell_id", "left_semi"), called)
         labels = predict(log_normalize(filter_cells(matrix, min_genes)), models)
-        dataset.append("annotations", labels.select("cell_id", "model", "source_file", "predicted_labels", "conf_score"))
+        labels = labels.select("cell_id", "model", "source_file", "predicted_labels", "conf_score")
+        dataset.append("annotations", labels)
 
     return maintain(cells, store, apply)
