@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 # Dense work arrays inside a task hold about this many numbers.
 DENSE_BLOCK_SIZE = 2_000_000
+# So many pairs of vectors fit in a processor's cache.
+CACHED_PAIRS = 1024
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -100,17 +102,17 @@ def concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances between two blocks of vectors by one matrix product; fast, but not to the last bit."""
-    squares = left @ (-2 * right.T)
-    squares += np.einsum("ij,ij->i", left, left)[:, None]
-    squares += np.einsum("ij,ij->i", right, right)
-    return squares
+    left = np.column_stack([left, np.einsum("ij,ij->i", left, left), np.ones(len(left))])
+    right = np.column_stack([-2 * right, np.ones(len(right)), np.einsum("ij,ij->i", right, right)])
+    return left @ right.T
 
 
 def paired_distances(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Distances between ``left[rows]`` and ``right[others]``, exactly 0 for equal vectors."""
     distances = np.empty(len(rows))
-    for start in range(0, len(rows), 8192):
-        piece = slice(start, start + 8192)
-        gaps = left.take(rows[piece], axis=0) - right.take(others[piece], axis=0)
+    for start in range(0, len(rows), CACHED_PAIRS):
+        piece = slice(start, start + CACHED_PAIRS)
+        gaps = left.take(rows[piece], axis=0)
+        gaps -= right.take(others[piece], axis=0)
         distances[piece] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
     return distances

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Symbol patterns of mitochondrial, ribosomal and haemoglobin genes; case is ignored.
-GENE_GROUPS = {"mt": "^MT-", "ribo": "^RP[SL]", "hb": "^HB[^(P)]"}
+# How the symbols of mitochondrial, ribosomal and haemoglobin genes start; case is ignored.
+GENE_GROUPS = {"mt": "MT-", "ribo": "RP[SL]", "hb": "HB[^(P)]"}
 # Sample-tag calls that name no single sample.
 MULTIPLET, UNDETERMINED = "multiplet", "undetermined"
 MISSING_LABEL = "nan"
@@ -17,8 +19,12 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def gene_matches(gene: Column, *patterns: str) -> Column:
-    return gene.rlike("(?iu)" + "|".join(patterns))
+def gene_matches(gene: Column, pattern: str) -> Column:
+    """Whether a symbol starts with a regular expression. A plain first letter rules most out cheaply."""
+    matches = gene.rlike(f"^(?iu:{pattern})")
+    if re.fullmatch(r"[A-Za-z]{2}[^|]*", pattern):
+        return (F.ascii(gene).bitwiseOR(0x20) == ord(pattern[0].lower())) & matches
+    return matches
 
 
 def tag_contains(sample_name: Column, *words: str) -> Column:

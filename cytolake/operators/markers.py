@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cytolake.functions.names import clustering_parts, column
 from cytolake.functions.values import array_literal, two_sided_normal_tail
 from cytolake.operators.matrix import entries
-from cytolake.operators.ranking import running_totals
+from cytolake.operators.ranking import fits_one_window, running_totals
 from cytolake.runtime import lookup
 
 CLUSTERING_PREFIXES = ("leiden_", "louvain_")
@@ -103,11 +103,19 @@ def _rank_sums(values: DataFrame, kinds: DataFrame, n_clusterings: int) -> DataF
     covered = {name: F.expr(f"int(labels[{number}] IS NOT NULL)") for number, name in enumerate(ranking_of)}
 
     stored = entries(values.withColumns(covered), "norm_data", keep=["kind", *covered])
-    ranked = running_totals(stored, ["gene"], "norm_data", {name: F.col(name) for name in covered}, n_cells)
-    rank_sums = [f"sum({name}_through - ({name}_tied - 1) / 2)" for name in ranking_of]
+    if fits_one_window(n_cells):
+        # A radix sort on one number first leaves the window's own, much slower sort little to do.
+        nearly = F.expr("shiftleft(bigint(hash(gene)), 32) + bigint(least(norm_data, 15) * pow(2, 28))")
+        stored = stored.repartition("gene").sortWithinPartitions(nearly).withColumn("count", F.lit(1))
+    else:
+        # Ties stay in one task, so however many cells are alike, they must arrive there as one row.
+        stored = stored.groupBy(*stored.columns).count()
+    weights = {name: F.col(name) * F.col("count") for name in covered}
+    ranked = running_totals(stored, ["gene"], "norm_data", weights, n_cells)
+    rank_sums = [f"sum(count * ({name}_through - ({name}_tied - 1) / 2))" for name in ranking_of]
     return ranked.groupBy("gene", "kind").agg(
-        F.expr("count(*) AS n_stored"),
-        F.expr("sum(norm_data) AS total"),
+        F.expr("sum(count) AS n_stored"),
+        F.expr("sum(count * norm_data) AS total"),
         F.expr(f"array({', '.join(rank_sums)}) AS ranks"),
     )
 

@@ -38,6 +38,8 @@ APPROXIMATE_REACH = 0.4
 # Relative allowance for the floating-point error of distances taken from a matrix product.
 SLACK = 1e-12
 QUERY_BLOCK = 256
+TILES_PER_LANE = 256
+MAX_LANES = 16
 
 PARCEL_SCHEMA = (
     "tile int, home int, k int, rows binary, ids binary, radii binary, vectors binary, companions binary"
@@ -177,12 +179,20 @@ def _search(points: DataFrame, tiling: Tiling, wanted: dict[int, int], reach: fl
         )
 
     tiled = spread(assign_tiles(points, tiling), "tile", tiling.n_tiles)
-    parcels = materialize(tiled.groupBy("tile").applyInArrow(dispatch, PARCEL_SCHEMA))
-    hosts = parcels.where("tile = home").select("tile", F.struct(*Parcel._fields).alias("host"))
-    hits = parcels.join(hosts, "tile").mapInArrow(_compare, HITS_SCHEMA)
+    parcels = tiled.groupBy("tile").applyInArrow(dispatch, PARCEL_SCHEMA)
+    hits = _queue_up(parcels, tiling.n_tiles).mapInArrow(_compare, HITS_SCHEMA)
     return spread(hits, "home", tiling.n_tiles).groupBy("home").applyInArrow(merge, RESULT_SCHEMA)
 
 
+def _queue_up(parcels: DataFrame, n_tiles: int) -> DataFrame:
+    """Sort each tile's visitors behind a copy of the tile, in several lanes where it may have very many."""
+    n_lanes = min(MAX_LANES, n_tiles // TILES_PER_LANE + 1)
+    hosted_lane = F.expr(f"explode(array_append(if(tile = home, sequence(0, {n_lanes - 1}), array()), NULL))")
+    lane = F.expr(f"tile * {n_lanes} + nvl(hosted_lane, home % {n_lanes})")
+    laned = parcels.withColumn("hosted_lane", hosted_lane).withColumn("lane", lane)
+    return spread(laned, "lane", n_tiles).sortWithinPartitions("lane", F.asc_nulls_last("hosted_lane"))
+
+
 def _widened(squared: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return squared + SLACK * (np.abs(squared) + np.einsum("ij,ij->i", vectors, vectors))
 
@@ -220,29 +230,30 @@ def _visits(own: Parcel, home: int, regions: Regions, reach: float) -> Iterator[
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for place in range(batch.num_rows):
-            meeting = batch.slice(place, 1)
-            (row,) = meeting.to_pylist()
-            visitors, host, at_home = Parcel.read(row), Parcel.read(row["host"]), row["tile"] == row["home"]
-            blocks = (visitors.take(slice(at, at + QUERY_BLOCK)) for at in range(0, len(visitors.ids), QUERY_BLOCK))
-            hits = b"".join(_hits(block, host, row["k"]).tobytes() for block in blocks)
-            if hits or at_home:
-                found = {"ids": [row["ids"] if at_home else b""], "hits": [hits]}
-                yield pa.record_batch({"home": meeting["home"], "k": meeting["k"]} | found)
+    host = None
+    for arrival in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
+        (row,) = arrival.to_pylist()
+        parcel, at_home = Parcel.read(row), row["tile"] == row["home"]
+        if row["hosted_lane"] is not None:
+            host = parcel
+            continue
+        blocks = (parcel.take(slice(at, at + QUERY_BLOCK)) for at in range(0, len(parcel.ids), QUERY_BLOCK))
+        hits = b"".join(_hits(block, host, row["k"]).tobytes() for block in blocks)
+        if hits or at_home:
+            found = {"ids": [row["ids"] if at_home else b""], "hits": [hits]}
+            yield pa.record_batch({"home": arrival["home"], "k": arrival["k"], **found})
 
 
 def _hits(visitors: Parcel, host: Parcel, k: int) -> np.ndarray:
     """Shortlist by matrix product, then measure the shortlisted pairs exactly."""
     rough = squared_distances(visitors.vectors, host.vectors)
-    near = rough <= visitors.radii[:, None]
-    loose = np.flatnonzero(np.count_nonzero(near, axis=1) > k + 1)
-    if len(loose):
-        radii = _widened(np.partition(rough[loose], k)[:, k], visitors.vectors[loose])
-        near[loose] = rough[loose] <= radii[:, None]
-    mine, theirs = np.divmod(np.flatnonzero(near), len(host.ids))
-    distinct = visitors.ids[mine] != host.ids[theirs]
-    mine, theirs = mine[distinct], theirs[distinct]
+    mine, theirs = np.divmod(np.flatnonzero(rough <= visitors.radii[:, None]), len(host.ids))
+    wanted = visitors.ids[mine] != host.ids[theirs]
+    if len(loose := np.flatnonzero(np.bincount(mine) > k + 1)):
+        radii = visitors.radii.copy()
+        radii[loose] = _widened(np.partition(rough[loose], k)[:, k], visitors.vectors[loose])
+        wanted &= rough[mine, theirs] <= radii[mine]
+    mine, theirs = mine[wanted], theirs[wanted]
     hits = np.empty(len(mine), HIT)
     hits["row"], hits["id"] = visitors.rows[mine], host.ids[theirs]
     hits["distance"] = paired_distances(visitors.vectors, mine, host.vectors, theirs)

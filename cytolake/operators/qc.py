@@ -52,20 +52,18 @@ def cell_metrics(matrix: DataFrame, groups: Mapping[str, str] = GENE_GROUPS) ->
 
     Shares are NaN for an empty cell. The matrix's cell columns are kept.
     """
+
+    def group_sum(pattern: str) -> Column:
+        return row_sum(F.filter("counts", lambda _, place: gene_matches(F.col("genes")[place], pattern)))
+
     columns = cell_columns(matrix)
-    in_any_group = F.filter(F.arrays_zip("genes", "counts"), lambda e: gene_matches(e["genes"], *groups.values()))
     sums = matrix.select(
         *columns,
         F.size("genes").cast("bigint").alias("n_genes_by_counts"),
         row_sum("counts").alias("total_counts"),
         top_sum("counts", TOP_GENES).alias("top_counts"),
-        in_any_group.alias("grouped"),
+        *[group_sum(pattern).alias(f"total_counts_{name}") for name, pattern in groups.items()],
     )
-
-    def group_sum(pattern: str) -> Column:
-        return row_sum(F.filter("grouped", lambda e: gene_matches(e["genes"], pattern))["counts"])
-
-    sums = sums.withColumns({f"total_counts_{name}": group_sum(pattern) for name, pattern in groups.items()})
     total = F.col("total_counts")
     shares = []
     for name in groups:

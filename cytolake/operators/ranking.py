@@ -16,6 +16,10 @@ MAX_PERCENTILE_ROWS = 200_000
 SKETCH_ACCURACY = 1000
 
 
+def fits_one_window(n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= MAX_WINDOW_ROWS
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,7 +36,7 @@ def running_totals(
     range, and offset by the ranges before. Only a group that crosses a range boundary needs an offset, so
     there is at most one per range.
     """
-    if largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+    if fits_one_window(largest_group):
         return _totals_within(rows, keys, order, weights)
 
     sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))

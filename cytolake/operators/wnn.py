@@ -6,11 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.functions.arrays import concatenated_ranges, distance_order, paired_distances, place_in_run, to_matrix
-from cytolake.functions.values import euclidean_distance, unit_vector
+from cytolake.functions.arrays import (
+    concatenated_ranges,
+    distance_order,
+    paired_distances,
+    place_in_run,
+    row_blocks,
+    to_lists,
+    to_matrix,
+)
+from cytolake.functions.values import euclidean_distance, sigmoid, unit_vector
 from cytolake.operators.neighbors import nearest_neighbors
 from cytolake.runtime import materialize, spread
 
@@ -20,6 +28,13 @@ BANDWIDTH_PARTNERS = 20
 MIN_BANDWIDTH = 1e-8
 CROSS_AFFINITY_FLOOR = 1e-4
 
+KIND = ["space", "vector", "near"]
+SURROUNDINGS_SCHEMA = (
+    "space int, vector array<double>, near array<bigint>, "
+    "fringe double, mean_vector array<double>, mean_companion array<double>"
+)
+SHORTLIST_SCHEMA = "id bigint, space int, tile int, neighbors array<bigint>, similarities array<double>"
+
 
 @dataclass(frozen=True)
 class JointNeighbors:
@@ -34,154 +49,140 @@ def modality_weights(points: DataFrame, k: int, *, exact: bool = True) -> DataFr
 
     A modality weighs more where its own neighbours predict the cell better than the other's do.
     """
-    points = _unit_points(points)
-    found = materialize(nearest_neighbors(_both_spaces(points).drop("companion"), k, exact=exact))
-    return _weight_columns(_profiles(points, found, k))
+    views = _both_spaces(points)
+    return _weight_columns(_profiles(views, nearest_neighbors(views.drop("companion"), k, exact=exact), k))
 
 
 def joint_neighbors(
     points: DataFrame, k: int, *, candidates: int = CANDIDATES_PER_MODALITY, exact: bool = True
 ) -> JointNeighbors:
     """The ``k`` most similar of each cell's nearest cells in either modality, under its own weights."""
-    points = _unit_points(points)
-    found = materialize(nearest_neighbors(_both_spaces(points), max(k, candidates), exact=exact))
-    profiles = materialize(_profiles(points, found, k))
-
-    similarity = f"rna_weight * {_affinity('rna', 'c.rna')} + (1 - rna_weight) * {_affinity('prot', 'c.prot')}"
-    shortlists = (
-        found.selectExpr(
-            "id",
-            "space",
-            "tile",
-            "neighbors",
-            "if(space = 0, distances, companion_distances) AS rna",
-            "if(space = 0, companion_distances, distances) AS prot",
-        )
-        .join(profiles, "id")
-        .selectExpr(
-            "id",
-            "space",
-            "tile",
-            f"""slice(sort_array(transform(
-                    arrays_zip(neighbors, rna, prot), c -> struct(-({similarity}) AS rank_key, c.neighbors AS id)
-                )), 1, {k}) AS best""",
-        )
+    views = _both_spaces(points)
+    found = materialize(nearest_neighbors(views, max(k, candidates), exact=exact))
+    profiles = materialize(_profiles(views, found, k))
+
+    shortlists = found.join(profiles, "id").mapInArrow(
+        lambda batches: (_shortlist(rows, k) for rows in row_blocks(batches, 8 * candidates)), SHORTLIST_SCHEMA
     )
+    ranked = "zip_with(similarities, neighbors, (similarity, id) -> struct(-similarity AS negated, id AS id))"
     pooled = shortlists.groupBy("id").agg(
-        F.expr("min_by(tile, space) AS tile"), F.expr("sort_array(flatten(collect_list(best))) AS best")
+        F.expr("min_by(tile, space) AS tile"), F.expr(f"sort_array(flatten(collect_list({ranked}))) AS pooled")
     )
-    once_each = F.expr(f"slice(filter(best, (c, place) -> array_position(best.id, c.id) = place + 1), 1, {k})")
+    once_each = F.expr(f"slice(filter(pooled, (c, place) -> array_position(pooled.id, c.id) = place + 1), 1, {k})")
     neighbors = pooled.withColumn("best", once_each).selectExpr(
         "id",
         "tile",
         "best.id AS neighbors",
-        "transform(best, c -> -c.rank_key) AS similarities",
-        "transform(best, c -> sqrt(greatest(0, 1 + c.rank_key) / 2)) AS distances",
+        "transform(best, c -> -c.negated) AS similarities",
+        "transform(best, c -> sqrt(greatest(0, 1 + c.negated) / 2)) AS distances",
     )
     return JointNeighbors(_weight_columns(profiles), neighbors)
 
 
-def _unit_points(points: DataFrame) -> DataFrame:
-    scaled = [unit_vector(F.col(name).cast("array<double>")).alias(name) for name in MODALITIES]
-    return materialize(points.select("id", *scaled))
+def _both_spaces(points: DataFrame) -> DataFrame:
+    """Unit vectors in space 0 for RNA and space 1 for protein, each with the other as its companion."""
+    units = points.select("id", *[unit_vector(F.col(name).cast("array<double>")).alias(name) for name in MODALITIES])
+    return materialize(units.selectExpr("id", "stack(2, 0, rna, prot, 1, prot, rna) AS (space, vector, companion)"))
 
 
-def _both_spaces(points: DataFrame) -> DataFrame:
-    """Space 0 is searched by RNA and space 1 by protein; the other vector comes along."""
-    return points.selectExpr("id", "stack(2, 0, rna, prot, 1, prot, rna) AS (space, vector, companion)")
+def _weight_columns(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("id", "rna_weight", "1 - rna_weight AS prot_weight")
 
 
-def _affinity(modality: str, distance: str) -> str:
-    return f"exp(-greatest(0, {distance} - {modality}_kernel.nearest) / {modality}_kernel.bandwidth)"
+def _shortlist(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The ``k`` most similar of the candidates that one space proposes."""
+    own, other = to_matrix(rows["distances"]), to_matrix(rows["companion_distances"])
+    by_rna, weight = np.asarray(rows["space"])[:, None] == 0, np.asarray(rows["rna_weight"])[:, None]
 
+    def affinity(modality: str, distances: np.ndarray) -> np.ndarray:
+        nearest, bandwidth = (np.asarray(rows[modality].field(name))[:, None] for name in ("nearest", "bandwidth"))
+        return np.exp(-np.maximum(distances - nearest, 0) / bandwidth)
 
-def _weight_columns(profiles: DataFrame) -> DataFrame:
-    return profiles.selectExpr("id", "rna_weight", "1 - rna_weight AS prot_weight")
+    rna, prot = affinity("rna", np.where(by_rna, own, other)), affinity("prot", np.where(by_rna, other, own))
+    columns = {"neighbors": to_matrix(rows["neighbors"]), "similarities": weight * rna + (1 - weight) * prot}
+    best = np.lexsort((columns["neighbors"], -columns["similarities"]))[:, :k]
+    kept = {name: to_lists(np.take_along_axis(values, best, axis=1)) for name, values in columns.items()}
+    return pa.record_batch({name: rows[name] for name in ("id", "space", "tile")} | kept)
 
 
-def _profiles(points: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Per cell: the affinity kernel of each modality, and ``rna_weight``."""
+def _profiles(views: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Per cell, ``rna_weight`` and a struct per modality.
+
+    The struct has the affinity's ``nearest`` distance and ``bandwidth``, and by how much the mean of this
+    modality's neighbours misses the cell in this modality and in the other.
+    """
     near = found.selectExpr(
         "space", "id", "tile", f"sort_array(slice(neighbors, 1, {k})) AS near", "get(distances, 0) AS nearest"
     )
-    described = near.join(points, "id").withColumn("vector", F.expr("if(space = 0, rna, prot)"))
-    views = (
-        described.join(_fringe_distances(described), ["space", "vector", "near"], "left")
-        .join(_neighbor_means(points, near), ["id", "space"], "left")
-        .select(
-            "id",
-            "space",
-            F.struct(
-                F.expr("nvl(nearest, 0) AS nearest"),
-                F.expr(f"greatest(fringe - nearest, {MIN_BANDWIDTH}) AS bandwidth"),
-                *[euclidean_distance(F.col(m), F.col(f"{m}_mean")).alias(f"{m}_miss") for m in MODALITIES],
-            ).alias("kernel"),
-        )
+    cells = materialize(near.join(views, ["space", "id"]))
+    profile = F.struct(
+        F.expr("nvl(nearest, 0) AS nearest"),
+        F.expr(f"greatest(fringe - nearest, {MIN_BANDWIDTH}) AS bandwidth"),
+        euclidean_distance(F.col("vector"), F.col("mean_vector")).alias("own_miss"),
+        euclidean_distance(F.col("companion"), F.col("mean_companion")).alias("other_miss"),
     )
-    kernels = views.groupBy("id").agg(
-        F.expr("min_by(kernel, space) AS rna_kernel"), F.expr("max_by(kernel, space) AS prot_kernel")
+    described = cells.join(_surroundings(cells), KIND, "left").withColumn("profile", profile)
+    both = described.groupBy("id").agg(
+        F.expr("min_by(profile, space) AS rna"), F.expr("max_by(profile, space) AS prot")
     )
 
     def score(own: str, other: str) -> str:
-        within, across = (_affinity(own, f"{by}_kernel.{own}_miss") for by in (own, other))
+        within, across = (
+            f"exp(-greatest(0, {miss} - {own}.nearest) / {own}.bandwidth)"
+            for miss in (f"{own}.own_miss", f"{other}.other_miss")
+        )
         return f"{within} / ({across} + {CROSS_AFFINITY_FLOOR})"
 
-    return kernels.withColumn("rna_weight", F.expr(f"1 / (1 + exp({score('prot', 'rna')} - {score('rna', 'prot')}))"))
-
+    return both.withColumn("rna_weight", sigmoid(F.expr(f"{score('rna', 'prot')} - {score('prot', 'rna')}")))
 
-def _neighbor_means(points: DataFrame, near: DataFrame) -> DataFrame:
-    """Per cell and space, the mean RNA and protein vectors of its neighbours there."""
 
-    def mean(vectors: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0.0), F.size(vectors[0]))
-        total = F.aggregate(vectors, zeros, lambda sums, vector: F.zip_with(sums, vector, lambda a, b: a + b))
-        return F.transform(total, lambda value: value / F.size(vectors))
+def _surroundings(cells: DataFrame) -> DataFrame:
+    """The neighbours' means, and ``fringe``: the mean distance to the cells sharing the fewest neighbours.
 
-    picks = near.selectExpr("id", "space", "explode(near) AS other")
-    grouped = picks.join(points.withColumnRenamed("id", "other"), "other").groupBy("id", "space")
-    lists = grouped.agg(*[F.collect_list(name).alias(name) for name in MODALITIES])
-    return lists.select("id", "space", *[mean(F.col(name)).alias(f"{name}_mean") for name in MODALITIES])
-
-
-def _fringe_distances(described: DataFrame) -> DataFrame:
-    """``fringe``: the mean distance to the cells that share the fewest, but some, neighbours with a cell.
-
-    Cells with equal vectors and neighbours are interchangeable and travel as one weighted row. A tile
-    receives each cell that shares a neighbour with it once, and counts the overlaps in memory.
+    Cells with equal vectors and neighbours are interchangeable and travel as one weighted row; only the
+    first of them can be anyone's neighbour. A tile receives once each cell that is, or shares, a neighbour
+    of its own cells, and counts the overlaps in memory.
     """
-    kinds = materialize(
-        described.groupBy("space", "vector", "near").agg(
-            F.expr("min(id) AS id"), F.expr("min_by(tile, id) AS tile"), F.expr("count(*) AS copies")
-        )
-    )
-    links = kinds.selectExpr("space", "id", "tile", "explode(near) AS shared")
-    wanted = links.selectExpr("space", "shared", "tile AS host").distinct()
-    guests = wanted.join(links, ["space", "shared"]).select("space", "id", "host").distinct()
+    first = [F.min_by(name, "id").alias(name) for name in ("id", "tile", "companion")]
+    kinds = materialize(cells.groupBy(*KIND).agg(*first, F.count("*").alias("copies")))
+    wanted = kinds.selectExpr("space", "tile AS host", "explode(near) AS shared").distinct()
+    offered = kinds.selectExpr("space", "id", "explode(array_append(near, id)) AS shared")
+    guests = wanted.join(offered.hint("merge"), ["space", "shared"]).select("space", "id", "host").distinct()
     n_tiles = kinds.selectExpr("nvl(max(tile) + 1, 0)").first()[0]
     hosted = spread(guests.join(kinds, ["space", "id"]), "host", n_tiles).groupBy("host")
-    fringes = hosted.applyInArrow(_tile_fringes, "space int, id bigint, fringe double")
-    return kinds.join(fringes, ["space", "id"]).select("space", "vector", "near", "fringe")
+    return hosted.applyInArrow(_tile_surroundings, SURROUNDINGS_SCHEMA)
 
 
-def _tile_fringes(guests: pa.Table) -> pa.Table:
-    near, vectors, copies = to_matrix(guests["near"]), to_matrix(guests["vector"]), np.asarray(guests["copies"])
+def _tile_surroundings(guests: pa.Table) -> pa.Table:
+    guests = guests.sort_by("id")
     own = np.flatnonzero(np.asarray(guests["tile"]) == np.asarray(guests["host"]))
+    near = to_matrix(guests["near"])
+    fringes = _fringes(near, to_matrix(guests["vector"]), np.asarray(guests["copies"]), own)
+    columns = {"space": guests["space"].take(own), "near": to_lists(near[own]), "fringe": fringes}
+    for name in ("vector", "companion"):
+        vectors = to_matrix(guests[name])
+        columns[f"mean_{name}"] = to_lists(vectors[np.searchsorted(guests["id"], near[own])].mean(axis=1))
+    return pa.table(columns | {"vector": to_lists(to_matrix(guests["vector"])[own])})
+
+
+def _fringes(near: np.ndarray, vectors: np.ndarray, copies: np.ndarray, own: np.ndarray) -> pa.Array:
+    """For the rows ``own``; null where no other cell shares a neighbour. Of equal overlaps, the farther counts."""
+    n_rows, k = near.shape
     by_neighbor = np.argsort(near, axis=None)
-    chosen, chooser = near.ravel()[by_neighbor], by_neighbor // near.shape[1]
+    chosen, chooser = near.ravel()[by_neighbor], by_neighbor // k
 
-    totals, counts = np.zeros(len(near)), np.zeros(len(near))
+    totals, counts = np.zeros(n_rows), np.zeros(n_rows)
     for cells in np.array_split(own, len(own) // 256 + 1):
         starts, ends = (np.searchsorted(chosen, near[cells].ravel(), side) for side in ("left", "right"))
-        meetings = np.repeat(np.repeat(cells, near.shape[1]), ends - starts) * len(near)
-        pairs, overlap = np.unique(meetings + chooser[concatenated_ranges(starts, ends - starts)], return_counts=True)
-        cell, partner = np.divmod(pairs, len(near))
+        partners = chooser[concatenated_ranges(starts, ends - starts)]
+        pairs, overlap = np.unique(cells.repeat(k).repeat(ends - starts) * n_rows + partners, return_counts=True)
+        cell, partner = np.divmod(pairs, n_rows)
         distance = paired_distances(vectors, cell, vectors, partner)
-        order = distance_order(cell * (near.shape[1] + 1) + overlap, distance.max(initial=0) - distance, partner)
+        order = distance_order(cell * (k + 1) + overlap, distance.max() - distance, partner)
         weight = (copies[partner] - (cell == partner))[order]
         earlier = np.cumsum(weight) - weight
         earlier -= earlier[np.arange(len(cell)) - place_in_run(cell)]
         used = np.clip(BANDWIDTH_PARTNERS - earlier, 0, weight)
-        totals += np.bincount(cell, used * distance[order], len(near))
-        counts += np.bincount(cell, used, len(near))
-    known = np.flatnonzero(counts)
-    return guests.select(["space", "id"]).take(known).append_column("fringe", [totals[known] / counts[known]])
+        totals += np.bincount(cell, used * distance[order], n_rows)
+        counts += np.bincount(cell, used, n_rows)
+    return pa.array(totals[own] / np.maximum(counts[own], 1), mask=counts[own] == 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ from cytolake.plans.filtering import filter_and_normalize
 from cytolake.runtime import concurrently, materialize, scratch_scope
 from cytolake.sources.dataset import MODALITIES, Dataset, DatasetWriter
 
+log = logging.getLogger(__name__)
+
 JOINT = "wnn"
 
 
@@ -35,7 +38,7 @@ def preprocess(spark: SparkSession, source: str, output: str, config: Preprocess
         dataset.notes["preprocessing"] = dataclasses.asdict(config)
         filter_and_normalize(merged["cells"], rna_matrix(merged), config, dataset)
         if dataset.notes["n_cells"] == 0:
-            raise ValueError(f"No cell of {source} passed quality control")
+            log.warning("No cell of %s passed quality control; see the table qc/cells", source)
 
         cells = dataset["cells"]
         cells = cells.drop(*[name for name in cells.columns if name.startswith(CLUSTERING_PREFIXES)])

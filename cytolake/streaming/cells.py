@@ -48,7 +48,9 @@ def annotate_arrivals(
 
     def apply(batch: DataFrame, dataset: DatasetWriter) -> None:
         called = valid_samples(batch).select("cell_id", "source_file")
-        matrix = build_matrix(count_rows.join(called, "cell_id", "left_semi"), called)
+        # The range reaches the scan, which can then skip most of the counts.
+        in_range = count_rows.where(F.col("cell_id").between(*called.agg(F.min("cell_id"), F.max("cell_id")).first()))
+        matrix = build_matrix(in_range.join(called, "cell_id", "left_semi"), called)
         labels = predict(log_normalize(filter_cells(matrix, min_genes)), models)
         labels = labels.select("cell_id", "model", "source_file", "predicted_labels", "conf_score")
         dataset.append("annotations", labels)
