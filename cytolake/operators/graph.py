@@ -109,8 +109,12 @@ def block_graph(nodes: DataFrame, edges: DataFrame) -> BlockGraph:
 
 
 def neighbor_graph(neighbors: DataFrame, edges: DataFrame) -> BlockGraph:
-    """The graph of stored neighbour lists and their stored connectivities, with search tiles as blocks."""
-    nodes = neighbors.selectExpr("0 AS graph", "id AS node", "tile AS block")
+    """The graph of stored neighbour lists and their stored connectivities, with search tiles as blocks.
+
+    A node whose neighbours are all copies of it has the first copy as its ``original``; any other has itself.
+    """
+    original = "if(array_max(distances) = 0, least(id, array_min(neighbors)), id) AS original"
+    nodes = neighbors.selectExpr("0 AS graph", "id AS node", "tile AS block", original)
     return block_graph(nodes, edges.withColumn("graph", F.lit(0)))
 
 

@@ -43,7 +43,9 @@ def umap_layout(graph: BlockGraph, n_components: int = 2, seed: int = 0) -> Data
         stint = _Stint(number, seed, graph.n_nodes, np.asarray(sample["node"]), places)
         moved = graph.step(positions, stint.run, "node bigint, position array<float>")
         positions = materialize(moved).withColumn("graph", F.lit(0))
-    return positions.selectExpr("node AS id", "CAST(position AS array<double>) AS position")
+    # Repulsion would smear a crowd of identical cells into a disc that suggests differences between them.
+    placed = graph.nodes.selectExpr("node AS id", "original AS node").join(positions, "node")
+    return placed.selectExpr("id", "CAST(position AS array<double>) AS position")
 
 
 def _attraction(squared: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from cytolake.operators import reports
 from cytolake.operators.celltypes import LABEL_SUFFIX, annotated_models, annotation_rows
 from cytolake.operators.markers import clustering_columns, dotplot, strongest_markers
 from cytolake.operators.matrix import gene_list
+from cytolake.plans.explore import feature_points, layout_points
 from cytolake.plans.results import LATEST, open_results
 from cytolake.runtime import concurrently
 from cytolake.sources.dataset import Dataset, DatasetWriter
@@ -56,7 +57,6 @@ def publish_reports(
     study = results.dataset
     cells, matrix = study["cells"], study["rna/matrix"]
     with DatasetWriter(spark, f"{results.folder}/{REPORTS}") as published:
-        points = published.put("embedding_points_annotated", _annotated_points(study)).select("cell_id", "x", "y")
         labels = annotation_rows(cells, keep=["source_file", "sample_name"])
         tables = {
             "qc_distribution_by_file": lambda: reports.qc_distribution(cells),
@@ -64,7 +64,8 @@ def publish_reports(
             "cells_per_file_and_sample": lambda: reports.cells_per_file_and_sample(cells),
             "cells_per_cluster": lambda: reports.cells_per_cluster(cells),
             "celltype_composition": lambda: reports.celltype_composition(labels),
-            "gene_expression_points": lambda: reports.expression_points(points, matrix, "norm_data", list(panel)),
+            "embedding_points_annotated": lambda: _annotated_points(study),
+            "gene_expression_points": lambda: feature_points(study, list(panel)),
         }
         if results.markers is not None:
             tables["marker_dotplot"] = lambda: dotplot(matrix, cells, strongest_markers(results.markers))
@@ -72,9 +73,8 @@ def publish_reports(
             by_call = ["source_file", "predicted_doublet"]
             tables["doublet_qc_distribution"] = lambda: reports.qc_distribution(results.doublet_qc, by_call)
         if "prot" in study.modalities:
-            tables["protein_expression_points"] = lambda: reports.expression_points(
-                points, study["prot/matrix"], "scaled", gene_list(study["prot/features"])
-            )
+            proteins = gene_list(study["prot/features"])
+            tables["protein_expression_points"] = lambda: feature_points(study, proteins, "prot")
 
         def write(name: str) -> None:
             published.put(name, tables[name]())
@@ -92,8 +92,7 @@ def _annotated_points(study: Dataset) -> DataFrame:
         label_text(column(min(clustering_columns(cells)))).alias("cluster"),
         column(f"{annotated_models(cells)[0]}{LABEL_SUFFIX}").alias("predicted_labels"),
     )
-    points = reports.sample_points(study["layout"].select("cell_id", *reports.plane("position")))
-    return points.join(colours, "cell_id")
+    return layout_points(study).join(colours, "cell_id")
 
 
 def report_overview(published: Dataset) -> DataFrame:
