@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def top_sum(layer: Column | str, n: int) -> Column:
     return row_sum(F.slice(F.sort_array(layer, asc=False), 1, n))
 
 
+def of_genes(layer: str, chosen: Callable[[Column], Column]) -> Column:
+    """The elements of an array parallel to ``genes`` whose gene is ``chosen``.
+
+    The arrays are zipped rather than indexed inside the filter, where the optimizer could inline the
+    expression behind ``genes`` and evaluate it again for every element.
+    """
+    pairs = F.arrays_zip(F.col("genes").alias("gene"), F.col(layer).alias("value"))
+    return F.filter(pairs, lambda pair: chosen(pair["gene"]))["value"]
+
+
 def log_normalized(counts: Column | str, target_sum: float = TARGET_SUM) -> Column:
     """``ln(1 + target_sum * count / total)`` for each count of the row.
 

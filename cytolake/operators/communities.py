@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.config import ClusteringConfig
@@ -24,6 +24,7 @@ from cytolake.functions.arrays import flat, lengths, to_lists
 from cytolake.functions.values import array_literal
 from cytolake.operators.graph import BlockGraph, block_graph
 from cytolake.operators.local_moving import Subgraph, first_members
+from cytolake.operators.ranking import running_totals
 from cytolake.runtime import lookup, materialize, spread
 
 # Each iteration starts again at the cells, from the communities of the one before.
@@ -81,6 +82,8 @@ def find_communities(graph: BlockGraph, clusterings: Sequence[Clustering], seed:
 
     Clusters are named ``0``, ``1``, ... by descending size, then by their smallest id.
     """
+    if not clusterings:
+        raise ValueError("No clustering is switched on")
     runs = []
     for clustering in clusterings:
         leiden = clustering.method == "leiden"
@@ -97,8 +100,9 @@ def find_communities(graph: BlockGraph, clusterings: Sequence[Clustering], seed:
         state = _with_totals(cells.join(labels, ["run", "node"]))
 
     sizes = labels.groupBy("run", "community").agg(F.expr("count(*) AS cluster_size"), F.expr("min(node) AS first"))
-    place = F.row_number().over(Window.partitionBy("run").orderBy(F.desc("cluster_size"), "first"))
-    names = lookup(sizes.withColumn("cluster", (place - 1).cast("string")))
+    ordered = sizes.withColumn("order", F.expr("struct(-cluster_size AS negated, first)"))
+    placed = running_totals(ordered, ["run"], "order", {"place": F.lit(1)}, graph.n_nodes)
+    names = lookup(placed.selectExpr("run", "community", "cluster_size", "string(place_through - 1) AS cluster"))
     described = array_literal(
         [{"cluster_col": c.name, "cluster_type": c.method, "resolution": c.resolution} for c in clusterings],
         "struct<cluster_col: string, cluster_type: string, resolution: double>",
@@ -129,13 +133,11 @@ def _iterate(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int) -
         # The parts list their edges to other blocks node by node, which bounds the contracted size from above.
         if n_blocks == 1 or _largest_run(parts.selectExpr("run", "1 + size(targets) AS size")) <= MAX_TASK_EDGES:
             break
-        edges = materialize(edges)
-        linked = edges.selectExpr("run", "explode(array(src, dst)) AS node").distinct()
-        nodes = nodes.join(linked, ["run", "node"])
+        nodes, edges = _unsettled(materialize(nodes), materialize(edges), runs)
         size = _largest_run(edges.selectExpr("run", "1 AS size"))
         if size <= MAX_TASK_EDGES:
             break
-        # From here on each clustering has its own graph. Nodes without edges are finished and stay behind.
+        # From here on each clustering has its own graph.
         merged = max(2, MAX_TASK_EDGES * n_blocks // (2 * size))
         block = F.expr(f"int(run * {math.ceil(n_blocks / merged)} + block % {n_blocks} DIV {merged})")
         n_blocks = math.ceil(n_blocks / merged)
@@ -169,6 +171,22 @@ def _contract(parts: DataFrame, membership: DataFrame) -> tuple[DataFrame, DataF
     return nodes, edges
 
 
+def _unsettled(nodes: DataFrame, edges: DataFrame, runs: list[_Run]) -> tuple[DataFrame, DataFrame]:
+    """The graph without the nodes that are finished communities, which would keep it from shrinking.
+
+    Gains add up, so a node that gains nothing by joining any one neighbour gains nothing by joining several.
+    """
+    near, far = (nodes.selectExpr("run", f"node AS {end}", f"degree AS {end}_degree") for end in ("src", "dst"))
+    penalty = array_literal([run.penalty for run in runs], "double")[F.col("run")]
+    weighed = edges.join(near, ["run", "src"]).join(far, ["run", "dst"])
+    gainful = weighed.where(F.col("weight") > penalty * F.col("src_degree") * F.col("dst_degree"))
+    open_ids = gainful.selectExpr("run", "explode(array(src, dst)) AS node").distinct()
+    settled = lookup(nodes.select("run", "node").join(open_ids, ["run", "node"], "left_anti"))
+    for end in ("src", "dst"):
+        edges = edges.join(settled.toDF("run", end), ["run", end], "left_anti")
+    return nodes.join(settled, ["run", "node"], "left_anti"), edges
+
+
 def _hand_down(labels: DataFrame, membership: DataFrame) -> DataFrame:
     joined = membership.join(labels.withColumnRenamed("node", "part"), ["run", "part"], "left")
     return joined.selectExpr("run", "member AS node", "nvl(community, part) AS community")

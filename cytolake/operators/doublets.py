@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ HISTOGRAM_BINS = 128
 MAX_VALLEY_HEIGHT = 0.95
 MAX_CALLS_PER_EXPECTED = 2.5
 
+PLAN_SCHEMA = "source_file string, first_pool int, first_shard int, n_shards int, per_pool int"
 SHARD_SCHEMA = "pool int, shard int, origin int, ids binary, counts binary, scaling binary, gram binary"
 POINT_SCHEMA = "space int, id bigint, cell_id bigint, vector array<double>"
 
@@ -49,10 +51,9 @@ def score_doublets(matrix: DataFrame, config: DoubletConfig) -> DataFrame:
     ten cells get no score, and a file without a clear threshold has no predicted doublets.
     """
     matrix = with_source_file(matrix).select("cell_id", "source_file", "genes", "counts")
-    shards, pool_sizes = _plan_shards(matrix)
-    points = materialize(_embed(matrix, shards, pool_sizes, config))
-    ratio = config.sim_doublet_ratio
-    k = {pool: round(int(math.sqrt(n) / 2 + 0.5) * (1 + ratio)) for pool, n in enumerate(pool_sizes)}
+    plans, pool_sizes = _plan_shards(matrix)
+    points = materialize(_embed(matrix, plans, pool_sizes, config))
+    k = {pool: _neighborhood_size(n_cells, config) for pool, n_cells in enumerate(pool_sizes)}
     # A profile's id is odd if it is synthetic.
     counted = nearest_neighbors(points, k).selectExpr(
         "space", "id", "size(neighbors) AS k", "size(filter(neighbors, other -> other % 2 = 1)) AS n_synthetic"
@@ -72,6 +73,11 @@ def score_doublets(matrix: DataFrame, config: DoubletConfig) -> DataFrame:
     return cells.withColumn("predicted_doublet", F.expr("nvl(doublet_score > threshold, false)"))
 
 
+def _neighborhood_size(n_cells: int, config: DoubletConfig) -> int:
+    """Half the root of the cell count, enlarged in step with the synthetic profiles."""
+    return round(math.floor(math.sqrt(n_cells) / 2 + 0.5) * (1 + config.sim_doublet_ratio))
+
+
 def doublet_score(n_synthetic, k, config: DoubletConfig):
     """The probability of a doublet, given the synthetic count among ``k`` neighbours; columns or arrays."""
     share = (n_synthetic + 1) / (k + 2)
@@ -97,25 +103,33 @@ def doublet_rates(calls: DataFrame, config: DoubletConfig) -> DataFrame:
     ).withColumn("doublet_rate", F.lit(config.doublet_rate))
 
 
-def _plan_shards(matrix: DataFrame) -> tuple[list[tuple], list[int]]:
-    """Rows describing every shard of every file that is large enough, and the size of each pool."""
+class _FilePlan(NamedTuple):
+    """Where one file's pools and shards start in the numbering that all files share."""
+
+    source_file: str
+    first_pool: int
+    first_shard: int
+    n_shards: int
+    per_pool: int
+
+
+def _plan_shards(matrix: DataFrame) -> tuple[list[_FilePlan], list[int]]:
+    """A plan for every file that is large enough, and the size of each pool."""
     files = collect_bounded(matrix.groupBy("source_file").count(), MAX_SPACES, "input files").to_pydict()
     plans, pool_sizes, first_shard = [], [], 0
     for name, n_cells in sorted(zip(files["source_file"], files["count"])):
         if n_cells >= MIN_CELLS:
             n_pools = math.ceil(n_cells / MAX_POOL_CELLS)
             per_pool = math.ceil(n_cells / n_pools / SHARD_CELLS)
-            plans.append((name, len(pool_sizes), first_shard, n_pools * per_pool, per_pool))
+            plans.append(_FilePlan(name, len(pool_sizes), first_shard, n_pools * per_pool, per_pool))
             pool_sizes += [n_cells // n_pools] * n_pools
             first_shard += n_pools * per_pool
     return plans, pool_sizes
 
 
-def _embed(matrix: DataFrame, plans: list[tuple], pool_sizes: list[int], config: DoubletConfig) -> DataFrame:
+def _embed(matrix: DataFrame, plans: list[_FilePlan], pool_sizes: list[int], config: DoubletConfig) -> DataFrame:
     """Real and synthetic profiles in the principal components of their pool's real cells."""
-    files = local_table(
-        matrix.sparkSession, plans, "source_file string, first_pool int, first_shard int, n_shards int, per_pool int"
-    )
+    files = local_table(matrix.sparkSession, plans, PLAN_SCHEMA)
     addresses = {
         "pool": F.expr("first_pool + int(slot DIV per_pool)"),
         "shard": F.expr("first_shard + slot"),
@@ -126,13 +140,13 @@ def _embed(matrix: DataFrame, plans: list[tuple], pool_sizes: list[int], config:
     slots = files.withColumn("slot", F.expr("explode(sequence(0, n_shards - 1))")).withColumns(addresses)
     panels = slots.select(*addresses).join(_variable_gene_panels(cells), "pool", "left")
 
-    n_shards = sum(plan[3] for plan in plans)
+    n_shards = sum(plan.n_shards for plan in plans)
     rows = cells.select("shard", "cell_id", "genes", "counts", row_sum("counts").alias("total"))
     by_shard = [spread(table, "shard", n_shards).groupBy("shard") for table in (rows, panels)]
     shards = materialize(by_shard[0].cogroup(by_shard[1]).applyInArrow(_summarize_shard, SHARD_SCHEMA))
 
     grams = shards.selectExpr("pool AS key", "origin", "gram AS numbers")
-    grams = tree_sum(grams, max((plan[4] for plan in plans), default=1))
+    grams = tree_sum(grams, max((plan.per_pool for plan in plans), default=1))
     fits = grams.mapInArrow(lambda batches: _pool_loadings(batches, pool_sizes), "pool int, loadings binary")
     loadings = materialize(fits)
 
@@ -162,7 +176,8 @@ def _standardize(counts: np.ndarray, scaling: np.ndarray) -> np.ndarray:
 
 
 def _summarize_shard(cells: pa.Table, panel: pa.Table) -> pa.Table:
-    address = panel.select(["pool", "shard", "origin"]).slice(0, 1)
+    """One row with a shard's counts on its pool's genes, and its share of the pool's Gram matrix."""
+    address = {name: panel[name][:1] for name in ("pool", "shard", "origin")}
     cells, panel = cells.sort_by("cell_id"), panel.drop_null().sort_by("place")
     counts = np.zeros((cells.num_rows, panel.num_rows + 1))
     row, gene, value = coordinates(cells, "counts", panel["gene"].combine_chunks())
@@ -170,7 +185,7 @@ def _summarize_shard(cells: pa.Table, panel: pa.Table) -> pa.Table:
     scaling = np.array([panel["mean"], panel["sd"]])
     scaled = _standardize(counts, scaling)
     arrays = {"ids": np.asarray(cells["cell_id"]), "counts": counts, "scaling": scaling, "gram": scaled.T @ scaled}
-    return pa.table(dict(zip(address.column_names, address.columns)) | {k: [v.tobytes()] for k, v in arrays.items()})
+    return pa.table(address | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _pool_loadings(batches: Iterator[pa.RecordBatch], pool_sizes: list[int]) -> Iterator[pa.RecordBatch]:
@@ -207,6 +222,7 @@ def _simulate_and_project(shard: dict, config: DoubletConfig) -> pa.RecordBatch:
 
 
 def _threshold(histogram: pa.Table, config: DoubletConfig) -> pa.Table:
+    """One pool's threshold, from its real and synthetic profiles counted by their synthetic neighbours."""
     k, levels, real = histogram["k"][0].as_py(), np.asarray(histogram["n_synthetic"]), np.asarray(histogram["real"])
     # Scores take only k + 1 values. Spreading each over its interval keeps the gaps from looking like valleys.
     edges = doublet_score(np.arange(k + 2) - 0.5, k, config)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytolake.functions.layers import of_genes
 from cytolake.functions.values import array_literal, is_count
 from cytolake.runtime import collect_bounded, lookup
 
@@ -67,15 +68,12 @@ def genes_of(matrix: DataFrame) -> DataFrame:
 
 def without_genes(matrix: DataFrame, unwanted: str) -> DataFrame:
     """Remove from each row the genes in its own array column ``unwanted``, which may be null."""
-    # Inside a lambda, a name that the same projection also defines would mean the new column.
-    names, genes = F.col(unwanted), F.col("_genes")
 
     def remaining(array: str) -> Column:
-        kept = F.filter(array, lambda _, place: ~F.array_contains(names, genes[place]))
-        return F.when(F.size(names) > 0, kept).otherwise(F.col(array))
+        kept = of_genes(array, lambda gene: ~F.array_contains(unwanted, gene))
+        return F.when(F.size(unwanted) > 0, kept).otherwise(F.col(array))
 
-    edited = {name: remaining(name) for name in ("genes", *layers(matrix))}
-    return matrix.withColumn("_genes", F.col("genes")).withColumns(edited).drop(unwanted, "_genes")
+    return matrix.withColumns({name: remaining(name) for name in ("genes", *layers(matrix))}).drop(unwanted)
 
 
 def filter_cells(matrix: DataFrame, min_genes: int | None) -> DataFrame:

@@ -142,6 +142,7 @@ class Parcel(NamedTuple):
         return Parcel(*(array[chosen] for array in self))
 
     def addressed(self, tile: int, home: int, k: int) -> pa.RecordBatch:
+        """The parcel as a row of ``PARCEL_SCHEMA``, from the tile ``home`` to ``tile``."""
         label = {name: pa.array([value], pa.int32()) for name, value in dict(tile=tile, home=home, k=k).items()}
         return pa.record_batch(label | {name: [array.tobytes()] for name, array in self._asdict().items()})
 
@@ -230,6 +231,7 @@ def _visits(own: Parcel, home: int, regions: Regions, reach: float) -> Iterator[
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each queued parcel with the tile at the head of its lane, holding only those two."""
     host = None
     for arrival in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
         (row,) = arrival.to_pylist()

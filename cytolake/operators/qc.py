@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.config import QcConfig
-from cytolake.functions.layers import row_sum, top_sum
+from cytolake.functions.layers import of_genes, row_sum, top_sum
 from cytolake.functions.names import GENE_GROUPS, gene_matches, is_valid_sample
 from cytolake.functions.values import percentage
 from cytolake.operators.matrix import cell_columns, gene_totals
@@ -54,7 +54,7 @@ def cell_metrics(matrix: DataFrame, groups: Mapping[str, str] = GENE_GROUPS) ->
     """
 
     def group_sum(pattern: str) -> Column:
-        return row_sum(F.filter("counts", lambda _, place: gene_matches(F.col("genes")[place], pattern)))
+        return row_sum(of_genes("counts", lambda gene: gene_matches(gene, pattern)))
 
     columns = cell_columns(matrix)
     sums = matrix.select(

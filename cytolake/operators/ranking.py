@@ -32,6 +32,8 @@ def running_totals(
     For every name in ``weights`` this adds ``<name>_through``, the total over the rows up to and including
     a row's ties, and ``<name>_tied``, the total over those ties.
 
+    Ties meet in one task, so aggregate them first if there may be very many.
+
     Unless ``largest_group`` proves all groups small, the rows are range-partitioned, summed within each
     range, and offset by the ranges before. Only a group that crosses a range boundary needs an offset, so
     there is at most one per range.

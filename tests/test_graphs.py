@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cytolake.config import ClusteringConfig
-from cytolake.operators import communities, graph
+from cytolake.operators import communities, graph, ranking
 from cytolake.operators.diagnostics import clustering_quality
 from cytolake.operators.layout import umap_layout
 from cytolake.operators.neighbors import nearest_neighbors
@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.made_up import as_points, blobs
 
 VECTORS = blobs(1500, 10, 7)
+WITH_COPIES = np.vstack([VECTORS[:700], np.tile(VECTORS[0], (400, 1))])
 CLUSTERINGS = communities.sweep(ClusteringConfig(resolutions=(0.2, 1.0, 5.0)))
 
 
@@ -26,9 +27,9 @@ def blob_graphs(spark):
     return both_graphs(spark, VECTORS)
 
 
-def assert_good_communities(distributed, weighted):
-    found = communities.find_communities(distributed, CLUSTERINGS).toPandas().sort_values("id")
-    for clustering in CLUSTERINGS:
+def assert_good_communities(distributed, weighted, clusterings=CLUSTERINGS):
+    found = communities.find_communities(distributed, clusterings).toPandas().sort_values("id")
+    for clustering in clusterings:
         rows = found[found.cluster_col == clustering.name]
         assert rows.id.tolist() == list(range(distributed.n_nodes))
         cluster = rows.cluster.astype(int).tolist()
@@ -57,14 +58,30 @@ def test_graph_too_large_for_one_task_is_contracted_over_several_levels(blob_gra
     assert upper_level.call_count >= 4
 
 
-def test_hubs_among_thousands_of_copies_are_never_gathered(spark, monkeypatch):
+def test_hubs_among_many_copies_are_never_gathered(spark, monkeypatch):
     monkeypatch.setattr(graph, "MAX_NODE_EDGES", 100)
-    distributed, weighted = both_graphs(spark, np.vstack([VECTORS[:700], np.tile(VECTORS[0], (400, 1))]))
+    distributed, weighted = both_graphs(spark, WITH_COPIES)
     n_hubs, longest_list = distributed.nodes.selectExpr("count_if(hub)", "max(size(targets))").first()
     assert (n_hubs, longest_list <= 100) == (14, True)
     assert_good_communities(distributed, weighted)
 
 
+def test_copies_that_stay_alone_do_not_reach_the_last_task(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_NODE_EDGES", 100)
+    monkeypatch.setattr(communities, "MAX_TASK_EDGES", 1000)
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
+    finish = communities._finish
+
+    def finish_if_small(nodes, edges, *rest):
+        if nodes.num_rows > 300 or edges.num_rows > 1000:
+            raise MemoryError(f"{nodes.num_rows} nodes and {edges.num_rows} edges in one task")
+        return finish(nodes, edges, *rest)
+
+    monkeypatch.setattr(communities, "_finish", finish_if_small)
+    distributed, weighted = both_graphs(spark, WITH_COPIES)
+    assert_good_communities(distributed, weighted, [communities.Clustering("leiden", 10.0)])
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 2])
 def test_tiny_graphs_are_clustered_and_laid_out(spark, n_points):
     distributed, _ = both_graphs(spark, VECTORS[:n_points])
