@@ -87,8 +87,18 @@ def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 def lookup(frame: DataFrame) -> DataFrame:
     """Materialize the side table of a join. It is broadcast if it turns out small, else shuffled."""
     path = scratch_path(frame.sparkSession, "lookup")
-    stored = _spill(frame, path)
-    small = Files(frame.sparkSession).total_bytes(path) <= MAX_BROADCAST_BYTES
+    return _broadcast_if_small(_spill(frame, path), path)
+
+
+def lookup_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """A ``lookup`` of what ``build`` returns. The intermediates that it made on the way are freed."""
+    path = scratch_path(spark, "lookup")
+    with scratch_scope(spark):
+        return _broadcast_if_small(_spill(build(), path), path)
+
+
+def _broadcast_if_small(stored: DataFrame, path: str) -> DataFrame:
+    small = Files(stored.sparkSession).total_bytes(path) <= MAX_BROADCAST_BYTES
     return F.broadcast(stored) if small else stored
 
 
