@@ -37,7 +37,7 @@ from cytolake.llm.texts import (
     stable_order,
     text_batches,
 )
-from cytolake.runtime import local_table, lookup, materialize, result_of
+from cytolake.runtime import local_table, lookup, lookup_of, materialize, result_of
 
 # Of the documents under one n-gram, about so many are compared with the others at first, and so many times
 # more in each further sweep, until none is left.
@@ -208,7 +208,7 @@ def _segmented_sets(corpus: DataFrame, similarity: Similarity) -> DataFrame:
 def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set under its rarest shared n-grams. ``rest`` counts its shared n-grams from that one on."""
     postings = sets.select("id", F.explode(F.flatten("segments")).alias("gram"))
-    frequencies = lookup(postings.groupBy("gram").count().where("count > 1"))
+    frequencies = materialize(postings.groupBy("gram").count().where("count > 1"))
     # One number that sorts by frequency first. N-grams that it confuses only add candidates.
     token = F.shiftleft(F.ceil(16 * F.log2("count")), 53) + F.shiftrightunsigned("gram", 11)
     shared = postings.join(frequencies, "gram").groupBy("id").agg(F.sort_array(F.collect_list(token)).alias("tokens"))
@@ -236,7 +236,7 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         members = materialize(_choose_probes(labelled, n_probes))
         pairs = materialize(_candidate_pairs(members, similarity))
         if pairs.count() and (links := materialize(_links(pairs, sets, similarity))).count():
-            labels = component_labels(labels.union(links))
+            labels = lookup_of(sets.sparkSession, lambda: component_labels(labels.union(links)))
         postings = members.where(~F.col("probe") & (F.col("n_outside") > n_probes)).select(postings.columns)
         n_probes *= PROBE_GROWTH
     return labels
