@@ -59,12 +59,12 @@ def predict(network: Network, chunks: np.ndarray, counts: np.ndarray) -> np.ndar
 
 
 def train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> Network:
-    """Minimise the log loss with Adam and a falling rate. Without examples, every prediction is one half."""
+    """Minimise the log loss with Adam and a falling rate."""
     random = np.random.default_rng(seed)
-    network = _initial(random)
+    network = untrained(random)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     firsts = bounds_of(counts)[:-1]
-    for step in range(1, n_steps + 1 if len(labels) else 0):
+    for step in range(1, n_steps + 1):
         texts = random.integers(len(labels), size=BATCH_TEXTS)
         own = chunks[concatenated_ranges(firsts[texts], counts[texts])]
         slopes = gradients(network, own, counts[texts], labels[texts])
@@ -99,7 +99,8 @@ def gradients(network: Network, chunks: np.ndarray, counts: np.ndarray, labels:
     )
 
 
-def _initial(random: np.random.Generator) -> Network:
+def untrained(random: np.random.Generator) -> Network:
+    """Random filters, and an output layer that predicts one half."""
     n_inputs = FILTER_BYTES * EMBEDDING_SIZE
     weights = Network(
         embedding=random.normal(0, 0.5, (PADDING + 1, EMBEDDING_SIZE)),

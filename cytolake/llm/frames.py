@@ -18,12 +18,24 @@ from cytolake.sources.files import literal_path
 BUNDLE_SCHEMA = "bucket long, records binary"
 # A task gathers about this many records before it bundles them, and a bucket is sized to receive as many.
 BUCKET_RECORDS = 1 << 19
+ARROW_BATCH_BYTES = 6 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{str(tables_dir).rstrip('/')}/{name}.parquet"))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python a few megabytes at a time.
+
+    A batch is held several times outside the heap, on both sides, and by default may be 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null counts as empty."""
     column = F.col(text) if isinstance(text, str) else text

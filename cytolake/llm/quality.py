@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.arrays import concatenated_ranges, flat, lengths, to_lists
 from cytolake.llm import byte_cnn, frames
 from cytolake.llm.texts import Texts, bounds_of
-from cytolake.runtime import collect_bounded, lookup, scratch_scope
+from cytolake.runtime import lookup, scratch_scope
 
 
 def fit_quality_model(
@@ -25,7 +26,7 @@ def fit_quality_model(
 ) -> byte_cnn.Network:
     """Fit the network to labels of 0 and 1.
 
-    It learns from at most ``max_examples`` labelled documents, drawn by a hash of the id, and from at most
+    One task learns from at most ``max_examples`` labelled documents, drawn by a hash of the id, and from at most
     ``max_chunks`` chunks spread evenly over each: 33 MB by default, whatever the corpus.
 
     Labels without an id, a value or a document are ignored, and several for one id are averaged. Of documents
@@ -41,14 +42,22 @@ def fit_quality_model(
         places = (2 * concatenated_ranges(0, kept) + 1) * np.repeat(counts, kept) // np.repeat(2 * kept, kept)
         return [to_lists(chunks[np.repeat(bounds_of(counts)[:-1], kept) + places], kept * byte_cnn.CHUNK_BYTES)]
 
+    def train(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("id")
+        chunks = flat(examples["chunks"]).reshape(-1, byte_cnn.CHUNK_BYTES)
+        counts = lengths(examples["chunks"]) // byte_cnn.CHUNK_BYTES
+        network = byte_cnn.train(chunks, counts, np.asarray(examples["label"]), n_steps, seed)
+        return pa.table({name: [weights.tobytes()] for name, weights in network._asdict().items()})
+
+    untrained = byte_cnn.untrained(np.random.default_rng(seed))
     with scratch_scope(docs.sparkSession):
         drawn = lookup(targets.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_examples))
         labelled = frames.one_row_per_id(corpus.join(drawn, "id"), "id", F.col("text"))
-        chunked = frames.with_text_measures(labelled, "text", spread_chunks, "chunks array<short>").drop("text")
-        examples = collect_bounded(chunked, max_examples, "training examples").sort_by("id")
-    chunks = flat(examples["chunks"]).reshape(-1, byte_cnn.CHUNK_BYTES)
-    counts = lengths(examples["chunks"]) // byte_cnn.CHUNK_BYTES
-    return byte_cnn.train(chunks, counts, np.asarray(examples["label"]), n_steps, seed)
+        sample = frames.with_text_measures(labelled, "text", spread_chunks, "chunks array<short>").drop("text")
+        fitted = sample.groupBy().applyInArrow(train, ", ".join(f"{name} binary" for name in untrained._fields)).first()
+    if fitted is None:
+        return untrained
+    return untrained._make(np.frombuffer(raw, like.dtype).reshape(like.shape) for raw, like in zip(fitted, untrained))
 
 
 def score_quality(docs: DataFrame, model: byte_cnn.Network, text_col: str = "text") -> DataFrame:
