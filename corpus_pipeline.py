@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cytolake.llm import queries
 from cytolake.llm.decontamination import find_contamination
-from cytolake.llm.frames import read_table
+from cytolake.llm.frames import bound_arrow_batches, read_table
 from cytolake.llm.jaccard import drop_near_duplicates
 from cytolake.llm.repeats import remove_repeats
 from cytolake.runtime import result_of
@@ -20,17 +20,20 @@ from cytolake.runtime import result_of
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the table ``labels``, rejects."""
+    bound_arrow_batches(spark)
     scored = queries.quality_scores(_wrapped(docs), read_table(spark, tables_dir, "labels"))
     return _unwrapped(scored.where(F.col("score") >= queries.MIN_QUALITY_SCORE), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
+    bound_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that have occurred before, and recount ``n_chars``. A document that is cut to nothing goes."""
+    bound_arrow_batches(spark)
     cut = remove_repeats(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_bytes")
     kept = _unwrapped(cut, docs)
     if "n_chars" not in docs.columns:
@@ -40,12 +43,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the table ``benchmark``."""
+    bound_arrow_batches(spark)
     checked = find_contamination(_wrapped(docs), read_table(spark, tables_dir, "benchmark"))
     return _unwrapped(checked.where("NOT contaminated"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 2,048 tokens."""
+    bound_arrow_batches(spark)
     return queries.packed_pieces(docs)
 
 
@@ -72,4 +77,4 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(wrapped: DataFrame, like: DataFrame) -> DataFrame:
-    return wrapped.select([F.col(name) if name == "text" else wrapped.others[name].alias(name) for name in like.columns])
+    return wrapped.select([name if name == "text" else wrapped.others[name].alias(name) for name in like.columns])
