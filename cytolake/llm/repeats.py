@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cytolake.functions.arrays import concatenated_ranges
 from cytolake.llm import bwt, frames
 from cytolake.llm.texts import Texts, batched, changes, mix, runs, span_hashes, stable_order, window_hashes
-from cytolake.runtime import lookup, lookup_of, materialize
+from cytolake.runtime import lookup_of, materialize
 
 MAX_MIN_BYTES = 10_000
 # Long texts are scanned in overlapping stretches, and sent on in strings of about so many windows.
@@ -104,7 +104,7 @@ def _covered_ranges(corpus: DataFrame, min_bytes: int) -> DataFrame:
         yield from _merge_bucket(batches, min_bytes)
 
     merged = (
-        corpus.join(lookup(undecided.groupBy("id").agg(F.collect_list(wanted).alias("strings"))), "id")
+        corpus.join(undecided.groupBy("id").agg(F.collect_list(wanted).alias("strings")), "id")
         .mapInArrow(_build_shards, "bucket long, preceding binary, strings binary")
         .groupBy("bucket")
         .applyInArrow(merge_bucket, "id long, start long, n_windows long")
