@@ -34,7 +34,7 @@ def test_odd_documents_and_items_in_one_pass_or_several(table, monkeypatch, pass
     items += [(4, "?!"), (None, "nameless"), (5, prose(2, 12))]
     texts = [None, "", "short", "item", "a SHORT_item b", "nameless", " ".join(item[:9]), "-".join(item[18:28])]
     texts += [f"{prose(3, 100_000)} {' '.join(item)}", " ".join(item * 2), " ".join(item * 2)]
-    docs = table("doc_id long, text string, n_words string, contaminated int", *[(None, text, "x", 7) for text in texts])
+    docs = table(f"{DOCS}, n_words string, contaminated int", *[(None, text, "x", 7) for text in texts])
     rows = decontamination.find_contamination(docs, table(ITEMS, *items)).collect()
     assert len(rows) == len(texts)
     for row in rows:

@@ -55,4 +55,5 @@ def test_query_has_exact_scores_and_high_recall(spark, medium_study):
         for other in sorted(units.keys() - {query}, key=lambda other: (-units[query] @ units[other], other))[:5]
     }
     assert len(found) == len(truth)
-    assert nearest.recall(result, rows, rows.where("vec_id % 50 = 0"), 5) == len(truth & found.keys()) / len(truth) >= 0.9
+    measured = nearest.recall(result, rows, rows.where("vec_id % 50 = 0"), 5)
+    assert measured == len(truth & found.keys()) / len(truth) >= 0.9

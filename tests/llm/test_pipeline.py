@@ -17,7 +17,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, table, tmp_path):
     clean = {doc_id: prose(doc_id, 120) for doc_id in range(30)}
     # Deliberately spoilt texts, made up for the test.
     junk = {doc_id: prose(doc_id, 120).upper().replace(" ", "!! ") for doc_id in range(30, 45)}
-    planted = {50: clean[1], 51: edited(clean[2], 0, 1), 52: f"{prose(52, 99)}<{passage}", 53: f"{prose(53, 99)}>{passage}"}
+    planted = {50: clean[1], 51: edited(clean[2], 0, 1)}
+    planted |= {52: f"{prose(52, 99)}<{passage}", 53: f"{prose(53, 99)}>{passage}"}
     planted |= {54: f"{prose(54, 99)} {item}", 55: None, 56: "", None: prose(57, 120), 58: prose(58, 20_000)}
     labels = [(doc_id, int(doc_id not in junk)) for doc_id in [*clean, *junk, 55, 56]]
     write_tables(table, tmp_path, [*(clean | junk | planted).items(), (3, clean[3])], labels, [(1, item)])

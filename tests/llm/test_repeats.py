@@ -70,8 +70,9 @@ def test_hot_anchors_and_instalments_change_nothing(table, monkeypatch):
 
 
 def test_odd_rows_and_clashing_columns(table):
-    rows = [(1, "abcdé", 0, "x"), (1, "abcdé", 0, "x"), (2, "abcdè!", 0, "y"), (2, "", 0, "z"), (None, "abcdé", 0, None)]
-    docs = table("doc_id long, text string, N_Bytes int, id string", *rows, (3, None, 0, None))
+    rows = [(1, "abcdé", 0, "x"), (1, "abcdé", 0, "x"), (2, "abcdè!", 0, "y"), (2, "", 0, "z")]
+    rows += [(None, "abcdé", 0, None), (3, None, 0, None)]
+    docs = table("doc_id long, text string, N_Bytes int, id string", *rows)
     result = repeats.remove_repeats(docs, 5).select("doc_id", "text", "n_bytes", "kept_bytes", "id")
     assert list(map(tuple, result.sort("doc_id").collect())) == [
         (None, "abcdé", 6, "abcdé".encode(), None),

@@ -19,7 +19,8 @@ def assign(rows, **limit):
 
 def assert_gapless(rows):
     counts = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    expected = {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in rows} == expected
 
 
 @settings(deadline=None, database=None)

@@ -17,7 +17,8 @@ from tests.llm.made_up import DOCS, prose
 # Scraps from which deliberately garbled texts are made up.
 SCRAPS = [
     *"aAJIZ1 \t\n\r\v\f\x1c\x85\xa0 ᠎​'.<|>éΣİ٣²漢😀̸̌̇\0\U00031350\U00010d50",
-    *["  ", "'s", "'S", "'ll", "word", "x" * 40, "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|endof", "text|>"],
+    *["  ", "'s", "'S", "'ll", "word", "x" * 40],
+    *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|endof", "text|>"],
 ]
 
 
@@ -26,7 +27,7 @@ def library(name):
 
 
 def ids_of(tokenizer, texts):
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def assert_encodes_like(tokenizer, n_batches):
@@ -62,7 +63,7 @@ def test_counts_of_odd_rows_do_not_depend_on_the_broadcast_table(table):
 def test_count_query_matches_the_library(spark, small_study):
     texts = dict(read_table(spark, small_study, "documents").select("doc_id", "text").collect())
     counts = map(len, ids_of(library(queries.COUNTING_TOKENIZER), texts.values()))
-    expected = [(doc_id, len(text.encode()), count, count > 512) for (doc_id, text), count in zip(texts.items(), counts)]
+    expected = [(doc_id, len(text.encode()), n, n > 512) for (doc_id, text), n in zip(texts.items(), counts)]
     assert sorted(map(tuple, queries.document_token_counts(spark, small_study).collect())) == sorted(expected)
 
 
