@@ -1,15 +1,19 @@
 """Nearest neighbours by Euclidean distance, without comparing all pairs.
 
-1. Points are grouped into tiles. Its own tile gives each point a radius that holds ``k`` neighbours.
-2. A point visits another region's tiles only if that radius reaches across the plane between the two
-   regions' centres. The points going from one tile to another travel as one row, a parcel.
+1. Points are grouped into tiles. Its own tile gives each point a radius that holds ``k`` neighbours. Where there
+   are many tiles, a first search of the nearest few regions tightens that radius.
+2. A point descends the tree of regions, and enters one only if its radius reaches across the plane between
+   that region's centre and the nearest sibling's. The points going from one tile to another travel as one row,
+   a parcel.
 3. Every parcel is compared with the tile it visits, and the hits are merged in the parcel's home tile.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Iterator, Mapping
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +30,7 @@ from cytolake.functions.arrays import (
     to_matrix,
 )
 from cytolake.functions.values import euclidean_distance
-from cytolake.operators.tiling import TILE_SIZE, Regions, Tiling, assign_tiles, plan_tiles
+from cytolake.operators.tiling import TILE_SIZE, Regions, Tiling, tile_points
 from cytolake.runtime import collect_bounded, local_table, materialize, spread
 
 MAX_SPACES = 100_000
@@ -35,6 +39,13 @@ MAX_COPIES = 256
 # The approximate search follows a point's radius only this far into other regions. In many dimensions,
 # hardly any neighbour lies further than that along one given direction.
 APPROXIMATE_REACH = 0.4
+# It also enters at most so many of a region's subregions, the nearest, which bounds the work per point.
+APPROXIMATE_PROBES = 24
+# With more tiles than this, a first search of so many regions repays its shuffles.
+MIN_TILES_TO_TIGHTEN = 256
+TIGHTENING_PROBES = 3
+# When neighbours are only counted, so many low bits of a squared distance make room for those of the id.
+TIE_BITS = 20
 # Relative allowance for the floating-point error of distances taken from a matrix product.
 SLACK = 1e-12
 QUERY_BLOCK = 256
@@ -42,47 +53,85 @@ TILES_PER_LANE = 256
 MAX_LANES = 16
 
 PARCEL_SCHEMA = (
-    "tile int, home int, k int, rows binary, ids binary, radii binary, vectors binary, companions binary"
+    "tile int, span int, home int, k int, "
+    "rows binary, ids binary, radii binary, vectors binary, companions binary, carried binary"
 )
-HITS_SCHEMA = "home int, k int, ids binary, hits binary"
+HITS_SCHEMA = "home int, k int, ids binary, carried binary, hits binary"
 HIT = np.dtype([("row", np.int32), ("id", np.int64), ("distance", np.float64), ("companion", np.float64)])
 RESULT_SCHEMA = (
     "space int, id bigint, tile int, neighbors array<bigint>, "
-    "distances array<double>, companion_distances array<double>"
+    "distances array<double>, companion_distances array<double>, carried array<double>"
 )
 
 
-def nearest_neighbors(points: DataFrame, k: int | Mapping[int, int], *, exact: bool = True) -> DataFrame:
+class Effort(NamedTuple):
+    """How much of its radius a point follows into other regions, and into how many siblings at most."""
+
+    reach: float = 1.0
+    n_probes: int | None = None
+
+
+def nearest_neighbors(
+    points: DataFrame, k: int | Mapping[int, int], *, exact: bool = True, n_probes: int = APPROXIMATE_PROBES
+) -> DataFrame:
     """The ``k`` nearest other points of every ``(id, vector)`` row; ties go to the smaller id.
 
     With an integer column ``space``, each space is searched on its own and ``k`` may differ by space.
-    With a second vector ``companion``, the distances between the companions are measured as well.
-    ``points`` is read several times.
+    With a second vector ``companion``, the distances between the companions are measured as well. A vector
+    ``carried`` comes back with its point, which spares joining the wide result. ``n_probes`` applies unless the
+    search is exact. ``points`` is read several times.
 
     There is one row per point: ``space``, ``id``, its ``tile``, and the parallel arrays ``neighbors``,
     ``distances`` and ``companion_distances``, nearest first.
     """
-    has_companion = "companion" in points.columns
+    tiling, wanted, later_copies = _prepare(points, k)
+    if exact and tiling.n_tiles > MIN_TILES_TO_TIGHTEN:
+        tiling = _with_tight_radii(tiling, wanted)
+    found = _search(tiling, wanted, Effort() if exact else Effort(APPROXIMATE_REACH, n_probes))
+    if later_copies is not None:
+        found = found.unionByName(later_copies)
+    optional = {"companion": "companion_distances", "carried": "carried"}
+    return found.drop(*[result for given, result in optional.items() if given not in points.columns])
+
+
+def count_odd_neighbors(points: DataFrame, k: int | Mapping[int, int]) -> DataFrame:
+    """Per ``id``: ``k``, its number of nearest neighbours, and ``n_odd``, how many of them have an odd id.
+
+    This is for neighbourhoods so large that a point visits most of the tiles near it. Those tiles come to its
+    home instead, where the best are kept while they pass, so no list of neighbours is ever shuffled. Distances
+    that agree in nine digits count as ties, which the low bits of the ids decide.
+    """
+    tiling, wanted, later_copies = _prepare(points, k)
+    contents = [F.when(F.col("tile") == F.col("home"), F.col(name)).alias(name) for name in ("ids", "vectors")]
+    routes = materialize(_parcels(tiling, wanted, Effort()).select("tile", "home", "k", *contents))
+    called = routes.select("tile", "home").join(routes.where("tile = home").drop("home"), "tile")
+    queued = spread(called, "home", tiling.n_tiles).sortWithinPartitions("home", F.expr("tile != home"))
+    counted = queued.mapInArrow(_count_odd, "id bigint, k int, n_odd int")
+    if later_copies is None:
+        return counted
+    return counted.union(later_copies.selectExpr("id", "size(neighbors)", "size(filter(neighbors, n -> n % 2 != 0))"))
+
+
+def _prepare(points: DataFrame, k: int | Mapping[int, int]) -> tuple[Tiling, dict[int, int], DataFrame | None]:
+    """The tiled points to search, ``k`` by space, and the finished rows of the copies that need no search."""
+    optional = {name: name if name in points.columns else "array()" for name in ("companion", "carried")}
     points = points.selectExpr(
         "int(space) AS space" if "space" in points.columns else "0 AS space",
         "bigint(id) AS id",
-        "CAST(vector AS array<double>) AS vector",
-        f"CAST({'companion' if has_companion else 'array()'} AS array<double>) AS companion",
+        *[f"CAST({source} AS array<double>) AS {name}" for name, source in {"vector": "vector", **optional}.items()],
     )
     sizes, most_copies = _census(points)
     wanted = {space: k if isinstance(k, int) else k[space] for space in sizes}
     largest_k = max(wanted.values(), default=1)
+    if most_copies <= max(MAX_COPIES, largest_k + 1):
+        return tile_points(points, sizes, min_region_size=12 * largest_k), wanted, None
 
-    crowded = most_copies > max(MAX_COPIES, largest_k + 1)
-    searched = materialize(_first_copies(points, largest_k + 1)) if crowded else points
-    searched_sizes = _census(searched)[0] if crowded else sizes
-    tiling = plan_tiles(searched, searched_sizes, min_region_size=12 * largest_k)
-    found = _search(searched, tiling, wanted, reach=1.0 if exact else APPROXIMATE_REACH)
-    if crowded:
-        n_extra_tiles = math.ceil((sum(sizes.values()) - sum(searched_sizes.values())) / (TILE_SIZE // 2))
-        tile = F.expr(f"{tiling.n_tiles} + pmod(hash(id), {max(n_extra_tiles, 1)})")
-        found = found.unionByName(_neighbors_of_later_copies(points, searched, wanted).withColumn("tile", tile))
-    return found if has_companion else found.drop("companion_distances")
+    searched = materialize(_first_copies(points, largest_k + 1))
+    searched_sizes = _census(searched)[0]
+    tiling = tile_points(searched, searched_sizes, min_region_size=12 * largest_k)
+    n_extra_tiles = math.ceil((sum(sizes.values()) - sum(searched_sizes.values())) / (TILE_SIZE // 2))
+    tile = F.expr(f"{tiling.n_tiles} + pmod(hash(id), {max(n_extra_tiles, 1)})")
+    return tiling, wanted, _neighbors_of_later_copies(points, searched, wanted).withColumn("tile", tile)
 
 
 def neighbor_rows(found: DataFrame, id_column: str, **columns: str) -> DataFrame:
@@ -126,6 +175,7 @@ def _neighbors_of_later_copies(points: DataFrame, firsts: DataFrame, wanted: dic
         F.col("firsts.id").alias("neighbors"),
         F.expr("array_repeat(0d, size(firsts)) AS distances"),
         apart.alias("companion_distances"),
+        "carried",
     )
 
 
@@ -137,36 +187,65 @@ class Parcel(NamedTuple):
     radii: np.ndarray
     vectors: np.ndarray
     companions: np.ndarray
+    carried: np.ndarray
 
     def take(self, chosen: np.ndarray | slice) -> Parcel:
         return Parcel(*(array[chosen] for array in self))
 
-    def addressed(self, tile: int, home: int, k: int) -> pa.RecordBatch:
-        """The parcel as a row of ``PARCEL_SCHEMA``, from the tile ``home`` to ``tile``."""
-        label = {name: pa.array([value], pa.int32()) for name, value in dict(tile=tile, home=home, k=k).items()}
+    def addressed(self, tile: int, span: int, home: int, k: int) -> pa.RecordBatch:
+        """The parcel as a row of ``PARCEL_SCHEMA``, from the tile ``home`` to ``span`` tiles from ``tile`` on."""
+        address = {"tile": tile, "span": span, "home": home, "k": k}
+        label = {name: pa.array([value], pa.int32()) for name, value in address.items()}
         return pa.record_batch(label | {name: [array.tobytes()] for name, array in self._asdict().items()})
 
     @staticmethod
     def read(row: dict) -> Parcel:
         rows, ids = np.frombuffer(row["rows"], np.int32), np.frombuffer(row["ids"], np.int64)
-        vectors, companions = (np.frombuffer(row[name]).reshape(len(ids), -1) for name in Parcel._fields[3:])
-        return Parcel(rows, ids, np.frombuffer(row["radii"]), vectors, companions)
+        matrices = (np.frombuffer(row[name]).reshape(len(ids), -1) for name in Parcel._fields[3:])
+        return Parcel(rows, ids, np.frombuffer(row["radii"]), *matrices)
+
+
+def _with_tight_radii(tiling: Tiling, wanted: dict[int, int]) -> Tiling:
+    """Give the points the number and the largest distance of the neighbours in their nearest few regions."""
+    tiling = dataclasses.replace(tiling, points=materialize(tiling.points))
+    nearby = _search(tiling, wanted, Effort(n_probes=TIGHTENING_PROBES))
+    bounds = nearby.selectExpr("space", "id", "size(distances) AS n_nearby", "array_max(distances) AS bound")
+    return dataclasses.replace(tiling, points=tiling.points.join(materialize(bounds), ["space", "id"]))
 
 
-def _search(points: DataFrame, tiling: Tiling, wanted: dict[int, int], reach: float) -> DataFrame:
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
+
+
+def _parcels(tiling: Tiling, wanted: dict[int, int], effort: Effort) -> DataFrame:
+    """Each tile's visitors from every tile, itself included, routed down the tree of regions."""
+    top_regions = tiling.spaces
+
     def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = pa.Table.from_batches(batches).sort_by("id")
         space, home = members["space"][0].as_py(), members["tile"][0].as_py()
-        own = _whole_tile(members, wanted[space])
-        for tile, visitors in _visits(own, home, tiling.spaces[space], reach):
-            yield visitors.addressed(tile, home, wanted[space])
+        yield from _visits(_whole_tile(members, wanted[space]), home, wanted[space], top_regions[space], effort)
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            if row["centres"] is None:
+                yield Parcel.read(row).addressed(row["tile"], row["span"], row["home"], row["k"])
+            else:
+                yield from _visits(Parcel.read(row), row["home"], row["k"], Regions.read(row), effort)
+
+    parcels = spread(tiling.points, "tile", tiling.n_tiles).groupBy("tile").applyInArrow(dispatch, PARCEL_SCHEMA)
+    for splits in tiling.splits:
+        parcels = parcels.join(splits, ["tile", "span"], "left").mapInArrow(forward, PARCEL_SCHEMA)
+    return parcels.withColumn("tile", F.expr("explode(sequence(tile, tile + span - 1))")).drop("span")
+
 
+def _search(tiling: Tiling, wanted: dict[int, int], effort: Effort) -> DataFrame:
     spaces = np.array(sorted(tiling.spaces), dtype=np.int32)
     first_tiles = [tiling.spaces[space].first_tile[0] for space in spaces]
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home = key[0].as_py()
-        ids, hits = _merge_hits(batches)
+        ids, carried, hits = _merge_hits(batches)
         counts = np.bincount(hits["row"], minlength=len(ids))
         yield pa.record_batch(
             {
@@ -176,12 +255,11 @@ def _search(points: DataFrame, tiling: Tiling, wanted: dict[int, int], reach: fl
                 "neighbors": to_lists(hits["id"], counts),
                 "distances": to_lists(hits["distance"], counts),
                 "companion_distances": to_lists(hits["companion"], counts),
+                "carried": to_lists(carried.reshape(len(ids), -1)),
             }
         )
 
-    tiled = spread(assign_tiles(points, tiling), "tile", tiling.n_tiles)
-    parcels = tiled.groupBy("tile").applyInArrow(dispatch, PARCEL_SCHEMA)
-    hits = _queue_up(parcels, tiling.n_tiles).mapInArrow(_compare, HITS_SCHEMA)
+    hits = _queue_up(_parcels(tiling, wanted, effort), tiling.n_tiles).mapInArrow(_compare, HITS_SCHEMA)
     return spread(hits, "home", tiling.n_tiles).groupBy("home").applyInArrow(merge, RESULT_SCHEMA)
 
 
@@ -206,44 +284,72 @@ def _whole_tile(members: pa.Table, k: int) -> Parcel:
         for start in range(0, len(vectors), QUERY_BLOCK):
             block = slice(start, start + QUERY_BLOCK)
             radii[block] = np.partition(squared_distances(vectors[block], vectors), k)[:, k]
-    rows = np.arange(len(vectors), dtype=np.int32)
-    return Parcel(rows, np.asarray(members["id"]), _widened(radii, vectors), vectors, to_matrix(members["companion"]))
-
-
-def _visits(own: Parcel, home: int, regions: Regions, reach: float) -> Iterator[tuple[int, Parcel]]:
-    """The tiles that may hold neighbours of a tile's points, each with the points concerned."""
-    home_region = regions.region_of(home)
-    for tile in regions.tiles_of(home_region):
-        yield tile, own
-    others = np.delete(np.arange(len(regions.centres)), home_region)
-    for start in range(0, len(others), QUERY_BLOCK):
-        batch, centre = others[start : start + QUERY_BLOCK], regions.centres[home_region]
-        towards = regions.centres[batch] - centre
+    if "bound" in members.column_names:
+        radii = np.where(np.asarray(members["n_nearby"]) == k, np.asarray(members["bound"]) ** 2, radii)
+    rows, ids = np.arange(len(vectors), dtype=np.int32), np.asarray(members["id"])
+    companions, carried = to_matrix(members["companion"]), to_matrix(members["carried"])
+    return Parcel(rows, ids, _widened(radii, vectors), vectors, companions, carried)
+
+
+def _visits(parcel: Parcel, home: int, k: int, regions: Regions, effort: Effort) -> Iterator[pa.RecordBatch]:
+    """The sibling regions that may hold neighbours of a parcel's points, each with the points concerned."""
+    firsts, spans = regions.first_tile[:-1], np.diff(regions.first_tile)
+    clearance = _clearances(parcel.vectors, regions)
+    enters = clearance <= effort.reach * np.sqrt(np.abs(parcel.radii))[:, None]
+    if effort.n_probes is not None and effort.n_probes < len(firsts):
+        enters &= clearance <= np.partition(clearance, effort.n_probes - 1)[:, effort.n_probes - 1, None]
+    enters[:, (firsts <= home) & (home < firsts + spans)] = True
+    for region in np.flatnonzero(enters.any(axis=0)):
+        yield parcel.take(enters[:, region]).addressed(firsts[region], spans[region], home, k)
+
+
+def _clearances(vectors: np.ndarray, regions: Regions) -> np.ndarray:
+    """How far each point is at least from each region: from the plane halfway to the point's nearest centre."""
+    clearances, nearest = np.zeros((len(vectors), len(regions.centres))), regions.nearest(vectors)
+    for region in np.unique(nearest) if len(regions.centres) > 1 else ():
+        own, centre = vectors[nearest == region], regions.centres[region]
+        towards = regions.centres - centre
         gaps = np.linalg.norm(towards, axis=1)
-        # A point's distance from the plane halfway to another centre, times the gap between the centres.
-        clearance = gaps**2 / 2 - (own.vectors - centre) @ towards.T
-        clearance -= _widened(np.zeros(1), own.vectors)[:, None] + SLACK * (centre @ centre + gaps**2)
-        crosses = clearance <= np.outer(reach * np.sqrt(own.radii), np.maximum(gaps, np.finfo(float).tiny))
-        for place in np.flatnonzero(crosses.any(axis=0)):
-            visitors = own.take(crosses[:, place])
-            for tile in regions.tiles_of(batch[place]):
-                yield tile, visitors
+        scaled = gaps**2 / 2 - (own - centre) @ towards.T
+        scaled -= _widened(np.zeros(1), own)[:, None] + SLACK * (centre @ centre + gaps**2)
+        clearances[nearest == region] = scaled / np.where(gaps > 0, gaps, 1)
+    return clearances
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each queued parcel with the tile at the head of its lane, holding only those two."""
-    host = None
-    for arrival in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
-        (row,) = arrival.to_pylist()
+    host = host_tile = None
+    for row in _each_row(batches):
         parcel, at_home = Parcel.read(row), row["tile"] == row["home"]
         if row["hosted_lane"] is not None:
-            host = parcel
-            continue
-        blocks = (parcel.take(slice(at, at + QUERY_BLOCK)) for at in range(0, len(parcel.ids), QUERY_BLOCK))
-        hits = b"".join(_hits(block, host, row["k"]).tobytes() for block in blocks)
-        if hits or at_home:
-            found = {"ids": [row["ids"] if at_home else b""], "hits": [hits]}
-            yield pa.record_batch({"home": arrival["home"], "k": arrival["k"], **found})
+            host, host_tile = parcel, row["tile"]
+        elif row["tile"] == host_tile:
+            blocks = (parcel.take(slice(at, at + QUERY_BLOCK)) for at in range(0, len(parcel.ids), QUERY_BLOCK))
+            hits = b"".join(_hits(block, host, row["k"]).tobytes() for block in blocks)
+            if hits or at_home:
+                label = {name: pa.array([row[name]], pa.int32()) for name in ("home", "k")}
+                own = {name: [row[name] if at_home else b""] for name in ("ids", "carried")}
+                yield pa.record_batch({**label, **own, "hits": [hits]})
+
+
+def _count_odd(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let the tiles pass each home, its own first. A neighbour is one number: its distance, then its id's end."""
+    nobody = np.iinfo(np.int64).max - 1
+    for _, tiles in groupby(_each_row(batches), lambda row: row["home"]):
+        home = next(tiles)
+        ids, k = np.frombuffer(home["ids"], np.int64), home["k"]
+        vectors, best = np.frombuffer(home["vectors"]).reshape(len(ids), -1), np.full((len(ids), k), nobody)
+        for tile in chain([home], tiles):
+            tags = np.frombuffer(tile["ids"], np.int64) % (1 << TIE_BITS)
+            others = np.frombuffer(tile["vectors"]).reshape(len(tags), -1)
+            for start in range(0, len(ids), QUERY_BLOCK):
+                block = slice(start, start + QUERY_BLOCK)
+                keys = np.abs(squared_distances(vectors[block], others)).view(np.int64) & -(1 << TIE_BITS) | tags
+                if tile is home:
+                    np.fill_diagonal(keys[:, block], nobody)
+                best[block] = np.partition(np.hstack([best[block], keys]), k - 1)[:, :k]
+        counts = {"k": best < nobody, "n_odd": best & 1}
+        yield pa.record_batch({"id": ids} | {name: own.sum(axis=1, dtype=np.int32) for name, own in counts.items()})
 
 
 def _hits(visitors: Parcel, host: Parcel, k: int) -> np.ndarray:
@@ -263,12 +369,13 @@ def _hits(visitors: Parcel, host: Parcel, k: int) -> np.ndarray:
     return hits
 
 
-def _merge_hits(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """A tile's ids and its points' best hits. Only the best so far are held while the batches pass."""
-    ids, best = b"", np.empty(0, HIT)
+def _merge_hits(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's ids, what they carry, and their best hits. Only the best so far are held while the batches pass."""
+    ids, carried, best = b"", b"", np.empty(0, HIT)
     for batch in batches:
         ids += b"".join(batch["ids"].to_pylist())
+        carried += b"".join(batch["carried"].to_pylist())
         hits = np.frombuffer(b"".join([best.tobytes(), *batch["hits"].to_pylist()]), HIT)
         order = distance_order(hits["row"], hits["distance"], hits["id"])
         best = hits.take(order[place_in_run(hits["row"][order]) < batch["k"][0].as_py()])
-    return np.frombuffer(ids, np.int64), best
+    return np.frombuffer(ids, np.int64), np.frombuffer(carried), best

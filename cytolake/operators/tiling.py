@@ -1,7 +1,8 @@
 """Cutting a cloud of vectors into tiles: groups of nearby points that fit in a task.
 
 Centres found on a bounded sample divide each space into regions, every point belonging to its nearest
-centre. A region that is still too large is split by hash. Tiles with close numbers are close in space.
+centre. A region owns a range of tiles. If that range is long, executors divide the region again in the same
+way, which makes a tree of any depth. Tiles with close numbers are close in space.
 """
 
 from __future__ import annotations
@@ -16,45 +17,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.arrays import row_blocks, squared_distances, to_matrix
-from cytolake.runtime import collect_bounded
+from cytolake.runtime import collect_bounded, lookup, materialize
 
 TILE_SIZE = 6000
-MAX_REGIONS = 16_384
+# A region is divided into at most so many, and only if it has more tiles than may be filled by hash.
+FAN_OUT = 512
+MAX_HASHED_TILES = 4
 SAMPLE_PER_REGION = 32
 
+SPLIT_SCHEMA = "tile int, span int, centres binary, first_tile binary"
+
 
 @dataclass(frozen=True)
 class Regions:
-    """One space's region centres. Region ``r`` has the tiles from ``first_tile[r]`` to the next region's."""
+    """The centres of sibling regions. Region ``r`` has the tiles from ``first_tile[r]`` to the next region's."""
 
     centres: np.ndarray
     first_tile: np.ndarray
 
-    def region_of(self, tile: int) -> int:
-        return int(np.searchsorted(self.first_tile, tile, side="right")) - 1
+    @staticmethod
+    def read(row: dict) -> Regions:
+        first_tile = np.frombuffer(row["first_tile"], np.int64)
+        return Regions(np.frombuffer(row["centres"]).reshape(len(first_tile) - 1, -1), first_tile)
 
-    def tiles_of(self, region: int) -> range:
-        return range(self.first_tile[region], self.first_tile[region + 1])
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        if len(self.centres) == 1:
+            return np.zeros(len(vectors), np.int64)
+        return squared_distances(vectors, self.centres).argmin(axis=1)
 
-    def assign(self, vectors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        region = squared_distances(vectors, self.centres).argmin(axis=1) if len(self.centres) > 1 else 0
-        return self.first_tile[region] + hashes % np.diff(self.first_tile)[region]
+    def assign(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Add ``tile`` and ``span``, the start and length of the range of tiles that each row's region owns."""
+        region, bounds = self.nearest(to_matrix(rows["vector"])), self.first_tile.astype(np.int32)
+        return rows.append_column("tile", bounds[region]).append_column("span", np.diff(bounds)[region])
 
 
 @dataclass(frozen=True)
 class Tiling:
+    """The ``points`` with their ``tile``, each space's top regions, and a table of splits per further level."""
+
+    points: DataFrame
     spaces: dict[int, Regions]
+    splits: list[DataFrame]
     n_tiles: int
 
 
-def plan_tiles(points: DataFrame, sizes: Mapping[int, int], min_region_size: int) -> Tiling:
-    """Choose regions for ``(space, id, vector)`` points, given the number of points in each space."""
+def tile_points(points: DataFrame, sizes: Mapping[int, int], min_region_size: int) -> Tiling:
+    """Tile ``(space, id, vector)`` points, given the number of points in each space."""
     total = sum(sizes.values())
     region_size = min(max(4 * math.isqrt(total), min_region_size, 1), TILE_SIZE * 2 // 3)
-    region_size = max(region_size, total // MAX_REGIONS)
+    region_size = max(region_size, total // FAN_OUT)
     stride = max(2, region_size // SAMPLE_PER_REGION)
     drawn = points.where(F.expr(f"pmod(xxhash64(id, 'sample'), {stride}) = 0")).select("space", "id", "vector")
-    sample = collect_bounded(drawn, 4 * SAMPLE_PER_REGION * MAX_REGIONS, "sampled points")
+    sample = collect_bounded(drawn, 4 * SAMPLE_PER_REGION * FAN_OUT, "sampled points")
     sample = sample.sort_by([("space", "ascending"), ("id", "ascending")])
     sampled_space = np.asarray(sample["space"])
 
@@ -67,9 +81,20 @@ def plan_tiles(points: DataFrame, sizes: Mapping[int, int], min_region_size: int
             centres = np.array(_bisect(vectors, n_regions))
             shares = _shares(vectors, centres)
         tiles = np.maximum(1, np.ceil(shares * size / TILE_SIZE)).astype(np.int64)
+        # Ranges that will be divided again get room for the sampling error of that.
+        tiles = np.where(tiles > MAX_HASHED_TILES, tiles * 3 // 2, tiles)
         spaces[space] = Regions(centres, n_tiles + np.concatenate([[0], np.cumsum(tiles)]))
         n_tiles += int(tiles.sum())
-    return Tiling(spaces, n_tiles)
+
+    placed, splits = _assign_top_regions(points, spaces), []
+    widest, before = max((np.diff(regions.first_tile).max() for regions in spaces.values()), default=0), math.inf
+    # Points that no centres can part, being equal, end the descent and are dealt by hash.
+    while MAX_HASHED_TILES < widest < 0.95 * before:
+        splits.append(lookup(_split_regions(placed, len(splits))))
+        placed = materialize(_assign_subregions(placed, splits[-1]))
+        widest, before = placed.agg(F.max("span")).first()[0], widest
+    tiled = placed.withColumn("tile", F.expr("tile + pmod(hash(id), span)")).drop("span")
+    return Tiling(tiled, spaces, splits, n_tiles)
 
 
 def _bisect(sample: np.ndarray, n_regions: int) -> list[np.ndarray]:
@@ -96,17 +121,42 @@ def _shares(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.bincount(nearest, minlength=len(centres)) / len(sample)
 
 
-def assign_tiles(points: DataFrame, tiling: Tiling) -> DataFrame:
-    """Add each point's ``tile``."""
-    most_regions = max((len(regions.centres) for regions in tiling.spaces.values()), default=1)
-
+def _assign_top_regions(points: DataFrame, spaces: dict[int, Regions]) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_blocks(batches, most_regions):
-            spaces, tiles = np.asarray(rows["space"]), np.array(rows["tile"])
-            for space in np.unique(spaces):
-                here = spaces == space
-                tiles[here] = tiling.spaces[space].assign(to_matrix(rows["vector"].filter(here)), tiles[here])
-            yield rows.set_column(rows.num_columns - 1, "tile", pa.array(tiles))
-
-    hashed = points.withColumn("tile", F.hash("id"))
-    return hashed.mapInArrow(assign, hashed.schema.toNullable())
+        for rows in row_blocks(batches, FAN_OUT):
+            space = np.asarray(rows["space"])
+            yield from (spaces[own].assign(rows.filter(space == own)) for own in np.unique(space))
+
+    return points.mapInArrow(assign, points.schema.toNullable().add("tile", "integer").add("span", "integer"))
+
+
+def _split_regions(placed: DataFrame, level: int) -> DataFrame:
+    """The subregions of every region with too many tiles, each found on a bounded sample of its points."""
+
+    def split(sample: pa.Table) -> pa.Table:
+        vectors, span = to_matrix(sample.sort_by("id")["vector"]), sample["span"][0].as_py()
+        centres = np.array(_bisect(vectors, min(span // 2, FAN_OUT)))
+        excess = np.cumsum(np.maximum(_shares(vectors, centres) * span - 1, 0))
+        ends = np.arange(1, len(centres) + 1) + np.rint(excess / excess[-1] * (span - len(centres))).astype(np.int64)
+        first_tile = sample["tile"][0].as_py() + np.append(0, ends)
+        found = {"centres": [centres.tobytes()], "first_tile": [first_tile.tobytes()]}
+        return pa.table({"tile": sample["tile"][:1], "span": sample["span"][:1], **found})
+
+    stride = f"greatest(1, bigint(span) * {TILE_SIZE} DIV (least(span, {FAN_OUT}) * {2 * SAMPLE_PER_REGION}))"
+    drawn = placed.where(f"span > {MAX_HASHED_TILES} AND pmod(xxhash64(id, {level}), {stride}) = 0")
+    return drawn.select("tile", "span", "id", "vector").groupBy("tile").applyInArrow(split, SPLIT_SCHEMA)
+
+
+def _assign_subregions(placed: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move the points one level down, a tile's worth at a time."""
+
+    def assign(members: pa.Table, split: pa.Table) -> pa.Table:
+        members = members.drop_columns("lane")
+        if not members or not split:
+            return members
+        regions, batches = Regions.read(split.to_pylist()[0]), members.drop_columns(["tile", "span"]).to_batches()
+        return pa.Table.from_batches(regions.assign(rows) for rows in row_blocks(batches, FAN_OUT))
+
+    lanes = placed.withColumn("lane", F.expr("tile + pmod(hash(id), span)")).groupBy("lane")
+    copies = splits.selectExpr("explode(sequence(tile, tile + span - 1)) AS lane", "centres", "first_tile")
+    return lanes.cogroup(copies.groupBy("lane")).applyInArrow(assign, placed.schema)

@@ -28,10 +28,8 @@ BANDWIDTH_PARTNERS = 20
 MIN_BANDWIDTH = 1e-8
 CROSS_AFFINITY_FLOOR = 1e-4
 
-KIND = ["space", "vector", "near"]
 SURROUNDINGS_SCHEMA = (
-    "space int, vector array<double>, near array<bigint>, "
-    "fringe double, mean_vector array<double>, mean_companion array<double>"
+    "space int, kind array<bigint>, fringe double, mean_vector array<double>, mean_companion array<double>"
 )
 SHORTLIST_SCHEMA = "id bigint, space int, tile int, neighbors array<bigint>, similarities array<double>"
 
@@ -49,19 +47,23 @@ def modality_weights(points: DataFrame, k: int, *, exact: bool = True) -> DataFr
 
     A modality weighs more where its own neighbours predict the cell better than the other's do.
     """
-    views = _both_spaces(points)
-    return _weight_columns(_profiles(views, nearest_neighbors(views.drop("companion"), k, exact=exact), k))
+    return _weight_columns(_profiles(_both_spaces(points), k, exact))
 
 
 def joint_neighbors(
     points: DataFrame, k: int, *, candidates: int = CANDIDATES_PER_MODALITY, exact: bool = True
 ) -> JointNeighbors:
-    """The ``k`` most similar of each cell's nearest cells in either modality, under its own weights."""
+    """The ``k`` most similar of each cell's nearest cells in either modality, under its own weights.
+
+    The weights come first, from a narrow search. They travel with the cell through the wide one, whose long
+    lists are cut to ``k`` in the task that made them.
+    """
     views = _both_spaces(points)
-    found = materialize(nearest_neighbors(views, max(k, candidates), exact=exact))
-    profiles = materialize(_profiles(views, found, k))
+    profiles = materialize(_profiles(views, k, exact))
+    carried = "array(rna_weight, rna.nearest, rna.bandwidth, prot.nearest, prot.bandwidth) AS carried"
+    weighted = materialize(views.join(profiles.selectExpr("id", carried), "id"))
 
-    shortlists = found.join(profiles, "id").mapInArrow(
+    shortlists = nearest_neighbors(weighted, max(k, candidates), exact=exact).mapInArrow(
         lambda batches: (_shortlist(rows, k) for rows in row_blocks(batches, 8 * candidates)), SHORTLIST_SCHEMA
     )
     ranked = "zip_with(similarities, neighbors, (similarity, id) -> struct(-similarity AS negated, id AS id))"
@@ -92,36 +94,36 @@ def _weight_columns(profiles: DataFrame) -> DataFrame:
 def _shortlist(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The ``k`` most similar of the candidates that one space proposes."""
     own, other = to_matrix(rows["distances"]), to_matrix(rows["companion_distances"])
-    by_rna, weight = np.asarray(rows["space"])[:, None] == 0, np.asarray(rows["rna_weight"])[:, None]
+    by_rna, (weight, *scales) = np.asarray(rows["space"])[:, None] == 0, to_matrix(rows["carried"]).T[:, :, None]
 
-    def affinity(modality: str, distances: np.ndarray) -> np.ndarray:
-        nearest, bandwidth = (np.asarray(rows[modality].field(name))[:, None] for name in ("nearest", "bandwidth"))
+    def affinity(distances: np.ndarray, nearest: np.ndarray, bandwidth: np.ndarray) -> np.ndarray:
         return np.exp(-np.maximum(distances - nearest, 0) / bandwidth)
 
-    rna, prot = affinity("rna", np.where(by_rna, own, other)), affinity("prot", np.where(by_rna, other, own))
+    rna, prot = affinity(np.where(by_rna, own, other), *scales[:2]), affinity(np.where(by_rna, other, own), *scales[2:])
     columns = {"neighbors": to_matrix(rows["neighbors"]), "similarities": weight * rna + (1 - weight) * prot}
     best = np.lexsort((columns["neighbors"], -columns["similarities"]))[:, :k]
     kept = {name: to_lists(np.take_along_axis(values, best, axis=1)) for name, values in columns.items()}
     return pa.record_batch({name: rows[name] for name in ("id", "space", "tile")} | kept)
 
 
-def _profiles(views: DataFrame, found: DataFrame, k: int) -> DataFrame:
+def _profiles(views: DataFrame, k: int, exact: bool) -> DataFrame:
     """Per cell, ``rna_weight`` and a struct per modality.
 
     The struct has the affinity's ``nearest`` distance and ``bandwidth``, and by how much the mean of this
     modality's neighbours misses the cell in this modality and in the other.
     """
-    near = found.selectExpr(
-        "space", "id", "tile", f"sort_array(slice(neighbors, 1, {k})) AS near", "get(distances, 0) AS nearest"
+    near = nearest_neighbors(views.drop("companion"), k, exact=exact).selectExpr(
+        "space", "id", "tile", "sort_array(neighbors) AS near", "get(distances, 0) AS nearest"
     )
-    cells = materialize(near.join(views, ["space", "id"]))
+    kind = F.array(F.xxhash64("vector"), F.xxhash64("near"))
+    cells = materialize(near.join(views, ["space", "id"]).withColumn("kind", kind))
     profile = F.struct(
         F.expr("nvl(nearest, 0) AS nearest"),
         F.expr(f"greatest(fringe - nearest, {MIN_BANDWIDTH}) AS bandwidth"),
         euclidean_distance(F.col("vector"), F.col("mean_vector")).alias("own_miss"),
         euclidean_distance(F.col("companion"), F.col("mean_companion")).alias("other_miss"),
     )
-    described = cells.join(_surroundings(cells), KIND, "left").withColumn("profile", profile)
+    described = cells.join(_surroundings(cells), ["space", "kind"], "left").withColumn("profile", profile)
     both = described.groupBy("id").agg(
         F.expr("min_by(profile, space) AS rna"), F.expr("max_by(profile, space) AS prot")
     )
@@ -143,8 +145,8 @@ def _surroundings(cells: DataFrame) -> DataFrame:
     first of them can be anyone's neighbour. A tile receives once each cell that is, or shares, a neighbour
     of its own cells, and counts the overlaps in memory.
     """
-    first = [F.min_by(name, "id").alias(name) for name in ("id", "tile", "companion")]
-    kinds = materialize(cells.groupBy(*KIND).agg(*first, F.count("*").alias("copies")))
+    first = [F.min_by(name, "id").alias(name) for name in ("id", "tile", "vector", "near", "companion")]
+    kinds = materialize(cells.groupBy("space", "kind").agg(*first, F.count("*").alias("copies")))
     wanted = kinds.selectExpr("space", "tile AS host", "explode(near) AS shared").distinct()
     offered = kinds.selectExpr("space", "id", "explode(array_append(near, id)) AS shared")
     guests = wanted.join(offered.hint("merge"), ["space", "shared"]).select("space", "id", "host").distinct()
@@ -158,11 +160,11 @@ def _tile_surroundings(guests: pa.Table) -> pa.Table:
     own = np.flatnonzero(np.asarray(guests["tile"]) == np.asarray(guests["host"]))
     near = to_matrix(guests["near"])
     fringes = _fringes(near, to_matrix(guests["vector"]), np.asarray(guests["copies"]), own)
-    columns = {"space": guests["space"].take(own), "near": to_lists(near[own]), "fringe": fringes}
+    columns = {"space": guests["space"].take(own), "kind": guests["kind"].take(own), "fringe": fringes}
     for name in ("vector", "companion"):
         vectors = to_matrix(guests[name])
         columns[f"mean_{name}"] = to_lists(vectors[np.searchsorted(guests["id"], near[own])].mean(axis=1))
-    return pa.table(columns | {"vector": to_lists(to_matrix(guests["vector"])[own])})
+    return pa.table(columns)
 
 
 def _fringes(near: np.ndarray, vectors: np.ndarray, copies: np.ndarray, own: np.ndarray) -> pa.Array:

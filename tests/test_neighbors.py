@@ -44,13 +44,31 @@ def test_no_points_have_no_neighbors(spark):
 
 def test_oversized_regions_are_split_without_losing_neighbors(spark, monkeypatch):
     monkeypatch.setattr(tiling, "TILE_SIZE", 60)
-    monkeypatch.setattr(tiling, "MAX_REGIONS", 4)
+    monkeypatch.setattr(tiling, "FAN_OUT", 2)
+    monkeypatch.setattr(neighbors, "MIN_TILES_TO_TIGHTEN", 0)
     found = neighbors.nearest_neighbors(as_points(spark, vector=CLOUDS["blobs"]), 14)
     ids, tiles = lists(found, "neighbors", "tile")
     assert np.bincount(tiles).max() <= 120
     np.testing.assert_array_equal(ids, brute_force.nearest(CLOUDS["blobs"], 14)[0])
 
 
+def test_regions_are_divided_until_their_tiles_are_compact(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 40)
+    monkeypatch.setattr(tiling, "FAN_OUT", 3)
+    line = as_points(spark, vector=np.arange(1200.0)[:, None]).selectExpr("0 AS space", "*")
+    tiled = tiling.tile_points(line, {0: 1200}, min_region_size=1)
+    extents = tiled.points.toPandas().groupby("tile").id.agg(np.ptp)
+    assert len(tiled.splits) >= 2
+    assert extents.max() < 200 and extents.index.max() < tiled.n_tiles
+
+
+def test_odd_neighbors_are_counted_beside_a_crowd_of_copies(spark):
+    vectors = np.vstack([blobs(300, 6, 3), np.full((300, 6), 50.0)])
+    sizes, counts = lists(neighbors.count_odd_neighbors(as_points(spark, vector=vectors), 20), "k", "n_odd")
+    assert set(sizes) == {20}
+    np.testing.assert_array_equal(counts, (brute_force.nearest(vectors, 20)[0] % 2).sum(axis=1))
+
+
 def test_spaces_are_searched_apart_with_their_own_k(spark):
     vectors = blobs(600, 5, 3)
     points = as_points(spark, vector=vectors).selectExpr("*", "id % 2 AS space")
