@@ -22,7 +22,8 @@ class QcConfig:
 
     ``auto`` mode drops cells more than ``nmads`` median absolute deviations from their file's median;
     ``manual`` mode applies the inclusive cut-offs, where ``None`` is no bound. ``min_genes`` and
-    ``min_cells`` apply in both modes.
+    ``min_cells`` apply in both modes. An empty cell has no shares, which leaves its whole file without bounds
+    on them, unless ``ignore_nan`` takes the bounds from the other cells.
     """
 
     mode: str = "auto"
@@ -35,6 +36,7 @@ class QcConfig:
     max_mito: float | None = 15
     max_ribo: float | None = 60
     max_hb: float | None = 1
+    ignore_nan: bool = False
 
     def __post_init__(self):
         if self.mode not in QC_MODES:
@@ -43,7 +45,10 @@ class QcConfig:
 
 @dataclass(frozen=True)
 class DoubletConfig:
-    """Doublet detection: the expected rate, and how many synthetic doublets to make per cell."""
+    """Doublet detection: the expected rate, and how many synthetic doublets to make per cell.
+
+    Profiles are compared in up to ``n_components`` components of each file's ``n_genes`` most variable genes.
+    """
 
     enabled: bool = True
     method: str = DOUBLET_METHODS[0]
@@ -51,12 +56,16 @@ class DoubletConfig:
     sim_doublet_ratio: float = 2.0
     remove_after_detection: bool = True
     seed: int = 0
+    n_genes: int = 300
+    n_components: int = 30
 
     def __post_init__(self):
         if self.enabled and self.method.lower() not in DOUBLET_METHODS:
             raise ValueError(f"Unknown doublet method {self.method!r}; expected one of {DOUBLET_METHODS}")
         if not 0 < self.doublet_rate < 1 or self.sim_doublet_ratio <= 0:
             raise ValueError("doublet_rate must lie between 0 and 1, and sim_doublet_ratio above 0")
+        if self.n_genes < 1 or self.n_components < 1:
+            raise ValueError("n_genes and n_components must be positive")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Doublet detection by comparison with synthetic doublets (Wolock et al. 2019).
 
-Each input file is scored on its own, but all files share the same Spark jobs, and a file is cut into
-random shards so that no task holds a whole one.
+Each input file is a space of its own, with one model, one neighbourhood size and one threshold. All files share
+the same Spark jobs, and a file's work is cut into random shards so that no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from cytolake.functions.arrays import coordinates, to_lists
 from cytolake.functions.layers import TARGET_SUM, mean_with_zeros, row_sum, variance_with_zeros
 from cytolake.functions.values import SCALE_LIMIT
 from cytolake.operators.matrix import entries
-from cytolake.operators.neighbors import MAX_SPACES, nearest_neighbors
+from cytolake.operators.neighbors import MAX_SPACES, count_odd_neighbors
 from cytolake.operators.normalize import log_normalize
 from cytolake.operators.partial_sums import tree_sum
 from cytolake.operators.pca import leading_eigenpairs
@@ -28,19 +28,13 @@ from cytolake.operators.qc import by_file_and_total, with_source_file
 from cytolake.runtime import collect_bounded, local_table, lookup, materialize, spread
 
 MIN_CELLS = 10
-N_GENES = 300
-N_COMPONENTS = 30
 SHARD_CELLS = 2048
-# The neighbourhood grows with the root of the cell count. A file beyond this size, ten times a full
-# cartridge, is scored as several random pools, which leaves the expected share of doublets unchanged.
-MAX_POOL_CELLS = 1_000_000
 HISTOGRAM_BINS = 128
-# A valley is clear if it dips below this share of the lower peak and calls no implausibly many cells.
+# A valley is clear if it dips below this share of the lower peak.
 MAX_VALLEY_HEIGHT = 0.95
-MAX_CALLS_PER_EXPECTED = 2.5
 
-PLAN_SCHEMA = "source_file string, first_pool int, first_shard int, n_shards int, per_pool int"
-SHARD_SCHEMA = "pool int, shard int, origin int, ids binary, counts binary, scaling binary, gram binary"
+PLAN_SCHEMA = "source_file string, space int, n_cells bigint, first_shard int, n_shards int"
+SHARD_SCHEMA = "space int, shard int, origin int, ids binary, counts binary, scaling binary, gram binary"
 POINT_SCHEMA = "space int, id bigint, cell_id bigint, vector array<double>"
 
 
@@ -51,18 +45,13 @@ def score_doublets(matrix: DataFrame, config: DoubletConfig) -> DataFrame:
     ten cells get no score, and a file without a clear threshold has no predicted doublets.
     """
     matrix = with_source_file(matrix).select("cell_id", "source_file", "genes", "counts")
-    plans, pool_sizes = _plan_shards(matrix)
-    points = materialize(_embed(matrix, plans, pool_sizes, config))
-    k = {pool: _neighborhood_size(n_cells, config) for pool, n_cells in enumerate(pool_sizes)}
+    plans = _plan_shards(matrix)
+    points = materialize(_embed(matrix, plans, config))
     # A profile's id is odd if it is synthetic.
-    counted = nearest_neighbors(points, k).selectExpr(
-        "space", "id", "size(neighbors) AS k", "size(filter(neighbors, other -> other % 2 = 1)) AS n_synthetic"
-    )
-    counted = materialize(counted.join(points.drop("vector"), ["space", "id"]))
+    counted = count_odd_neighbors(points, {plan.space: _neighborhood_size(plan.n_cells, config) for plan in plans})
+    counted = materialize(counted.withColumnRenamed("n_odd", "n_synthetic").join(points.drop("vector"), "id"))
 
-    histograms = counted.groupBy("space", "k", "n_synthetic").agg(
-        F.expr("count(cell_id) AS real"), F.expr("count_if(cell_id IS NULL) AS synthetic")
-    )
+    histograms = counted.where("cell_id IS NULL").groupBy("space", "k", "n_synthetic").count()
     thresholds = histograms.groupBy("space").applyInArrow(
         lambda histogram: _threshold(histogram, config), "space int, threshold double"
     )
@@ -104,69 +93,61 @@ def doublet_rates(calls: DataFrame, config: DoubletConfig) -> DataFrame:
 
 
 class _FilePlan(NamedTuple):
-    """Where one file's pools and shards start in the numbering that all files share."""
+    """A file's number and size, and its shards in the numbering that all files share."""
 
     source_file: str
-    first_pool: int
+    space: int
+    n_cells: int
     first_shard: int
     n_shards: int
-    per_pool: int
 
 
-def _plan_shards(matrix: DataFrame) -> tuple[list[_FilePlan], list[int]]:
-    """A plan for every file that is large enough, and the size of each pool."""
+def _plan_shards(matrix: DataFrame) -> list[_FilePlan]:
+    """A plan for every file that is large enough."""
     files = collect_bounded(matrix.groupBy("source_file").count(), MAX_SPACES, "input files").to_pydict()
-    plans, pool_sizes, first_shard = [], [], 0
+    plans, first_shard = [], 0
     for name, n_cells in sorted(zip(files["source_file"], files["count"])):
         if n_cells >= MIN_CELLS:
-            n_pools = math.ceil(n_cells / MAX_POOL_CELLS)
-            per_pool = math.ceil(n_cells / n_pools / SHARD_CELLS)
-            plans.append(_FilePlan(name, len(pool_sizes), first_shard, n_pools * per_pool, per_pool))
-            pool_sizes += [n_cells // n_pools] * n_pools
-            first_shard += n_pools * per_pool
-    return plans, pool_sizes
+            plans.append(_FilePlan(name, len(plans), n_cells, first_shard, math.ceil(n_cells / SHARD_CELLS)))
+            first_shard += plans[-1].n_shards
+    return plans
 
 
-def _embed(matrix: DataFrame, plans: list[_FilePlan], pool_sizes: list[int], config: DoubletConfig) -> DataFrame:
-    """Real and synthetic profiles in the principal components of their pool's real cells."""
+def _embed(matrix: DataFrame, plans: list[_FilePlan], config: DoubletConfig) -> DataFrame:
+    """Real and synthetic profiles in the principal components of their file's real cells."""
     files = local_table(matrix.sparkSession, plans, PLAN_SCHEMA)
-    addresses = {
-        "pool": F.expr("first_pool + int(slot DIV per_pool)"),
-        "shard": F.expr("first_shard + slot"),
-        "origin": F.expr("slot % per_pool"),
-    }
+    addresses = {"space": F.col("space"), "shard": F.expr("first_shard + slot"), "origin": F.col("slot")}
     slot = F.expr(f"int(pmod(xxhash64(cell_id, {config.seed}), n_shards))")
     cells = matrix.join(F.broadcast(files), "source_file").withColumn("slot", slot).withColumns(addresses)
     slots = files.withColumn("slot", F.expr("explode(sequence(0, n_shards - 1))")).withColumns(addresses)
-    panels = slots.select(*addresses).join(_variable_gene_panels(cells), "pool", "left")
+    panels = slots.select(*addresses).join(_variable_gene_panels(cells, config.n_genes), "space", "left")
 
     n_shards = sum(plan.n_shards for plan in plans)
     rows = cells.select("shard", "cell_id", "genes", "counts", row_sum("counts").alias("total"))
     by_shard = [spread(table, "shard", n_shards).groupBy("shard") for table in (rows, panels)]
     shards = materialize(by_shard[0].cogroup(by_shard[1]).applyInArrow(_summarize_shard, SHARD_SCHEMA))
 
-    grams = shards.selectExpr("pool AS key", "origin", "gram AS numbers")
-    grams = tree_sum(grams, max((plan.per_pool for plan in plans), default=1))
-    fits = grams.mapInArrow(lambda batches: _pool_loadings(batches, pool_sizes), "pool int, loadings binary")
-    loadings = materialize(fits)
+    grams = shards.selectExpr("space AS key", "origin", "gram AS numbers")
+    grams = tree_sum(grams, max((plan.n_shards for plan in plans), default=1))
+    fits = grams.mapInArrow(lambda batches: _loadings(batches, config.n_components), "space int, loadings binary")
+    loadings = slots.select("space", "shard").join(fits, "space").drop("space")
 
     def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (_simulate_and_project(shard, config) for shard in batch.to_pylist())
 
-    return shards.drop("gram").join(loadings, "pool").mapInArrow(simulate, POINT_SCHEMA)
+    return spread(shards.drop("gram").join(loadings, "shard"), "shard", n_shards).mapInArrow(simulate, POINT_SCHEMA)
 
 
-def _variable_gene_panels(cells: DataFrame) -> DataFrame:
-    """Per pool, the genes whose log-normalised values vary most, with their means and deviations."""
-    sizes = cells.groupBy("pool").agg(F.count("*").alias("n_cells"))
-    values = entries(log_normalize(cells.join(lookup(sizes), "pool")), "norm_data", keep=["pool", "n_cells"])
-    moments = values.groupBy("pool", "gene").agg(
+def _variable_gene_panels(cells: DataFrame, n_genes: int) -> DataFrame:
+    """Per file, the genes whose log-normalised values vary most, with their means and deviations."""
+    values = entries(log_normalize(cells), "norm_data", keep=["space", "n_cells"])
+    moments = values.groupBy("space", "gene").agg(
         mean_with_zeros("norm_data", F.first("n_cells")).alias("mean"),
         F.sqrt(variance_with_zeros("norm_data", F.first("n_cells"))).alias("sd"),
     )
-    place = F.row_number().over(Window.partitionBy("pool").orderBy(F.desc("sd"), "gene"))
-    return moments.where("sd > 0").withColumn("place", place).where(F.col("place") <= N_GENES)
+    place = F.row_number().over(Window.partitionBy("space").orderBy(F.desc("sd"), "gene"))
+    return moments.where("sd > 0").withColumn("place", place).where(F.col("place") <= n_genes)
 
 
 def _standardize(counts: np.ndarray, scaling: np.ndarray) -> np.ndarray:
@@ -176,8 +157,8 @@ def _standardize(counts: np.ndarray, scaling: np.ndarray) -> np.ndarray:
 
 
 def _summarize_shard(cells: pa.Table, panel: pa.Table) -> pa.Table:
-    """One row with a shard's counts on its pool's genes, and its share of the pool's Gram matrix."""
-    address = {name: panel[name][:1] for name in ("pool", "shard", "origin")}
+    """One row with a shard's counts on its file's genes, and its share of the file's Gram matrix."""
+    address = {name: panel[name][:1] for name in ("space", "shard", "origin")}
     cells, panel = cells.sort_by("cell_id"), panel.drop_null().sort_by("place")
     counts = np.zeros((cells.num_rows, panel.num_rows + 1))
     row, gene, value = coordinates(cells, "counts", panel["gene"].combine_chunks())
@@ -188,19 +169,17 @@ def _summarize_shard(cells: pa.Table, panel: pa.Table) -> pa.Table:
     return pa.table(address | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
-def _pool_loadings(batches: Iterator[pa.RecordBatch], pool_sizes: list[int]) -> Iterator[pa.RecordBatch]:
-    """Small pools get fewer components: further ones would only set each real cell apart from the rest."""
+def _loadings(batches: Iterator[pa.RecordBatch], n_components: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         loadings = []
-        for pool, numbers in zip(batch["key"].to_pylist(), batch["numbers"].to_pylist()):
-            gram = np.frombuffer(numbers)
-            n_genes, n_components = math.isqrt(len(gram)), min(N_COMPONENTS, math.isqrt(pool_sizes[pool]) // 2 + 1)
+        for gram in map(np.frombuffer, batch["numbers"].to_pylist()):
+            n_genes = math.isqrt(len(gram))
             loadings.append(leading_eigenpairs(gram.reshape(n_genes, n_genes), n_components)[1].tobytes())
-        yield pa.record_batch({"pool": batch["key"], "loadings": loadings})
+        yield pa.record_batch({"space": batch["key"], "loadings": loadings})
 
 
 def _simulate_and_project(shard: dict, config: DoubletConfig) -> pa.RecordBatch:
-    """A shard is a random subset of its pool, so random pairs within it are random pairs of the pool."""
+    """A shard is a random subset of its file, so random pairs within it are random pairs of the file."""
     ids, scaling = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["scaling"]).reshape(2, -1)
     n_genes = scaling.shape[1]
     counts = np.frombuffer(shard["counts"]).reshape(-1, n_genes + 1)
@@ -212,7 +191,7 @@ def _simulate_and_project(shard: dict, config: DoubletConfig) -> pa.RecordBatch:
     synthetic = np.arange(len(profiles)) >= len(ids)
     return pa.record_batch(
         {
-            "space": np.full(len(profiles), shard["pool"], np.int32),
+            "space": np.full(len(profiles), shard["space"], np.int32),
             # Shuffled ids keep ties in distance from favouring either kind.
             "id": (shard["shard"] << 32) + 2 * rng.permutation(len(profiles)) + synthetic,
             "cell_id": pa.array(np.resize(ids, len(profiles)), mask=synthetic),
@@ -222,18 +201,14 @@ def _simulate_and_project(shard: dict, config: DoubletConfig) -> pa.RecordBatch:
 
 
 def _threshold(histogram: pa.Table, config: DoubletConfig) -> pa.Table:
-    """One pool's threshold, from its real and synthetic profiles counted by their synthetic neighbours."""
-    k, levels, real = histogram["k"][0].as_py(), np.asarray(histogram["n_synthetic"]), np.asarray(histogram["real"])
+    """One file's threshold, from its synthetic profiles counted by their synthetic neighbours."""
+    k, levels = histogram["k"][0].as_py(), np.asarray(histogram["n_synthetic"])
     # Scores take only k + 1 values. Spreading each over its interval keeps the gaps from looking like valleys.
     edges = doublet_score(np.arange(k + 2) - 0.5, k, config)
-    below = np.concatenate([[0], np.cumsum(np.bincount(levels, histogram["synthetic"], k + 1))])
+    below = np.concatenate([[0], np.cumsum(np.bincount(levels, histogram["count"], k + 1))])
     grid = np.linspace(edges[0], edges[-1], HISTOGRAM_BINS + 1)
     valley = find_valley(np.diff(np.interp(grid, edges, below)))
     threshold = None if valley is None else float(grid[valley : valley + 2].mean())
-    if threshold is not None:
-        called = real[doublet_score(levels, k, config) > threshold].sum()
-        if called > MAX_CALLS_PER_EXPECTED * config.doublet_rate * real.sum():
-            threshold = None
     return pa.table({"space": histogram["space"][:1], "threshold": pa.array([threshold], pa.float64())})
 
 

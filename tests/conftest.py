@@ -33,6 +33,12 @@ def medium_study() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_study() -> str:
+    """About ten thousand cells."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_study(tmp_path_factory) -> str:
     """A small made-up study full of odd rows."""

@@ -1,10 +1,12 @@
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cytolake.config import DoubletConfig
-from cytolake.operators import doublets
+from cytolake.operators import doublets, tiling
+from cytolake.queries.qc import doublet_scores
 from tests import brute_force
 from tests.made_up import as_matrix, typed_counts
 
@@ -21,7 +23,7 @@ def matrix(spark):
     return as_matrix(spark, counts, ["mixed"] * (N_SINGLETS + N_PLANTED) + ["tiny"] * 9 + ["clones"] * 120)
 
 
-@pytest.mark.parametrize("limits", [{}, {"SHARD_CELLS": 100}, {"SHARD_CELLS": 100, "MAX_POOL_CELLS": 400}], ids=str)
+@pytest.mark.parametrize("limits", [{}, {"SHARD_CELLS": 100}], ids=str)
 def test_planted_doublets_are_found_however_a_file_is_split(matrix, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(doublets, name, value)
@@ -30,6 +32,7 @@ def test_planted_doublets_are_found_however_a_file_is_split(matrix, monkeypatch,
     assert (calls.predicted_doublet == (calls.doublet_score > calls.threshold)).all()
 
     mixed = calls[calls.source_file == "mixed"]
+    assert mixed.threshold.nunique() == 1
     planted = (mixed.cell_id >= N_SINGLETS).to_numpy()
     assert brute_force.roc_area(mixed.doublet_score.to_numpy(), planted) > 0.95
     assert mixed.predicted_doublet[planted].mean() > 0.8
@@ -56,3 +59,30 @@ def test_valley_lies_between_two_peaks_and_is_absent_for_one():
     assert 40 < doublets.find_valley(low + high + np.random.default_rng(0).uniform(0, 0.01, 100)) < 55
     assert doublets.find_valley(low) is None
     assert doublets.find_valley(np.zeros(100)) is None
+
+
+def test_tiny_shards_and_tiles_count_the_synthetic_neighbors_of_the_whole_file(matrix, monkeypatch):
+    monkeypatch.setattr(doublets, "SHARD_CELLS", 50)
+    monkeypatch.setattr(tiling, "TILE_SIZE", 200)
+    mixed, config = matrix.where("source_file = 'mixed'"), DoubletConfig(n_genes=80, n_components=12)
+    points = doublets._embed(mixed, doublets._plan_shards(mixed), config).toPandas()
+    vectors, synthetic = np.stack(points.vector), points.cell_id.isna().to_numpy()
+    assert vectors.shape == (3 * (N_SINGLETS + N_PLANTED), 12)
+    scores = doublets.doublet_score(synthetic[brute_force.nearest(vectors, 36)[0]].sum(axis=1), 36, config)
+    found = dict(doublets.score_doublets(mixed, config).select("cell_id", "doublet_score").collect())
+    assert found == pytest.approx(dict(zip(points.cell_id[~synthetic].astype(int), scores[~synthetic])))
+
+
+def test_far_more_doublets_than_expected_are_still_called(matrix):
+    calls = doublets.score_doublets(matrix.where("source_file = 'mixed'"), DoubletConfig(doublet_rate=0.02))
+    assert calls.where("predicted_doublet").count() > 0.6 * N_PLANTED
+
+
+def test_scores_single_out_multiplet_tags_and_call_few_cells(spark, large_study):
+    calls = doublet_scores(spark, large_study).toPandas()
+    assert list(calls) == ["cell_id", "source_file", "doublet_score", "threshold", "predicted_doublet"]
+    assert calls.cell_id.is_unique and 0 < calls.predicted_doublet.mean() <= 0.25
+    large = calls[calls.groupby("source_file").cell_id.transform("size") >= 300]
+    tags = pd.read_parquet(f"{large_study}/cells.parquet").set_index("cell_id").sample_name[large.cell_id]
+    multiplet = tags.str.contains("multiplet", case=False, na=False).to_numpy()
+    assert brute_force.roc_area(large.doublet_score.to_numpy(), multiplet) >= 0.9
