@@ -98,6 +98,8 @@ def find_communities(graph: BlockGraph, clusterings: Sequence[Clustering], seed:
     for iteration in range(ITERATIONS):
         labels = materialize(_iterate(graph, state, runs, seed * ITERATIONS + iteration))
         state = _with_totals(cells.join(labels, ["run", "node"]))
+        if graph.has_hubs and iteration + 1 < ITERATIONS:
+            state = _move_hubs(graph, materialize(state), runs)
 
     sizes = labels.groupBy("run", "community").agg(F.expr("count(*) AS cluster_size"), F.expr("min(node) AS first"))
     ordered = sizes.withColumn("order", F.expr("struct(-cluster_size AS negated, first)"))
@@ -122,23 +124,52 @@ def _with_totals(state: DataFrame) -> DataFrame:
     return state.join(totals, ["run", "community"])
 
 
+def _move_hubs(graph: BlockGraph, state: DataFrame, runs: list[_Run]) -> DataFrame:
+    """Move hubs, which no block sees whole, by their gains summed over all blocks.
+
+    A community loses and receives one hub at most, so that no move spoils the gain of another.
+    """
+    penalty = array_literal([run.penalty for run in runs], "double")[F.col("run")]
+    weighted = array_literal([run.leiden for run in runs], "boolean")[F.col("run")]
+    priced = state.where("hub").withColumn("cost", penalty * F.col("degree"))
+    hubs = lookup(priced.selectExpr("run", "node AS mover", "cost", "community AS old", "total - degree AS old_total"))
+    arcs = graph.nodes.selectExpr("node", "inline(arrays_zip(targets, weights)) AS (mover, weight)").join(hubs, "mover")
+    pulls = (
+        arcs.join(state, ["run", "node"])
+        .groupBy(*hubs.columns, "community", "total")
+        .agg(F.sum(F.when(weighted, F.col("weight")).otherwise(1)).alias("pull"))
+    )
+    choices = pulls.groupBy(*hubs.columns).agg(
+        F.expr("max(struct(pull - cost * total AS gain, community)) FILTER (WHERE community != old) AS best"),
+        F.expr("sum(if(community = old, pull, 0)) - cost * old_total AS staying"),
+    )
+    moves = choices.selectExpr("run", "old", "best.community AS new", "best.gain - staying AS gain", "mover AS node")
+    for side in ("old", "new"):
+        best = F.max(F.struct("gain", "run", "old", "new", "node")).alias("move")
+        moves = moves.where("gain > 0").groupBy("run", side).agg(best).select("move.*")
+    moved = state.join(lookup(moves.select("run", "node", "new")), ["run", "node"], "left")
+    return _with_totals(moved.withColumn("community", F.coalesce("new", "community")).drop("new", "total"))
+
+
 def _iterate(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int) -> DataFrame:
     """Climb the hierarchy once, and return every cell's ``(run, node, community)``."""
-    n_blocks, memberships = graph.n_blocks, []
+    n_blocks, memberships, size = graph.n_blocks, [], math.inf
     while True:
         group = functools.partial(_group_block, runs=runs, seed=seed, contracted=bool(memberships))
         parts = materialize(graph.step(state, group, PARTS_SCHEMA))
         memberships.append(parts.selectExpr("run", "explode(members) AS member", "part"))
         nodes, edges = _contract(parts, memberships[-1])
         # The parts list their edges to other blocks node by node, which bounds the contracted size from above.
-        if n_blocks == 1 or _largest_run(parts.selectExpr("run", "1 + size(targets) AS size")) <= MAX_TASK_EDGES:
+        if _largest_run(parts.selectExpr("run", "1 + size(targets) AS size")) <= MAX_TASK_EDGES:
             break
         nodes, edges = _unsettled(materialize(nodes), materialize(edges), runs)
-        size = _largest_run(edges.selectExpr("run", "1 AS size"))
-        if size <= MAX_TASK_EDGES:
+        before, size = size, _largest_run(edges.selectExpr("run", "1 AS size"))
+        if size <= MAX_TASK_EDGES or (n_blocks == 1 and size == before):
             break
-        # From here on each clustering has its own graph.
-        merged = max(2, MAX_TASK_EDGES * n_blocks // (2 * size))
+        # From here on each clustering has its own graph, in which as many blocks merge as the largest allows.
+        ends = edges.selectExpr("run", "explode(array(src, dst)) AS node").join(nodes, ["run", "node"])
+        most_arcs = ends.groupBy("run", "block").count().agg(F.max("count")).first()[0]
+        merged = max(2, MAX_TASK_EDGES // most_arcs)
         block = F.expr(f"int(run * {math.ceil(n_blocks / merged)} + block % {n_blocks} DIV {merged})")
         n_blocks = math.ceil(n_blocks / merged)
         nodes = nodes.withColumns({"graph": F.col("run"), "block": block})
@@ -203,7 +234,7 @@ def _group_block(nodes: pa.Table, seats: pa.Table, runs: list[_Run], seed: int,
     for number in pc.unique(seats["run"]):
         run, state = runs[number.as_py()], seats.filter(pc.equal(seats["run"], number)).sort_by("node")
         weights = flat(nodes["weights"]) if run.leiden or contracted else np.ones(len(targets))
-        # Hubs stay put, so that nodes of any block can join their parts.
+        # Hubs move between iterations. Here they stay put, so that nodes of any block can join their parts.
         hub = np.asarray(state["hub"])
         movable = np.random.default_rng([seed, block.as_py()]).permutation(own[~hub[own]])
         graph = Subgraph(sources, targets, weights, np.asarray(state["degree"]), movable, run.penalty)

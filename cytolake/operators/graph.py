@@ -69,15 +69,28 @@ class BlockGraph:
 
     nodes: DataFrame
     seats: DataFrame
+    has_hubs: bool
     n_blocks: int
     n_nodes: int
     total_degree: int
     total_strength: float
 
-    def step(self, state: DataFrame, update: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``update(nodes, state)`` per block, with the ``(graph, node)`` state of all its seats."""
+    def step(
+        self,
+        state: DataFrame,
+        update: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        guests: DataFrame | None = None,
+    ) -> DataFrame:
+        """Call ``update(nodes, state)`` per block, with the ``(graph, node)`` state of all its seats.
+
+        ``guests`` are further state rows with a ``block``, which a column ``guest`` then tells from the seats.
+        """
         nodes = spread(self.nodes.select("block", "node", "targets", "weights"), "block", self.n_blocks)
-        seated = spread(self.seats.join(state, ["graph", "node"]).drop("graph"), "block", self.n_blocks)
+        seated = self.seats.join(state, ["graph", "node"])
+        if guests is not None:
+            seated = seated.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+        seated = spread(seated.drop("graph"), "block", self.n_blocks)
         blocks = nodes.groupBy("block").cogroup(seated.groupBy("block"))
         # Spark counts a function's parameters, and would take a bound or preset one for the group's key.
         return blocks.applyInArrow(lambda nodes, seats: update(nodes, seats), schema)
@@ -105,7 +118,7 @@ def block_graph(nodes: DataFrame, edges: DataFrame) -> BlockGraph:
         )
     )
     seats = nodes.selectExpr("graph", "block", "explode(array_append(targets, node)) AS node").distinct()
-    return BlockGraph(nodes, materialize(seats), *(size or 0 for size in sizes))
+    return BlockGraph(nodes, materialize(seats), bool(has_hubs), *(size or 0 for size in sizes))
 
 
 def neighbor_graph(neighbors: DataFrame, edges: DataFrame) -> BlockGraph:

@@ -1,8 +1,9 @@
 """UMAP layout (McInnes et al. 2018) of a partitioned graph.
 
-The blocks are first placed as a whole. Each block then runs stochastic gradient epochs on its own cells
-while their neighbours in other blocks, and a bounded sample of all cells, hold still. Between these
-stints a join hands every block the new positions, so the graph is never gathered in one place.
+The blocks are first placed as a whole, groups of them within groups. Each block then runs stochastic gradient
+epochs on its own cells while their neighbours in other blocks, and random guests from all blocks, hold still.
+Between these stints a join hands every block the new positions and new guests, so nothing is gathered in one
+place. A hub is moved by every block that has edges to it, and ends at the mean of those moves.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.arrays import flat, lengths, to_lists, to_matrix
-from cytolake.functions.values import array_literal
 from cytolake.operators.graph import BlockGraph
-from cytolake.runtime import collect_bounded, materialize
+from cytolake.runtime import lookup, materialize
 
 # Closeness in the layout is 1 / (1 + A * d ** (2 * B)), fitted to minimum distance 0.5 and spread 1.
 A, B = 0.583, 1.334
@@ -27,7 +27,11 @@ EPOCHS_PER_STINT = 40
 LEARNING_RATE = 0.5
 NEGATIVE_SAMPLES = 5
 MAX_PUSH = 4.0
-SAMPLED_CELLS = 4096
+# In each stint a cell is the guest of so many random blocks, whose cells it repels.
+GUEST_VISITS = 3
+PARTNER_POOL = 4096
+# All forces on a node act at once, so beyond this summed edge weight they are scaled down.
+MAX_STRENGTH = 32.0
 MAX_PLACED_GROUPS = 256
 PLACEMENT_STEPS = 300
 
@@ -35,14 +39,15 @@ PLACEMENT_STEPS = 300
 def umap_layout(graph: BlockGraph, n_components: int = 2, seed: int = 0) -> DataFrame:
     """``(id, position)`` for every node, such that graph neighbours stay close."""
     positions = _initial_positions(graph, n_components, seed)
-    stride = max(2, graph.n_nodes // SAMPLED_CELLS)
     for number in range(STINTS):
-        drawn = positions.where(F.expr(f"pmod(xxhash64(node, {seed}, {number}), {stride}) = 0"))
-        sample = collect_bounded(drawn, 4 * SAMPLED_CELLS, "sampled positions").sort_by("node")
-        places = flat(sample["position"]).reshape(-1, n_components)
-        stint = _Stint(number, seed, graph.n_nodes, np.asarray(sample["node"]), places)
-        moved = graph.step(positions, stint.run, "node bigint, position array<float>")
-        positions = materialize(moved).withColumn("graph", F.lit(0))
+        hosts = [f"pmod(hash(node, {seed}, {number}, {visit}), {graph.n_blocks or 1})" for visit in range(GUEST_VISITS)]
+        guests = positions.withColumn("block", F.expr(f"explode(array({', '.join(hosts)}))"))
+        stint = _Stint(number, seed, graph.n_nodes)
+        moved = graph.step(positions, stint.run, "node bigint, hub boolean, position array<float>, pull double", guests)
+        if graph.has_hubs:
+            means = [F.expr(f"float(sum(position[{axis}] * pull) / sum(pull))") for axis in range(n_components)]
+            moved = moved.groupBy("node", "hub").agg(F.array(*means).alias("position"))
+        positions = materialize(moved.drop("pull")).withColumn("graph", F.lit(0))
     # Repulsion would smear a crowd of identical cells into a disc that suggests differences between them.
     placed = graph.nodes.selectExpr("node AS id", "original AS node").join(positions, "node")
     return placed.selectExpr("id", "CAST(position AS array<double>) AS position")
@@ -58,18 +63,32 @@ def _repulsion(squared: np.ndarray) -> np.ndarray:
 
 
 def _initial_positions(graph: BlockGraph, n_components: int, seed: int) -> DataFrame:
-    """Scatter the nodes around their block's place. Runs of adjacent blocks share one if there are many."""
-    run_length = max(1, math.ceil(graph.n_blocks / MAX_PLACED_GROUPS))
-    homes = graph.nodes.selectExpr("graph", "node", f"int(block DIV {run_length}) AS home")
-    seated = graph.seats.join(homes, "node").groupBy(F.expr(f"block DIV {run_length} AS host"), "home").count()
-    counts = collect_bounded(seated, MAX_PLACED_GROUPS**2, "links between blocks")
-    contacts = np.zeros((max(1, math.ceil(graph.n_blocks / run_length)),) * 2)
-    contacts[np.asarray(counts["host"]), np.asarray(counts["home"])] = counts["count"]
-
-    places = _place_groups(contacts, n_components, np.random.default_rng(seed))
-    place = array_literal(places.tolist(), "array<double>")[F.col("home")]
-    scattered = F.transform(place, lambda value, axis: (value + F.hash("node", axis) / 2**32).cast("float"))
-    return homes.select("graph", "node", scattered.alias("position"))
+    """Place runs of adjacent blocks, then shorter runs around those, down to blocks and their scattered nodes."""
+    n_levels = max(1, math.ceil(math.log(graph.n_blocks or 1, MAX_PLACED_GROUPS)))
+    fan_out = max(2, math.ceil(graph.n_blocks ** (1 / n_levels)))
+
+    def place_siblings(links: pa.Table) -> pa.Table:
+        groups, ends = np.unique([links["host"], links["guest"]], return_inverse=True)
+        between = np.zeros((len(groups), len(groups)))
+        between[tuple(ends.reshape(2, -1))] = links["count"]
+        places = _place_groups(between, n_components, np.random.default_rng(seed))
+        return pa.table({"group": groups, "place": to_lists(places)})
+
+    nodes = graph.nodes.selectExpr("graph", "node", "hub", "block AS home")
+    contacts = graph.seats.join(nodes, "node").groupBy("block", "home").count()
+    shrinkage = 0.5 / fan_out ** (1 / n_components)
+    scatter = [F.hash("node", F.lit(axis)) / 2**32 * shrinkage ** (n_levels - 1) for axis in range(n_components)]
+    nodes = nodes.withColumn("position", F.array(*scatter))
+    for level in range(n_levels):
+        run = fan_out ** (n_levels - 1 - level)
+        links = contacts.groupBy(F.expr(f"block DIV {run} AS host"), F.expr(f"home DIV {run} AS guest"))
+        links = links.agg(F.sum("count").alias("count")).withColumn("parent", F.expr(f"host DIV {fan_out}"))
+        siblings = links.where(f"guest DIV {fan_out} = parent").groupBy("parent")
+        places = lookup(siblings.applyInArrow(place_siblings, "group bigint, place array<double>"))
+        shifted = F.expr(f"zip_with(position, place, (own, offset) -> own + {shrinkage**level}D * offset)")
+        grouped = nodes.withColumn("group", F.expr(f"home DIV {run}")).join(places, "group")
+        nodes = grouped.withColumn("position", shifted).drop("place")
+    return nodes.selectExpr("graph", "node", "hub", "CAST(position AS array<float>) AS position")
 
 
 def _place_groups(contacts: np.ndarray, n_components: int, rng: np.random.Generator) -> np.ndarray:
@@ -97,23 +116,30 @@ class _Stint:
     number: int
     seed: int
     n_nodes: int
-    sample_ids: np.ndarray
-    sample_positions: np.ndarray
 
-    def run(self, nodes: pa.Table, seats: pa.Table) -> pa.Table:
-        nodes, seats = nodes.sort_by("node"), seats.sort_by("node")
+    def run(self, nodes: pa.Table, present: pa.Table) -> pa.Table:
+        nodes, present = nodes.sort_by("node"), present.sort_by("node")
+        seats, guests = present.filter(~np.asarray(present["guest"])), present.filter(present["guest"])
+        if not nodes:
+            return seats.select(["node", "hub", "position"]).append_column("pull", pa.array([], pa.float64()))
         rng = np.random.default_rng([self.seed, self.number, nodes["block"][0].as_py()])
         own = np.searchsorted(seats["node"], nodes["node"])
         sources, weights = np.repeat(own, lengths(nodes["targets"])), flat(nodes["weights"])
         targets = np.searchsorted(seats["node"], flat(nodes["targets"]))
-        strangers = self.sample_positions[~np.isin(self.sample_ids, nodes["node"])]
-        axes = np.vstack([to_matrix(seats["position"]), strangers]).T.copy()
+        hub = np.asarray(seats["hub"])
+        far = hub[targets] & ~hub[sources] & ~np.isin(targets, own)
+        sources, targets = np.append(sources, targets[far]), np.append(targets, sources[far])
+        weights = np.append(weights, weights[far])
+        pull = np.bincount(sources, weights, seats.num_rows)
+        damping = MAX_STRENGTH / np.maximum(pull, MAX_STRENGTH)
+        strangers = guests.filter(~np.isin(guests["node"], nodes["node"]))
+        axes = to_matrix(pa.concat_tables([seats, strangers])["position"]).T.copy()
 
         def push(movers: np.ndarray, others: np.ndarray, force, rate: float) -> None:
             gaps = axes.take(movers, axis=1) - axes.take(others, axis=1)
             steps = np.clip(gaps * force((gaps * gaps).sum(axis=0)), -MAX_PUSH, MAX_PUSH)
             for axis, step in zip(axes, steps):
-                axis += rate * np.bincount(movers, step, len(axis))
+                axis[: len(pull)] += rate * damping * np.bincount(movers, step, len(pull))
 
         for epoch in range(self.number * EPOCHS_PER_STINT, (self.number + 1) * EPOCHS_PER_STINT):
             rate = LEARNING_RATE * (1 - epoch / (STINTS * EPOCHS_PER_STINT))
@@ -121,8 +147,10 @@ class _Stint:
             # Only the near end of an arc moves, so it takes the pull of both directions.
             push(sources[active], targets[active], _attraction, 2 * rate)
             # A uniform draw from all cells hits this block in proportion to its size.
-            n_local = rng.binomial(SAMPLED_CELLS, len(own) / self.n_nodes) if len(strangers) else SAMPLED_CELLS
-            remote = seats.num_rows + rng.choice(len(strangers), SAMPLED_CELLS - n_local)
+            n_local = rng.binomial(PARTNER_POOL, len(own) / self.n_nodes) if len(strangers) else PARTNER_POOL
+            remote = seats.num_rows + rng.choice(len(strangers), PARTNER_POOL - n_local)
             movers = np.repeat(sources[active], NEGATIVE_SAMPLES)
             push(movers, rng.choice(np.concatenate([rng.choice(own, n_local), remote]), len(movers)), _repulsion, rate)
-        return pa.table({"node": nodes["node"], "position": to_lists(axes[:, own].T)})
+        moved = np.union1d(own, sources)
+        result = seats.select(["node", "hub"]).take(moved).append_column("position", to_lists(axes[:, moved].T))
+        return result.append_column("pull", pa.array(pull[moved] + np.finfo(float).eps))

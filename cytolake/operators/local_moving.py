@@ -1,14 +1,23 @@
-"""The sequential moves of Louvain and Leiden, as one task applies them to one block of a graph."""
+"""The moves of Louvain and Leiden, as one task applies them to one block of a graph.
+
+Nodes propose their moves a batch at a time. A move is made only if it would still gain should every move before
+it in the batch be made too, so the quality rises with each batch just as with single moves.
+"""
 
 from __future__ import annotations
 
 import functools
-from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-MIN_GAIN = 1e-12
+from cytolake.functions.arrays import concatenated_ranges
+
+# Per unit of a node's degree.
+MIN_GAIN = 1e-10
+BATCHES_PER_SWEEP = 8
+MIN_BATCH = 32
 
 
 @dataclass
@@ -26,57 +35,85 @@ class Subgraph:
     penalty: float
 
     @functools.cached_property
-    def _arcs(self) -> list[list[tuple[int, float]]]:
-        order = np.argsort(self.sources, kind="stable")
-        arcs = list(zip(self.targets[order].tolist(), self.weights[order].tolist()))
-        ends = np.cumsum(np.bincount(self.sources, minlength=len(self.degree))).tolist()
-        return [arcs[start:end] for start, end in zip([0, *ends], ends)]
+    def _by_source(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Compressed rows: each node's first arc and number of arcs, and the arcs' targets and weights."""
+        order, counts = np.argsort(self.sources, kind="stable"), np.bincount(self.sources, minlength=len(self.degree))
+        return np.cumsum(counts) - counts, counts, self.targets[order], self.weights[order]
+
+    def _arcs_of(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every arc of a batch: its source's place in the batch, its target and its weight."""
+        firsts, counts, targets, weights = self._by_source
+        arcs = concatenated_ranges(firsts[batch], counts[batch])
+        return np.repeat(np.arange(len(batch)), counts[batch]), targets[arcs], weights[arcs]
+
+    def _batches(self, waiting: np.ndarray) -> Iterator[np.ndarray]:
+        """Take movable nodes off ``waiting``, which the caller changes meanwhile, until none is left."""
+        size = max(MIN_BATCH, len(self.movable) // BATCHES_PER_SWEEP)
+        while len(queue := self.movable[waiting[self.movable]]):
+            for queued in np.split(queue, range(size, len(queue), size)):
+                batch = queued[waiting[queued]]
+                waiting[batch] = False
+                yield batch
 
     def move_nodes(self, community: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Move nodes to the community with the best modularity gain until none gains.
 
         ``totals`` is each community's summed degree. A node better off alone gets a new number.
         """
-        arcs, degree, community, totals = self._arcs, self.degree.tolist(), community.tolist(), totals.tolist()
-        queue, settled = deque(self.movable.tolist()), set()
-        while queue:
-            node = queue.popleft()
-            settled.add(node)
-            old = community[node]
-            pull = {old: MIN_GAIN}
-            for other, weight in arcs[node]:
-                label = community[other]
-                pull[label] = pull.get(label, 0.0) + weight
-            totals[old] -= degree[node]
-            new = _best(pull, totals, self.penalty * degree[node])
-            if new is None:
-                new = len(totals)
-                totals.append(0.0)
-            totals[new] += degree[node]
-            if new != old:
-                community[node] = new
-                for other, _ in arcs[node]:
-                    if other in settled and community[other] != new:
-                        settled.remove(other)
-                        queue.append(other)
-        return np.array(community)
+        community, totals, never = community.copy(), totals.astype(float), len(community)
+        waiting, turn = np.ones(never, bool), np.full(never, never)
+        for batch in self._batches(waiting):
+            place, others, weights = self._arcs_of(batch)
+            old, degree, labels = community[batch], self.degree[batch], community[others]
+            costs, away = self.penalty * degree, labels != old[place]
+            new, gain = _best_labels(place[away], labels[away], weights[away], costs, totals)
+            gain -= np.bincount(place, weights * ~away, len(batch)) - costs * (totals[old] - degree) + MIN_GAIN * degree
+            wants = gain > 0
+            if not wants.any():
+                continue
+            alone = np.flatnonzero(wants & (new < 0))
+            new[alone], totals = len(totals) + np.arange(len(alone)), np.append(totals, np.zeros(len(alone)))
+
+            turn[batch[wants]] = np.flatnonzero(wants)
+            contested = np.flatnonzero(turn[others] < place)
+            later, earlier = place[contested], turn[others[contested]]
+            turn[batch] = never
+            harm = (old[earlier] == new[later]).astype(float) + (new[earlier] == old[later])
+            crowding = _earlier_sums(new, degree * wants) + _earlier_sums(old, degree * wants)
+            moves = gain > np.bincount(later, harm * weights[contested], len(batch)) + costs * crowding
+
+            community[batch[moves]] = new[moves]
+            np.add.at(totals, new[moves], degree[moves])
+            np.subtract.at(totals, old[moves], degree[moves])
+            waiting[batch[wants & ~moves]] = True
+            waiting[others[moves[place] & (community[others] != new[place])]] = True
+        return community
 
     def refine(self, community: np.ndarray, joinable: np.ndarray) -> np.ndarray:
         """Leiden's refinement: grow connected parts inside each community, named by their first node."""
-        arcs, community, joinable = self._arcs, community.tolist(), joinable.tolist()
-        part, totals, grown = list(range(len(community))), self.degree.tolist(), set()
-        for node in self.movable.tolist():
-            if node in grown:
-                continue
-            pull = {}
-            for other, weight in arcs[node]:
-                if joinable[other] and community[other] == community[node]:
-                    pull[part[other]] = pull.get(part[other], 0.0) + weight
-            if (new := _best(pull, totals, self.penalty * totals[node])) is not None:
-                part[node] = new
-                totals[new] += totals[node]
-                grown.add(new)
-        return np.array(part)
+        part, totals, never = np.arange(len(community)), self.degree.astype(float), len(community)
+        waiting, turn = np.ones(never, bool), np.full(never, never)
+        for batch in self._batches(waiting):
+            place, others, weights = self._arcs_of(batch)
+            usable = joinable[others] & (community[others] == community[batch][place])
+            costs = self.penalty * self.degree[batch]
+            new, gain = _best_labels(place[usable], part[others[usable]], weights[usable], costs, totals)
+            batch, new, gain, costs = (values[gain > 0] for values in (batch, new, gain, costs))
+
+            # A node that has been joined must stay, so of two such moves the later is put off.
+            order = np.arange(len(batch))
+            turn[batch] = order
+            moves = (turn[new] > order) & (gain > costs * _earlier_sums(new, self.degree[batch]))
+            turn[batch] = never
+            np.minimum.at(turn, new, order)
+            moves &= turn[batch] > order
+            turn[new] = never
+
+            part[batch[moves]] = new[moves]
+            np.add.at(totals, new[moves], self.degree[batch[moves]])
+            waiting[batch[~moves]] = True
+            waiting[new[moves]] = False
+        return part
 
     def contract(self, part: np.ndarray, arcs: np.ndarray | bool = True) -> Subgraph:
         """Fold every node into the node that names its part, adding up the chosen ``arcs`` between parts."""
@@ -97,12 +134,26 @@ class Subgraph:
         return piece
 
 
-def _best(pull: dict[int, float], totals: list[float], cost: float) -> int | None:
-    best, best_gain = None, 0.0
-    for label, weight in pull.items():
-        if (gain := weight - cost * totals[label]) > best_gain:
-            best, best_gain = label, gain
-    return best
+def _best_labels(
+    place: np.ndarray, labels: np.ndarray, weights: np.ndarray, costs: np.ndarray, totals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of a batch, the label of its arcs that gains most over being alone, or -1, and that gain."""
+    pairs, pair = np.unique(place << 32 | labels, return_inverse=True)
+    node, label = pairs >> 32, pairs & 0xFFFFFFFF
+    gains = np.bincount(pair, weights) - costs[node] * totals[label]
+    best, best_gain = np.full(len(costs), -1), np.zeros(len(costs))
+    np.maximum.at(best_gain, node, gains)
+    top = (gains > 0) & (gains == best_gain[node])
+    best[node[top]] = label[top]
+    return best, best_gain
+
+
+def _earlier_sums(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each element, the sum of the values before it that have its label."""
+    order = np.argsort(labels, kind="stable")
+    running, sums = np.append(0.0, np.cumsum(values[order])), np.empty(len(labels))
+    sums[order] = running[:-1] - running[np.searchsorted(labels[order], labels[order])]
+    return sums
 
 
 def first_members(labels: np.ndarray) -> np.ndarray:

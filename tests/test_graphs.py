@@ -7,6 +7,7 @@ from cytolake.config import ClusteringConfig
 from cytolake.operators import communities, graph, ranking
 from cytolake.operators.diagnostics import clustering_quality
 from cytolake.operators.layout import umap_layout
+from cytolake.operators.local_moving import Subgraph
 from cytolake.operators.neighbors import nearest_neighbors
 from cytolake.queries import atlas
 from tests import brute_force
@@ -118,6 +119,38 @@ def test_layout_keeps_neighbors_close(blob_graphs, n_components):
     assert brute_force.neighbors_kept(layout, brute_force.nearest(VECTORS, 14)[0]) >= 0.8
 
 
+def test_layout_with_hubs_and_blocks_placed_in_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_NODE_EDGES", 22)
+    monkeypatch.setattr("cytolake.operators.layout.MAX_PLACED_GROUPS", 4)
+    distributed, _ = both_graphs(spark, VECTORS)
+    assert distributed.has_hubs and distributed.n_blocks > 4
+    layout = np.array([row.position for row in umap_layout(distributed).orderBy("id").collect()])
+    assert brute_force.neighbors_kept(layout, brute_force.nearest(VECTORS, 14)[0]) >= 0.8
+
+
+def test_a_hub_follows_its_edges_in_other_blocks(table, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_NODE_EDGES", 3)
+    nodes = table("graph int, node bigint, block int", *[(0, node, node // 3) for node in range(9)])
+    edges = table("graph int, src bigint, dst bigint, weight double", *[(0, 0, leaf, 1.0) for leaf in range(1, 9)])
+    rows = [(0, node, node == 0, 1.0 if node else 8.0, min(node // 3, 1)) for node in range(9)]
+    state = communities._with_totals(table("run int, node bigint, hub boolean, degree double, community bigint", *rows))
+    moved = communities._move_hubs(graph.block_graph(nodes, edges), state, [communities._Run(True, 1 / 16)])
+    assert sorted(row.node for row in moved.where("community = 0").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("resolution", [0.2, 1.0, 10.0])
+def test_batched_moves_raise_the_quality_and_refined_parts_are_connected(resolution):
+    edges = brute_force.fuzzy_edges(*brute_force.nearest(WITH_COPIES, 14))
+    near, far = np.array(list(edges)).T
+    sources, targets, weights = np.append(near, far), np.append(far, near), np.tile(list(edges.values()), 2)
+    degree, order = np.bincount(sources, weights), np.random.default_rng(0).permutation(len(WITH_COPIES))
+    block = Subgraph(sources, targets, weights, degree, order, resolution / degree.sum())
+    community = block.move_nodes(order % 9, np.bincount(order % 9, degree))
+    assert brute_force.modularity(edges, community, resolution) > brute_force.modularity(edges, order % 9, resolution)
+    part = block.refine(community, np.ones(len(order), bool))
+    assert np.array_equal(community[part], community) and brute_force.all_connected(edges, part)
+
+
 def test_joint_sweep_covers_exactly_the_cells_with_both_vectors(spark, odd_study):
     clusters = atlas.wnn_cluster_sweep(spark, odd_study).toPandas()
     assert clusters.groupby("cluster_col").atlas_id.apply(sorted).tolist() == [list(range(-59, 54))] * 10
