@@ -6,7 +6,7 @@ the size of the gene list, however many cells there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +19,18 @@ from cytolake.functions.values import SCALE_LIMIT
 from cytolake.operators.matrix import cell_columns
 from cytolake.operators.partial_sums import sum_over_partitions
 from cytolake.operators.variable_genes import variable_genes
-from cytolake.runtime import collect_bounded
+from cytolake.runtime import collect_bounded, materialize
 
 # The widest covariance matrix that is formed in full (128 MiB); wider ones are only multiplied with.
 MAX_EXACT_GENES = 4096
 MAX_GENES = 500_000
 MIN_VARIANCE = 1e-9
 OVERSAMPLING = 20
+# The iteration holds so many blocks of directions at most, and then restarts from the best.
+MAX_BLOCKS = 8
+# Iterated to exactness, a loading is off by about this much at most, unless floating point allows no less.
+MAX_LOADING_ERROR = 1e-10
+MIN_RELATIVE_RESIDUAL = 1e-12
 
 
 @dataclass(frozen=True)
@@ -110,11 +115,11 @@ def _signed(loadings: np.ndarray) -> np.ndarray:
 def fit_components(matrix: DataFrame, scaling: Scaling, n_components: int) -> Components:
     """Exact components in one pass: tasks accumulate Gram matrices, and their sum is decomposed.
 
-    Gene lists too wide for that are iterated to convergence instead.
+    Gene lists too wide for that are iterated instead, until every component's residual bounds its error.
     """
     width = len(scaling.genes) + 1
     if width > MAX_EXACT_GENES + 1:
-        return fit_components_iteratively(matrix, scaling, n_components, tolerance=1e-12)
+        return _iterate(matrix, scaling, n_components, _has_converged, seed=0)
 
     def gram_triangle(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         gram = np.zeros((width, width))
@@ -143,18 +148,42 @@ def fit_components_iteratively(
     explained variance by less than the share ``tolerance``. The loadings are orthonormal and their
     variances exact; only how close they come to the best possible is approximate.
     """
-    n_genes = len(scaling.genes)
+    explained = [0.0]
+
+    def gains_little(variances: np.ndarray, residuals: np.ndarray) -> bool:
+        explained.append(variances[: len(residuals)].sum())
+        return explained[-1] - explained[-2] <= tolerance * explained[-1]
+
+    return _iterate(matrix, scaling, n_components, gains_little, seed)
+
+
+def _has_converged(variances: np.ndarray, residuals: np.ndarray) -> bool:
+    """A component's error is at most its residual over the gap to the nearest other variance."""
+    steps = -np.diff(variances, prepend=np.inf, append=0.0)
+    gaps = np.minimum(steps[:-1], steps[1:])[: len(residuals)]
+    return bool(np.all(residuals <= MAX_LOADING_ERROR * gaps + MIN_RELATIVE_RESIDUAL * variances.max(initial=0)))
+
+
+def _iterate(
+    matrix: DataFrame, scaling: Scaling, n_components: int, done: Callable[[np.ndarray, np.ndarray], bool], seed: int
+) -> Components:
+    """Iterate until ``done`` accepts the leading variances and the residuals of the components wanted."""
+    n_genes, width = len(scaling.genes), n_components + OVERSAMPLING
+    matrix = materialize(matrix.select("genes", scaling.layer))
     basis, images = np.empty((n_genes, 0)), np.empty((n_genes, 0))
-    proposal = np.random.default_rng(seed).normal(size=(n_genes, n_components + OVERSAMPLING))
-    explained = 0.0
+    directions = _new_directions(np.random.default_rng(seed).normal(size=(n_genes, width)), basis)
     while True:
-        directions = _new_directions(proposal, basis)
-        proposal, centre, total_variance = _covariance_times(matrix, scaling, directions)
-        basis, images = np.hstack([basis, directions]), np.hstack([images, proposal])
-        variances, mixtures = leading_eigenpairs(basis.T @ images, n_components)
-        if variances.sum() - explained <= tolerance * variances.sum():
-            return Components(scaling, centre, _signed(basis @ mixtures), variances, total_variance)
-        explained = variances.sum()
+        image, centre, total_variance = _covariance_times(matrix, scaling, directions)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, image])
+        variances, mixtures = leading_eigenpairs(basis.T @ images, width)
+        best, best_images = basis @ mixtures, images @ mixtures
+        residuals = best_images - best * variances
+        if basis.shape[1] >= MAX_BLOCKS * width:
+            basis, images = best, best_images
+        directions = _new_directions(residuals, basis)
+        if done(variances, np.linalg.norm(residuals[:, :n_components], axis=0)) or not directions.size:
+            loadings = _signed(best[:, :n_components])
+            return Components(scaling, centre, loadings, variances[:n_components], total_variance)
 
 
 def _new_directions(proposal: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -165,15 +194,24 @@ def _new_directions(proposal: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 
 def _covariance_times(matrix: DataFrame, scaling: Scaling, directions: np.ndarray):
-    """The covariance times ``directions``, with the gene means and the total variance."""
+    """The covariance times ``directions``, with the gene means and the total variance.
+
+    A standardised row is that of an empty cell plus a sparse excess, so the work follows the stored values.
+    """
     n_genes, width = directions.shape
     shape = (n_genes + 1, width + 2)
 
     def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(shape)
-        for block in scaling.blocks(batches):
-            sums[:, :-1] += block.T @ np.column_stack([block[:, :-1] @ directions, block[:, -1]])
-            sums[:, -1] += np.einsum("ij,ij->j", block, block)
+        sums, zeros = np.zeros(shape), scaling.zeros
+        for rows in row_blocks(batches, n_genes):
+            row, gene, value = scaling.sparse(rows)
+            gene = gene.astype(np.intp)
+            excess, n_rows = value - zeros[gene], rows.num_rows
+            scores = [zeros @ own + np.bincount(row, excess * own.take(gene), n_rows) for own in directions.T]
+            for column, score in enumerate([*scores, np.ones(n_rows)]):
+                sums[:-1, column] += zeros * score.sum() + np.bincount(gene, excess * score.take(row), n_genes)
+            sums[:-1, -1] += n_rows * zeros**2 + np.bincount(gene, excess * (value + zeros[gene]), n_genes)
+            sums[-1, -1] += n_rows
         return sums
 
     sums = sum_over_partitions(matrix.select("genes", scaling.layer), products, shape[0] * shape[1]).reshape(shape)

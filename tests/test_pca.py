@@ -69,11 +69,12 @@ def test_iterated_components_are_orthonormal_and_nearly_optimal(spark, small_stu
 
 
 def test_too_many_genes_for_a_covariance_matrix_give_the_same_components(spark, monkeypatch):
-    counts = typed_counts(np.arange(90) % 4, 70, np.random.default_rng(0)) + 1
+    counts = typed_counts(np.arange(150) % 4, 120, np.random.default_rng(0)) + 1
     monkeypatch.setattr(pca, "MAX_EXACT_GENES", 10)
+    monkeypatch.setattr(pca, "MAX_BLOCKS", 4)
     components = pca.fit_components(*with_scaling(spark, counts), 5)
     expected, _ = brute_force.principal_components(brute_force.standardize(counts), 5)
-    np.testing.assert_allclose(components.loadings, expected, atol=1e-7)
+    np.testing.assert_allclose(components.loadings, expected, atol=1e-9, rtol=0)
 
 
 @pytest.mark.parametrize("fit", [pca.fit_components, pca.fit_components_iteratively])
