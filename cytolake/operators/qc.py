@@ -106,16 +106,21 @@ def metric_values(metrics: DataFrame, keys: Sequence[str], names: Sequence[str])
     return numeric.unpivot(list(keys), list(names), "metric", "value")
 
 
-def mad_thresholds(metrics: DataFrame, nmads: float = QcConfig.nmads, *, exact: bool = True) -> DataFrame:
+def mad_thresholds(
+    metrics: DataFrame, nmads: float = QcConfig.nmads, *, exact: bool = True, ignore_nan: bool = False
+) -> DataFrame:
     """Outlier bounds per file and metric: the median, plus or minus ``nmads`` unscaled deviations.
 
     A null bound is no bound. A metric has none where its deviation is 0, and no statistics at all in a
-    file where any cell's value is NaN. ``metrics`` is read several times.
+    file where any cell's value is NaN, unless ``ignore_nan`` leaves such values out. ``metrics`` is read
+    several times.
     """
     metrics = with_source_file(metrics)
     keys = ["source_file", "metric"]
     how = {"exact": exact, "largest_group": largest_group_size(metrics, ["source_file"]) if exact else None}
     values = metric_values(metrics, ["source_file"], OUTLIER_METRICS)
+    if ignore_nan:
+        values = values.where(~F.isnan("value"))
     census = [F.count("*").alias("n_cells"), F.bool_or(F.isnan("value")).alias("undefined")]
     medians = lookup(summarize(values, keys, {"median_value": 0.5}, *census, **how))
     deviations = values.join(medians, keys).withColumn("value", F.expr("abs(value - median_value)"))
@@ -138,7 +143,7 @@ def flag_outliers(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(metric, struct(lower_bound, upper_bound)))) AS bounds")
     )
     beyond = [
-        F.expr(f"if({m} < bounds['{m}'].lower_bound OR {m} > bounds['{m}'].upper_bound, '{m}', NULL)")
+        F.expr(f"if({m} < bounds['{m}'].lower_bound OR nanvl({m}, NULL) > bounds['{m}'].upper_bound, '{m}', NULL)")
         for m in sorted(OUTLIER_METRICS)
     ]
     flagged = with_source_file(metrics).join(lookup(bounds), "source_file", "left")
@@ -153,7 +158,7 @@ def failures_by_metric(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     return values.groupBy(*keys, "lower_bound", "upper_bound").agg(
         F.expr("count(*) AS n_cells"),
         F.expr("count_if(value < lower_bound) AS n_below"),
-        F.expr("count_if(value > upper_bound) AS n_above"),
+        F.expr("count_if(nanvl(value, NULL) > upper_bound) AS n_above"),
     )
 
 
@@ -175,7 +180,7 @@ def screen_cells(metrics: DataFrame, config: QcConfig) -> tuple[DataFrame, DataF
     ``passed``. Bounds come from the cells with a valid sample tag only.
     """
     if config.mode == "auto":
-        thresholds = mad_thresholds(valid_samples(metrics), config.nmads)
+        thresholds = mad_thresholds(valid_samples(metrics), config.nmads, ignore_nan=config.ignore_nan)
         flagged = flag_outliers(metrics, thresholds)
     else:
         thresholds, flagged = None, flag_cutoffs(metrics, config)

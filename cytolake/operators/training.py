@@ -7,6 +7,7 @@ every model at once.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -71,6 +72,8 @@ def _fit(scores: DataFrame, classes: list[tuple[str, str]], width: int) -> np.nd
         step = np.where(better[:, None], newton, step / 2)
         if better.all() and -(gradient * newton).sum(axis=1).min() / 2 < TOLERANCE * n_cells:
             return best + step
+    if classes:
+        warnings.warn(f"The cell-type models have not converged after {MAX_STEPS} steps", RuntimeWarning, stacklevel=3)
     return best
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,15 @@ INPUT_FORMATS = {".h5ad": "single", ".h5mu": "multi", ".mtx": "text", ".rds": "c
 SKETCH_BITS = 14
 
 
-def check_manifest(input_files: DataFrame, cells: DataFrame, count_rows: DataFrame) -> DataFrame:
-    """Format, modalities, acceptance and size of every listed input."""
-    formats = F.create_map(*[F.lit(text) for pair in INPUT_FORMATS.items() for text in pair])
+def check_manifest(
+    input_files: DataFrame, cells: DataFrame, count_rows: DataFrame, kinds: Mapping[str, str] = INPUT_FORMATS
+) -> DataFrame:
+    """Format, modalities, acceptance and size of every listed input.
+
+    ``kinds`` names the format behind each accepted extension. The default describes deliveries, some of which
+    must be exported before a merge can read them.
+    """
+    formats = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
     kind = F.coalesce(formats[ascii_lower(F.col("file_ext"))], F.lit("unsupported"))
     assays = F.array_compact(F.coalesce("assays", F.array()))
     modalities = F.sort_array(F.array_distinct(F.transform(assays, modality_name)))
