@@ -46,9 +46,9 @@ DOUBLET_QC_COLUMNS = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
+def write_csv(frame: DataFrame, folder: str, mode: str = "error") -> None:
     """Write a folder of CSV parts, each with a header."""
-    frame.write.options(**CSV_OPTIONS).csv(folder)
+    frame.write.options(**CSV_OPTIONS).csv(folder, mode)
 
 
 def read_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:

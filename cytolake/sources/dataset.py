@@ -11,7 +11,7 @@ import copy
 import hashlib
 import json
 import posixpath
-import uuid
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytolake.sources.csv_exports import read_csv, write_csv
-from cytolake.sources.files import Files, literal_path
+from cytolake.sources.files import DraftFolder, Files, literal_path
 
 MANIFEST = "manifest.json"
+# Names the version that was last begun and the one before it. While that one is current, it is unfinished.
+BEGUN = "_begun"
 MODALITIES = ("rna", "prot")
 # An upserted table is rewritten in one piece once reading it would merge this many changes.
 MAX_CHANGE_SETS = 16
@@ -61,7 +63,9 @@ class Dataset:
 
     @property
     def modalities(self) -> list[str]:
-        return [modality for modality in MODALITIES if f"{modality}/matrix" in self]
+        """RNA and protein first, then any others by name."""
+        stored = [name.partition("/")[0] for name in self.names if name.partition("/")[2] == "matrix"]
+        return [modality for modality in dict.fromkeys([*MODALITIES, *stored]) if modality in stored]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -118,22 +122,42 @@ class DatasetWriter(Dataset):
     """The next version of a dataset, as a context manager that publishes it on a clean exit.
 
     With ``amend`` the version starts from the current tables and notes, otherwise from nothing.
+
+    After an error the writer removes the folder that it made. A killed writer cannot, so the next one takes its
+    unfinished version up again and writes over its tables. Published versions are never touched.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, amend: bool = False):
-        version = f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        super().__init__(spark, path, {"version": version, "notes": {}, "tables": {}})
+        super().__init__(spark, path, {"version": "", "notes": {}, "tables": {}})
         self._writes: Counter[str] = Counter()
-        if amend and Dataset.exists(spark, path):
-            self.share(Dataset.open(spark, path))
+        self._draft: DraftFolder | None = None
+        self._published = Dataset.open(spark, path) if Dataset.exists(spark, path) else None
+        if amend and self._published:
+            self.share(self._published)
 
     def __enter__(self) -> DatasetWriter:
+        files, marker = Files(self.spark), f"{self.path}/{BEGUN}"
+        current = self._published.version if self._published else ""
+        begun, _, base = (files.read_text(marker) if files.exists(marker) else "").partition(" after ")
+        if base == current and re.fullmatch(r"v\d{8}T\d{6}-[0-9a-f]{8}", begun):
+            self.version = begun
+        else:
+            self._draft = DraftFolder(self.spark, self.path, f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-")
+            self.version = self._draft.name
+            files.write_text(marker, f"{self.version} after {current}")
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
             manifest = {"version": self.version, "notes": self.notes, "tables": self._tables}
             Files(self.spark).write_text(f"{self.path}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
+        elif self._draft:
+            self._draft.abandon()
+            Files(self.spark).write_text(f"{self.path}/{BEGUN}", "")
+
+    @property
+    def _mode(self) -> str:
+        return "error" if self._draft else "overwrite"
 
     def share(self, other: Dataset) -> None:
         """Take over another dataset's notes and tables without copying their files."""
@@ -162,7 +186,7 @@ class DatasetWriter(Dataset):
     def put_csv(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export."""
         part = self._new_part(name)
-        write_csv(rows, self._resolve(part))
+        write_csv(rows, self._resolve(part), self._mode)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
 
     def append(self, name: str, rows: DataFrame, *, by_file: bool = False) -> DataFrame:
@@ -172,10 +196,10 @@ class DatasetWriter(Dataset):
         if by_file:
             # Rebalancing gathers each file's rows, but splits a large file over several tasks.
             gathered = rows.withColumn("file", F.md5("source_file")).hint("rebalance", "file")
-            gathered.write.parquet(self._resolve(part), partitionBy="file")
+            gathered.write.parquet(self._resolve(part), self._mode, partitionBy="file")
             parts = [f"{part}/{child}" for child in Files(self.spark).children(self._resolve(part))]
         else:
-            rows.write.parquet(self._resolve(part))
+            rows.write.parquet(self._resolve(part), self._mode)
             parts = [part]
         table["parts"] += parts
         return self._scan(name, [self._resolve(part) for part in parts])

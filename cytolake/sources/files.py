@@ -104,6 +104,20 @@ class Files:
         context.rename(self._path(draft), location, options)
 
 
+class DraftFolder:
+    """A folder that is made here under a new name, and removed again if what it is for fails."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex[:8]}"
+        self._system, self._location = Files(spark).locate(f"{parent}/{self.name}")
+        if self._system.exists(self._location):
+            raise FileExistsError(f"{parent}/{self.name}")
+        self._system.mkdirs(self._location)
+
+    def abandon(self) -> None:
+        self._system.delete(self._location, True)
+
+
 class TemporaryFolder:
     """A folder of a new, random name. It is removed after its ``with`` block, or when the application ends."""
 

@@ -36,6 +36,27 @@ def test_only_a_finished_write_replaces_a_dataset(spark, store):
     assert (Dataset.open(spark, store).names, Dataset.open(spark, store)["cells"].count()) == (["cells"], 5)
 
 
+def test_nothing_of_a_failed_or_killed_write_survives_the_next(spark, tmp_path):
+    def stored_files():
+        return set(tmp_path.rglob("*.parquet"))
+
+    with DatasetWriter(spark, str(tmp_path)) as first:
+        first.put("cells", spark.range(3))
+    published = stored_files()
+    for _ in range(2):
+        with pytest.raises(InterruptedError), DatasetWriter(spark, str(tmp_path)) as failed:
+            failed.put("cells", spark.range(9))
+            raise InterruptedError
+        assert stored_files() == published
+
+    DatasetWriter(spark, str(tmp_path)).__enter__().put("cells", spark.range(9))
+    partial = stored_files() - published
+    with DatasetWriter(spark, str(tmp_path)) as restarted:
+        restarted.put("cells", spark.range(5))
+    assert partial and not partial & stored_files() and published < stored_files()
+    assert (first["cells"].count(), Dataset.open(spark, str(tmp_path))["cells"].count()) == (3, 5)
+
+
 def test_shared_tables_are_not_copied_and_move_with_the_run(spark, tmp_path):
     with DatasetWriter(spark, f"{tmp_path}/run/first") as first:
         first.put("matrix", spark.range(4))
