@@ -15,7 +15,6 @@ from cytolake.plans.publish import DEFAULT_PANEL, publish_reports
 from cytolake.plans.results import LATEST
 from cytolake.plans.study import STAGES, run_study
 from cytolake.session import get_session
-from cytolake.sources.dataset import MODALITIES
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", nargs="?", const=LATEST, metavar="RUN", help="continue a run, by default the latest")
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
 
-    stage("merge", "merge input files", "dataset folder").add_argument("--modalities", nargs="+", choices=MODALITIES)
+    stage("merge", "merge input files", "dataset folder").add_argument("--modalities", nargs="+")
     filtering = stage("preprocess", "filter, embed and cluster a merged dataset", "dataset folder")
     filtering.add_argument("--config", help="file whose section 'preprocessing' is used")
     labelling = stage("annotate", "label a dataset's cells", "dataset folder")

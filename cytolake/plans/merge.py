@@ -15,7 +15,7 @@ from cytolake.operators.merge import cells_with_rows, feature_table, name_cells
 from cytolake.operators.ranking import largest_group_size
 from cytolake.runtime import concurrently, materialize, scratch_scope
 from cytolake.sources.dataset import Dataset, DatasetWriter
-from cytolake.sources.inputs import RawInputs, input_specs, read_inputs, text_inputs
+from cytolake.sources.inputs import InputSpec, RawInputs, input_specs, read_inputs, text_inputs
 from cytolake.sources.matrix_market import MATRIX, MatrixMarket, read_lines
 
 log = logging.getLogger(__name__)
@@ -26,22 +26,29 @@ def merge_inputs(
 ) -> Dataset:
     """Merge inputs of any supported format into the dataset at ``output``, replacing what was there.
 
-    All modalities that the inputs hold are merged unless ``modalities`` names some. With proteins, only
-    the cells present in both modalities are kept.
+    All modalities that the inputs hold are merged unless ``modalities`` names some. Only the cells
+    present in every merged modality are kept, with all their columns. If a cell id recurs between inputs, the
+    cells are renumbered and keep their old id as ``input_cell_id``.
     """
     specs = input_specs(inputs)
     with scratch_scope(spark):
-        raw = read_inputs(spark, specs)
+        raw = _read_with_distinct_ids(spark, specs)
         if missing := sorted(set(modalities or ()) - raw.counts.keys()):
             raise ValueError(f"No input holds the modalities {missing}")
         counts = {modality: raw.counts[modality] for modality in modalities or raw.counts}
-        cells = materialize(raw.cells)
-        if largest_group_size(cells, ["cell_id"]) > 1:
-            raise ValueError("A cell_id occurs more than once in the inputs")
-        cells = name_cells(cells, lone_input=len(specs) == 1)
+        cells = name_cells(raw.cells, lone_input=len(specs) == 1)
         return store_inputs(dataclasses.replace(raw, cells=cells, counts=counts), output)
 
 
+def _read_with_distinct_ids(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
+    for renumber in (False, True):
+        raw = read_inputs(spark, specs, renumber=renumber)
+        cells = materialize(raw.cells)
+        if largest_group_size(cells, ["cell_id"]) <= 1:
+            return dataclasses.replace(raw, cells=cells)
+    raise ValueError("A cell_id occurs more than once in one input")
+
+
 def load_matrix_market(spark: SparkSession, folders: Sequence[str], output: str) -> Dataset:
     """Store MatrixMarket folders as a dataset that also keeps each value's folder and coordinates.
 
@@ -63,12 +70,12 @@ def store_inputs(raw: RawInputs, output: str) -> Dataset:
 
 
 def _store(raw: RawInputs, dataset: DatasetWriter) -> None:
-    multimodal = "prot" in raw.counts
-    cells = dataset.put("cells", cells_with_rows(raw.cells, raw.counts["prot"]) if multimodal else raw.cells)
+    others = [rows for modality, rows in raw.counts.items() if modality != "rna"]
+    cells = dataset.put("cells", functools.reduce(cells_with_rows, others, raw.cells))
     n_cells = dataset.notes["n_cells"] = cells.count()
-    if multimodal:
+    if others:
         dataset.notes["n_cells_not_shared"] = raw.cells.count() - n_cells
-        log.info("Left out %d cells without protein rows", dataset.notes["n_cells_not_shared"])
+        log.info("Left out %d cells that a modality has no rows for", dataset.notes["n_cells_not_shared"])
     origins = cells.select(*[name for name in ("cell_id", "source_file", "input_no") if name in cells.columns])
 
     def store_modality(modality: str) -> None:

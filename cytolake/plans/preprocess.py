@@ -31,7 +31,8 @@ def preprocess(spark: SparkSession, source: str, output: str, config: Preprocess
     """Preprocess the dataset at ``source`` into ``output``.
 
     RNA decides which cells stay. If the dataset also has proteins, layout and clusterings come from the
-    joint graph of both modalities and the clusterings' names end in ``_wnn``.
+    joint graph of both modalities and the clusterings' names end in ``_wnn``. Further modalities keep their
+    counts for the cells that stay.
     """
     merged = Dataset.open(spark, source)
     with scratch_scope(spark), DatasetWriter(spark, output) as dataset:
@@ -41,6 +42,9 @@ def preprocess(spark: SparkSession, source: str, output: str, config: Preprocess
             log.warning("No cell of %s passed quality control; see the table qc/cells", source)
 
         cells = dataset["cells"]
+        for modality in (name for name in merged.modalities if name not in MODALITIES):
+            dataset.put(f"{modality}/matrix", merged[f"{modality}/matrix"].join(cells, "cell_id", "left_semi"))
+            dataset.put(f"{modality}/features", measured_genes(merged, modality))
         cells = cells.drop(*[name for name in cells.columns if name.startswith(CLUSTERING_PREFIXES)])
         if "prot" in merged.modalities:
             _embed_jointly(merged, dataset, config.embedding)

@@ -25,7 +25,7 @@ def apply_delivery(store: str, delivery: int, files: DataFrame, cells: DataFrame
     """
     spark = files.sparkSession
     dataset = DatasetWriter(spark, store, amend=True)
-    if "prot" in dataset.modalities:
+    if set(dataset.modalities) - {"rna"}:
         raise ValueError(f"Deliveries hold RNA only, but the dataset at {store} is multimodal")
     offered = files.select("source_file", "input_no", F.lit(delivery).alias("delivery"))
     stored = dataset[DELIVERIES] if DELIVERIES in dataset else offered.limit(0)

@@ -2,11 +2,12 @@
 
 ``<name>.counts``
     A folder of the Parquet tables ``cells``, ``rna``, ``prot`` and ``features``, any of which may be
-    missing; without ``features``, the counted genes are its list. Cell ids must not recur between inputs.
+    missing; without ``features``, the counted genes are its list. ``cells`` may have further columns, and
+    any other table is a further modality. Inputs that number their cells independently can be renumbered.
 ``<name>/matrix.mtx``
     A MatrixMarket folder. Its cells get negative ids made of the input's and the cell's number.
 ``<name>.h5ad``, ``<name>.h5mu``
-    HDF5 containers, numbered in the same way. Reading them needs h5py.
+    HDF5 containers, numbered in the same way. This reader needs h5py and is untried on real files.
 
 ``<name>`` becomes the cells' ``source_file``; percent escapes in it are decoded.
 """
@@ -21,9 +22,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cytolake.functions.names import column
 from cytolake.operators.ranking import number_rows
-from cytolake.runtime import local_table, materialize
+from cytolake.runtime import local_table, lookup, materialize
 from cytolake.sources import containers
 from cytolake.sources.files import Files, literal_path, scanned_path
 from cytolake.sources.matrix_market import MatrixMarket, read_lines
@@ -37,6 +40,8 @@ STORED_SCHEMAS = {
     "features": "modality string, gene string",
 }
 CELL_COLUMNS = ("cell_id", "input_no", "source_file", "barcode", "sample_name")
+# Columns by which the readers of other formats find a cell.
+POSITION_COLUMNS = ("folder", "cell_no")
 
 
 @dataclass(frozen=True)
@@ -90,25 +95,31 @@ class RawInputs:
     bad_lines: DataFrame | None = None
 
 
-def read_inputs(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
-    """Read all inputs, with one scan per format and table however many inputs there are."""
+def read_inputs(spark: SparkSession, specs: Sequence[InputSpec], *, renumber: bool = False) -> RawInputs:
+    """Read all inputs, with one scan per format and table however many inputs there are.
+
+    A cell column that an input lacks is null there. With ``renumber``, stored cells get ids made of their input's
+    number and their place in it, as those of other formats do, and keep their own as ``input_cell_id``.
+    """
+    readers = READERS | {STORED: functools.partial(_read_stored, renumber=renumber)}
     formats = sorted({spec.format for spec in specs})
-    parts = [READERS[name](spark, [spec for spec in specs if spec.format == name]) for name in formats]
+    parts = [readers[name](spark, [spec for spec in specs if spec.format == name]) for name in formats]
 
     def union(frames: Iterable[DataFrame | None]) -> DataFrame | None:
         present = [frame for frame in frames if frame is not None]
-        return functools.reduce(DataFrame.unionByName, present) if present else None
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), present) if present else None
 
+    cells = union(part.cells.drop(*() if name == STORED else POSITION_COLUMNS) for name, part in zip(formats, parts))
     modalities = dict.fromkeys(modality for part in parts for modality in part.counts)
     return RawInputs(
-        union(part.cells.select(*CELL_COLUMNS) for part in parts),
+        cells.select(*CELL_COLUMNS, *map(column, cells.drop(*CELL_COLUMNS).columns)),
         {modality: union(part.counts.get(modality) for part in parts) for modality in modalities},
         union(part.features for part in parts),
         union(part.bad_lines for part in parts),
     )
 
 
-def _read_stored(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
+def _read_stored(spark: SparkSession, specs: Sequence[InputSpec], renumber: bool = False) -> RawInputs:
     files = Files(spark)
     if missing := [spec.path for spec in specs if not files.exists(spec.location)]:
         raise FileNotFoundError(f"There are no inputs at {missing}")
@@ -116,9 +127,13 @@ def _read_stored(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
 
     def scan(table: str, locations: Iterable[str] = contents) -> DataFrame:
         paths = [literal_path(f"{location}/{table}") for location in locations if table in contents[location]]
-        return spark.read.schema(STORED_SCHEMAS[table]).parquet(*paths)
+        schema = StructType.fromDDL(STORED_SCHEMAS.get(table, COUNT_SCHEMA))
+        if table == "cells" and paths:
+            schema = StructType([*schema, *spark.read.parquet(*paths, mergeSchema=True).drop(*CELL_COLUMNS).schema])
+        return spark.read.schema(schema).parquet(*paths)
 
-    modalities = ["rna", "prot"] if any("prot" in tables for tables in contents.values()) else ["rna"]
+    others = {table for tables in contents.values() for table in tables if table.isidentifier()}
+    modalities = ["rna", *sorted(others - {"cells", "features", "rna"})]
     features = scan("features")
     without_list = [location for location, tables in contents.items() if "features" not in tables]
     for modality in modalities if without_list else ():
@@ -126,10 +141,21 @@ def _read_stored(spark: SparkSession, specs: Sequence[InputSpec]) -> RawInputs:
         features = features.unionByName(counted.distinct())
 
     described = [(files.bare(spec.location), spec.number, spec.source_file) for spec in specs]
-    inputs = local_table(spark, described, "place string, input_no int, source_file string")
-    place = F.regexp_replace(scanned_path("_metadata.file_path"), r"/cells(/[^/]+)?\z", "")
-    cells = scan("cells").withColumn("place", place).join(inputs, "place")
-    return RawInputs(cells, {modality: scan(modality) for modality in modalities}, features)
+    inputs = F.broadcast(local_table(spark, described, "_place string, input_no int, source_file string"))
+
+    def with_input(table: str) -> DataFrame:
+        place = F.regexp_replace(scanned_path("_metadata.file_path"), rf"/{table}(/[^/]+)?\z", "")
+        return scan(table).withColumn("_place", place).join(inputs, "_place").drop("_place")
+
+    if not renumber:
+        return RawInputs(with_input("cells"), {modality: scan(modality) for modality in modalities}, features)
+    own_ids = materialize(with_input("cells").withColumn("input_cell_id", F.col("cell_id")))
+    placed = number_rows(own_ids, ["input_no"], "input_cell_id", "cell_id")
+    cells = materialize(placed.withColumn("cell_id", F.expr("cell_id - shiftleft(bigint(input_no), 40)")))
+    keys = ["input_no", "input_cell_id"]
+    new_ids = lookup(cells.select(*keys, "cell_id"))
+    counts = {name: with_input(name).withColumnRenamed("cell_id", keys[1]).join(new_ids, keys) for name in modalities}
+    return RawInputs(cells, {name: rows.drop(*keys, "source_file") for name, rows in counts.items()}, features)
 
 
 def numbered_cells(rows: DataFrame, specs: Sequence[InputSpec]) -> DataFrame:

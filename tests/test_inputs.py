@@ -6,7 +6,7 @@ import pytest
 from cytolake.operators.matrix import entries
 from cytolake.plans.merge import load_matrix_market, merge_inputs
 from cytolake.queries.inputs import validate_count_rows
-from cytolake.sources.inputs import STORED_SCHEMAS
+from cytolake.sources.inputs import COUNT_SCHEMA, STORED_SCHEMAS
 from cytolake.sources.matrix_market import read_lines
 
 
@@ -14,7 +14,8 @@ from cytolake.sources.matrix_market import read_lines
 def stored_input(table, tmp_path):
     def write(name, **tables):
         for table_name, rows in tables.items():
-            table(STORED_SCHEMAS[table_name], *rows).write.parquet(f"{tmp_path}/{name}.counts/{table_name}")
+            schema = STORED_SCHEMAS.get(table_name, COUNT_SCHEMA)
+            table(schema, *rows).write.parquet(f"{tmp_path}/{name}.counts/{table_name}")
         return f"{tmp_path}/{name}.counts"
 
     return write
@@ -72,9 +73,22 @@ def test_multimodal_merge_keeps_shared_cells_and_counts_the_rest(spark, stored_i
     assert (rna_only.modalities, rna_only.notes) == (["rna"], {"n_cells": 4})
 
 
+def test_independently_numbered_inputs_keep_their_columns_and_modalities(spark, table, stored_input, tmp_path):
+    first = stored_input("a", rna=[(1, "g", 1.0)], atac=[(1, "peak", 3.0)])
+    table("cell_id bigint, barcode string, `donor.id` string", (1, "A", "d7")).write.parquet(f"{first}/cells")
+    second = stored_input("b", cells=[(1, "A", "s")], rna=[(1, "g", 2.0)], atac=[(1, "peak", 4.0)])
+    merged = merge_inputs(spark, [first, second], f"{tmp_path}/merged")
+    cells = merged["cells"].select("cell_key", "input_cell_id", "`donor.id`", "sample_name")
+    assert sorted(cells.collect()) == [("sample1_A", 1, "d7", None), ("sample2_A", 1, None, "s")]
+    assert merged.modalities == ["rna", "atac"]
+    assert keyed_entries(merged) == [("sample1_A", "g", 1.0), ("sample2_A", "g", 2.0)]
+    assert keyed_entries(merged, "atac") == [("sample1_A", "peak", 3.0), ("sample2_A", "peak", 4.0)]
+
+
 def test_unusable_inputs_are_refused(spark, stored_input, tmp_path):
     output = f"{tmp_path}/merged"
-    first, second = (stored_input(name, cells=[(1, "A", None)]) for name in "ab")
+    first = stored_input("a", cells=[(1, "A", None)])
+    second = stored_input("b", cells=[(1, "A", None), (1, "B", None)])
     with pytest.raises(ValueError, match="Unsupported input format"):
         merge_inputs(spark, [first, "export.zip"], output)
     with pytest.raises(FileNotFoundError, match="missing.counts"):
