@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytolake.session import apply_defaults
 from cytolake.sources.files import literal_path
 
 SCHEMAS = {
@@ -32,7 +31,7 @@ class StudyTables:
     """The tables ``<folder>/<name>.parquet``, by name: ``tables["cells"]``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:

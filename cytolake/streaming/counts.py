@@ -1,7 +1,8 @@
 """Jobs on arriving count rows.
 
 A row may be sent again at any later time and a cell's rows may span batches, so there is no watermark:
-what has been seen is remembered per cell, either in Spark's state store or in the stored matrix itself.
+what has been seen is remembered in Spark's state store. A batch touches only its own keys there, and never
+reads the stored matrix.
 """
 
 from __future__ import annotations
@@ -13,11 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cytolake.config import QcConfig
 from cytolake.functions.layers import row_sum
 from cytolake.functions.values import is_count
-from cytolake.operators.matrix import distinct_entries, entries, pack, without_genes
+from cytolake.operators.matrix import distinct_entries, entries, pack
 from cytolake.operators.qc import HIGH_ONLY_METRICS, cell_metrics, flag_cutoffs
-from cytolake.operators.reports import MAX_FILES
 from cytolake.operators.validation import count_verdict
-from cytolake.runtime import collect_bounded
 from cytolake.sources.dataset import Dataset, DatasetWriter
 from cytolake.streaming.runner import maintain, maintain_table
 
@@ -29,29 +28,21 @@ def ingest_counts(count_rows: DataFrame, store: str) -> StreamingQuery:
     """Add each valid entry once to ``rna/fragments``, and unusable rows to ``quarantine/counts``."""
 
     def apply(batch: DataFrame, dataset: DatasetWriter) -> None:
-        _store_new_entries(pack(batch, ["cell_id", "source_file"]), dataset)
-        judged = batch.withColumn("verdict", count_verdict(F.col("raw_count")))
-        dataset.append("quarantine/counts", judged.where("verdict NOT IN ('ok', 'zero')"))
-
-    return maintain(count_rows, store, apply)
-
-
-def _store_new_entries(arrived: DataFrame, dataset: DatasetWriter) -> DataFrame:
-    """Append and return what the stored matrix lacks. Only the files that the batch touches are read."""
-    if FRAGMENTS not in dataset:
-        return dataset.append(FRAGMENTS, arrived, by_file=True)
-    arrived.persist()
-    try:
-        files = collect_bounded(arrived.select("source_file").distinct(), MAX_FILES, "input files")
-        earlier = dataset.of_files(FRAGMENTS, files["source_file"].to_pylist())
-        earlier = earlier.join(arrived.select("cell_id"), "cell_id", "left_semi").groupBy("cell_id")
-        seen = earlier.agg(F.flatten(F.collect_list("genes")).alias("seen"))
-        compared = arrived.join(seen.hint("merge"), "cell_id", "left")
-        compared = compared.withColumn("seen", F.array_intersect("genes", "seen"))
-        partly_new = compared.where("seen IS NULL OR size(seen) < size(genes)")
-        return dataset.append(FRAGMENTS, without_genes(partly_new, "seen"), by_file=True)
-    finally:
-        arrived.unpersist()
+        # Both writes must see the one pass through the state store.
+        batch.persist()
+        try:
+            dataset.append(FRAGMENTS, pack(batch, ["cell_id", "source_file"]), by_file=True)
+            judged = batch.withColumn("verdict", count_verdict(F.col("raw_count")))
+            dataset.append("quarantine/counts", judged.where("verdict NOT IN ('ok', 'zero')"))
+        finally:
+            batch.unpersist()
+
+    return maintain(_first_deliveries(count_rows), store, apply)
+
+
+def _first_deliveries(count_rows: DataFrame) -> DataFrame:
+    """Rows of one cell and gene are copies of each other, so the state needs only that key."""
+    return count_rows.dropDuplicates(["cell_id", "gene"])
 
 
 def ingested_by_file(dataset: Dataset) -> DataFrame:
@@ -74,9 +65,8 @@ def track_gene_statistics(
     sums = ("n_cells", "total_counts", "sum_of_squares")
 
     def apply(batch: DataFrame, dataset: DatasetWriter) -> None:
-        known = pack(batch, ["cell_id", "source_file"]).join(cells.select("cell_id"), "cell_id")
-        added = entries(_store_new_entries(known, dataset), "counts")
-        added = added.selectExpr("gene", "1L", "counts", "counts * counts").toDF("gene", *sums)
+        known = batch.join(cells.select("cell_id"), "cell_id")
+        added = known.selectExpr("gene", "1L", "raw_count", "raw_count * raw_count").toDF("gene", *sums)
         if "genes" in dataset:
             added = added.unionByName(dataset["genes"].select("gene", *sums))
         totals = added.groupBy("gene").agg(*[F.sum(name).alias(name) for name in sums])
@@ -88,7 +78,7 @@ def track_gene_statistics(
         )
         dataset.put("genes", statistics)
 
-    return maintain(count_rows, store, apply)
+    return maintain(_first_deliveries(count_rows.where(is_count(F.col("raw_count")))), store, apply)
 
 
 def track_cell_quality(count_rows: DataFrame, store: str, config: QcConfig = QcConfig()) -> StreamingQuery:

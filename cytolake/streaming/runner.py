@@ -7,14 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cytolake.session import apply_defaults
 from cytolake.sources.dataset import DatasetWriter
 from cytolake.sources.tables import SCHEMAS
 
 
 def arrivals(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear under ``inbox``, as a stream with one study table's declared schema."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table])
     rows = reader.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True).parquet(inbox)
     return rows.withColumnRenamed("protein", "gene")
 

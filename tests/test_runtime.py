@@ -9,6 +9,8 @@ from cytolake.config import PreprocessConfig, QcConfig, StudyConfig, from_mappin
 from cytolake.operators import partial_sums
 from cytolake.session import apply_defaults
 from cytolake.sources.files import Files
+from cytolake.sources.tables import StudyTables
+from cytolake.streaming.runner import arrivals
 
 ANNOTATION = {"model_dir": "models", "models": "blood"}
 
@@ -66,6 +68,14 @@ def test_session_defaults_leave_user_settings_alone(spark):
     assert apply_defaults(session).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
 
 
+def test_reading_leaves_the_session_as_it_is(spark, odd_study):
+    session = spark.newSession()
+    before = session.conf.getAll
+    StudyTables(session, odd_study)["cells"].count()
+    arrivals(session, odd_study, "cells")
+    assert session.conf.getAll == before
+
+
 def test_configuration_file_overrides_only_what_it_names(spark, tmp_path):
     (tmp_path / "study.yaml").write_text(
         "inputs: [a.counts, {path: b/matrix.mtx.gz, number: 7}]\n"

@@ -14,6 +14,7 @@ from cytolake.sources.tables import StudyTables
 from cytolake.streaming import cells, counts, runner
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import write_table
 
 USABLE = "raw_count > 0 AND isfinite(raw_count)"
 
@@ -67,6 +68,24 @@ def test_each_entry_is_ingested_once_and_each_file_is_readable_alone(replay, odd
     assert {row.verdict for row in stored["quarantine/counts"].collect()} == {"missing", "nan", "infinite", "negative"}
 
 
+def test_a_batch_touches_only_its_own_keys_and_never_reads_the_stored_matrix(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    query = counts.ingest_counts(runner.arrivals(spark, f"{tmp_path}/inbox", "rna_counts"), f"{tmp_path}/store")
+    try:
+        for number in range(4):
+            write_table(tmp_path / "next", "rna_counts", [(1, "f", f"g{number}", 1.0), (1, "f", "g0", 1.0)])
+            (tmp_path / "next").rename(tmp_path / "inbox" / f"{number}.parquet")
+            while sum(progress.numInputRows > 0 for progress in query.recentProgress) <= number:
+                query.processAllAvailable()
+            # Deliberately damaged, so that reading them would fail the query.
+            for fragment in tmp_path.glob("store/v*/rna/**/*.parquet"):
+                fragment.write_bytes(b"damaged")
+    finally:
+        query.stop()
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    assert [progress.stateOperators[0].numRowsUpdated for progress in batches] == [1] * 4
+
+
 def test_gene_statistics_include_the_zeros_of_all_known_cells(replay, tables, odd_study):
     stored = replay(lambda rows, store: counts.track_gene_statistics(rows, tables["cells"], store), "rna_counts")
     genes, dense = stored["genes"].toPandas().set_index("gene"), brute_force.dense_counts(odd_study)
