@@ -20,9 +20,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cytolake.functions.names import column
 from cytolake.operators.ranking import number_rows
@@ -105,32 +105,42 @@ def read_inputs(spark: SparkSession, specs: Sequence[InputSpec], *, renumber: bo
     formats = sorted({spec.format for spec in specs})
     parts = [readers[name](spark, [spec for spec in specs if spec.format == name]) for name in formats]
 
-    def union(frames: Iterable[DataFrame | None]) -> DataFrame | None:
-        present = [frame for frame in frames if frame is not None]
-        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), present) if present else None
-
-    cells = union(part.cells.drop(*() if name == STORED else POSITION_COLUMNS) for name, part in zip(formats, parts))
+    cells = _union(part.cells.drop(*() if name == STORED else POSITION_COLUMNS) for name, part in zip(formats, parts))
     modalities = dict.fromkeys(modality for part in parts for modality in part.counts)
     return RawInputs(
         cells.select(*CELL_COLUMNS, *map(column, cells.drop(*CELL_COLUMNS).columns)),
-        {modality: union(part.counts.get(modality) for part in parts) for modality in modalities},
-        union(part.features for part in parts),
-        union(part.bad_lines for part in parts),
+        {modality: _union(part.counts.get(modality) for part in parts) for modality in modalities},
+        _union(part.features for part in parts),
+        _union(part.bad_lines for part in parts),
     )
 
 
+def _union(frames: Iterable[DataFrame | None]) -> DataFrame | None:
+    present = [frame for frame in frames if frame is not None]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), present) if present else None
+
+
+def _scans_of_all_columns(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """One scan of all paths or, if they give a column different types, one each for a union to reconcile."""
+    try:
+        return [spark.read.parquet(*paths, mergeSchema=True)] if paths else []
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return [spark.read.parquet(path) for path in paths]
+
+
 def _read_stored(spark: SparkSession, specs: Sequence[InputSpec], renumber: bool = False) -> RawInputs:
     files = Files(spark)
     if missing := [spec.path for spec in specs if not files.exists(spec.location)]:
         raise FileNotFoundError(f"There are no inputs at {missing}")
     contents = {spec.location: files.children(spec.location) for spec in specs}
 
+    def paths_of(table: str, locations: Iterable[str] = contents) -> list[str]:
+        return [literal_path(f"{location}/{table}") for location in locations if table in contents[location]]
+
     def scan(table: str, locations: Iterable[str] = contents) -> DataFrame:
-        paths = [literal_path(f"{location}/{table}") for location in locations if table in contents[location]]
-        schema = StructType.fromDDL(STORED_SCHEMAS.get(table, COUNT_SCHEMA))
-        if table == "cells" and paths:
-            schema = StructType([*schema, *spark.read.parquet(*paths, mergeSchema=True).drop(*CELL_COLUMNS).schema])
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(STORED_SCHEMAS.get(table, COUNT_SCHEMA)).parquet(*paths_of(table, locations))
 
     others = {table for tables in contents.values() for table in tables if table.isidentifier()}
     modalities = ["rna", *sorted(others - {"cells", "features", "rna"})]
@@ -145,7 +155,9 @@ def _read_stored(spark: SparkSession, specs: Sequence[InputSpec], renumber: bool
 
     def with_input(table: str) -> DataFrame:
         place = F.regexp_replace(scanned_path("_metadata.file_path"), rf"/{table}(/[^/]+)?\z", "")
-        return scan(table).withColumn("_place", place).join(inputs, "_place").drop("_place")
+        parts = [scan(table, ()), *_scans_of_all_columns(spark, paths_of(table))] if table == "cells" else [scan(table)]
+        rows = _union(part.withColumn("_place", place) for part in parts).drop("input_no", "source_file")
+        return rows.join(inputs, "_place").drop("_place")
 
     if not renumber:
         return RawInputs(with_input("cells"), {modality: scan(modality) for modality in modalities}, features)

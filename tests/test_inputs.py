@@ -73,9 +73,10 @@ def test_multimodal_merge_keeps_shared_cells_and_counts_the_rest(spark, stored_i
     assert (rna_only.modalities, rna_only.notes) == (["rna"], {"n_cells": 4})
 
 
-def test_independently_numbered_inputs_keep_their_columns_and_modalities(spark, table, stored_input, tmp_path):
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_independent_inputs_keep_their_columns_and_modalities(spark, table, stored_input, tmp_path, id_type):
     first = stored_input("a", rna=[(1, "g", 1.0)], atac=[(1, "peak", 3.0)])
-    table("cell_id bigint, barcode string, `donor.id` string", (1, "A", "d7")).write.parquet(f"{first}/cells")
+    table(f"cell_id {id_type}, barcode string, `donor.id` string", (1, "A", "d7")).write.parquet(f"{first}/cells")
     second = stored_input("b", cells=[(1, "A", "s")], rna=[(1, "g", 2.0)], atac=[(1, "peak", 4.0)])
     merged = merge_inputs(spark, [first, second], f"{tmp_path}/merged")
     cells = merged["cells"].select("cell_key", "input_cell_id", "`donor.id`", "sample_name")
