@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cytolake.llm import chat, warc
 from cytolake.llm.decontamination import find_contamination
-from cytolake.llm.frames import read_table, utf8
+from cytolake.llm.frames import bound_arrow_batches, read_table, utf8
 from cytolake.llm.jaccard import similarity_classes
 from cytolake.llm.nearest import nearest_neighbors
 from cytolake.llm.packing import pack_documents
@@ -152,6 +152,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's component under links of 80 % Jaccard similarity of five-word shingles."""
+    bound_arrow_batches(spark)
     return similarity_classes(read_table(spark, tables_dir, "documents"))
 
 
