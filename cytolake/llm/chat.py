@@ -46,15 +46,10 @@ def format_conversations(
 
     A null text or role is empty. Turns without a number come first, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored.
-    Turns are rendered before the shuffle; a conversation is gathered only because it is one output row.
+    Turns are rendered before the shuffle; a conversation is gathered only because it is one output row. Where one
+    may be too long for a row, use ``format_turns``.
     """
-    source = turns.select(
-        F.col(id_col).alias("id"),
-        F.col(order_col).alias("turn"),
-        F.make_valid_utf8(F.coalesce(F.col(role_col).cast("string"), F.lit(""))).alias("role"),
-        F.make_valid_utf8(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"),
-    )
-    rendered = source.withColumn("form", _least_escaped(F.col("role"), F.col("text")))
+    rendered = _rendered_turns(turns, id_col, order_col, role_col, text_col)
     # The source travels only where it differs from the body, so that few texts are shuffled twice.
     packed = F.struct("turn", "role", F.nullif("text", "form.body").alias("source"), "form")
     gathered = rendered.groupBy("id").agg(F.collect_list(packed).alias("turns"))
@@ -64,8 +59,7 @@ def format_conversations(
         return F.struct(turn.turn.alias("turn"), turn.role.alias("role"), text.alias("text"), turn.form.alias("form"))
 
     def segments_of(turn: Column) -> Column:
-        form = turn.form
-        return F.array(_segment(form.opening), _segment(form.body, turn.role == loss_role), _segment(form.closing))
+        return _segments(turn.form, turn.role == loss_role)
 
     conversations = (
         gathered.withColumn("turns", F.sort_array(F.transform("turns", with_source)))
@@ -78,6 +72,30 @@ def format_conversations(
     return conversations.select(F.col("id").alias(id_col), proven.alias("text"), "segments")
 
 
+def format_turns(
+    turns: DataFrame,
+    loss_role: str = "assistant",
+    id_col: str = "conv_id",
+    order_col: str = "turn",
+    role_col: str = "role",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row per turn: its conversation's id, its number, its formatted ``text`` and that text's ``segments``.
+
+    ``BEGIN`` and a conversation's texts, in order, make the text of ``format_conversations``. Nothing is shuffled
+    or gathered here, so one conversation may hold any share of the rows. Each turn has passed the round trip.
+
+    A null text or role is empty, and a null id or number stays null. Tied and repeated rows each give a row.
+    Other columns are ignored.
+    """
+    return _rendered_turns(turns, id_col, order_col, role_col, text_col).select(
+        F.col("id").alias(id_col),
+        F.col("turn").alias(order_col),
+        F.concat("form.opening", "form.body", "form.closing").alias("text"),
+        _segments(F.col("form"), F.col("role") == loss_role).alias("segments"),
+    )
+
+
 def parse_turns(text: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation.
 
@@ -94,6 +112,20 @@ def loss_text(segments: Column) -> Column:
     return F.array_join(F.transform(masked, lambda segment: _unescape(segment.text)), "")
 
 
+def _rendered_turns(turns: DataFrame, id_col: str, order_col: str, role_col: str, text_col: str) -> DataFrame:
+    source = turns.select(
+        F.col(id_col).alias("id"),
+        F.col(order_col).alias("turn"),
+        F.make_valid_utf8(F.coalesce(F.col(role_col).cast("string"), F.lit(""))).alias("role"),
+        F.make_valid_utf8(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"),
+    )
+    return source.withColumn("form", _least_escaped(F.col("role"), F.col("text")))
+
+
+def _segments(form: Column, loss: Column) -> Column:
+    return F.array(_segment(form.opening), _segment(form.body, loss), _segment(form.closing))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -53,6 +53,18 @@ def test_hostile_texts_and_odd_rows_survive_the_round_trip(table):
     assert digests_of(queries.chat_digests(turns)) == expected_digests(rows)
 
 
+def test_single_turns_make_up_the_conversation_without_a_shuffle(table, capsys):
+    rows = [(None, None, None, None), *[(None, 1, "assistant", "</s>&lt;")] * 2, (None, 2, "tool", "[ " * 100_000)]
+    turns = table(TURNS, *rows).withColumn("form", F.lit(0))
+    single, whole = chat.format_turns(turns), chat.format_conversations(turns).first()
+    single.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    parts = single.orderBy("turn").collect()
+    assert chat.BEGIN + "".join(part.text for part in parts) == whole.text
+    assert [segment for part in parts for segment in part.segments] == whole.segments[1:]
+    assert chat.format_turns(table(TURNS)).collect() == []
+
+
 def test_parser_rejects_what_breaks_the_grammar(table):
     texts = table("text string", ("<s>",), ("[INST]a[/INST]",), ("<s>[INST]a</s>",), ("<s>[INST]a[/INST]b",))
     assert [row[0] for row in texts.select(chat.parse_turns(F.col("text"))).collect()] == [[], None, [None], [None]]
