@@ -138,12 +138,15 @@ def mad_thresholds(
 
 
 def flag_outliers(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add ``failed_metrics``, the sorted metrics on which a cell lies beyond its file's bounds, and ``keep``."""
+    """Add ``failed_metrics``, the sorted metrics on which a cell lies beyond its file's bounds, and ``keep``.
+
+    NaN fails a metric that has bounds, as Spark orders it above every number.
+    """
     bounds = thresholds.groupBy("source_file").agg(
         F.expr("map_from_entries(collect_list(struct(metric, struct(lower_bound, upper_bound)))) AS bounds")
     )
     beyond = [
-        F.expr(f"if({m} < bounds['{m}'].lower_bound OR nanvl({m}, NULL) > bounds['{m}'].upper_bound, '{m}', NULL)")
+        F.expr(f"if({m} < bounds['{m}'].lower_bound OR {m} > bounds['{m}'].upper_bound, '{m}', NULL)")
         for m in sorted(OUTLIER_METRICS)
     ]
     flagged = with_source_file(metrics).join(lookup(bounds), "source_file", "left")

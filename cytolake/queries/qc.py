@@ -121,6 +121,34 @@ WITH {ALL_CELLS_JUDGED_SQL} SELECT cell_id, source_file, failed_metrics = '' AS
 """
 
 
+def qc_filter_ignore_nan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cell's verdict when empty cells do not switch their file's bounds off, beside the default verdict."""
+    metrics = stored_metrics(StudyTables(spark, tables_dir))
+    by_default = qc.flag_outliers(metrics, qc.mad_thresholds(metrics)).withColumnRenamed("keep", "keep_default")
+    flagged = qc.flag_outliers(by_default, qc.mad_thresholds(metrics, ignore_nan=True))
+    return flagged.select("cell_id", "source_file", "keep", "failed_metrics", "keep_default")
+
+
+QC_FILTER_IGNORE_NAN_SQL = f"""
+WITH {ALL_CELLS_JUDGED_SQL},
+defined AS (
+    SELECT *, median(amount) OVER (PARTITION BY source_file, metric) AS centre FROM measured WHERE NOT isnan(amount)
+),
+spreads AS (
+    SELECT source_file, metric, centre, 5 * median(abs(amount - centre)) AS reach FROM defined GROUP BY ALL
+),
+verdicts AS (
+    SELECT cell_id, coalesce(string_agg(metric, ',' ORDER BY metric) FILTER (reach > 0 AND (
+        isnan(amount) OR amount > centre + reach
+        OR amount < centre - reach AND metric NOT IN ('pct_counts_mt', 'pct_counts_ribo', 'pct_counts_hb')
+    )), '') AS failed
+    FROM measured LEFT JOIN spreads USING (source_file, metric) GROUP BY cell_id
+)
+SELECT cell_id, source_file, failed = '' AS keep, failed AS failed_metrics, outliers.failed_metrics = '' AS keep_default
+FROM verdicts JOIN outliers USING (cell_id)
+"""
+
+
 def qc_failures_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which metric, and which side of it, costs each file its cells in automatic quality control."""
     metrics = stored_metrics(StudyTables(spark, tables_dir))

@@ -89,7 +89,8 @@ def test_an_undefined_metric_switches_its_bounds_off_unless_it_is_ignored(table,
     schema = ", ".join(f"{name} double" for name in ("n_genes_by_counts", *qc.OUTLIER_METRICS))
     metrics = table(schema, *[(500.0, *[value] * 6) for value in (1.0, 2.0, 3.0, 4.0, 100.0, math.nan)])
     screened, thresholds = qc.screen_cells(metrics, QcConfig(ignore_nan=ignore_nan))
-    assert screened.where("qc_status = 'outlier'").count() == expected[-1]
+    outliers = screened.where("qc_status = 'outlier'").selectExpr("string(pct_counts_mt)")
+    assert sorted(value for (value,) in outliers.collect()) == (["100.0", "NaN"] if ignore_nan else [])
     failures = qc.failures_by_metric(metrics, thresholds).where("metric = 'log1p_total_counts'")
     assert tuple(failures.first())[2:] == expected
 
