@@ -28,10 +28,9 @@ def cell_columns(matrix: DataFrame) -> list[str]:
     return [name for name in matrix.columns if name not in ("genes", *layers(matrix))]
 
 
-def distinct_entries(condition: Column | None = None) -> Column:
+def distinct_entries() -> Column:
     """Aggregate: a cell's ``(gene, raw_count)`` pairs. Repeated rows collapse before the shuffle."""
-    entry = F.struct("gene", "raw_count")
-    return F.collect_set(entry if condition is None else F.when(condition, entry))
+    return F.collect_set(F.struct("gene", "raw_count"))
 
 
 def pack(count_rows: DataFrame, keys: Sequence[str] = ("cell_id",)) -> DataFrame:

@@ -13,6 +13,7 @@ from cytolake.operators.matrix import build_matrix, filter_cells
 from cytolake.operators.normalize import log_normalize
 from cytolake.operators.qc import valid_samples
 from cytolake.operators.tags import apply_calls, latest_calls, with_call_columns
+from cytolake.sources.buckets import CellBuckets
 from cytolake.sources.dataset import Dataset, DatasetWriter
 from cytolake.streaming.runner import maintain, maintain_table
 
@@ -44,13 +45,15 @@ def track_sample_tags(updates: DataFrame, cells: DataFrame, store: str) -> Strea
 def annotate_arrivals(
     cells: DataFrame, count_rows: DataFrame, models: Models, store: str, min_genes: int = QcConfig.min_genes
 ) -> StreamingQuery:
-    """Add to ``annotations`` every model's label for each arriving cell with a valid tag and enough genes."""
+    """Add to ``annotations`` every model's label for each arriving cell with a valid tag and enough genes.
+
+    The fixed ``count_rows`` are laid out by cell once per start, so that a batch reads only its own cells' buckets.
+    """
+    buckets = CellBuckets(count_rows.select("cell_id", "gene", "raw_count"))
 
     def apply(batch: DataFrame, dataset: DatasetWriter) -> None:
         called = valid_samples(batch).select("cell_id", "source_file")
-        # The range reaches the scan, which can then skip most of the counts.
-        in_range = count_rows.where(F.col("cell_id").between(*called.agg(F.min("cell_id"), F.max("cell_id")).first()))
-        matrix = build_matrix(in_range.join(called, "cell_id", "left_semi"), called)
+        matrix = build_matrix(buckets.rows_of(called), called)
         labels = predict(log_normalize(filter_cells(matrix, min_genes)), models)
         labels = labels.select("cell_id", "model", "source_file", "predicted_labels", "conf_score")
         dataset.append("annotations", labels)

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cytolake.config import QcConfig
 from cytolake.functions.layers import row_sum
-from cytolake.functions.values import is_count
-from cytolake.operators.matrix import distinct_entries, entries, pack
-from cytolake.operators.qc import HIGH_ONLY_METRICS, cell_metrics, flag_cutoffs
+from cytolake.functions.names import GENE_GROUPS, gene_matches
+from cytolake.functions.values import is_count, percentage
+from cytolake.operators.matrix import entries, pack
+from cytolake.operators.qc import flag_cutoffs
 from cytolake.operators.validation import count_verdict
 from cytolake.sources.dataset import Dataset, DatasetWriter
+from cytolake.streaming.cell_sums import running_cell_sums
 from cytolake.streaming.runner import maintain, maintain_table
 
 # The growing matrix, stored by file. A cell has a row for each batch that brought it new genes.
@@ -83,22 +85,22 @@ def track_gene_statistics(
 
 def track_cell_quality(count_rows: DataFrame, store: str, config: QcConfig = QcConfig()) -> StreamingQuery:
     """Keep ``cell_qc``: each cell's metrics so far, and whether they meet the manual cut-offs."""
-    judged = flag_cutoffs(cell_metrics(pack(count_rows)), config)
-    current = judged.select("cell_id", "n_genes_by_counts", "total_counts", *HIGH_ONLY_METRICS, "keep")
-    return maintain_table(current, store, "cell_qc", ["cell_id"])
+    groups = {name: gene_matches(F.col("gene"), pattern) for name, pattern in GENE_GROUPS.items()}
+    metrics = running_cell_sums(count_rows, {"counts": F.lit(True), **groups}).select(
+        "cell_id",
+        F.col("n_counts").alias("n_genes_by_counts"),
+        "total_counts",
+        *[percentage(F.col(f"total_{name}"), F.col("total_counts")).alias(f"pct_counts_{name}") for name in groups],
+    )
+    return maintain_table(flag_cutoffs(metrics, config).drop("first_failed"), store, "cell_qc", ["cell_id"])
 
 
 def pair_modalities(rna_rows: DataFrame, protein_rows: DataFrame, store: str) -> StreamingQuery:
     """Keep ``paired_cells``: the cells for which both streams have brought an entry, in either order."""
     is_rna = F.col("is_rna")
     rows = rna_rows.withColumn("is_rna", F.lit(True)).unionByName(protein_rows.withColumn("is_rna", F.lit(False)))
-    grouped = rows.where(is_count(F.col("raw_count"))).groupBy("cell_id")
-    cells = grouped.agg(distinct_entries(is_rna).alias("rna"), distinct_entries(~is_rna).alias("prot"))
-    paired = cells.where("size(rna) > 0 AND size(prot) > 0").select(
-        "cell_id",
-        F.expr("bigint(size(rna)) AS n_genes"),
-        row_sum("rna.raw_count").alias("rna_total"),
-        F.expr("bigint(size(prot)) AS n_proteins"),
-        row_sum("prot.raw_count").alias("prot_total"),
-    )
+    # A gene and a protein may have the same name.
+    rows = rows.withColumn("gene", F.expr("concat(if(is_rna, 'r', 'p'), gene)"))
+    sums = running_cell_sums(rows, {"genes": is_rna, "proteins": ~is_rna}).where("n_genes > 0 AND n_proteins > 0")
+    paired = sums.withColumnsRenamed({"total_genes": "rna_total", "total_proteins": "prot_total"})
     return maintain_table(paired, store, "paired_cells", ["cell_id"])

@@ -3,12 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cytolake.operators.matrix import entries
 from cytolake.queries.celltypes import CELLTYPE_PREDICT_SQL
 from cytolake.queries.common import VALID_SAMPLE_SQL, measured_models
 from cytolake.queries.inputs import UPSERT_SAMPLE_TAGS_SQL
 from cytolake.queries.qc import QC_CELL_METRICS_SQL, QC_MANUAL_FILTER_SQL
+from cytolake.sources import buckets
 from cytolake.sources.dataset import Dataset
 from cytolake.sources.tables import StudyTables
 from cytolake.streaming import cells, counts, runner
@@ -109,6 +111,34 @@ def test_cells_are_paired_once_both_modalities_have_come(replay, odd_study):
     assert_same_rows(paired.toArrow(), run_sql(sql, odd_study))
 
 
+def test_state_takes_under_a_byte_per_entry_and_forgets_none(spark, tmp_path):
+    ids = [-(2**63), *range(-128, 128), 2**63 - 1]
+    rows = [(cell, "f", f"g{gene}", 2.0) for cell in ids for gene in range(400)]
+    for number, delivered in enumerate([rows, [*rows[::7], (-1, "f", "MT-late", 200.0)]]):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "rna_counts", delivered)
+        arriving = runner.arrivals(spark, f"{tmp_path}/inbox", "rna_counts")
+        query = counts.track_cell_quality(arriving, f"{tmp_path}/store")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    state = spark.read.format("statestore").load(f"{tmp_path}/store/checkpoint").select("value.groupState.*").collect()
+    assert len(state) == 4 and sum(len(part) for block in state for part in block) < len(rows)
+    stored = Dataset.open(spark, f"{tmp_path}/store")
+    current = {row.cell_id: tuple(row[1:4]) for row in stored["cell_qc"].collect()}
+    assert current == dict.fromkeys(ids, (400, 800.0, 0.0)) | {-1: (401, 1000.0, 20.0)}
+    assert spark.read.parquet(stored.folders("cell_qc")[-1]).count() == 1
+
+
+def test_a_few_cells_cost_only_their_own_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1000)
+    stored = buckets.CellBuckets(spark.range(20_000).select(F.expr("id DIV 2 AS cell_id")))
+    wanted = table("cell_id long", (0,), (9_999,))
+    assert sorted(row.cell_id for row in stored.rows_of(wanted).collect()) == [0, 0, 9_999, 9_999]
+    assert stored.around(wanted).count() < 4000
+    assert stored.rows_of(table("cell_id long")).count() == 0
+
+
 def test_late_rows_correct_their_hour(replay, odd_study):
     stored = replay(lambda rows, store: cells.monitor_arrivals(rows.dropDuplicates(["cell_id"]), store), "cells")
     hours = stored["arrivals"].selectExpr(
