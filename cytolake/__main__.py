@@ -8,6 +8,9 @@ from collections.abc import Sequence
 
 from cytolake.config import AnnotationConfig, PreprocessConfig, from_mapping, read_settings
 from cytolake.plans.annotate import annotate
+from cytolake.plans.compare import metadata_report, pseudobulk
+from cytolake.plans.explore import menu_points, menu_table
+from cytolake.plans.export import export_matrix_market
 from cytolake.plans.markers import DEFAULT_MARKERS, export_markers
 from cytolake.plans.merge import merge_inputs
 from cytolake.plans.preprocess import preprocess
@@ -40,10 +43,23 @@ def _parser() -> argparse.ArgumentParser:
     labelling.add_argument("--models", nargs="+", required=True)
     labelling.add_argument("--majority-voting", action=argparse.BooleanOptionalAction, default=True)
     stage("markers", "export cluster markers", "CSV file").add_argument("--top-n", type=int, default=DEFAULT_MARKERS)
+    stage("export", "write raw counts as a MatrixMarket folder per input file", "new folder")
+    summing = stage("pseudobulk", "sum raw counts per sample and predicted type", "dataset folder")
+    summing.add_argument("--model", required=True)
+    comparing = stage("compare", "report cell types and depth by cell columns", "new Parquet folder")
+    comparing.add_argument("--by", nargs="+", required=True, metavar="COLUMN")
 
-    report = commands.add_parser("report", help="write a finished run's report tables")
-    report.add_argument("results_dir")
-    report.add_argument("--run", default=LATEST)
+    def view(name: str, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
+        command.add_argument("results_dir")
+        command.add_argument("--run", default=LATEST)
+        return command
+
+    view("options", "list what a finished run offers its reports")
+    points = view("points", "write a finished run's coloured plot points")
+    points.add_argument("--by", nargs="+", default=(), metavar="CHOICE", help="by default, every choice")
+    points.add_argument("-o", "--output", required=True, help="new Parquet folder")
+    report = view("report", "write a finished run's report tables")
     report.add_argument("--panel", nargs="+", default=DEFAULT_PANEL, metavar="GENE")
     return parser
 
@@ -66,6 +82,16 @@ def main(argv: Sequence[str] | None = None) -> None:
             annotate(spark, args.input, args.output, config)
         case "markers":
             export_markers(spark, args.input, args.output, args.top_n)
+        case "export":
+            print(*export_matrix_market(spark, args.input, args.output), sep="\n")
+        case "pseudobulk":
+            pseudobulk(spark, args.input, args.output, args.model)
+        case "compare":
+            metadata_report(spark, args.input, args.by).write.parquet(args.output)
+        case "options":
+            print(menu_table(spark, args.results_dir, args.run).toPandas().to_string(index=False))
+        case "points":
+            menu_points(spark, args.results_dir, args.by, args.run).write.parquet(args.output)
         case "report":
             print(publish_reports(spark, args.results_dir, args.run, args.panel).path)
 

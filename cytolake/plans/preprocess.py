@@ -77,6 +77,14 @@ def rna_matrix(dataset: Dataset) -> DataFrame:
     return dataset["rna/matrix"]
 
 
+def raw_counts(dataset: Dataset) -> DataFrame:
+    """The RNA matrix with its layer ``counts`` alone."""
+    matrix = rna_matrix(dataset)
+    if "counts" not in matrix.columns:
+        raise ValueError(f"The dataset at {dataset.path} has no raw counts; preprocess it with store_raw_counts")
+    return matrix.select("cell_id", "genes", "counts")
+
+
 def measured_genes(dataset: Dataset, modality: str, *, listed_only: bool = False) -> DataFrame:
     """A modality's genes, optionally only those that the inputs' feature lists name."""
     if f"{modality}/features" not in dataset:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_name(name: str) -> str:
+    """Percent-encode a name, including a first character that would hide the folder from Spark."""
+    encoded = quote(name, safe="") or "%"
+    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
+
+
 def scanned_path(file_path: Column | str) -> Column:
     """A scan's ``_metadata.file_path`` in the form that ``Files.bare`` gives."""
     return F.url_decode(F.replace(F.regexp_replace(file_path, _SCHEME, ""), F.lit("+"), F.lit("%2B")))

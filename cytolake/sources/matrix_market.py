@@ -18,6 +18,7 @@ from cytolake.sources.files import Files, literal_path, scanned_path
 
 MATRIX, FEATURES, OLD_FEATURES, BARCODES = FILE_NAMES = ("matrix.mtx", "features.tsv", "genes.tsv", "barcodes.tsv")
 GENE_FEATURE_TYPE = "Gene Expression"
+BANNER = "%%MatrixMarket matrix coordinate real general"
 DECLARED_SIZES = ("declared_features", "declared_cells", "declared_entries")
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -90,7 +91,7 @@ class MatrixMarket:
         folders = starts.select("folder").unionByName(sizes, allowMissingColumns=True).groupBy("folder")
         entry_lines = (
             fields(content.where("line_no > size_line"), _ENTRY_LINE, feature_no="long", cell_no="long", value="double")
-            .join(features.select("folder", "feature_no", "gene", "is_gene"), ["folder", "feature_no"], "left")
+            .join(features.drop("feature_code"), ["folder", "feature_no"], "left")
             .join(barcodes, ["folder", "cell_no"], "left")
             .withColumn(
                 "problem",
@@ -133,7 +134,7 @@ class MatrixMarket:
 
 
 def _features(lines: DataFrame) -> DataFrame:
-    """One row per feature line, with repeated symbols made distinct."""
+    """One row per feature line: its ``symbol`` as listed, and as ``gene`` with repeats made distinct."""
     listed = lines.where(F.col("file_name").isin(FEATURES, OLD_FEATURES))
     has_new_file = F.bool_or(F.col("file_name") == FEATURES).over(Window.partitionBy("folder"))
     chosen = listed.withColumn("chosen", (F.col("file_name") == FEATURES) == has_new_file).where("chosen")
@@ -143,6 +144,7 @@ def _features(lines: DataFrame) -> DataFrame:
         "folder",
         F.col("line_no").alias("feature_no"),
         code.alias("feature_code"),
+        F.coalesce(symbol, F.lit("")).alias("symbol"),
         with_repeat_suffix(symbol, earlier_copies).alias("gene"),
         (symbol.isNotNull() & (kind.isNull() | (kind == GENE_FEATURE_TYPE))).alias("is_gene"),
     )

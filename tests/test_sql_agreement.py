@@ -2,12 +2,12 @@
 
 import pytest
 
-from cytolake.queries import atlas, celltypes, inputs, markers, normalization, qc, reports
+from cytolake.queries import atlas, celltypes, handover, inputs, markers, normalization, qc, reports
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES_WITH_SQL = [
     pytest.param(getattr(module, name), getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (atlas, celltypes, inputs, markers, normalization, qc, reports)
+    for module in (atlas, celltypes, handover, inputs, markers, normalization, qc, reports)
     for name in dir(module)
     if name.islower() and hasattr(module, f"{name.upper()}_SQL") and getattr(module, name).__module__ == module.__name__
 ]
