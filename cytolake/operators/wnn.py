@@ -27,9 +27,13 @@ CANDIDATES_PER_MODALITY = 200
 BANDWIDTH_PARTNERS = 20
 MIN_BANDWIDTH = 1e-8
 CROSS_AFFINITY_FLOOR = 1e-4
+# A tile receives about so many of the cells that share its neighbours at a time.
+MAX_GUESTS = 200_000
+PAIRS_PER_BLOCK = 100_000
 
 SURROUNDINGS_SCHEMA = (
-    "space int, kind array<bigint>, fringe double, mean_vector array<double>, mean_companion array<double>"
+    "space int, kind array<bigint>, overlaps array<bigint>, negated_distances array<double>, "
+    "mean_vector array<double>, mean_companion array<double>"
 )
 SHORTLIST_SCHEMA = "id bigint, space int, tile int, neighbors array<bigint>, similarities array<double>"
 
@@ -143,7 +147,8 @@ def _surroundings(cells: DataFrame) -> DataFrame:
 
     Cells with equal vectors and neighbours are interchangeable and travel as one weighted row; only the
     first of them can be anyone's neighbour. A tile receives once each cell that is, or shares, a neighbour
-    of its own cells, and counts the overlaps in memory.
+    of its own cells, and counts the overlaps in memory. Where a popular neighbour brings it very many such
+    guests, they are dealt to lanes, each with a copy of the tile, and the lanes' results are merged.
     """
     first = [F.min_by(name, "id").alias(name) for name in ("id", "tile", "vector", "near", "companion")]
     kinds = materialize(cells.groupBy("space", "kind").agg(*first, F.count("*").alias("copies")))
@@ -151,40 +156,61 @@ def _surroundings(cells: DataFrame) -> DataFrame:
     offered = kinds.selectExpr("space", "id", "explode(array_append(near, id)) AS shared")
     guests = wanted.join(offered.hint("merge"), ["space", "shared"]).select("space", "id", "host").distinct()
     n_tiles = kinds.selectExpr("nvl(max(tile) + 1, 0)").first()[0]
-    hosted = spread(guests.join(kinds, ["space", "id"]), "host", n_tiles).groupBy("host")
-    return hosted.applyInArrow(_tile_surroundings, SURROUNDINGS_SCHEMA)
+    lanes = guests.groupBy("host").agg(F.expr(f"int(ceil(count(*) / {MAX_GUESTS})) AS n_lanes"))
+    seated = (
+        guests.join(lanes, "host")
+        .join(kinds, ["space", "id"])
+        .withColumn("counted_in", F.expr("host + pmod(hash(id), n_lanes)"))
+        .withColumn("lane", F.expr("explode(if(tile = host, sequence(host, host + n_lanes - 1), array(counted_in)))"))
+    )
+    parts = spread(seated, "lane", n_tiles).groupBy("lane", "host").applyInArrow(_lane_parts, SURROUNDINGS_SCHEMA)
+    means = ("mean_vector", "mean_companion")
+    partners = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("overlaps", "negated_distances"))))
+    merged = parts.groupBy("space", "kind").agg(
+        F.slice(partners, 1, BANDWIDTH_PARTNERS)["negated_distances"].alias("negated"),
+        *[F.collect_list(name).alias(name) for name in means],
+    )
+    summed = "aggregate(slice({0}, 2, size({0})), {0}[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS {0}"
+    fringe = "try_divide(aggregate(negated, 0d, (total, value) -> total - value), size(negated)) AS fringe"
+    return merged.selectExpr("space", "kind", fringe, *map(summed.format, means))
 
 
-def _tile_surroundings(guests: pa.Table) -> pa.Table:
+def _lane_parts(guests: pa.Table) -> pa.Table:
+    """What the guests counted in one lane add to the surroundings of the tile's own cells."""
     guests = guests.sort_by("id")
     own = np.flatnonzero(np.asarray(guests["tile"]) == np.asarray(guests["host"]))
-    near = to_matrix(guests["near"])
-    fringes = _fringes(near, to_matrix(guests["vector"]), np.asarray(guests["copies"]), own)
-    columns = {"space": guests["space"].take(own), "kind": guests["kind"].take(own), "fringe": fringes}
+    counted = np.asarray(guests["counted_in"]) == np.asarray(guests["lane"])
+    ids, near = np.asarray(guests["id"]), to_matrix(guests["near"])
+    columns = {"space": guests["space"].take(own), "kind": guests["kind"].take(own)}
+    columns |= _loosest_partners(near, to_matrix(guests["vector"]), np.asarray(guests["copies"]) * counted, own)
+    places = np.minimum(np.searchsorted(ids, near[own]), len(ids) - 1)
+    here = (ids[places] == near[own]) & counted[places]
     for name in ("vector", "companion"):
-        vectors = to_matrix(guests[name])
-        columns[f"mean_{name}"] = to_lists(vectors[np.searchsorted(guests["id"], near[own])].mean(axis=1))
+        columns[f"mean_{name}"] = to_lists((to_matrix(guests[name])[places] * here[:, :, None]).mean(axis=1))
     return pa.table(columns)
 
 
-def _fringes(near: np.ndarray, vectors: np.ndarray, copies: np.ndarray, own: np.ndarray) -> pa.Array:
-    """For the rows ``own``; null where no other cell shares a neighbour. Of equal overlaps, the farther counts."""
+def _loosest_partners(near: np.ndarray, vectors: np.ndarray, copies: np.ndarray, own: np.ndarray) -> dict:
+    """For the rows ``own``, the partners that share the fewest neighbours. Of equal overlaps, the farther counts."""
     n_rows, k = near.shape
     by_neighbor = np.argsort(near, axis=None)
     chosen, chooser = near.ravel()[by_neighbor], by_neighbor // k
-
-    totals, counts = np.zeros(n_rows), np.zeros(n_rows)
-    for cells in np.array_split(own, len(own) // 256 + 1):
-        starts, ends = (np.searchsorted(chosen, near[cells].ravel(), side) for side in ("left", "right"))
-        partners = chooser[concatenated_ranges(starts, ends - starts)]
-        pairs, overlap = np.unique(cells.repeat(k).repeat(ends - starts) * n_rows + partners, return_counts=True)
+    starts, ends = (np.searchsorted(chosen, near[own], side) for side in ("left", "right"))
+    block = np.cumsum((ends - starts).sum(axis=1)) // PAIRS_PER_BLOCK
+
+    found = []
+    for rows in np.split(np.arange(len(own)), np.flatnonzero(np.diff(block)) + 1):
+        sizes = (ends[rows] - starts[rows]).ravel()
+        partners = chooser[concatenated_ranges(starts[rows].ravel(), sizes)]
+        pairs, overlap = np.unique(own[rows].repeat(k).repeat(sizes) * n_rows + partners, return_counts=True)
         cell, partner = np.divmod(pairs, n_rows)
         distance = paired_distances(vectors, cell, vectors, partner)
         order = distance_order(cell * (k + 1) + overlap, distance.max() - distance, partner)
-        weight = (copies[partner] - (cell == partner))[order]
+        weight = np.maximum(copies[partner] - (cell == partner), 0)[order]
         earlier = np.cumsum(weight) - weight
         earlier -= earlier[np.arange(len(cell)) - place_in_run(cell)]
-        used = np.clip(BANDWIDTH_PARTNERS - earlier, 0, weight)
-        totals += np.bincount(cell, used * distance[order], n_rows)
-        counts += np.bincount(cell, used, n_rows)
-    return pa.array(totals[own] / np.maximum(counts[own], 1), mask=counts[own] == 0)
+        used = order.repeat(np.clip(BANDWIDTH_PARTNERS - earlier, 0, weight))
+        found.append((cell[used], overlap[used], -distance[used]))
+    cell, overlap, negated = map(np.concatenate, zip(*found))
+    counts = np.bincount(cell, minlength=n_rows)[own]
+    return {"overlaps": to_lists(overlap, counts), "negated_distances": to_lists(negated, counts)}

@@ -113,6 +113,13 @@ def test_weighted_neighbors_equal_brute_force(spark, rna, prot):
         np.testing.assert_allclose(claimed, sorted(known.values(), reverse=True)[:14], atol=1e-6)
 
 
+def test_guests_dealt_to_many_lanes_give_the_same_weights(spark, monkeypatch):
+    monkeypatch.setattr(wnn, "MAX_GUESTS", 25)
+    rna, prot = with_crowd(blobs(600, 8, 4)), blobs(600, 5, 4, seed=1)
+    (weights,) = lists(wnn.modality_weights(as_points(spark, rna=rna, prot=prot), 14), "rna_weight")
+    np.testing.assert_allclose(weights, brute_force.weighted_neighbors(rna, prot, 14, 30)[0], atol=1e-6)
+
+
 def test_a_modality_of_pure_noise_weighs_little(spark):
     points = as_points(spark, rna=blobs(400, 8, 4), prot=np.random.default_rng(0).normal(size=(400, 30)))
     (weights,) = lists(wnn.modality_weights(points, 14), "rna_weight")
