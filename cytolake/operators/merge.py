@@ -36,13 +36,19 @@ def feature_table(matrix: DataFrame, n_cells: int, listed: DataFrame | None) ->
     """
     if "input_no" not in matrix.columns:
         matrix = matrix.withColumn("input_no", F.lit(1))
-    per_input = entries(matrix, "counts", keep=["input_no"]).groupBy("gene", "input_no")
-    seen = per_input.agg(F.count("*").alias("n"), F.sum("counts").alias("total"), F.lit(listed is None).alias("listed"))
+    # With one bit per input, a task's partial sums have a row per gene and 64 inputs, not per gene and input.
+    marked = matrix.selectExpr("*", "shiftright(input_no, 6) AS word", "shiftleft(1L, int(input_no & 63)) AS bit")
+    seen = (
+        entries(marked, "counts", keep=["word", "bit"])
+        .groupBy("gene", "word")
+        .agg(F.count("*").alias("n"), F.sum("counts").alias("total"), F.bit_or("bit").alias("inputs"))
+        .withColumn("listed", F.lit(listed is None))
+    )
     if listed is not None:
         seen = seen.unionByName(listed.selectExpr("gene", "true AS listed"), allowMissingColumns=True)
     return seen.groupBy("gene").agg(
         F.expr("bool_or(listed) AS listed"),
-        F.expr("count(input_no) AS n_inputs"),
+        F.expr("nvl(sum(bit_count(inputs)), 0) AS n_inputs"),
         F.expr("nvl(sum(n), 0) AS n_cells"),
         F.expr("nvl(sum(total), 0) AS total_counts"),
         F.expr(f"try_divide(nvl(sum(total), 0), {n_cells}) AS mean_counts"),

@@ -45,6 +45,10 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Arrow batches to and from Python workers need not pass through the TCP stack.
             "spark.python.unix.domain.socket.enabled": "true",
+            # Every sort and aggregate first zeroes a whole page, by default of up to 64 MB, however few its rows.
+            "spark.buffer.pageSize": "4m",
+            # A growing heap takes far fewer page faults this way. It applies where Python starts the JVM.
+            "spark.driver.defaultJavaOptions": "-XX:+UseTransparentHugePages",
             **(settings or {}),
         }
     )

@@ -7,6 +7,7 @@ import pytest
 
 from cytolake.config import QcConfig
 from cytolake.operators import diagnostics, qc, training
+from cytolake.operators.merge import feature_table
 from cytolake.operators.normalize import log_normalize
 from cytolake.queries import celltypes, inputs, normalization, reports
 from tests.made_up import START, as_matrix, typed_counts, write_table
@@ -78,6 +79,13 @@ def test_model_overlap_counts_only_genes_of_five_rich_cells(spark, tmp_path):
     assert_rows(celltypes.celltype_model_overlap(spark, folder), [("m", 2, 3, 1, 0.75)])
 
 
+def test_each_input_of_a_gene_counts_once_whatever_its_number(table):
+    numbers = [-1, 0, 1, 1, 63, 64, 65, 129]
+    matrix = table("input_no int, genes array<string>, counts array<double>", *[(n, ["g"], [2.0]) for n in numbers])
+    genes = feature_table(matrix, 8, table("gene string", ("unseen",)))
+    assert sorted(genes.collect()) == [("g", False, 7, 8, 16, 2), ("unseen", True, 0, 0, 0, 0)]
+
+
 def test_file_mixing(table):
     neighbors = table("id bigint, neighbors array<bigint>", (1, [2]), (2, [1]), (3, [1]), (4, [3]))
     files = table("id bigint, source_file string", (1, "a"), (2, "a"), (3, "b"), (4, "b"))
