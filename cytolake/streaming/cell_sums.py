@@ -1,14 +1,13 @@
 """Running sums per cell over a stream whose rows may be sent again at any time.
 
-The state holds no count rows. Cells with neighbouring ids share a block, which remembers the genes that it has met,
-one bit per cell and gene for what has been counted, and the sums. A batch reads and writes only its own blocks.
+The state holds no count rows, only what each block of cells has seen and the sums.
 """
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cytolake.functions.values import is_count
+from cytolake.streaming.deliveries import BLOCK_BITS, BLOCK_CELLS, SEEN_SCHEMA, SeenEntries, in_blocks
 
-# A block has the cells whose ids differ only in so many low bits. Checkpoints depend on this number.
-BLOCK_BITS = 7
-BLOCK_CELLS = 1 << BLOCK_BITS
-_STATE_SCHEMA = "genes binary, seen binary, sums binary"
+_STATE_SCHEMA = f"{SEEN_SCHEMA}, sums binary"
 
 
 def running_cell_sums(count_rows: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
@@ -43,52 +40,36 @@ def running_cell_sums(count_rows: DataFrame, groups: Mapping[str, Column]) -> Da
 
     memberships = sum(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(groups.values()))
     rows = count_rows.where(is_count(F.col("raw_count"))).dropna(subset=["cell_id", "gene"])
-    placed = rows.select(
-        F.shiftright("cell_id", BLOCK_BITS).alias("block"),
-        F.col("cell_id").bitwiseAND(BLOCK_CELLS - 1).cast("smallint").alias("place"),
-        "gene",
-        "raw_count",
-        memberships.alias("memberships"),
-    )
+    placed = in_blocks(rows.select("cell_id", "gene", "raw_count", memberships.alias("memberships")))
     schema = ", ".join(["cell_id bigint", *(f"n_{name} bigint, total_{name} double" for name in groups)])
     blocks = placed.groupBy("block")
     return blocks.applyInPandasWithState(update, schema, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-class _Block:
-    """``seen`` is by gene and cell; ``sums`` by cell and group, as a number and a total."""
+class _Block(NamedTuple):
+    """``sums`` is by cell and group, as a number and a total."""
 
-    def __init__(self, genes: list[str], seen: np.ndarray, sums: np.ndarray):
-        self.genes = {gene: number for number, gene in enumerate(genes)}
-        self.seen = seen
-        self.sums = sums
+    seen: SeenEntries
+    sums: np.ndarray
 
     @staticmethod
     def empty(n_groups: int) -> _Block:
-        return _Block([], np.zeros((0, BLOCK_CELLS), bool), np.zeros((BLOCK_CELLS, n_groups, 2)))
+        return _Block(SeenEntries(), np.zeros((BLOCK_CELLS, n_groups, 2)))
 
     @staticmethod
     def restore(saved: tuple[bytes, ...]) -> _Block:
-        genes, bits, sums = map(zlib.decompress, saved)
-        seen = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool).reshape(-1, BLOCK_CELLS)
-        return _Block(json.loads(genes), seen, np.frombuffer(sums).reshape(BLOCK_CELLS, -1, 2).copy())
+        sums = np.frombuffer(zlib.decompress(saved[-1]))
+        return _Block(SeenEntries(saved[:-1]), sums.reshape(BLOCK_CELLS, -1, 2).copy())
 
     def saved(self) -> tuple[bytes, ...]:
-        parts = json.dumps(list(self.genes)).encode(), np.packbits(self.seen).tobytes(), self.sums.tobytes()
-        return tuple(zlib.compress(part, 1) for part in parts)
+        return *self.seen.saved(), zlib.compress(self.sums.tobytes(), 1)
 
     def add(self, rows: pd.DataFrame) -> np.ndarray:
         """Count the rows not seen before, and return the places of their cells."""
-        codes, met = pd.factorize(rows["gene"])
-        numbers = np.array([self.genes.setdefault(gene, len(self.genes)) for gene in met.tolist()], np.int64)
-        self.seen = np.pad(self.seen, ((0, len(self.genes) - len(self.seen)), (0, 0)))
-        bits, firsts = np.unique(numbers[codes] * BLOCK_CELLS + rows["place"].to_numpy(), return_index=True)
-        new = ~self.seen.flat[bits]
-        self.seen.flat[bits] = True
-        places = bits[new] % BLOCK_CELLS
-        counts, memberships = (rows[name].to_numpy()[firsts[new]] for name in ("raw_count", "memberships"))
+        new = self.seen.admit(rows)
+        places, counts, memberships = (new[name].to_numpy() for name in ("place", "raw_count", "memberships"))
         for group in range(self.sums.shape[1]):
             inside = (memberships >> group) & 1
             self.sums[:, group, 0] += np.bincount(places, inside, BLOCK_CELLS)
             self.sums[:, group, 1] += np.bincount(places, inside * counts, BLOCK_CELLS)
-        return np.unique(places)
+        return np.unique(places).astype(np.int64)

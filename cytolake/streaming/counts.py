@@ -1,12 +1,15 @@
 """Jobs on arriving count rows.
 
 A row may be sent again at any later time and a cell's rows may span batches, so there is no watermark:
-what has been seen is remembered in Spark's state store. A batch touches only its own keys there, and never
-reads the stored matrix.
+what has been seen is remembered in Spark's state store, as a bit per cell and gene. A batch touches only its own
+cells' blocks there, and never reads the stored matrix.
 """
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +21,10 @@ from cytolake.functions.values import is_count, percentage
 from cytolake.operators.matrix import entries, pack
 from cytolake.operators.qc import flag_cutoffs
 from cytolake.operators.validation import count_verdict
+from cytolake.sources.buckets import CellBuckets
 from cytolake.sources.dataset import Dataset, DatasetWriter
 from cytolake.streaming.cell_sums import running_cell_sums
+from cytolake.streaming.deliveries import first_deliveries
 from cytolake.streaming.runner import maintain, maintain_table
 
 # The growing matrix, stored by file. A cell has a row for each batch that brought it new genes.
@@ -30,21 +35,22 @@ def ingest_counts(count_rows: DataFrame, store: str) -> StreamingQuery:
     """Add each valid entry once to ``rna/fragments``, and unusable rows to ``quarantine/counts``."""
 
     def apply(batch: DataFrame, dataset: DatasetWriter) -> None:
-        # Both writes must see the one pass through the state store.
-        batch.persist()
-        try:
+        with _cached(batch):
             dataset.append(FRAGMENTS, pack(batch, ["cell_id", "source_file"]), by_file=True)
             judged = batch.withColumn("verdict", count_verdict(F.col("raw_count")))
             dataset.append("quarantine/counts", judged.where("verdict NOT IN ('ok', 'zero')"))
-        finally:
-            batch.unpersist()
 
-    return maintain(_first_deliveries(count_rows), store, apply)
+    return maintain(first_deliveries(count_rows), store, apply)
 
 
-def _first_deliveries(count_rows: DataFrame) -> DataFrame:
-    """Rows of one cell and gene are copies of each other, so the state needs only that key."""
-    return count_rows.dropDuplicates(["cell_id", "gene"])
+@contextlib.contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
+    """Let several jobs share one pass of a batch through the state store."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 def ingested_by_file(dataset: Dataset) -> DataFrame:
@@ -63,11 +69,14 @@ def track_gene_statistics(
     count_rows: DataFrame, cells: DataFrame, store: str, min_cells: int = QcConfig.min_cells
 ) -> StreamingQuery:
     """Keep ``genes``: each gene's detecting cells, and its mean and variance over all of the fixed ``cells``."""
-    n_cells = cells.count()
+    n_cells, cell_ids = cells.count(), CellBuckets(cells.select("cell_id"))
     sums = ("n_cells", "total_counts", "sum_of_squares")
 
     def apply(batch: DataFrame, dataset: DatasetWriter) -> None:
-        known = batch.join(cells.select("cell_id"), "cell_id")
+        with _cached(batch):
+            add(batch.join(cell_ids.around(batch), "cell_id", "left_semi"), dataset)
+
+    def add(known: DataFrame, dataset: DatasetWriter) -> None:
         added = known.selectExpr("gene", "1L", "raw_count", "raw_count * raw_count").toDF("gene", *sums)
         if "genes" in dataset:
             added = added.unionByName(dataset["genes"].select("gene", *sums))
@@ -80,7 +89,8 @@ def track_gene_statistics(
         )
         dataset.put("genes", statistics)
 
-    return maintain(_first_deliveries(count_rows.where(is_count(F.col("raw_count")))), store, apply)
+    usable = count_rows.where(is_count(F.col("raw_count"))).select("cell_id", "gene", "raw_count")
+    return maintain(first_deliveries(usable), store, apply)
 
 
 def track_cell_quality(count_rows: DataFrame, store: str, config: QcConfig = QcConfig()) -> StreamingQuery:

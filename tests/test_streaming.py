@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the order of rows, and across restarts and replays."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,6 +63,19 @@ def replay(spark, odd_study, tmp_path, monkeypatch):
     return run
 
 
+def deliver_one_by_one(spark, folder, start, *deliveries):
+    """Start a job anew for each list of count rows. Return what it has stored, and its state by block."""
+    for number, rows in enumerate(deliveries):
+        write_table(folder / "inbox" / f"{number}.parquet", "rna_counts", rows)
+        query = start(runner.arrivals(spark, f"{folder}/inbox", "rna_counts"), f"{folder}/store")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    state = spark.read.format("statestore").load(f"{folder}/store/checkpoint").select("value.groupState.*")
+    return Dataset.open(spark, f"{folder}/store"), state.collect()
+
+
 def test_each_entry_is_ingested_once_and_each_file_is_readable_alone(replay, odd_study):
     stored = replay(counts.ingest_counts, "rna_counts")
     expected = run_sql(f"SELECT DISTINCT cell_id, gene, raw_count AS counts FROM rna_counts WHERE {USABLE}", odd_study)
@@ -74,7 +89,7 @@ def test_a_batch_touches_only_its_own_keys_and_never_reads_the_stored_matrix(spa
     (tmp_path / "inbox").mkdir()
     query = counts.ingest_counts(runner.arrivals(spark, f"{tmp_path}/inbox", "rna_counts"), f"{tmp_path}/store")
     try:
-        for number in range(4):
+        for number in range(20):
             write_table(tmp_path / "next", "rna_counts", [(1, "f", f"g{number}", 1.0), (1, "f", "g0", 1.0)])
             (tmp_path / "next").rename(tmp_path / "inbox" / f"{number}.parquet")
             while sum(progress.numInputRows > 0 for progress in query.recentProgress) <= number:
@@ -85,7 +100,18 @@ def test_a_batch_touches_only_its_own_keys_and_never_reads_the_stored_matrix(spa
     finally:
         query.stop()
     batches = [progress for progress in query.recentProgress if progress.numInputRows]
-    assert [progress.stateOperators[0].numRowsUpdated for progress in batches] == [1] * 4
+    states = [progress.stateOperators[0] for progress in batches]
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(1, 1)] * 20
+    assert [progress.numInputRows for progress in batches] == [2] * 20
+
+
+def test_ingesting_takes_under_a_byte_of_state_per_entry_and_keeps_odd_keys(spark, tmp_path):
+    ids, genes = [-(2**63), *range(-128, 128), 2**63 - 1, None], [None, "", *(f"g{gene}" for gene in range(200))]
+    rows = [(cell, "f", gene, 2.0) for cell in ids for gene in genes]
+    stored, state = deliver_one_by_one(spark, tmp_path, counts.ingest_counts, rows[::3] * 2, rows)
+    assert len(state) == 5 and sum(len(part) for block in state for part in block) < len(rows)
+    ingested = entries(stored[counts.FRAGMENTS], "counts", keep=["cell_id", "source_file"]).collect()
+    assert Counter(map(tuple, ingested)) == Counter(rows)
 
 
 def test_gene_statistics_include_the_zeros_of_all_known_cells(replay, tables, odd_study):
@@ -114,17 +140,9 @@ def test_cells_are_paired_once_both_modalities_have_come(replay, odd_study):
 def test_state_takes_under_a_byte_per_entry_and_forgets_none(spark, tmp_path):
     ids = [-(2**63), *range(-128, 128), 2**63 - 1]
     rows = [(cell, "f", f"g{gene}", 2.0) for cell in ids for gene in range(400)]
-    for number, delivered in enumerate([rows, [*rows[::7], (-1, "f", "MT-late", 200.0)]]):
-        write_table(tmp_path / "inbox" / f"{number}.parquet", "rna_counts", delivered)
-        arriving = runner.arrivals(spark, f"{tmp_path}/inbox", "rna_counts")
-        query = counts.track_cell_quality(arriving, f"{tmp_path}/store")
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    state = spark.read.format("statestore").load(f"{tmp_path}/store/checkpoint").select("value.groupState.*").collect()
+    later = [*rows[::7], (-1, "f", "MT-late", 200.0)]
+    stored, state = deliver_one_by_one(spark, tmp_path, counts.track_cell_quality, rows, later)
     assert len(state) == 4 and sum(len(part) for block in state for part in block) < len(rows)
-    stored = Dataset.open(spark, f"{tmp_path}/store")
     current = {row.cell_id: tuple(row[1:4]) for row in stored["cell_qc"].collect()}
     assert current == dict.fromkeys(ids, (400, 800.0, 0.0)) | {-1: (401, 1000.0, 20.0)}
     assert spark.read.parquet(stored.folders("cell_qc")[-1]).count() == 1
