@@ -81,12 +81,15 @@ class Files:
             raise OSError(f"Cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode("utf-8")
+
+    def read_bytes(self, path: str) -> bytes:
         system, location = self.locate(path)
         if not system.exists(location):
             raise FileNotFoundError(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
