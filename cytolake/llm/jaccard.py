@@ -8,14 +8,15 @@ Three exact filters keep the pairs few:
 - The leading fragments are joined first. A document that has too many n-grams there that no other has cannot
   reach the threshold. This settles most of a corpus for a fraction of its n-grams.
 - Two similar sets share one of the rarest n-grams of each, early enough for the rest to suffice.
-- Documents that are known to be connected are not compared, so a group of near copies costs a few pairs per
-  member rather than all pairs.
+- Where only classes are wanted, documents that are known to be connected are not compared, so a group of near
+  copies costs a few pairs per member rather than all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ from cytolake.runtime import local_table, lookup, lookup_of, materialize, result
 # more in each further sweep, until none is left.
 FIRST_PROBES = 3
 PROBE_GROWTH = 8
+# When all links are wanted, the documents under one n-gram meet in blocks of about so many.
+BLOCK_POSTINGS = 512
 BYTES_PER_WORD = 6
 
 _POSTING = np.dtype([("gram", "u4"), ("id", "i8"), ("size", "u4")])
@@ -74,6 +77,17 @@ class Similarity:
         return 100 * overlap >= self.percent * (total_size - overlap)
 
 
+class SimilarityGraph(NamedTuple):
+    """The whole result of the join. Documents with equal sets stand for each other, so copies are never paired.
+
+    ``members`` has each document's id, ``n_shingles`` and ``original_id``, the smallest id with the same set.
+    ``links`` has ``first_id < second_id``, both originals, and their ``intersection_size`` and ``union_size``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -84,18 +98,13 @@ def similarity_classes(
     document, that with the greatest text. A row without an id links with nothing and has a null component.
     Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), frames.utf8(text_col).alias("text"))
-    corpus = frames.one_row_per_id(rows, "id", F.col("text"))
+    corpus = _corpus(docs, id_col, text_col)
 
     def classify() -> DataFrame:
-        loners = lookup(_loners(corpus, similarity))
-        sets = materialize(_segmented_sets(corpus.join(loners, "id", "left_anti"), similarity))
-        originals = lookup(sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("original")))
-        distinct = sets.join(originals, F.col("id") == F.col("original"), "left_semi")
+        loners, others, distinct = _distinct_sets(corpus, similarity)
         labels = _connect(distinct, similarity).withColumnRenamed("id", "original")
-        component = F.when(F.col("id").isNotNull(), F.coalesce("component", "original", "id"))
-        members = sets.join(originals, "digest", "left").join(labels, "original", "left")
-        classes = members.select("id", "size", component).union(loners.select("id", "size", "id"))
+        members = others.join(labels, "original", "left").select("id", "size", F.coalesce("component", "original"))
+        classes = members.union(loners)
         return classes.toDF(id_col, "n_shingles", "component_id")
 
     return result_of(docs.sparkSession, classify)
@@ -111,6 +120,35 @@ def drop_near_duplicates(
     return docs.join(copies, docs[id_col] == copies[id_col], "left_anti")
 
 
+def similarity_graph(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+) -> SimilarityGraph:
+    """Every link between different sets, with its exact overlap, and the set that each document has.
+
+    Odd rows are treated as in ``similarity_classes``: a wordless text is its own original, and a row without an id
+    has none. Different texts that are all alike have as many links as pairs. That work is spread over bounded
+    blocks, but ``similarity_classes`` avoids it, and is the one to use for removing near copies.
+    """
+    loners, others, distinct = _distinct_sets(_corpus(docs, id_col, text_col), similarity)
+
+    def link() -> DataFrame:
+        pairs = materialize(_pairs_by_block(materialize(_prefix_postings(distinct, similarity)), similarity))
+        return _links(pairs, distinct, similarity).toDF("first_id", "second_id", "intersection_size", "union_size")
+
+    members = others.union(loners).toDF(id_col, "n_shingles", "original_id")
+    return SimilarityGraph(materialize(members), result_of(docs.sparkSession, link))
+
+
+def link_counts(graph: SimilarityGraph) -> DataFrame:
+    """The members with ``n_links``: how many other documents each links with, its own copies included."""
+    sizes = graph.members.dropna(subset="original_id").groupBy("original_id").count()
+    arcs = graph.links.selectExpr("stack(2, first_id, second_id, second_id, first_id) AS (original_id, partner)")
+    partners = arcs.join(sizes.toDF("partner", "count"), "partner").select("original_id", "count")
+    totals = sizes.union(partners).groupBy("original_id").agg((F.sum("count") - 1).alias("n_links"))
+    counted = graph.members.join(lookup(totals.where("n_links > 0")), "original_id", "left")
+    return counted.select(*graph.members.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def shingle_sets(texts: Texts, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram hashes of all texts, sorted within each text, and how many each text has."""
     starts, ends = texts.spans(~texts.among(ASCII_WHITESPACE))
@@ -130,6 +168,24 @@ def shingle_sets(texts: Texts, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[distinct], np.diff(np.searchsorted(distinct, bounds))
 
 
+def _corpus(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), frames.utf8(text_col).alias("text"))
+    return frames.one_row_per_id(rows, "id", F.col("text"))
+
+
+def _distinct_sets(corpus: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``id``, ``size`` and ``original`` of the loners and of all others, and the sets of the others' originals."""
+    loners = lookup(_loners(corpus, similarity))
+    sets = materialize(_segmented_sets(corpus.join(loners, "id", "left_anti"), similarity))
+    originals = lookup(sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("original")))
+    original = F.when(F.col("id").isNotNull(), F.coalesce("original", "id")).alias("original")
+    return (
+        loners.withColumn("original", F.col("id")),
+        sets.join(originals, "digest", "left").select("id", "size", original),
+        sets.join(originals, F.col("id") == F.col("original"), "left_semi"),
+    )
+
+
 def _loners(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     """``id`` and ``size`` of the documents that the leading fragments prove to have no link."""
     spark = corpus.sparkSession
@@ -235,7 +291,7 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         labelled = postings.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         members = materialize(_choose_probes(labelled, n_probes))
         pairs = materialize(_candidate_pairs(members, similarity))
-        if pairs.count() and (links := materialize(_links(pairs, sets, similarity))).count():
+        if pairs.count() and (links := materialize(_links(pairs, sets, similarity).select(pairs.columns))).count():
             labels = lookup_of(sets.sparkSession, lambda: component_labels(labels.union(links)))
         postings = members.where(~F.col("probe") & (F.col("n_outside") > n_probes)).select(postings.columns)
         n_probes *= PROBE_GROWTH
@@ -262,20 +318,31 @@ def _choose_probes(postings: DataFrame, n_probes: int) -> DataFrame:
 
 
 def _candidate_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Probes with the documents of other components that could reach the threshold from a common n-gram on."""
-    within_reach = similarity.reached_by(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
-    return (
-        members.where("probe")
-        .alias("a")
-        .join(members.alias("b"), "token")
-        .where((F.col("a.component") != F.col("b.component")) & within_reach)
-        .select(F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("second"))
-        .distinct()
-    )
+    """Probes with the documents of other components that could reach the threshold."""
+    met = members.where("probe").alias("a").join(members.alias("b"), "token")
+    return _within_reach(met.where("a.component != b.component"), similarity)
+
+
+def _pairs_by_block(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs that could reach the threshold. Under a frequent n-gram, each two blocks have a join key."""
+    counts = postings.groupBy("token").count().where("count > 1")
+    blocks = lookup(counts.select("token", F.ceil(F.col("count") / BLOCK_POSTINGS).alias("n_blocks")))
+    dealt = postings.join(blocks, "token").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+    lower = dealt.selectExpr("*", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high")
+    upper = dealt.selectExpr("*", "explode(sequence(0L, block)) AS low", "block AS high")
+    met = lower.alias("a").hint("merge").join(upper.alias("b"), ["token", "low", "high"])
+    return _within_reach(met.where("low < high OR a.id < b.id"), similarity)
+
+
+def _within_reach(met: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs of postings ``a`` and ``b`` that have enough n-grams left from their common one on."""
+    enough = similarity.reached_by(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
+    ends = F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("second")
+    return met.where(enough).select(*ends).distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose overlaps, counted per fragment and summed, reach the threshold."""
+    """The pairs whose ``overlap``, counted per fragment and summed, reaches the threshold of their ``union_size``."""
     involved = lookup(pairs.select(F.posexplode(F.array("first", "second")).alias("side", "id")).distinct())
 
     def segments(side: int, name: str) -> DataFrame:
@@ -287,4 +354,5 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         F.sum(F.size(F.array_intersect("first_segment", "second_segment"))).alias("overlap"),
         F.sum(F.size("first_segment") + F.size("second_segment")).alias("total_size"),
     )
-    return summed.where(similarity.reached_by(F.col("overlap"), F.col("total_size"))).select("first", "second")
+    linked = summed.where(similarity.reached_by(F.col("overlap"), F.col("total_size")))
+    return linked.selectExpr("first", "second", "overlap", "total_size - overlap AS union_size")

@@ -26,13 +26,25 @@ def without(text: str | None, spans: list[tuple[int, int]]) -> bytes:
     return bytes(data)
 
 
-def jaccard_classes(texts: dict[int, str | None], n_words: int = 5, percent: int = 80) -> dict[int, tuple[int, int]]:
-    """Set size and component of each text."""
+def shingle_sets(texts: dict[int, str | None], n_words: int) -> dict[int, set[bytes]]:
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - n_words + 1, 1) if words else 0)
         sets[doc_id] = {b" ".join(words[start : start + n_words]) for start in starts}
+    return sets
+
+
+def jaccard_links(texts: dict[int, str | None], n_words: int, percent: int) -> list[tuple[int, int, int, int]]:
+    """Both ids, and the sizes of intersection and union, of every linked pair."""
+    sets = shingle_sets(texts, n_words)
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(texts), 2)]
+    return [(a, b, both, either) for a, b, both, either in pairs if both and 100 * both >= percent * either]
+
+
+def jaccard_classes(texts: dict[int, str | None], n_words: int = 5, percent: int = 80) -> dict[int, tuple[int, int]]:
+    """Set size and component of each text."""
+    sets = shingle_sets(texts, n_words)
     component = {doc_id: doc_id for doc_id in texts}
     for first, second in combinations(texts, 2):
         smaller, larger = sorted((sets[first], sets[second]), key=len)

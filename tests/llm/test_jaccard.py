@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -35,6 +36,22 @@ def test_no_link_is_lost_where_most_probes_fail(table, monkeypatch):
     assert classes_of(jaccard.similarity_classes(table(DOCS, *texts.items()), similarity)) == expected
 
 
+def test_the_graph_holds_every_link_once_when_frequent_grams_are_cut_into_blocks(table, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_POSTINGS", 4)
+    texts = {seed: edited(prose(0, 40), seed, 1 + seed % 5) for seed in range(1, 70)}
+    texts |= {100: texts[5], 101: texts[5].replace(" ", "\n"), 102: None, 103: "", 104: prose(9, 3000)}
+    docs = table("doc_id long, text string, original_id int", *[(*row, 0) for row in [*texts.items()] * 2])
+    unnamed = table("doc_id long, text string, original_id int", (None, texts[5], 0))
+    graph = jaccard.similarity_graph(docs.union(unnamed), jaccard.Similarity(n_words=2, percent=66, n_fragments=3))
+
+    links, originals = brute_force.jaccard_links(texts, 2, 66), {100: 5, 101: 5}
+    assert 200 < len(links) < 2000
+    assert sorted(map(tuple, graph.links.collect())) == [link for link in links if link[1] not in originals]
+    degrees = Counter(doc_id for link in links for doc_id in link[:2])
+    expected = Counter((doc_id, originals.get(doc_id, doc_id), degrees[doc_id]) for doc_id in [*texts, None])
+    assert Counter(map(tuple, jaccard.link_counts(graph).drop("n_shingles").collect())) == expected
+
+
 def test_one_document_of_each_group_stays_despite_odd_rows(table):
     rows = [(1, "a b", 1), (1, "a b", 1), (2, "a b", 2), (3, "a b", 3), (3, "other", 4), (None, "a b", 5), (4, None, 6)]
     kept = jaccard.drop_near_duplicates(table("doc_id long, text string, component_id int", *rows))
@@ -43,6 +60,7 @@ def test_one_document_of_each_group_stays_despite_odd_rows(table):
 
 def test_empty_table_and_bad_settings(table):
     assert jaccard.similarity_classes(table(DOCS)).collect() == []
+    assert jaccard.link_counts(jaccard.similarity_graph(table(DOCS))).collect() == []
     with pytest.raises(ValueError):
         jaccard.Similarity(percent=0)
 
