@@ -1,25 +1,18 @@
-"""Tokenising by pre-token, so that the tokenizer library sees each distinct one about once per worker.
-
-BPE never merges across pre-tokens. Texts are cut only where the library is certain to cut too; where that is
-not certain, as after an apostrophe, a piece holds several pre-tokens and the library parts them.
-"""
+"""Tokenising by pre-token, so that the tokenizer library sees each distinct one about once per worker."""
 
 from __future__ import annotations
 
-import json
 import os
-import re
-import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from cytolake.functions.arrays import concatenated_ranges
-from cytolake.llm.texts import ASCII_WHITESPACE, Texts, bounds_of, span_hashes
+from cytolake.llm.texts import Texts, bounds_of, span_hashes
+from cytolake.llm.vocabularies import Vocabulary, read_vocabulary
 from cytolake.sources.files import Files
 
 # A worker's cache starts afresh beyond so many pieces or ids.
@@ -28,29 +21,6 @@ MAX_CACHED_IDS = 1 << 23
 PIECES_PER_LOOKUP = 1 << 17
 PIECES_PER_LIBRARY_CALL = 256
 
-# The two text front ends whose cuts are known here, as they appear in a tokenizer file.
-_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_KEEPS_SPACES = {"normalizer": None, "pre_tokenizer": {**_BYTE_LEVEL, "use_regex": True}}
-_DROPS_SPACES = {
-    "normalizer": {
-        "type": "Sequence",
-        "normalizers": [
-            {"type": "NFC"},
-            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-            {"type": "Lowercase"},
-        ],
-    },
-    "pre_tokenizer": {
-        "type": "Sequence",
-        "pretokenizers": [
-            {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-            {**_BYTE_LEVEL, "use_regex": False},
-        ],
-    },
-}
-_UNKNOWN, _LETTER, _DIGIT, _SIGN, _SPACE = range(5)
-
 
 class Pieces(NamedTuple):
     """Piece ``i`` is ``data[starts[i]:ends[i]]``."""
@@ -99,38 +69,15 @@ class HashTable(NamedTuple):
 
 
 class Encoder:
-    """A tokenizer with a bounded cache of pieces. It gives the library's ids, without added special tokens.
-
-    With a front end other than the two known ones, each text is one piece: as exact, but slower.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        added = settings["added_tokens"]
-        front_end = {part: settings[part] for part in _KEEPS_SPACES}
-        self._front_end = front_end if all(map(_is_plain_special, added)) else None
-        self._specials = re.compile(b"|".join(re.escape(token["content"].encode()) for token in added) or b"(?!)")
-        self._kinds = np.zeros(0x110000, np.uint8)
+    """A tokenizer with a bounded cache of pieces. It gives the library's ids, without added special tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._forget()
 
     def cut(self, texts: Texts) -> tuple[Pieces, np.ndarray]:
         """The pieces of valid UTF-8 texts, and the first piece of each text."""
-        data, starts, ends = texts.data, texts.offsets[:-1], texts.offsets[1:]
-        if self._front_end in (_KEEPS_SPACES, _DROPS_SPACES):
-            specials = np.array([match.span() for match in self._specials.finditer(data)], np.int64).reshape(-1, 2)
-            specials = specials[texts.owner(specials[:, 0]) == texts.owner(specials[:, 1] - 1)]
-            parts = Texts(data, np.union1d(texts.offsets, specials))
-            cut = self._cut_keeping_spaces if self._front_end == _KEEPS_SPACES else _cut_dropping_spaces
-            data, starts, ends = cut(parts)
-            firsts, beyond = np.searchsorted(starts, specials.T)
-            inner = concatenated_ranges(firsts + 1, beyond - firsts - 1)
-            if len(inner):
-                starts, ends = np.delete(starts, inner), np.delete(ends, inner - 1)
-        else:
-            starts, ends = starts[ends > starts], ends[ends > starts]
+        data, starts, ends = self._vocabulary.cut(texts)
         return Pieces(data, starts, ends, span_hashes(data, starts, ends) | 1), np.searchsorted(starts, texts.offsets)
 
     def lengths(self, pieces: Pieces) -> np.ndarray:
@@ -167,10 +114,9 @@ class Encoder:
         words = [pieces.data[start:end].decode() for start, end in zip(pieces.starts.tolist(), pieces.ends.tolist())]
         ids, lengths = [], np.zeros(len(words), np.int64)
         for first in range(0, len(words), PIECES_PER_LIBRARY_CALL):
-            some = words[first : first + PIECES_PER_LIBRARY_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+            some = slice(first, first + PIECES_PER_LIBRARY_CALL)
+            own_ids, lengths[some] = self._vocabulary.encode(words[some])
+            ids += own_ids
         if self._n_ids + len(ids) > len(self._ids):
             self._ids = np.resize(self._ids, self._n_ids + len(ids))
         self._ids[self._n_ids : self._n_ids + len(ids)] = ids
@@ -178,59 +124,16 @@ class Encoder:
         self._n_pieces += len(words)
         self._n_ids += len(ids)
 
-    def _cut_keeping_spaces(self, texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """Cut between letters, digits, signs and white space. A blank goes with what follows it."""
-        points = np.frombuffer(texts.data.decode().encode("utf-32-le"), "<u4")
-        positions = np.flatnonzero(np.frombuffer(texts.data + b" ", np.uint8) & 0xC0 != 0x80)
-        kinds = self._kinds_of(points)
-        cuts = np.zeros(len(positions), bool)
-        cuts[np.searchsorted(positions, texts.offsets)] = True
-        last_space = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~cuts[1:-1]
-        leans_on = (points[:-1] == ord(" ")) | (points[:-1] == ord("'")) & (kinds[1:] == _LETTER)
-        cuts[1:-1] |= (kinds[1:] != kinds[:-1]) & ~leans_on
-        cuts[:-2] |= last_space
-        edges = positions.take(np.flatnonzero(cuts))
-        return texts.data, edges[:-1], edges[1:]
-
-    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
-        """Character classes as the library sees them, which need not be Python's version of Unicode."""
-        kinds = self._kinds.take(points)
-        if kinds.all():
-            return kinds
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        for point in np.unique(points[kinds == _UNKNOWN]).tolist():
-            examples = {"a": _LETTER, "1": _DIGIT, "!": _SIGN}.items()
-            self._kinds[point] = next((kind for like, kind in examples if len(split(like + chr(point))) == 1), _SPACE)
-        return self._kinds.take(points)
-
-
-def _is_plain_special(token: dict) -> bool:
-    """Whether an added token is of the form ``<|name|>`` and matches exactly that."""
-    modified = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-    return not modified and re.fullmatch(r"<\|[a-z_]*[a-z]\|>", token["content"]) is not None
-
-
-def _cut_dropping_spaces(texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """Cut at ASCII white space, and between an ASCII letter and an ASCII sign. Most capitals are lowered."""
-    raw = np.frombuffer(texts.data, np.uint8)
-    lowered = np.frombuffer(texts.data.lower(), np.uint8).copy()
-    # A capital and its small letter may compose differently with an accent that follows.
-    before_accent = np.flatnonzero((raw[1:] >= 0x80) & (raw[:-1] != lowered[:-1]))
-    lowered[before_accent] = raw[before_accent]
-    letters, signs = texts.among(string.ascii_letters.encode()), texts.among(string.punctuation.encode())
-    cuts = np.append(texts.offsets, np.flatnonzero(letters[:-1] & signs[1:]) + 1)
-    return lowered.tobytes(), *Texts(texts.data, cuts).spans(~texts.among(ASCII_WHITESPACE))
-
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the workers. A bare file name is looked up in ``$TOKENIZER_DIR``."""
+    """Send a tokenizer's file to the workers. A bare file name is looked up in ``$TOKENIZER_DIR``."""
     if "/" not in tokenizer_file:
         tokenizer_file = "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer_file))
-    return spark.sparkContext.broadcast({"definition": Files(spark).read_text(tokenizer_file)})
+    return spark.sparkContext.broadcast({"name": tokenizer_file, "content": Files(spark).read_bytes(tokenizer_file)})
 
 
 def worker_encoder(shared: Broadcast) -> Encoder:
     """The encoder of this worker. It lives in the worker's copy of the broadcast, and so outlasts a task."""
     if "encoder" not in shared.value:
-        shared.value["encoder"] = Encoder(shared.value["definition"])
+        shared.value["encoder"] = Encoder(read_vocabulary(shared.value["name"], shared.value["content"]))
     return shared.value["encoder"]

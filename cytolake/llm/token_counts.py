@@ -28,10 +28,12 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``, replacing a column of that name: the library's count, without added special tokens.
 
-    The broadcast table holds the ``n_frequent`` commonest pre-tokens of at most ``sample_docs`` documents, at 24
-    bytes each. It only saves time; no count depends on it. A null or empty text has 0 tokens, nothing is
-    truncated, a special token's string counts as that token, and each row is counted by itself. Bytes that are
-    not UTF-8 count as replacement characters.
+    The file is ``tokenizers`` JSON or a SentencePiece ``.model``. The broadcast table holds the ``n_frequent``
+    commonest pre-tokens of at most ``sample_docs`` documents, at 24 bytes each. It only saves time; no count
+    depends on it.
+
+    A null or empty text has 0 tokens, nothing is truncated, a special token's string counts as it does in the
+    library, and each row is counted by itself. Bytes that are not UTF-8 count as replacement characters.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -12,8 +13,10 @@ from cytolake.llm import packing, pretokens, queries
 from cytolake.llm.frames import read_table
 from cytolake.llm.texts import Texts
 from cytolake.llm.token_counts import count_tokens
+from cytolake.llm.vocabularies import JsonVocabulary, SentencePieceVocabulary
 from tests.llm.made_up import DOCS, prose
 
+PIECE_MODEL = "piece_bpe_32k.model"
 # Scraps from which deliberately garbled texts are made up.
 SCRAPS = [
     *"aAJIZ1 \t\n\r\v\f\x1c\x85\xa0 ᠎​'.<|>éΣİ٣²漢😀̸̌̇\0\U00031350\U00010d50",
@@ -26,12 +29,16 @@ def library(name):
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def piece_library():
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def ids_of(tokenizer, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def assert_encodes_like(tokenizer, n_batches):
-    draw, encoder = random.Random(0), pretokens.Encoder(tokenizer.to_str())
+    draw, encoder = random.Random(0), pretokens.Encoder(JsonVocabulary(tokenizer.to_str()))
     batches = [["".join(draw.choices(SCRAPS, k=draw.randrange(9))) for _ in range(300)] for _ in range(n_batches)]
     for texts in [[""], ["<|endof", "text|>"], *batches]:
         ids, bounds = encoder.encode(Texts.of([text.encode() for text in texts]))
@@ -51,6 +58,26 @@ def test_an_unknown_front_end_is_encoded_whole():
     assert_encodes_like(tokenizer, 1)
 
 
+def test_a_sentencepiece_model_is_cut_into_words_and_gives_the_library_ids():
+    draw, processor = random.Random(0), piece_library()
+    encoder = pretokens.Encoder(SentencePieceVocabulary(processor.serialized_model_proto()))
+    assert encoder.cut(Texts.of(["one two  é three".encode()]))[0].starts.tolist() == [0, 4, 12]
+    scraps = [*SCRAPS, *" " * 20, "▁", "<s>", "</s>", "<unk>", "<0x41>"]
+    garbled = ["".join(draw.choices(scraps, k=draw.randrange(12))) for _ in range(10_000)]
+    for texts in ([""], ["a"], [" "], ["a", " b", "c ", "d", " ", "e"], garbled):
+        ids, bounds = encoder.encode(Texts.of([text.encode() for text in texts]))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == processor.encode(texts)
+
+
+def test_counting_and_packing_take_a_sentencepiece_model(table):
+    texts = [None, "", " it's </s>  over\n", prose(1, 5000)]
+    docs, expected = table(DOCS, *enumerate(texts)), piece_library().encode([text or "" for text in texts])
+    assert [row.n_tokens for row in count_tokens(docs, PIECE_MODEL).collect()] == list(map(len, expected))
+    pieces = sorted(packing.pack_documents(docs, PIECE_MODEL, end_id=2).collect())
+    packed = np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4")
+    assert packed.tolist() == [token for ids in expected for token in [*ids, 2]]
+
+
 def test_counts_of_odd_rows_do_not_depend_on_the_broadcast_table(table):
     texts = [None, "", "twice", "twice", "it's <|endoftext|>  over\n\n", "x" * 5000, prose(1, 100_000)]
     docs = table("doc_id long, text string, n_tokens string", *[(None, text, "old") for text in texts])
