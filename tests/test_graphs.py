@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from cytolake.config import ClusteringConfig
-from cytolake.operators import communities, graph, ranking
+from cytolake.operators import communities, graph, ranking, tiling
 from cytolake.operators.diagnostics import clustering_quality
-from cytolake.operators.layout import umap_layout
+from cytolake.operators.layout import MAX_PLACED_GROUPS, umap_layout
 from cytolake.operators.local_moving import Subgraph
 from cytolake.operators.neighbors import nearest_neighbors
 from cytolake.queries import atlas
+from cytolake.runtime import materialize
 from tests import brute_force
 from tests.made_up import as_points, blobs
 
@@ -128,6 +129,18 @@ def test_layout_with_hubs_and_blocks_placed_in_several_levels(spark, monkeypatch
     assert brute_force.neighbors_kept(layout, brute_force.nearest(VECTORS, 14)[0]) >= 0.8
 
 
+def test_layout_and_communities_of_more_blocks_than_are_placed_at_once(spark, blob_graphs, monkeypatch):
+    points = as_points(spark, vector=VECTORS).selectExpr("0 AS space", "*")
+    found = nearest_neighbors(points, 14).drop("tile")
+    monkeypatch.setattr(tiling, "TILE_SIZE", 8)
+    tiles = tiling.tile_points(points, {0: len(VECTORS)}, min_region_size=1).points.select("id", "tile")
+    distributed = graph.graph_of(materialize(found.join(tiles, "id")), 15)
+    assert distributed.nodes.select("block").distinct().count() > MAX_PLACED_GROUPS
+    layout = np.array([row.position for row in umap_layout(distributed).orderBy("id").collect()])
+    assert brute_force.neighbors_kept(layout, brute_force.nearest(VECTORS, 14)[0]) >= 0.7
+    assert_good_communities(distributed, blob_graphs[1], communities.sweep(ClusteringConfig(resolutions=(1.0,))))
+
+
 def test_a_hub_follows_its_edges_in_other_blocks(table, monkeypatch):
     monkeypatch.setattr(graph, "MAX_NODE_EDGES", 3)
     nodes = table("graph int, node bigint, block int", *[(0, node, node // 3) for node in range(9)])
