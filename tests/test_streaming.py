@@ -108,7 +108,10 @@ def test_a_batch_touches_only_its_own_keys_and_never_reads_the_stored_matrix(spa
 def test_ingesting_takes_under_a_byte_of_state_per_entry_and_keeps_odd_keys(spark, tmp_path):
     ids, genes = [-(2**63), *range(-128, 128), 2**63 - 1, None], [None, "", *(f"g{gene}" for gene in range(200))]
     rows = [(cell, "f", gene, 2.0) for cell in ids for gene in genes]
-    stored, state = deliver_one_by_one(spark, tmp_path, counts.ingest_counts, rows[::3] * 2, rows)
+    # In one task, null and extreme ids share a pandas column, which must not round them.
+    one_task = spark.newSession()
+    one_task.conf.set("spark.sql.shuffle.partitions", "1")
+    stored, state = deliver_one_by_one(one_task, tmp_path, counts.ingest_counts, rows[::3] * 2, rows)
     assert len(state) == 5 and sum(len(part) for block in state for part in block) < len(rows)
     ingested = entries(stored[counts.FRAGMENTS], "counts", keep=["cell_id", "source_file"]).collect()
     assert Counter(map(tuple, ingested)) == Counter(rows)
