@@ -30,20 +30,26 @@ Finder = Callable[[np.ndarray, np.ndarray, int], Iterable[np.ndarray]]
 class ForestSettings:
     """The defaults find over 95 % of the neighbours of random 64-dimensional vectors, the hardest kind.
 
-    ``visits`` (per tree) and ``candidates`` (scored exactly) are multiples of the square root of a shard's size.
+    ``visits`` (per tree) is a multiple of the square root of a shard's size. Every row that is visited is scored.
     """
 
     n_trees: int = 256
     visits: float = 3.0
-    candidates: float = 5.0
     shard_rows: int = 1 << 14
     block_queries: int = 1 << 14
     seed: int = 0
 
     def find(self, vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterable[np.ndarray]:
-        root = math.sqrt(len(vectors))
-        n_visits, n_candidates = int(self.visits * root * self.n_trees), max(int(self.candidates * root), 8 * (k + 1))
-        return PrefixForest(vectors, self.n_trees, self.seed).candidates(queries, n_visits, n_candidates)
+        """For each query, the best of all rows that the forest gathers: ``k``, one that may be its own, and ties."""
+        n_visits = int(max(self.visits * math.sqrt(len(vectors)), 8 * (k + 1)) * self.n_trees)
+        gathered = PrefixForest(vectors, self.n_trees, self.seed).candidates(queries, n_visits)
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        # A matrix product rounds otherwise than the final scores do, so cosines this close count as ties.
+        slack = 8 * (vectors.shape[1] + 2) * np.finfo(units.dtype).eps
+        for query, rows in zip(queries, gathered):
+            cosines = units.take(rows, axis=0) @ (query / np.linalg.norm(query))
+            last = -min(k + 1, len(rows))
+            yield rows[cosines >= np.partition(cosines, last)[last] - slack]
 
 
 def nearest_neighbors(

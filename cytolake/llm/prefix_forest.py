@@ -10,8 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cytolake.functions.arrays import concatenated_ranges
-
 HASH_BITS = 32
 VECTORS_PER_BLOCK = 256
 
@@ -25,16 +23,18 @@ class PrefixForest:
         strings.sort(axis=1)
         self._strings, self._n_rows = strings.ravel(), len(vectors)
 
-    def candidates(self, queries: np.ndarray, n_visits: int, n_candidates: int) -> Iterator[np.ndarray]:
-        """For each query, the ``n_candidates`` rows that are met in most trees while gathering ``n_visits``.
+    def candidates(self, queries: np.ndarray, n_visits: int) -> Iterator[np.ndarray]:
+        """For each query, every row of the nodes at which its ascent stops.
 
         Each tree is descended to its longest match. Then all ascend together, level by level, until their
-        nodes hold enough rows; a tree joins in at the level of its match.
+        nodes hold ``n_visits`` entries; a tree joins in at the level of its match.
         """
         for block in _blocks(queries):
             for firsts, sizes in zip(*self._ascend(self._hash(block), n_visits)):
-                votes = np.bincount(self._rows.take(concatenated_ranges(firsts, sizes)), minlength=self._n_rows)
-                yield np.argpartition(-votes, min(n_candidates, self._n_rows) - 1)[:n_candidates]
+                met = np.zeros(self._n_rows, bool)
+                for first, size in zip(firsts.tolist(), sizes.tolist()):
+                    met[self._rows[first : first + size]] = True
+                yield np.flatnonzero(met)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         """One row of strings per tree. The tree's number leads them, so that one search serves the whole forest."""

@@ -20,6 +20,23 @@ def test_default_forest_finds_neighbours_among_few_candidates_in_a_full_shard():
     assert np.mean([np.isin(own, found).mean() for own, found in zip(truth, candidates)]) > 0.95
 
 
+@pytest.mark.parametrize("noise", [1e-4, 1e-2, 1e-1])
+def test_neighbours_are_found_when_a_third_of_the_rows_are_near_copies(noise):
+    settings, draw = nearest.ForestSettings(), np.random.default_rng(0)
+    rows = draw.normal(size=(settings.shard_rows, 64))
+    rows[::3] = rows[0] + noise * draw.normal(size=rows[::3].shape)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    truth = np.argsort(-rows[:150] @ rows.T, axis=1)[:, 1:6]
+    recalls = [np.isin(own, found).mean() for own, found in zip(truth, settings.find(rows, rows[:150], 5))]
+    assert np.mean(recalls[::3]) == 1 and np.mean(recalls) > 0.99
+
+
+def test_rows_that_differ_only_in_length_all_reach_the_final_scoring():
+    rows = np.arange(1, 2001)[:, None] * np.random.default_rng(0).normal(size=64)
+    (found,) = nearest.ForestSettings().find(rows, rows[:1], 5)
+    assert len(found) == len(rows)
+
+
 def test_ties_copies_and_unusable_rows_over_several_shards_and_blocks(table):
     copies = [(vec_id, [3.0, 4.0]) for vec_id in range(10, 200)]
     unusable = [(0, None), (1, []), (2, [0.0, 0.0]), (3, [3.0, None]), (4, [math.nan, 1.0]), (5, [math.inf, 1.0])]
