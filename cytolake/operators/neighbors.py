@@ -39,8 +39,6 @@ MAX_COPIES = 256
 # The approximate search follows a point's radius only this far into other regions. In many dimensions,
 # hardly any neighbour lies further than that along one given direction.
 APPROXIMATE_REACH = 0.4
-# It also enters at most so many of a region's subregions, the nearest, which bounds the work per point.
-APPROXIMATE_PROBES = 24
 # With more tiles than this, a first search of so many regions repays its shuffles.
 MIN_TILES_TO_TIGHTEN = 256
 TIGHTENING_PROBES = 3
@@ -72,14 +70,16 @@ class Effort(NamedTuple):
 
 
 def nearest_neighbors(
-    points: DataFrame, k: int | Mapping[int, int], *, exact: bool = True, n_probes: int = APPROXIMATE_PROBES
+    points: DataFrame, k: int | Mapping[int, int], *, exact: bool = True, n_probes: int | None = None
 ) -> DataFrame:
     """The ``k`` nearest other points of every ``(id, vector)`` row; ties go to the smaller id.
 
     With an integer column ``space``, each space is searched on its own and ``k`` may differ by space.
     With a second vector ``companion``, the distances between the companions are measured as well. A vector
-    ``carried`` comes back with its point, which spares joining the wide result. ``n_probes`` applies unless the
-    search is exact. ``points`` is read several times.
+    ``carried`` comes back with its point, which spares joining the wide result. ``points`` is read several times.
+
+    The approximate search enters every region within its reach, so more of them as the regions multiply. If
+    ``n_probes`` is given, it enters only so many siblings, the nearest, which costs neighbours on large inputs.
 
     There is one row per point: ``space``, ``id``, its ``tile``, and the parallel arrays ``neighbors``,
     ``distances`` and ``companion_distances``, nearest first.

@@ -84,6 +84,13 @@ def test_approximate_search_finds_most_neighbors(spark, vectors):
     assert (distances <= brute_force.nearest(vectors, 14)[1][:, -1:] + 1e-12).mean() >= 0.93
 
 
+def test_approximate_search_keeps_its_recall_among_many_sibling_regions(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 30)
+    vectors = np.random.default_rng(0).normal(size=(1400, 64))
+    (distances,) = lists(neighbors.nearest_neighbors(as_points(spark, vector=vectors), 14, exact=False), "distances")
+    assert (distances <= brute_force.nearest(vectors, 14)[1][:, -1:] + 1e-12).mean() >= 0.93
+
+
 @pytest.mark.parametrize("vectors", [blobs(300, 6, 3), with_crowd(blobs(90, 4, 2)), blobs(4, 3, 1), blobs(5, 3, 1)])
 def test_connectivities_equal_brute_force(spark, vectors):
     edges = connectivities(neighbors.nearest_neighbors(as_points(spark, vector=vectors), 14), 15)
