@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from cytolake.functions.arrays import concatenated_ranges
-from cytolake.llm.texts import Texts, bounds_of
+from cytolake.llm.texts import Texts, batched, bounds_of
 
 CHUNK_BYTES = 256
 FILTER_BYTES = 8
@@ -22,6 +22,8 @@ N_HIDDEN = 32
 PADDING = 256
 # So many chunks are convolved at a time, to stay in the processor's cache.
 CHUNKS_PER_BLOCK = 8
+# Slopes are summed over passes of so many chunks, so that long texts need little memory.
+CHUNKS_PER_PASS = 2048
 
 BATCH_TEXTS = 32
 LEARNING_RATE = 0.01
@@ -66,8 +68,11 @@ def train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_steps: i
     firsts = bounds_of(counts)[:-1]
     for step in range(1, n_steps + 1):
         texts = random.integers(len(labels), size=BATCH_TEXTS)
-        own = chunks[concatenated_ranges(firsts[texts], counts[texts])]
-        slopes = gradients(network, own, counts[texts], labels[texts])
+        slopes = [np.zeros_like(weights) for weights in network]
+        for group in batched(texts, lambda text: counts[text], CHUNKS_PER_PASS):
+            own = chunks[concatenated_ranges(firsts[group], counts[group])]
+            for slope, part in zip(slopes, gradients(network, own, counts[group], labels[group])):
+                slope += part * (len(group) / BATCH_TEXTS)
         rate = LEARNING_RATE * min(1.0, 2 * (1 - (step - 1) / n_steps))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
@@ -81,17 +86,25 @@ def gradients(network: Network, chunks: np.ndarray, counts: np.ndarray, labels:
     """The slope of the mean log loss. Only the bytes under a filter's maximum take part."""
     peaks = np.concatenate([_convolve(network, block).argmax(axis=2).T for block in _blocks(chunks)])
     symbols = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks))[:, None], peaks]
-    inputs = network.embedding.take(symbols, axis=0).reshape(len(chunks), N_FILTERS, -1)
-    pooled = np.einsum("cfi,fi->cf", inputs, network.filters)
+    passes = [slice(start, start + CHUNKS_PER_PASS) for start in range(0, len(chunks), CHUNKS_PER_PASS)]
+
+    def inputs(part: slice) -> np.ndarray:
+        return network.embedding.take(symbols[part], axis=0).reshape(-1, *network.filters.shape)
+
+    pooled = np.concatenate([np.einsum("cfi,fi->cf", inputs(part), network.filters) for part in passes])
     described, summary, probability = _head(network, pooled, counts)
 
     by_logit = ((probability - labels) / len(labels)).astype(pooled.dtype)
     by_described = np.repeat(by_logit / counts.astype(pooled.dtype), counts)[:, None] * network.output * (described > 0)
     by_pooled = _centred(by_described @ network.hidden.T)
-    by_inputs = (by_pooled[:, :, None] * network.filters).reshape(-1, EMBEDDING_SIZE)
+
+    def by_embedding(part: slice) -> np.ndarray:
+        by_inputs = (by_pooled[part, :, None] * network.filters).reshape(-1, EMBEDDING_SIZE)
+        return np.column_stack([np.bincount(symbols[part].ravel(), column, PADDING + 1) for column in by_inputs.T])
+
     return Network(
-        embedding=np.column_stack([np.bincount(symbols.ravel(), part, PADDING + 1) for part in by_inputs.T]),
-        filters=np.einsum("cf,cfi->fi", by_pooled, inputs),
+        embedding=sum(by_embedding(part) for part in passes),
+        filters=sum(np.einsum("cf,cfi->fi", by_pooled[part], inputs(part)) for part in passes),
         hidden=_centred(pooled).T @ by_described,
         hidden_bias=by_described.sum(axis=0),
         output=by_logit @ summary,

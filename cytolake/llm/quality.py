@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.functions.arrays import concatenated_ranges, flat, lengths, to_lists
 from cytolake.llm import byte_cnn, frames
-from cytolake.llm.texts import Texts, bounds_of
+from cytolake.llm.texts import text_batches
 from cytolake.runtime import lookup, scratch_scope
 
 
@@ -17,7 +19,6 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 8000,
-    max_chunks: int = 8,
     n_steps: int = 400,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -26,8 +27,8 @@ def fit_quality_model(
 ) -> byte_cnn.Network:
     """Fit the network to labels of 0 and 1.
 
-    One task learns from at most ``max_examples`` labelled documents, drawn by a hash of the id, and from at most
-    ``max_chunks`` chunks spread evenly over each: 33 MB by default, whatever the corpus.
+    One task learns from at most ``max_examples`` labelled documents, drawn by a hash of the id, and from every
+    byte of each. Their chunks wait in a temporary file of about twice their size, so they need not fit in memory.
 
     Labels without an id, a value or a document are ignored, and several for one id are averaged. Of documents
     that share an id, that with the greatest text is the example. With no example the model scores 0.5 throughout.
@@ -36,25 +37,28 @@ def fit_quality_model(
     targets = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
     targets = targets.groupBy("id").agg(F.avg("label").alias("label")).join(corpus, "id", "left_semi")
 
-    def spread_chunks(texts: Texts) -> list:
-        chunks, counts = byte_cnn.cut_chunks(texts)
-        kept = np.minimum(counts, max_chunks)
-        places = (2 * concatenated_ranges(0, kept) + 1) * np.repeat(counts, kept) // np.repeat(2 * kept, kept)
-        return [to_lists(chunks[np.repeat(bounds_of(counts)[:-1], kept) + places], kept * byte_cnn.CHUNK_BYTES)]
-
-    def train(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("id")
-        chunks = flat(examples["chunks"]).reshape(-1, byte_cnn.CHUNK_BYTES)
-        counts = lengths(examples["chunks"]) // byte_cnn.CHUNK_BYTES
-        network = byte_cnn.train(chunks, counts, np.asarray(examples["label"]), n_steps, seed)
-        return pa.table({name: [weights.tobytes()] for name, weights in network._asdict().items()})
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, verdicts = [], []
+        with tempfile.TemporaryFile() as spool:
+            for batch in batches:
+                verdicts += batch["label"].to_pylist()
+                for _, texts in text_batches(batch["text"]):
+                    chunks, own_counts = byte_cnn.cut_chunks(texts)
+                    spool.write(chunks.tobytes())
+                    counts += own_counts.tolist()
+            if not counts:
+                return
+            spool.flush()
+            chunks = np.memmap(spool, chunks.dtype, "r").reshape(-1, byte_cnn.CHUNK_BYTES)
+            network = byte_cnn.train(chunks, np.array(counts), np.array(verdicts), n_steps, seed)
+        yield pa.record_batch({name: [weights.tobytes()] for name, weights in network._asdict().items()})
 
     untrained = byte_cnn.untrained(np.random.default_rng(seed))
     with scratch_scope(docs.sparkSession):
         drawn = lookup(targets.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_examples))
         labelled = frames.one_row_per_id(corpus.join(drawn, "id"), "id", F.col("text"))
-        sample = frames.with_text_measures(labelled, "text", spread_chunks, "chunks array<short>").drop("text")
-        fitted = sample.groupBy().applyInArrow(train, ", ".join(f"{name} binary" for name in untrained._fields)).first()
+        sample = labelled.repartition(1).sortWithinPartitions("id")
+        fitted = sample.mapInArrow(train, ", ".join(f"{name} binary" for name in untrained._fields)).first()
     if fitted is None:
         return untrained
     return untrained._make(np.frombuffer(raw, like.dtype).reshape(like.shape) for raw, like in zip(fitted, untrained))

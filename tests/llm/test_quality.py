@@ -50,6 +50,29 @@ def test_odd_rows_are_scored_and_the_whole_text_counts(table):
     assert good == pytest.approx(again) and good > 0.9 and spoilt < 0.1
 
 
+def test_junk_in_one_corner_of_long_texts_is_learned(table):
+    def text(seed, is_good):
+        """Made up for the test: a long text, and its twin whose opening alone is spoilt."""
+        body = prose(seed, 1000).encode("ascii", "ignore").decode()[:4200]
+        return body if is_good else "#!" * 120 + body[240:]
+
+    docs = table(DOCS, *[(doc_id, text(doc_id // 2, doc_id % 2)) for doc_id in range(20)])
+    labels = table(LABELS, *[(doc_id, doc_id % 2) for doc_id in range(20)])
+    model = quality.fit_quality_model(docs, labels, n_steps=60)
+    unseen = Texts.of([text(99, is_good).encode() for is_good in (False, True)])
+    spoilt, good = byte_cnn.predict(model, *byte_cnn.cut_chunks(unseen))
+    assert spoilt < 0.1 and good > 0.9
+
+
+def test_training_in_small_passes_gives_the_same_model(monkeypatch):
+    chunks, counts = byte_cnn.cut_chunks(Texts.of([prose(1, 300).encode(), junk(2, 40).encode(), b"short"]))
+    labels = np.array([1.0, 0.0, 1.0])
+    at_once = byte_cnn.predict(byte_cnn.train(chunks, counts, labels, 3, seed=0), chunks, counts)
+    monkeypatch.setattr(byte_cnn, "CHUNKS_PER_PASS", 3)
+    in_passes = byte_cnn.predict(byte_cnn.train(chunks, counts, labels, 3, seed=0), chunks, counts)
+    assert in_passes == pytest.approx(at_once, abs=1e-4)
+
+
 def test_held_out_labels_teach_nothing(table):
     held_out = [doc_id for doc_id in range(60) if zlib.crc32(str(doc_id).encode()) % 5 == 0]
     docs = table(DOCS, *[(doc_id, prose(doc_id, 20)) for doc_id in range(60)])
