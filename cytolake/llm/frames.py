@@ -83,6 +83,11 @@ def with_text_measures(rows: DataFrame, text: Column | str, measure: Callable[[T
     return with_fields(rows, compute, schema, utf8(text))
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows one at a time, for tables whose every row is a block of work."""
+    return (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows))
+
+
 def bundles(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Deal fixed-width records to buckets by hash, as one row per bucket.
 

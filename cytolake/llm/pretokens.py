@@ -125,11 +125,16 @@ class Encoder:
         self._n_ids += len(ids)
 
 
-def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """Send a tokenizer's file to the workers. A bare file name is looked up in ``$TOKENIZER_DIR``."""
+def read_tokenizer_file(spark: SparkSession, tokenizer_file: str) -> bytes:
+    """A bare file name is looked up in ``$TOKENIZER_DIR``."""
     if "/" not in tokenizer_file:
         tokenizer_file = "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer_file))
-    return spark.sparkContext.broadcast({"name": tokenizer_file, "content": Files(spark).read_bytes(tokenizer_file)})
+    return Files(spark).read_bytes(tokenizer_file)
+
+
+def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """Send a tokenizer's file to the workers."""
+    return spark.sparkContext.broadcast({"name": tokenizer_file, "content": read_tokenizer_file(spark, tokenizer_file)})
 
 
 def worker_encoder(shared: Broadcast) -> Encoder:

@@ -14,10 +14,13 @@ embeddings      vec_id, embedding
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytolake.llm import chat, warc
+from cytolake.llm import chat, manifest, warc
+from cytolake.llm.byte_pairs import ID, decode_ids, encode_texts
 from cytolake.llm.decontamination import find_contamination
 from cytolake.llm.frames import bound_arrow_batches, read_table, utf8
 from cytolake.llm.jaccard import similarity_classes
@@ -25,6 +28,7 @@ from cytolake.llm.nearest import nearest_neighbors
 from cytolake.llm.packing import pack_documents
 from cytolake.llm.quality import fit_quality_model, score_quality
 from cytolake.llm.repeats import remove_repeats
+from cytolake.llm.resampling import importance_ranks
 from cytolake.llm.sharding import assign_shards
 from cytolake.llm.token_counts import count_tokens
 from cytolake.runtime import materialize, result_of, scratch_path
@@ -38,6 +42,10 @@ MIN_QUALITY_SCORE = 0.3
 N_FOLDS = 5
 QUERY_EVERY = 50
 N_NEIGHBORS = 5
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+RESAMPLED_PERCENT = 25
+RESAMPLING_SEED = 7
+TAMPER_EVERY = 5
 
 BENCHMARK_HITS_SQL = r"""
 WITH texts AS (
@@ -190,5 +198,45 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_neighbors(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBORS)
 
 
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, a digest of their ids, and one of what the ids decode to."""
+    bound_arrow_batches(spark)
+    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), BYTE_PAIR_RANKS)
+    return decode_ids(encoded.drop("text"), BYTE_PAIR_RANKS).select(
+        "doc_id",
+        F.expr(f"length(token_ids) DIV {ID.itemsize} AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the quarter that is drawn by that."""
+    bound_arrow_batches(spark)
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    ranks = importance_ranks(docs, benchmark, RESAMPLED_PERCENT, seed=RESAMPLING_SEED)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tamper_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof in the corpus's manifest, and whether it holds once a fifth have lost their capitals."""
+    bound_arrow_batches(spark)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % TAMPER_EVERY == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    metadata = ["doc_id", "source", "lang", "n_chars"]
+    leaves = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        manifest.leaf_digest(*metadata, "text").alias("leaf"),
+        F.when(chosen, manifest.leaf_digest(*metadata, lowered)).alias("tampered"),
+    )
+    audited = manifest.inclusion_proofs(manifest.build_manifest(leaves)).select(
+        *["doc_id", "leaf", "subroot", "root"],
+        F.sha2(manifest.proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.fold_proof(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
+import zlib
+from collections import Counter
 from itertools import combinations
 
 
@@ -74,3 +78,70 @@ def benchmark_hits(text: str | None, items: list[tuple], width: int) -> tuple[in
                 hit.update(range(start, start + size))
                 ids.add(item_id)
     return len(words), [matches[word].start() for word in sorted(hit)], sorted(map(str, ids - {None}))
+
+
+def importance_ranks(
+    docs: list[tuple], target: list[str | None], percent: int, min_words: int, seed: int, max_words: int, n_buckets: int
+) -> list[tuple]:
+    """``doc_id, n_words, n_features, weight, score, rank`` of each ``(doc_id, text)``."""
+
+    def split(text: str | None) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+    def buckets(text: str | None) -> list[int]:
+        words = split(text)
+        grams = (words[at : at + size] for size in range(1, max_words + 1) for at in range(len(words) - size + 1))
+        return [zlib.crc32(b" ".join(gram)) % n_buckets for gram in grams]
+
+    in_docs = Counter(bucket for _, text in docs for bucket in buckets(text))
+    in_target = Counter(bucket for text in target for bucket in buckets(text))
+    n_docs, n_target = in_docs.total() + n_buckets, in_target.total() + n_buckets
+    ratios = [(in_target[bucket] + 1) * n_docs / ((in_docs[bucket] + 1) * n_target) for bucket in range(n_buckets)]
+    gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
+
+    rows = []
+    for doc_id, text in docs:
+        own = buckets(text)
+        weight = sum(gains[bucket] for bucket in own) // max(len(own), 1)
+        draw = int(sha256(f"{seed}:{'' if doc_id is None else doc_id}")[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        rows.append([doc_id, len(split(text)), len(own), weight, weight + noise, None])
+    eligible = [row for row in rows if row[1] >= min_words]
+    eligible.sort(key=lambda row: (-row[4], row[0] is not None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], start=1):
+        row[5] = rank
+    return list(map(tuple, rows))
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(*values) -> str:
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf the siblings on its left and right at every level."""
+    nodes, places, proofs = leaves, range(len(leaves)), [[] for _ in leaves]
+    while len(nodes) > 1:
+        for place, proof in zip(places, proofs):
+            first = place - place % arity
+            proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
+        nodes = [sha256(*nodes[first : first + arity]) for first in range(0, len(nodes), arity)]
+        places = [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(rows: list[tuple], arity: int) -> list[tuple]:
+    """``source, doc_id, leaf, subroot, root, proof`` of each ``(source, doc_id, leaf)``, in the order of the trees."""
+    groups = {}
+    for row in sorted(rows, key=lambda row: [(value is not None, value) for value in row]):
+        groups.setdefault(row[0], []).append(row)
+    trees = [merkle_tree([leaf for *_, leaf in group], arity) for group in groups.values()]
+    root, onward = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (*row, subroot, root, proof + further)
+        for group, (subroot, proofs), further in zip(groups.values(), trees, onward)
+        for row, proof in zip(group, proofs)
+    ]
