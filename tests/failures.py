@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 import contextlib
-import threading
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cytolake import runtime
+from cytolake.sources.files import literal_path
 
 
 @contextlib.contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Once during each job, make Spark forget all shuffle output, as it does when that executor is lost."""
-    environment, status = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
-    done, struck = threading.Event(), set()
-
-    def strike() -> None:
-        while not done.wait(0.02):
-            if running := set(status.getActiveJobsIds()) - struck:
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-                struck.update(running)
-
-    with ThreadPoolExecutor(1) as pool:
-        striking = pool.submit(strike)
-        try:
-            yield
-        finally:
-            done.set()
-    striking.result()
-    assert len(struck) > 1, "No job was disturbed"
+    """Halfway through the last stage of every table that is materialized, lose all shuffle output.
+
+    The even partitions are written, Spark forgets the output as it does when an executor is lost, and only then are
+    the odd partitions written, from output that is computed again. Nothing depends on timing.
+    """
+    environment, recomputed = spark._jsc.sc().env(), []
+    tracker = environment.mapOutputTracker()
+
+    def n_outputs() -> int:
+        shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
+        return sum(tracker.getNumAvailableOutputs(int(shuffle)) for shuffle in shuffles)
+
+    def spill_in_halves(frame: DataFrame, path: str) -> DataFrame:
+        last_stage = frame._jdf.queryExecution().toRdd()
+        rows = DataFrame(spark._jsparkSession.internalCreateDataFrame(last_stage, frame._jdf.schema(), False), spark)
+        rows.where("spark_partition_id() % 2 = 0").write.parquet(path)
+        tracker.removeOutputsOnExecutor(environment.executorId())
+        rows.where("spark_partition_id() % 2 = 1").write.parquet(path, "append")
+        recomputed.append(n_outputs())
+        return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+    with mock.patch.object(runtime, "_spill", spill_in_halves):
+        yield
+    assert any(recomputed), "No shuffle output was computed again"
