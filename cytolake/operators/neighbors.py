@@ -11,9 +11,10 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 import math
 from collections.abc import Iterator, Mapping
-from itertools import chain, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ from cytolake.functions.arrays import (
     to_matrix,
 )
 from cytolake.functions.values import euclidean_distance
+from cytolake.operators.dual_tree import Balls, OddCounter, ball_order
 from cytolake.operators.tiling import TILE_SIZE, Regions, Tiling, tile_points
 from cytolake.runtime import collect_bounded, local_table, materialize, spread
 
@@ -42,8 +44,6 @@ APPROXIMATE_REACH = 0.4
 # With more tiles than this, a first search of so many regions repays its shuffles.
 MIN_TILES_TO_TIGHTEN = 256
 TIGHTENING_PROBES = 3
-# When neighbours are only counted, so many low bits of a squared distance make room for those of the id.
-TIE_BITS = 20
 # Relative allowance for the floating-point error of distances taken from a matrix product.
 SLACK = 1e-12
 QUERY_BLOCK = 256
@@ -54,6 +54,7 @@ PARCEL_SCHEMA = (
     "tile int, span int, home int, k int, "
     "rows binary, ids binary, radii binary, vectors binary, companions binary, carried binary"
 )
+ROUTE_SCHEMA = "tile int, home int, k int, rows binary, radii binary, ids binary, vectors binary, balls binary"
 HITS_SCHEMA = "home int, k int, ids binary, carried binary, hits binary"
 HIT = np.dtype([("row", np.int32), ("id", np.int64), ("distance", np.float64), ("companion", np.float64)])
 RESULT_SCHEMA = (
@@ -84,7 +85,7 @@ def nearest_neighbors(
     There is one row per point: ``space``, ``id``, its ``tile``, and the parallel arrays ``neighbors``,
     ``distances`` and ``companion_distances``, nearest first.
     """
-    tiling, wanted, later_copies = _prepare(points, k)
+    tiling, wanted, later_copies = prepare_search(points, k)
     if exact and tiling.n_tiles > MIN_TILES_TO_TIGHTEN:
         tiling = _with_tight_radii(tiling, wanted)
     found = _search(tiling, wanted, Effort() if exact else Effort(APPROXIMATE_REACH, n_probes))
@@ -94,32 +95,51 @@ def nearest_neighbors(
     return found.drop(*[result for given, result in optional.items() if given not in points.columns])
 
 
+def nearest_references(queries: DataFrame, references: DataFrame, k: int) -> DataFrame:
+    """For every ``(id, vector)`` query, its exactly ``k`` nearest ``references``; ties go to the smaller id.
+
+    The queries have tiles of their own, so any number may crowd one region. A first search of the nearest few regions
+    gives each its radius. There is one row per query: ``id`` and the parallel arrays ``neighbors`` and ``distances``,
+    which are shorter if there are too few references. Both tables are read several times.
+    """
+    hosts, wanted, _ = prepare_search(references.select("id", "vector"), k)
+    queries = _uniform(queries.select("id", "vector"))
+    if not wanted:
+        return queries.selectExpr("id", "CAST(array() AS array<bigint>) AS neighbors", "carried AS distances")
+    visitors = tile_points(queries, {0: queries.count()}, min_region_size=12 * k)
+    points = hosts.points.unionByName(visitors.points.withColumn("tile", F.col("tile") + hosts.n_tiles))
+    both = Tiling(points, hosts.spaces, hosts.splits, hosts.n_tiles + visitors.n_tiles, hosts.n_tiles)
+    return _search(_with_tight_radii(both, wanted), wanted, Effort()).select("id", "neighbors", "distances")
+
+
 def count_odd_neighbors(points: DataFrame, k: int | Mapping[int, int]) -> DataFrame:
     """Per ``id``: ``k``, its number of nearest neighbours, and ``n_odd``, how many of them have an odd id.
 
-    This is for neighbourhoods so large that a point visits most of the tiles near it. Those tiles come to its
-    home instead, where the best are kept while they pass, so no list of neighbours is ever shuffled. Distances
-    that agree in nine digits count as ties, which the low bits of the ids decide.
+    This is for neighbourhoods so large that a point visits most of the tiles near it. Those tiles come to its home
+    instead, first as their bounding balls and then in full, and are counted by a dual-tree descent as they pass. So no
+    list of neighbours is ever shuffled. ``n_compared`` is how many distances that descent measured for the point.
+    Distances that agree in nine digits count as ties, which the low bits of the ids decide.
     """
-    tiling, wanted, later_copies = _prepare(points, k)
-    contents = [F.when(F.col("tile") == F.col("home"), F.col(name)).alias(name) for name in ("ids", "vectors")]
-    routes = materialize(_parcels(tiling, wanted, Effort()).select("tile", "home", "k", *contents))
-    called = routes.select("tile", "home").join(routes.where("tile = home").drop("home"), "tile")
-    queued = spread(called, "home", tiling.n_tiles).sortWithinPartitions("home", F.expr("tile != home"))
-    counted = queued.mapInArrow(_count_odd, "id bigint, k int, n_odd int")
+    tiling, wanted, later_copies = prepare_search(points, k)
+    routes = materialize(_parcels(tiling, wanted, Effort()).mapInArrow(_routes, ROUTE_SCHEMA))
+    tiles = routes.where("tile = home")
+    calls = routes.where("tile != home").select("tile", "home", "rows")
+    called = calls.join(tiles.drop("home", "rows", "radii"), "tile")
+    # The home tile opens both passes, and its points come only with the first. Those of the others come last.
+    turns = F.expr("explode(if(tile = home, array(0, 2), array(1, 3)))")
+    contents = {name: F.when(F.col("turn").isin(0, 3), F.col(name)) for name in ("rows", "radii", "ids", "vectors")}
+    arrivals = tiles.unionByName(called, allowMissingColumns=True).withColumn("turn", turns).withColumns(contents)
+    queued = spread(arrivals, "home", tiling.n_tiles).sortWithinPartitions("home", "turn", F.expr("abs(tile - home)"))
+    counted = queued.mapInArrow(_count_odd, "id bigint, k int, n_odd int, n_compared bigint")
     if later_copies is None:
         return counted
-    return counted.union(later_copies.selectExpr("id", "size(neighbors)", "size(filter(neighbors, n -> n % 2 != 0))"))
+    n_odd = "size(filter(neighbors, n -> n % 2 != 0))"
+    return counted.union(later_copies.selectExpr("id", "size(neighbors)", n_odd, "0L"))
 
 
-def _prepare(points: DataFrame, k: int | Mapping[int, int]) -> tuple[Tiling, dict[int, int], DataFrame | None]:
+def prepare_search(points: DataFrame, k: int | Mapping[int, int]) -> tuple[Tiling, dict[int, int], DataFrame | None]:
     """The tiled points to search, ``k`` by space, and the finished rows of the copies that need no search."""
-    optional = {name: name if name in points.columns else "array()" for name in ("companion", "carried")}
-    points = points.selectExpr(
-        "int(space) AS space" if "space" in points.columns else "0 AS space",
-        "bigint(id) AS id",
-        *[f"CAST({source} AS array<double>) AS {name}" for name, source in {"vector": "vector", **optional}.items()],
-    )
+    points = _uniform(points)
     sizes, most_copies = _census(points)
     wanted = {space: k if isinstance(k, int) else k[space] for space in sizes}
     largest_k = max(wanted.values(), default=1)
@@ -142,6 +162,16 @@ def neighbor_rows(found: DataFrame, id_column: str, **columns: str) -> DataFrame
     return exploded.selectExpr(f"id AS {id_column}", "pos + 1 AS neighbor_rank", "col.*")
 
 
+def _uniform(points: DataFrame) -> DataFrame:
+    """The points with all optional columns, in the types that the tasks expect."""
+    optional = {name: name if name in points.columns else "array()" for name in ("companion", "carried")}
+    return points.selectExpr(
+        "int(space) AS space" if "space" in points.columns else "0 AS space",
+        "bigint(id) AS id",
+        *[f"CAST({source} AS array<double>) AS {name}" for name, source in {"vector": "vector", **optional}.items()],
+    )
+
+
 def _census(points: DataFrame) -> tuple[dict[int, int], int]:
     """Points per space, and the size of the largest group of equal vectors."""
     copies = points.groupBy("space", F.xxhash64("vector")).count()
@@ -209,8 +239,8 @@ def _with_tight_radii(tiling: Tiling, wanted: dict[int, int]) -> Tiling:
     """Give the points the number and the largest distance of the neighbours in their nearest few regions."""
     tiling = dataclasses.replace(tiling, points=materialize(tiling.points))
     nearby = _search(tiling, wanted, Effort(n_probes=TIGHTENING_PROBES))
-    bounds = nearby.selectExpr("space", "id", "size(distances) AS n_nearby", "array_max(distances) AS bound")
-    return dataclasses.replace(tiling, points=tiling.points.join(materialize(bounds), ["space", "id"]))
+    bounds = nearby.selectExpr("tile", "id", "size(distances) AS n_nearby", "array_max(distances) AS bound")
+    return dataclasses.replace(tiling, points=tiling.points.join(materialize(bounds), ["tile", "id"], "left"))
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -219,12 +249,16 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _parcels(tiling: Tiling, wanted: dict[int, int], effort: Effort) -> DataFrame:
     """Each tile's visitors from every tile, itself included, routed down the tree of regions."""
-    top_regions = tiling.spaces
+    top_regions, first_query_tile = tiling.spaces, tiling.first_query_tile
 
     def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = pa.Table.from_batches(batches).sort_by("id")
         space, home = members["space"][0].as_py(), members["tile"][0].as_py()
-        yield from _visits(_whole_tile(members, wanted[space]), home, wanted[space], top_regions[space], effort)
+        parcel = _whole_tile(members, wanted[space], among_themselves=first_query_tile is None)
+        if first_query_tile is not None:
+            yield parcel.addressed(home, 1, home, wanted[space])
+        if home >= (first_query_tile or 0):
+            yield from _visits(parcel, home, wanted[space], top_regions[space], effort)
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
@@ -259,7 +293,8 @@ def _search(tiling: Tiling, wanted: dict[int, int], effort: Effort) -> DataFrame
             }
         )
 
-    hits = _queue_up(_parcels(tiling, wanted, effort), tiling.n_tiles).mapInArrow(_compare, HITS_SCHEMA)
+    compare = functools.partial(_compare, first_query_tile=tiling.first_query_tile)
+    hits = _queue_up(_parcels(tiling, wanted, effort), tiling.n_tiles).mapInArrow(compare, HITS_SCHEMA)
     return spread(hits, "home", tiling.n_tiles).groupBy("home").applyInArrow(merge, RESULT_SCHEMA)
 
 
@@ -276,11 +311,11 @@ def _widened(squared: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return squared + SLACK * (np.abs(squared) + np.einsum("ij,ij->i", vectors, vectors))
 
 
-def _whole_tile(members: pa.Table, k: int) -> Parcel:
-    """A tile's points, each with the radius of its ``k`` nearest within the tile."""
+def _whole_tile(members: pa.Table, k: int, among_themselves: bool) -> Parcel:
+    """A tile's points, each with a radius that holds ``k`` neighbours: found before, within the tile, or infinite."""
     vectors = to_matrix(members["vector"])
     radii = np.full(len(vectors), np.inf)
-    if len(vectors) > k:
+    if among_themselves and len(vectors) > k:
         for start in range(0, len(vectors), QUERY_BLOCK):
             block = slice(start, start + QUERY_BLOCK)
             radii[block] = np.partition(squared_distances(vectors[block], vectors), k)[:, k]
@@ -316,47 +351,62 @@ def _clearances(vectors: np.ndarray, regions: Regions) -> np.ndarray:
     return clearances
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], first_query_tile: int | None) -> Iterator[pa.RecordBatch]:
     """Compare each queued parcel with the tile at the head of its lane, holding only those two."""
     host = host_tile = None
     for row in _each_row(batches):
         parcel, at_home = Parcel.read(row), row["tile"] == row["home"]
         if row["hosted_lane"] is not None:
             host, host_tile = parcel, row["tile"]
-        elif row["tile"] == host_tile:
-            blocks = (parcel.take(slice(at, at + QUERY_BLOCK)) for at in range(0, len(parcel.ids), QUERY_BLOCK))
-            hits = b"".join(_hits(block, host, row["k"]).tobytes() for block in blocks)
+        elif row["tile"] == host_tile and row["home"] >= (first_query_tile or 0):
+            n_visitors = 0 if at_home and first_query_tile is not None else len(parcel.ids)
+            blocks = (parcel.take(slice(at, at + QUERY_BLOCK)) for at in range(0, n_visitors, QUERY_BLOCK))
+            hits = b"".join(_hits(block, host, row["k"], at_home).tobytes() for block in blocks)
             if hits or at_home:
                 label = {name: pa.array([row[name]], pa.int32()) for name in ("home", "k")}
                 own = {name: [row[name] if at_home else b""] for name in ("ids", "carried")}
                 yield pa.record_batch({**label, **own, "hits": [hits]})
 
 
+def _routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a parcel, only which ``rows`` it holds; but a tile's own parcel in full, ordered by its tree of balls."""
+    for row in _each_row(batches):
+        contents = {"rows": row["rows"], **dict.fromkeys(("radii", "ids", "vectors", "balls"), b"")}
+        if row["tile"] == row["home"]:
+            tile = Parcel.read(row)
+            tile = tile.take(ball_order(tile.vectors))
+            contents = {name: getattr(tile, name).tobytes() for name in ("rows", "radii", "ids", "vectors")}
+            contents["balls"] = Balls.around(tile.ids, tile.vectors).to_bytes()
+        label = {name: pa.array([row[name]], pa.int32()) for name in ("tile", "home", "k")}
+        yield pa.record_batch(label | {name: [packed] for name, packed in contents.items()})
+
+
 def _count_odd(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let the tiles pass each home, its own first. A neighbour is one number: its distance, then its id's end."""
-    nobody = np.iinfo(np.int64).max - 1
-    for _, tiles in groupby(_each_row(batches), lambda row: row["home"]):
-        home = next(tiles)
-        ids, k = np.frombuffer(home["ids"], np.int64), home["k"]
-        vectors, best = np.frombuffer(home["vectors"]).reshape(len(ids), -1), np.full((len(ids), k), nobody)
-        for tile in chain([home], tiles):
-            tags = np.frombuffer(tile["ids"], np.int64) % (1 << TIE_BITS)
-            others = np.frombuffer(tile["vectors"]).reshape(len(tags), -1)
-            for start in range(0, len(ids), QUERY_BLOCK):
-                block = slice(start, start + QUERY_BLOCK)
-                keys = np.abs(squared_distances(vectors[block], others)).view(np.int64) & -(1 << TIE_BITS) | tags
-                if tile is home:
-                    np.fill_diagonal(keys[:, block], nobody)
-                best[block] = np.partition(np.hstack([best[block], keys]), k - 1)[:, :k]
-        counts = {"k": best < nobody, "n_odd": best & 1}
-        yield pa.record_batch({"id": ids} | {name: own.sum(axis=1, dtype=np.int32) for name, own in counts.items()})
-
-
-def _hits(visitors: Parcel, host: Parcel, k: int) -> np.ndarray:
+    """At each home: its own tile, then the balls of the others, then all tiles. Only two are held at a time."""
+    for _, arrivals in groupby(_each_row(batches), lambda row: row["home"]):
+        home = next(arrivals)
+        ids, places = np.frombuffer(home["ids"], np.int64), np.argsort(np.frombuffer(home["rows"], np.int32))
+        vectors = np.frombuffer(home["vectors"]).reshape(len(ids), -1)
+        own_balls = Balls.from_bytes(home["balls"], vectors.shape[1])
+        counter = OddCounter(ids, vectors, own_balls, np.frombuffer(home["radii"]), home["k"])
+        for tile in arrivals:
+            balls = Balls.from_bytes(tile["balls"], vectors.shape[1])
+            if tile["tile"] == tile["home"]:
+                counter.meet(ids, vectors, own_balls, np.arange(len(ids)))
+            elif tile["ids"] is None:
+                counter.survey(balls)
+            else:
+                others, rows = np.frombuffer(tile["ids"], np.int64), places[np.frombuffer(tile["rows"], np.int32)]
+                counter.meet(others, np.frombuffer(tile["vectors"]).reshape(len(others), -1), balls, np.sort(rows))
+        k, n_odd = (counts.astype(np.int32) for counts in counter.counts())
+        yield pa.record_batch({"id": ids, "k": k, "n_odd": n_odd, "n_compared": counter.n_compared})
+
+
+def _hits(visitors: Parcel, host: Parcel, k: int, at_home: bool) -> np.ndarray:
     """Shortlist by matrix product, then measure the shortlisted pairs exactly."""
     rough = squared_distances(visitors.vectors, host.vectors)
     mine, theirs = np.divmod(np.flatnonzero(rough <= visitors.radii[:, None]), len(host.ids))
-    wanted = visitors.ids[mine] != host.ids[theirs]
+    wanted = (visitors.ids[mine] != host.ids[theirs]) | (not at_home)
     if len(loose := np.flatnonzero(np.bincount(mine) > k + 1)):
         radii = visitors.radii.copy()
         radii[loose] = _widened(np.partition(rough[loose], k)[:, k], visitors.vectors[loose])

@@ -45,20 +45,43 @@ class Regions:
             return np.zeros(len(vectors), np.int64)
         return squared_distances(vectors, self.centres).argmin(axis=1)
 
-    def assign(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Add ``tile`` and ``span``, the start and length of the range of tiles that each row's region owns."""
-        region, bounds = self.nearest(to_matrix(rows["vector"])), self.first_tile.astype(np.int32)
+    def assign(self, rows: pa.RecordBatch, level: int) -> pa.RecordBatch:
+        """Add ``tile`` and ``span``, the start and length of the range of tiles that each row's region owns.
+
+        A row whose ``detour`` is this level of the tree goes to its second nearest centre.
+        """
+        vectors, bounds = to_matrix(rows["vector"]), self.first_tile.astype(np.int32)
+        region = self.nearest(vectors)
+        if "detour" in rows.column_names and len(self.centres) > 1:
+            astray = np.asarray(rows["detour"]) == level
+            region[astray] = np.argpartition(squared_distances(vectors[astray], self.centres), 1)[:, 1]
         return rows.append_column("tile", bounds[region]).append_column("span", np.diff(bounds)[region])
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The ``points`` with their ``tile``, each space's top regions, and a table of splits per further level."""
+    """The ``points`` with their ``tile``, each space's top regions, and a table of splits per further level.
+
+    Tiles from ``first_query_tile`` on lie outside the regions. Their points look for neighbours among the others.
+    """
 
     points: DataFrame
     spaces: dict[int, Regions]
     splits: list[DataFrame]
     n_tiles: int
+    first_query_tile: int | None = None
+
+    def runners_up(self, points: DataFrame) -> DataFrame:
+        """The points once per level of the tree, with the ``tile`` that the second choice at that level leads to.
+
+        The last choice is that among a region's own tiles.
+        """
+        n_levels = len(self.splits) + 1
+        placed = _assign_top_regions(points.selectExpr("*", f"explode(sequence(0, {n_levels})) AS detour"), self.spaces)
+        for level, splits in enumerate(self.splits, start=1):
+            placed = _assign_subregions(placed, splits, level)
+        tile = F.expr(f"tile + (pmod(hash(id), span) + int(detour = {n_levels})) % span")
+        return placed.withColumn("tile", tile).drop("span", "detour")
 
 
 def tile_points(points: DataFrame, sizes: Mapping[int, int], min_region_size: int) -> Tiling:
@@ -91,7 +114,7 @@ def tile_points(points: DataFrame, sizes: Mapping[int, int], min_region_size: in
     # Points that no centres can part, being equal, end the descent and are dealt by hash.
     while MAX_HASHED_TILES < widest < 0.95 * before:
         splits.append(lookup(_split_regions(placed, len(splits))))
-        placed = materialize(_assign_subregions(placed, splits[-1]))
+        placed = materialize(_assign_subregions(placed, splits[-1], len(splits)))
         widest, before = placed.agg(F.max("span")).first()[0], widest
     tiled = placed.withColumn("tile", F.expr("tile + pmod(hash(id), span)")).drop("span")
     return Tiling(tiled, spaces, splits, n_tiles)
@@ -125,7 +148,7 @@ def _assign_top_regions(points: DataFrame, spaces: dict[int, Regions]) -> DataFr
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches, FAN_OUT):
             space = np.asarray(rows["space"])
-            yield from (spaces[own].assign(rows.filter(space == own)) for own in np.unique(space))
+            yield from (spaces[own].assign(rows.filter(space == own), 0) for own in np.unique(space))
 
     return points.mapInArrow(assign, points.schema.toNullable().add("tile", "integer").add("span", "integer"))
 
@@ -147,7 +170,7 @@ def _split_regions(placed: DataFrame, level: int) -> DataFrame:
     return drawn.select("tile", "span", "id", "vector").groupBy("tile").applyInArrow(split, SPLIT_SCHEMA)
 
 
-def _assign_subregions(placed: DataFrame, splits: DataFrame) -> DataFrame:
+def _assign_subregions(placed: DataFrame, splits: DataFrame, level: int) -> DataFrame:
     """Move the points one level down, a tile's worth at a time."""
 
     def assign(members: pa.Table, split: pa.Table) -> pa.Table:
@@ -155,7 +178,7 @@ def _assign_subregions(placed: DataFrame, splits: DataFrame) -> DataFrame:
         if not members or not split:
             return members
         regions, batches = Regions.read(split.to_pylist()[0]), members.drop_columns(["tile", "span"]).to_batches()
-        return pa.Table.from_batches(regions.assign(rows) for rows in row_blocks(batches, FAN_OUT))
+        return pa.Table.from_batches(regions.assign(rows, level) for rows in row_blocks(batches, FAN_OUT))
 
     lanes = placed.withColumn("lane", F.expr("tile + pmod(hash(id), span)")).groupBy("lane")
     copies = splits.selectExpr("explode(sequence(tile, tile + span - 1)) AS lane", "centres", "first_tile")

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cytolake.operators.neighbors import nearest_neighbors
+from cytolake.operators.neighbors import count_odd_neighbors, nearest_neighbors
 from cytolake.operators.ranking import running_totals
+from cytolake.runtime import materialize
 from tests import brute_force
 from tests.failures import losing_shuffles
 from tests.made_up import as_points, blobs
@@ -24,19 +25,26 @@ def test_lost_output_really_is_computed_again(spark):
     for n_partitions in (2, 3, 4):
         rows = rows.repartition(n_partitions, "id").mapInArrow(lambda batches: batches, "id long")
     with losing_shuffles(spark):
-        assert len(rows.collect()) == 100
-    assert passes.value > 1
+        assert sorted(row.id for row in materialize(rows).collect()) == list(range(100))
+    assert passes.value == 2
 
 
 def test_ranks_across_ranges(spark):
     rows = spark.range(3000, numPartitions=5).selectExpr("id % 3 AS key", "id")
     with losing_shuffles(spark):
-        ranked = running_totals(rows, ["key"], "id", {"rows": F.lit(1)}).collect()
+        ranked = materialize(running_totals(rows, ["key"], "id", {"rows": F.lit(1)})).collect()
     assert sorted((row.id, row.rows_through) for row in ranked) == [(id_, id_ // 3 + 1) for id_ in range(3000)]
 
 
 def test_neighbor_search(spark):
     vectors = blobs(900, 20, 6)
     with losing_shuffles(spark):
-        found = sorted(nearest_neighbors(as_points(spark, vector=vectors), 14).select("id", "neighbors").collect())
+        found = materialize(nearest_neighbors(as_points(spark, vector=vectors), 14)).orderBy("id").collect()
     np.testing.assert_array_equal([row.neighbors for row in found], brute_force.nearest(vectors, 14)[0])
+
+
+def test_neighbor_counts(spark):
+    vectors = blobs(900, 20, 6)
+    with losing_shuffles(spark):
+        counted = materialize(count_odd_neighbors(as_points(spark, vector=vectors), 14)).orderBy("id").collect()
+    assert [row.n_odd for row in counted] == (brute_force.nearest(vectors, 14)[0] % 2).sum(axis=1).tolist()

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cytolake.operators import neighbors, tiling, wnn
+from cytolake.operators import dual_tree, neighbors, tiling, wnn
 from cytolake.operators.graph import connectivities
 from tests import brute_force
 from tests.made_up import as_points, blobs
@@ -69,6 +69,46 @@ def test_odd_neighbors_are_counted_beside_a_crowd_of_copies(spark):
     np.testing.assert_array_equal(counts, (brute_force.nearest(vectors, 20)[0] % 2).sum(axis=1))
 
 
+@pytest.mark.parametrize("cloud", ["blobs", "far from the origin", "fewer than k", "one point"])
+def test_odd_neighbors_are_counted_as_by_brute_force(spark, monkeypatch, cloud):
+    monkeypatch.setattr(dual_tree, "LEAF_SIZE", 8)
+    sizes, counts = lists(neighbors.count_odd_neighbors(as_points(spark, vector=CLOUDS[cloud]), 20), "k", "n_odd")
+    expected = brute_force.nearest(CLOUDS[cloud], 20)[0]
+    assert set(sizes) == {expected.shape[1]}
+    np.testing.assert_array_equal(counts, (expected % 2).sum(axis=1))
+
+
+def test_most_of_a_large_neighborhood_is_counted_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(dual_tree, "LEAF_SIZE", 8)
+    monkeypatch.setattr(tiling, "TILE_SIZE", 2400)
+    vectors = np.random.default_rng(0).uniform(size=(3200, 2)) * [50, 1]
+    counted = neighbors.count_odd_neighbors(as_points(spark, vector=vectors), 600)
+    counts, n_compared = lists(counted, "n_odd", "n_compared")
+    np.testing.assert_array_equal(counts, (brute_force.nearest(vectors, 600)[0] % 2).sum(axis=1))
+    assert n_compared.mean() < 400
+
+
+def test_balls_hold_their_points_and_count_them():
+    vectors = blobs(500, 6, 3)
+    ids = dual_tree.ball_order(vectors)
+    balls = dual_tree.Balls.from_bytes(dual_tree.Balls.around(ids, vectors[ids]).to_bytes(), 6)
+    members = [own for level in range(4) for own in np.split(ids, dual_tree.node_bounds(500, level)[1:-1])]
+    assert list(zip(balls.n_points, balls.n_odd)) == [(len(own), (own % 2).sum()) for own in members]
+    farthest = [np.linalg.norm(vectors[own] - centre, axis=1).max() for own, centre in zip(members, balls.centres)]
+    assert np.all(farthest <= balls.radii) and balls.radii[balls.first_leaf :].mean() < 0.8 * balls.radii[0]
+
+
+@pytest.mark.parametrize("n_references", [0, 5, 900])
+def test_queries_find_their_nearest_references_and_never_each_other(spark, n_references):
+    references, queries = with_crowd(blobs(900, 8, 4))[:n_references], with_crowd(blobs(600, 8, 5) + 0.01)
+    queries[1] = blobs(900, 8, 4)[1]
+    found = neighbors.nearest_references(as_points(spark, vector=queries), as_points(spark, vector=references), 14)
+    ids, distances = lists(found, "neighbors", "distances")
+    apart = np.linalg.norm(queries[:, None] - references, axis=2)
+    np.testing.assert_array_equal(ids, np.argsort(apart, kind="stable")[:, :14])
+    np.testing.assert_allclose(distances, np.sort(apart)[:, :14], rtol=1e-12)
+
+
 def test_spaces_are_searched_apart_with_their_own_k(spark):
     vectors = blobs(600, 5, 3)
     points = as_points(spark, vector=vectors).selectExpr("*", "id % 2 AS space")
