@@ -2,36 +2,46 @@
 
 One level of the hierarchy is one Spark job for all methods and resolutions together. Each block moves its
 own nodes, seeing the communities of their neighbours in other blocks, and groups them into parts. Joins
-then contract the parts into the next level's nodes, and adjacent blocks merge. Once the contracted graph
+then contract the parts into the next level's nodes, which are cut into new blocks. Once the contracted graph
 is small, one task per clustering finishes it, and the result is joined back down to the cells.
+
+The first blocks are the graph's own. No later task gets more than ``MAX_TASK_EDGES`` edges: where blocks of that size
+no longer shrink the graph, or cannot hold one node, the level is made by joins alone. Hubs, which no block sees whole,
+move by those joins on every level until none gains.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.config import ClusteringConfig
 from cytolake.functions.arrays import flat, lengths, to_lists
 from cytolake.functions.values import array_literal
 from cytolake.operators.graph import BlockGraph, block_graph
+from cytolake.operators.join_moves import connected_parts, move_once
 from cytolake.operators.local_moving import Subgraph, first_members
+from cytolake.operators.neighbors import MAX_SPACES
 from cytolake.operators.ranking import running_totals
-from cytolake.runtime import lookup, materialize, spread
+from cytolake.runtime import collect_bounded, lookup, materialize, spread
 
 # Each iteration starts again at the cells, from the communities of the one before.
 ITERATIONS = 2
 # One refinement shrinks a graph only about fourfold, which would not repay a level's shuffles.
 REFINEMENTS_PER_LEVEL = 3
 MAX_TASK_EDGES = 500_000
+# Blocks have stalled if they leave more than this share of the edges, and one node may take as much of a block.
+STALLED_SHARE = 0.75
 # The over-clustering resolution for fewer than so many cells, and beyond.
 FINE_RESOLUTIONS = {5_000: 5.0, 20_000: 10.0, 40_000: 15.0, 100_000: 20.0, 200_000: 25.0, math.inf: 30.0}
 
@@ -77,6 +87,18 @@ class _Run:
     penalty: float
 
 
+class _Level(NamedTuple):
+    """How one level groups its nodes: ``parts`` with their degrees, their ``arcs`` to nodes, and their members.
+
+    ``size`` bounds the contracted graph of any one clustering from above.
+    """
+
+    parts: DataFrame
+    arcs: DataFrame
+    membership: DataFrame
+    size: float
+
+
 def find_communities(graph: BlockGraph, clusterings: Sequence[Clustering], seed: int = 0) -> DataFrame:
     """One row per node and clustering: ``id, cluster_col, cluster_type, resolution, cluster, cluster_size``.
 
@@ -93,24 +115,40 @@ def find_communities(graph: BlockGraph, clusterings: Sequence[Clustering], seed:
     cells = graph.nodes.select("*", F.posexplode(weighted).alias("run", "weighted")).selectExpr(
         "graph", "run", "node", "hub", "if(weighted, strength, n_edges) AS degree"
     )
+    described = array_literal(
+        [{"cluster_col": c.name, "cluster_type": c.method, "resolution": c.resolution} for c in clusterings],
+        "struct<cluster_col: string, cluster_type: string, resolution: double>",
+    )
+    named = _cluster(graph, cells, runs, seed).withColumn("clustering", described[F.col("run")])
+    return named.selectExpr("node AS id", "clustering.*", "cluster", "cluster_size")
 
+
+def find_communities_apart(graph: BlockGraph, spaces: DataFrame, clustering: Clustering, seed: int = 0) -> DataFrame:
+    """``space, id, cluster, cluster_size`` of a graph whose spaces share no edge and no block.
+
+    ``spaces`` gives each ``id`` its ``space``, numbered from 0. Each is clustered and named as a graph of its own.
+    """
+    leiden = clustering.method == "leiden"
+    placed = graph.nodes.join(spaces.selectExpr("id AS node", "space AS run"), "node")
+    degree = F.col("strength" if leiden else "n_edges").cast("double").alias("degree")
+    cells = materialize(placed.select("graph", "run", "node", "hub", degree))
+    totals = dict(zip(*collect_bounded(cells.groupBy("run").sum("degree"), MAX_SPACES, "spaces").to_pydict().values()))
+    runs = [_Run(leiden, clustering.resolution / (totals.get(run) or 1)) for run in range(max(totals, default=0) + 1)]
+    return _cluster(graph, cells, runs, seed).selectExpr("run AS space", "node AS id", "cluster", "cluster_size")
+
+
+def _cluster(graph: BlockGraph, cells: DataFrame, runs: list[_Run], seed: int) -> DataFrame:
+    """The ``cluster`` and ``cluster_size`` of every ``run`` and ``node`` of ``cells``."""
     state = cells.withColumns({"community": F.col("node"), "total": F.col("degree")})
     for iteration in range(ITERATIONS):
         labels = materialize(_iterate(graph, state, runs, seed * ITERATIONS + iteration))
         state = _with_totals(cells.join(labels, ["run", "node"]))
-        if graph.has_hubs and iteration + 1 < ITERATIONS:
-            state = _move_hubs(graph, materialize(state), runs)
 
     sizes = labels.groupBy("run", "community").agg(F.expr("count(*) AS cluster_size"), F.expr("min(node) AS first"))
     ordered = sizes.withColumn("order", F.expr("struct(-cluster_size AS negated, first)"))
     placed = running_totals(ordered, ["run"], "order", {"place": F.lit(1)}, graph.n_nodes)
     names = lookup(placed.selectExpr("run", "community", "cluster_size", "string(place_through - 1) AS cluster"))
-    described = array_literal(
-        [{"cluster_col": c.name, "cluster_type": c.method, "resolution": c.resolution} for c in clusterings],
-        "struct<cluster_col: string, cluster_type: string, resolution: double>",
-    )
-    named = labels.join(names, ["run", "community"]).withColumn("clustering", described[F.col("run")])
-    return named.selectExpr("node AS id", "clustering.*", "cluster", "cluster_size")
+    return labels.join(names, ["run", "community"])
 
 
 def cluster_columns(communities: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
@@ -124,57 +162,90 @@ def _with_totals(state: DataFrame) -> DataFrame:
     return state.join(totals, ["run", "community"])
 
 
-def _move_hubs(graph: BlockGraph, state: DataFrame, runs: list[_Run]) -> DataFrame:
-    """Move hubs, which no block sees whole, by their gains summed over all blocks.
-
-    A community loses and receives one hub at most, so that no move spoils the gain of another.
-    """
-    penalty = array_literal([run.penalty for run in runs], "double")[F.col("run")]
-    weighted = array_literal([run.leiden for run in runs], "boolean")[F.col("run")]
-    priced = state.where("hub").withColumn("cost", penalty * F.col("degree"))
-    hubs = lookup(priced.selectExpr("run", "node AS mover", "cost", "community AS old", "total - degree AS old_total"))
-    arcs = graph.nodes.selectExpr("node", "inline(arrays_zip(targets, weights)) AS (mover, weight)").join(hubs, "mover")
-    pulls = (
-        arcs.join(state, ["run", "node"])
-        .groupBy(*hubs.columns, "community", "total")
-        .agg(F.sum(F.when(weighted, F.col("weight")).otherwise(1)).alias("pull"))
-    )
-    choices = pulls.groupBy(*hubs.columns).agg(
-        F.expr("max(struct(pull - cost * total AS gain, community)) FILTER (WHERE community != old) AS best"),
-        F.expr("sum(if(community = old, pull, 0)) - cost * old_total AS staying"),
+def _penalty(runs: list[_Run]) -> Column:
+    return array_literal([run.penalty for run in runs], "double")[F.col("run")]
+
+
+def _move_hubs(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int = 0, depth: int = 0) -> DataFrame:
+    """Move the hubs, by their gains summed over all blocks, until none gains."""
+    state = materialize(state.drop("total"))
+    listed = graph.nodes.selectExpr("graph", "node AS other", "inline(arrays_zip(targets, weights)) AS (node, weight)")
+    arcs = listed.join(lookup(state.where("hub").select("run", "node")), "node")
+    if depth:
+        arcs = arcs.where("graph = run")
+    else:
+        weighted = array_literal([run.leiden for run in runs], "boolean")[F.col("run")]
+        arcs = arcs.withColumn("weight", F.when(weighted, F.col("weight")).otherwise(1.0))
+    arcs = materialize(arcs.drop("graph"))
+    for turn in itertools.count():
+        if (moved := move_once(state, arcs, _penalty(runs), f"{seed} {depth} {turn}")) is None:
+            return _with_totals(state)
+        state = moved
+
+
+def _level_by_blocks(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int, depth: int) -> _Level:
+    if graph.has_hubs:
+        state = _move_hubs(graph, state, runs, seed, depth)
+    group = functools.partial(_group_block, runs=runs, seed=seed, contracted=depth > 0)
+    parts = materialize(graph.step(state, group, PARTS_SCHEMA))
+    return _Level(
+        parts,
+        parts.selectExpr("run", "part AS near", "inline(arrays_zip(targets, weights)) AS (member, weight)"),
+        parts.selectExpr("run", "explode(members) AS member", "part"),
+        _largest_run(parts.selectExpr("run", "1 + size(targets) AS size")),
     )
-    moves = choices.selectExpr("run", "old", "best.community AS new", "best.gain - staying AS gain", "mover AS node")
-    for side in ("old", "new"):
-        best = F.max(F.struct("gain", "run", "old", "new", "node")).alias("move")
-        moves = moves.where("gain > 0").groupBy("run", side).agg(best).select("move.*")
-    moved = state.join(lookup(moves.select("run", "node", "new")), ["run", "node"], "left")
-    return _with_totals(moved.withColumn("community", F.coalesce("new", "community")).drop("new", "total"))
+
+
+def _level_by_joins(nodes: DataFrame, edges: DataFrame, runs: list[_Run], seed: int, depth: int) -> _Level | None:
+    """Move all nodes at once until some form parts. There is no such level if every node is best left alone."""
+    arcs = edges.selectExpr("run", "stack(2, src, dst, dst, src) AS (node, other)", "weight")
+    for turn in itertools.count():
+        moved = move_once(nodes, arcs, _penalty(runs), f"{seed} {depth} {turn}")
+        nodes = nodes if moved is None else moved
+        parts = materialize(connected_parts(nodes, arcs, _penalty(runs)))
+        if not parts.where("part != node").isEmpty():
+            near = parts.selectExpr("run", "node AS src", "part AS near")
+            outgoing = edges.join(near, ["run", "src"]).withColumnRenamed("dst", "member")
+            return _Level(parts, outgoing, parts.selectExpr("run", "node AS member", "part"), math.inf)
+        if moved is None:
+            return None
+
+
+def _cut_into_blocks(nodes: DataFrame, edges: DataFrame, most_edges: int) -> BlockGraph | None:
+    """Each clustering's graph in blocks of formerly adjacent nodes, none with more than ``MAX_TASK_EDGES`` arcs."""
+    loads = edges.selectExpr("run", "explode(array(src, dst)) AS node").groupBy("run", "node").count()
+    loaded = materialize(nodes.join(loads, ["run", "node"]).withColumn("order", F.struct("block", "node")))
+    heaviest = loaded.agg(F.max("count")).first()[0]
+    if heaviest > STALLED_SHARE * MAX_TASK_EDGES:
+        return None
+    stride = MAX_TASK_EDGES - heaviest
+    summed = running_totals(loaded, ["run"], "order", {"arcs": F.col("count")}, 2 * most_edges)
+    block = F.expr(f"int(run * {2 * most_edges // stride + 1} + arcs_through DIV {stride})")
+    blocked = summed.withColumn("block", block).selectExpr(*nodes.columns, "run AS graph")
+    return block_graph(blocked, edges.withColumnRenamed("run", "graph"))
 
 
 def _iterate(graph: BlockGraph, state: DataFrame, runs: list[_Run], seed: int) -> DataFrame:
     """Climb the hierarchy once, and return every cell's ``(run, node, community)``."""
-    n_blocks, memberships, size = graph.n_blocks, [], math.inf
+    level, memberships, size = _level_by_blocks(graph, state, runs, seed, 0), [], math.inf
     while True:
-        group = functools.partial(_group_block, runs=runs, seed=seed, contracted=bool(memberships))
-        parts = materialize(graph.step(state, group, PARTS_SCHEMA))
-        memberships.append(parts.selectExpr("run", "explode(members) AS member", "part"))
-        nodes, edges = _contract(parts, memberships[-1])
-        # The parts list their edges to other blocks node by node, which bounds the contracted size from above.
-        if _largest_run(parts.selectExpr("run", "1 + size(targets) AS size")) <= MAX_TASK_EDGES:
+        memberships.append(level.membership)
+        nodes, edges = _contract(level)
+        if level.size <= MAX_TASK_EDGES:
             break
         nodes, edges = _unsettled(materialize(nodes), materialize(edges), runs)
         before, size = size, _largest_run(edges.selectExpr("run", "1 AS size"))
-        if size <= MAX_TASK_EDGES or (n_blocks == 1 and size == before):
+        if size <= MAX_TASK_EDGES:
+            break
+        nodes, edges, depth = materialize(nodes), materialize(edges), len(memberships)
+        has_stalled = graph is not None and size > STALLED_SHARE * before
+        graph = None if has_stalled else _cut_into_blocks(nodes, edges, size)
+        if graph is not None:
+            state = _with_totals(graph.nodes.select("graph", "run", "node", "hub", "degree", "community"))
+            level = _level_by_blocks(graph, state, runs, seed, depth)
+        elif (level := _level_by_joins(nodes, edges, runs, seed, depth)) is None:
+            nodes, edges = nodes.limit(0), edges.limit(0)
             break
-        # From here on each clustering has its own graph, in which as many blocks merge as the largest allows.
-        ends = edges.selectExpr("run", "explode(array(src, dst)) AS node").join(nodes, ["run", "node"])
-        most_arcs = ends.groupBy("run", "block").count().agg(F.max("count")).first()[0]
-        merged = max(2, MAX_TASK_EDGES // most_arcs)
-        block = F.expr(f"int(run * {math.ceil(n_blocks / merged)} + block % {n_blocks} DIV {merged})")
-        n_blocks = math.ceil(n_blocks / merged)
-        nodes = nodes.withColumns({"graph": F.col("run"), "block": block})
-        graph = block_graph(nodes, edges.withColumnRenamed("run", "graph"))
-        state = _with_totals(graph.nodes.select("graph", "run", "node", "hub", "degree", "community"))
 
     by_run = [spread(table, "run", len(runs)).groupBy("run") for table in (nodes, edges)]
     top = by_run[0].cogroup(by_run[1]).applyInArrow(
@@ -187,14 +258,13 @@ def _largest_run(sizes: DataFrame) -> int:
     return sizes.groupBy("run").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0
 
 
-def _contract(parts: DataFrame, membership: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _contract(level: _Level) -> tuple[DataFrame, DataFrame]:
     """The graph whose nodes are the parts. A hub's part has rows from several blocks."""
-    nodes = parts.groupBy("run", F.col("part").alias("node")).agg(
+    nodes = level.parts.groupBy("run", F.col("part").alias("node")).agg(
         F.expr("min(block) AS block"), F.expr("min(community) AS community"), F.expr("sum(degree) AS degree")
     )
-    arcs = parts.selectExpr("run", "part AS near", "inline(arrays_zip(targets, weights)) AS (member, weight)")
     edges = (
-        arcs.join(membership, ["run", "member"])
+        level.arcs.join(level.membership, ["run", "member"])
         .where("near != part")
         .groupBy(F.expr("run AS run"), F.expr("least(near, part) AS src"), F.expr("greatest(near, part) AS dst"))
         .agg(F.sum("weight").alias("weight"))
@@ -208,9 +278,8 @@ def _unsettled(nodes: DataFrame, edges: DataFrame, runs: list[_Run]) -> tuple[Da
     Gains add up, so a node that gains nothing by joining any one neighbour gains nothing by joining several.
     """
     near, far = (nodes.selectExpr("run", f"node AS {end}", f"degree AS {end}_degree") for end in ("src", "dst"))
-    penalty = array_literal([run.penalty for run in runs], "double")[F.col("run")]
     weighed = edges.join(near, ["run", "src"]).join(far, ["run", "dst"])
-    gainful = weighed.where(F.col("weight") > penalty * F.col("src_degree") * F.col("dst_degree"))
+    gainful = weighed.where(F.col("weight") > _penalty(runs) * F.col("src_degree") * F.col("dst_degree"))
     open_ids = gainful.selectExpr("run", "explode(array(src, dst)) AS node").distinct()
     settled = lookup(nodes.select("run", "node").join(open_ids, ["run", "node"], "left_anti"))
     for end in ("src", "dst"):
@@ -234,7 +303,7 @@ def _group_block(nodes: pa.Table, seats: pa.Table, runs: list[_Run], seed: int,
     for number in pc.unique(seats["run"]):
         run, state = runs[number.as_py()], seats.filter(pc.equal(seats["run"], number)).sort_by("node")
         weights = flat(nodes["weights"]) if run.leiden or contracted else np.ones(len(targets))
-        # Hubs move between iterations. Here they stay put, so that nodes of any block can join their parts.
+        # Hubs have moved before. Here they stay put, so that nodes of any block can join their parts.
         hub = np.asarray(state["hub"])
         movable = np.random.default_rng([seed, block.as_py()]).permutation(own[~hub[own]])
         graph = Subgraph(sources, targets, weights, np.asarray(state["degree"]), movable, run.penalty)

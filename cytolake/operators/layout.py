@@ -1,15 +1,17 @@
 """UMAP layout (McInnes et al. 2018) of a partitioned graph.
 
-The blocks are first placed as a whole, groups of them within groups. Each block then runs stochastic gradient
-epochs on its own cells while their neighbours in other blocks, and random guests from all blocks, hold still.
-Between these stints a join hands every block the new positions and new guests, so nothing is gathered in one
-place. A hub is moved by every block that has edges to it, and ends at the mean of those moves.
+The blocks are first placed as a whole, groups of them within groups, under all links of that level's coarse graph.
+Each block then runs stochastic gradient epochs on its own cells while their neighbours in other blocks, and random
+guests from all blocks, hold still. Between these stints a join hands every block the new positions and new guests, so
+nothing is gathered in one place. A hub is moved by every block that has edges to it, and ends at the mean of those
+moves.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,33 +68,73 @@ def _initial_positions(graph: BlockGraph, n_components: int, seed: int) -> DataF
     """Place runs of adjacent blocks, then shorter runs around those, down to blocks and their scattered nodes."""
     n_levels = max(1, math.ceil(math.log(graph.n_blocks or 1, MAX_PLACED_GROUPS)))
     fan_out = max(2, math.ceil(graph.n_blocks ** (1 / n_levels)))
-
-    def place_siblings(links: pa.Table) -> pa.Table:
-        groups, ends = np.unique([links["host"], links["guest"]], return_inverse=True)
-        between = np.zeros((len(groups), len(groups)))
-        between[tuple(ends.reshape(2, -1))] = links["count"]
-        places = _place_groups(between, n_components, np.random.default_rng(seed))
-        return pa.table({"group": groups, "place": to_lists(places)})
-
-    nodes = graph.nodes.selectExpr("graph", "node", "hub", "block AS home")
-    contacts = graph.seats.join(nodes, "node").groupBy("block", "home").count()
     shrinkage = 0.5 / fan_out ** (1 / n_components)
-    scatter = [F.hash("node", F.lit(axis)) / 2**32 * shrinkage ** (n_levels - 1) for axis in range(n_components)]
-    nodes = nodes.withColumn("position", F.array(*scatter))
+    nodes = graph.nodes.selectExpr("graph", "node", "hub", "block AS group")
+    contacts = graph.seats.join(nodes, "node").groupBy("block", "group").count()
+    contacts, places = materialize(contacts) if n_levels > 1 else contacts, None
     for level in range(n_levels):
         run = fan_out ** (n_levels - 1 - level)
-        links = contacts.groupBy(F.expr(f"block DIV {run} AS host"), F.expr(f"home DIV {run} AS guest"))
-        links = links.agg(F.sum("count").alias("count")).withColumn("parent", F.expr(f"host DIV {fan_out}"))
-        siblings = links.where(f"guest DIV {fan_out} = parent").groupBy("parent")
-        places = lookup(siblings.applyInArrow(place_siblings, "group bigint, place array<double>"))
-        shifted = F.expr(f"zip_with(position, place, (own, offset) -> own + {shrinkage**level}D * offset)")
-        grouped = nodes.withColumn("group", F.expr(f"home DIV {run}")).join(places, "group")
-        nodes = grouped.withColumn("position", shifted).drop("place")
-    return nodes.selectExpr("graph", "node", "hub", "CAST(position AS array<float>) AS position")
-
-
-def _place_groups(contacts: np.ndarray, n_components: int, rng: np.random.Generator) -> np.ndarray:
-    """Lay out groups of cells, from a spectral start, under the mean of the forces on their cells."""
+        links = contacts.groupBy(F.expr(f"block DIV {run} AS host"), F.expr(f"`group` DIV {run} AS guest"))
+        family = _Family(fan_out, shrinkage**level, n_components, seed)
+        places = _place_level(links.agg(F.sum("count").alias("count")), places, family)
+
+    scatter = [F.hash("node", F.lit(axis)) / 2**32 * shrinkage ** (n_levels - 1) for axis in range(n_components)]
+    position = F.array(*[F.col("place")[axis] + offset for axis, offset in enumerate(scatter)]).cast("array<float>")
+    return nodes.join(places, "group").select("graph", "node", "hub", position.alias("position"))
+
+
+def _place_level(links: DataFrame, parents: DataFrame | None, family: _Family) -> DataFrame:
+    """The ``(group, place)`` of one level, from its ``(host, guest, count)`` links and the places of the level above.
+
+    A link into another family pulls towards that family's parent and then, in a second pass, towards its own far end.
+    """
+
+    def place(anchored: DataFrame) -> DataFrame:
+        families = anchored.groupBy("parent")
+        return lookup(families.applyInArrow(lambda own: family.place(own), "group bigint, place array<double>"))
+
+    links = links.withColumn("parent", F.expr(f"host DIV {family.fan_out}"))
+    if parents is None:
+        return place(links.withColumns(dict.fromkeys(["centre", "place"], F.lit([0.0] * family.n_components))))
+    links = links.join(parents.toDF("parent", "centre"), "parent")
+    first = place(links.withColumn("group", F.expr(f"guest DIV {family.fan_out}")).join(parents, "group"))
+    return place(links.withColumn("group", F.col("guest")).join(first, "group"))
+
+
+class _Pulls(NamedTuple):
+    """Links that leave a family: from which of its groups, how many, and towards which fixed place."""
+
+    groups: np.ndarray
+    counts: np.ndarray
+    anchors: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Family:
+    """How the ``fan_out`` groups of one parent are placed around it, at ``scale`` times the first level's size."""
+
+    fan_out: int
+    scale: float
+    n_components: int
+    seed: int
+
+    def place(self, links: pa.Table) -> pa.Table:
+        """From one family's links, each with the ``centre`` of the family and the ``place`` that it pulls towards."""
+        links = links.sort_by([("host", "ascending"), ("guest", "ascending")])
+        groups, host = np.unique(links["host"], return_inverse=True)
+        guest, counts, centre = np.asarray(links["guest"]), np.asarray(links["count"]), to_matrix(links["centre"])[0]
+        inner, between = np.isin(guest, groups), np.zeros((len(groups), len(groups)))
+        between[host[inner], np.searchsorted(groups, guest[inner])] = counts[inner]
+        pulls = _Pulls(host[~inner], counts[~inner], (to_matrix(links["place"])[~inner] - centre) / self.scale)
+        places = _place_groups(between, pulls, self.n_components, np.random.default_rng(self.seed))
+        return pa.table({"group": groups, "place": to_lists(centre + self.scale * places)})
+
+
+def _place_groups(contacts: np.ndarray, pulls: _Pulls, n_components: int, rng: np.random.Generator) -> np.ndarray:
+    """Lay out groups of cells around the origin under the mean of the forces on their cells.
+
+    The start is spectral, and turned so that groups face the places that pull on them.
+    """
     sizes = np.maximum(np.diag(contacts), 1)
     shares = sizes / sizes.sum()
     links = (contacts + contacts.T) / 2 * (1 - np.eye(len(sizes)))
@@ -101,12 +143,19 @@ def _place_groups(contacts: np.ndarray, n_components: int, rng: np.random.Genera
     axes = np.linalg.eigh(connected / np.outer(root, root))[1][:, ::-1][:, 1 : n_components + 1] / root[:, None]
     places = rng.normal(scale=0.1, size=(len(sizes), n_components))
     places[:, : axes.shape[1]] += 10 * axes / np.abs(axes).max(initial=1e-12)
+    if len(pulls.groups):
+        bearings = pulls.anchors / (np.linalg.norm(pulls.anchors, axis=1, keepdims=True) + 1e-12)
+        left, _, right = np.linalg.svd((places[pulls.groups].T * pulls.counts) @ bearings)
+        places = places @ left @ right
     for step in range(PLACEMENT_STEPS):
-        gaps = places[:, None] - places[None]
+        gaps, outward = places[:, None] - places[None], places[pulls.groups] - pulls.anchors
         squared = np.einsum("ijk,ijk->ij", gaps, gaps) + 0.01
         force = links / sizes[:, None] * _attraction(squared) + 6 * NEGATIVE_SAMPLES * shares * _repulsion(squared)
-        places += np.clip(np.einsum("ij,ijk->ik", force, gaps), -1, 1) * (1 - step / PLACEMENT_STEPS)
-    return places
+        moves = np.einsum("ij,ijk->ik", force, gaps)
+        pull = pulls.counts / sizes[pulls.groups] * _attraction(np.einsum("ij,ij->i", outward, outward) + 0.01)
+        np.add.at(moves, pulls.groups, pull[:, None] * outward)
+        places += np.clip(moves, -1, 1) * (1 - step / PLACEMENT_STEPS)
+    return places - shares @ places
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,13 @@
+import itertools
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cytolake.config import ClusteringConfig
-from cytolake.operators import communities, graph, ranking, tiling
+from cytolake.operators import communities, graph, join_moves, ranking, tiling
+from cytolake.operators import layout as layout_module
 from cytolake.operators.diagnostics import clustering_quality
 from cytolake.operators.layout import MAX_PLACED_GROUPS, umap_layout
 from cytolake.operators.local_moving import Subgraph
@@ -84,6 +87,86 @@ def test_copies_that_stay_alone_do_not_reach_the_last_task(spark, monkeypatch):
     assert_good_communities(distributed, weighted, [communities.Clustering("leiden", 10.0)])
 
 
+def test_no_task_exceeds_the_limit_when_blocks_cannot_shrink_the_graph(spark, monkeypatch):
+    limit, group_block, finish = 12, communities._group_block, communities._finish
+
+    def group_if_small(nodes, seats, contracted, **rest):
+        if contracted and sum(map(len, nodes["targets"])) > limit:
+            raise MemoryError("Too many arcs in one block")
+        return group_block(nodes, seats, contracted=contracted, **rest)
+
+    def finish_if_small(nodes, edges, *rest):
+        if edges.num_rows > limit:
+            raise MemoryError("Too many edges in the last task")
+        return finish(nodes, edges, *rest)
+
+    by_joins = Mock(wraps=communities._level_by_joins)
+    patches = {"MAX_TASK_EDGES": limit, "_group_block": group_if_small, "_finish": finish_if_small}
+    for name, value in (patches | {"_level_by_joins": by_joins}).items():
+        monkeypatch.setattr(communities, name, value)
+    assert_good_communities(*both_graphs(spark, VECTORS[:700]), communities.sweep(ClusteringConfig(resolutions=(3.0,))))
+    assert by_joins.call_count >= 2
+
+
+def random_graph(table, n_nodes, n_edges):
+    """Random weighted edges, their arcs, and a state of three arbitrary communities."""
+    rng = np.random.default_rng(0)
+    pairs = np.sort([rng.choice(n_nodes, 2, replace=False) for _ in range(n_edges)]).tolist()
+    edges = {tuple(pair): rng.uniform(0.1, 1) for pair in pairs}
+    arcs = [(0, *ends, weight) for pair, weight in edges.items() for ends in (pair, pair[::-1])]
+    state = [(0, node, sum(arc[3] for arc in arcs if arc[1] == node), node % 3) for node in range(n_nodes)]
+    arcs = table("run int, node bigint, other bigint, weight double", *arcs)
+    return edges, arcs, table("run int, node bigint, degree double, community bigint", *state)
+
+
+def test_hubs_move_until_none_gains(table, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_NODE_EDGES", 5)
+    edges, arcs, state = random_graph(table, 24, 70)
+    undirected = arcs.where("node < other").toDF("graph", "src", "dst", "weight")
+    blocks = graph.block_graph(state.selectExpr("run AS graph", "node", "int(node % 4) AS block"), undirected)
+    runs = [communities._Run(True, 1 / blocks.total_strength)]
+    moved = communities._move_hubs(blocks, state.join(blocks.nodes.select("node", "hub"), "node"), runs).collect()
+    community, hubs = {row.node: row.community for row in moved}, [row.node for row in moved if row.hub]
+    assert {node for node in community if community[node] != node % 3} <= set(hubs) and len(hubs) > 5
+    reached = brute_force.modularity(edges, community, 1.0)
+    assert reached > brute_force.modularity(edges, np.arange(24) % 3, 1.0)
+    for hub, label in itertools.product(hubs, [*community.values(), "alone"]):
+        assert brute_force.modularity(edges, community | {hub: label}, 1.0) <= reached + 1e-9
+
+
+def test_simultaneous_moves_raise_the_quality_and_their_parts_are_connected(table):
+    edges, arcs, state = random_graph(table, 60, 240)
+    penalty = F.lit(0.5 / sum(edges.values()))
+    moved = join_moves.move_once(state, arcs, penalty, "")
+    rows = join_moves.connected_parts(moved, arcs, penalty).sort("node").toPandas()
+    assert (rows.community != rows.node % 3).sum() > 5
+    assert brute_force.modularity(edges, rows.community, 1.0) > brute_force.modularity(edges, rows.node % 3, 1.0)
+    assert rows.part.nunique() < 30 and brute_force.all_connected(edges, rows.part)
+    assert rows.community[rows.part].tolist() == rows.community.tolist()
+
+
+def test_spaces_are_clustered_as_graphs_of_their_own(spark):
+    points = as_points(spark, vector=VECTORS[:900]).selectExpr("*", "int(id >= 150) AS space")
+    both = graph.graph_of(materialize(nearest_neighbors(points, 14)), 15)
+    found = communities.find_communities_apart(both, points, communities.Clustering("leiden", 3.0)).sort("id")
+    for vectors, (_, rows) in zip(np.split(VECTORS[:900], [150]), found.toPandas().groupby("space"), strict=True):
+        edges, cluster = brute_force.fuzzy_edges(*brute_force.nearest(vectors, 14)), rows.cluster.astype(int).tolist()
+        attainable = brute_force.modularity(edges, brute_force.louvain(edges, 3.0), 3.0)
+        assert brute_force.modularity(edges, cluster, 3.0) >= attainable - 0.015
+        assert np.all(np.diff(np.bincount(cluster)) <= 0) and brute_force.all_connected(edges, cluster)
+
+
+def test_blocks_face_their_neighbors_in_other_families(table, monkeypatch):
+    monkeypatch.setattr(layout_module, "MAX_PLACED_GROUPS", 6)
+    nodes = table("graph int, node bigint, block int", *[(0, node, node) for node in range(36)])
+    chain = table("graph int, src bigint, dst bigint, weight double", *[(0, node, node + 1, 1.0) for node in range(35)])
+    placed = layout_module._initial_positions(graph.block_graph(nodes, chain), 2, 0).sort("node").collect()
+    families = np.array([row.position for row in placed]).reshape(6, 6, 2)
+    centres = families.mean(axis=1)
+    onward = np.diff(centres, axis=0, prepend=centres[:1]) + np.diff(centres, axis=0, append=centres[-1:])
+    assert np.all(np.einsum("ij,ij->i", families[:, -1] - families[:, 0], onward) > 0)
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 2])
 def test_tiny_graphs_are_clustered_and_laid_out(spark, n_points):
     distributed, _ = both_graphs(spark, VECTORS[:n_points])
