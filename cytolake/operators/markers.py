@@ -2,21 +2,22 @@
 
 Only stored values are ranked; a gene's zeros share the lowest rank, which follows from their number.
 Clusterings that cover the same cells share one ranking, and cells that agree in all clusterings are
-summed together before the clusterings are told apart.
+summed together before the clusterings are told apart. The values are shuffled once and never stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.functions.names import clustering_parts, column
 from cytolake.functions.values import array_literal, two_sided_normal_tail
 from cytolake.operators.matrix import entries
-from cytolake.operators.ranking import fits_one_window, running_totals
-from cytolake.runtime import lookup
+from cytolake.operators.ranking import fits_one_window, totals_within
+from cytolake.operators.value_bins import with_bins
+from cytolake.runtime import lookup, materialize
 
 CLUSTERING_PREFIXES = ("leiden_", "louvain_")
 PSEUDO_MEAN = 1e-9
@@ -91,7 +92,7 @@ def compare_clusters(
 
 def _plain_sums(values: DataFrame) -> DataFrame:
     grouped = entries(values, "norm_data", keep=["kind"]).groupBy("gene", "kind")
-    return grouped.agg(F.expr("count(*) AS n_stored"), F.expr("sum(norm_data) AS total"), F.expr("array(0d) AS ranks"))
+    return grouped.agg(*_sizes(), F.expr("array(0d) AS ranks"))
 
 
 def _rank_sums(values: DataFrame, kinds: DataFrame, n_clusterings: int) -> DataFrame:
@@ -104,22 +105,46 @@ def _rank_sums(values: DataFrame, kinds: DataFrame, n_clusterings: int) -> DataF
 
     stored = entries(values.withColumns(covered), "norm_data", keep=["kind", *covered])
     if fits_one_window(n_cells):
-        # A radix sort on one number first leaves the window's own, much slower sort little to do.
-        nearly = F.expr("shiftleft(bigint(hash(gene)), 32) + bigint(least(norm_data, 15) * pow(2, 28))")
-        stored = stored.repartition("gene").sortWithinPartitions(nearly).withColumn("count", F.lit(1))
+        sums = _ranks_within(stored, ["gene"], list(covered))
     else:
-        # Ties stay in one task, so however many cells are alike, they must arrive there as one row.
-        stored = stored.groupBy(*stored.columns).count()
-    weights = {name: F.col(name) * F.col("count") for name in covered}
-    ranked = running_totals(stored, ["gene"], "norm_data", weights, n_cells)
-    rank_sums = [f"sum(count * ({name}_through - ({name}_tied - 1) / 2))" for name in ranking_of]
-    return ranked.groupBy("gene", "kind").agg(
-        F.expr("sum(count) AS n_stored"),
-        F.expr("sum(count * norm_data) AS total"),
-        F.expr(f"array({', '.join(rank_sums)}) AS ranks"),
+        sums = _ranks_across_bins(with_bins(stored, values, "norm_data", n_cells), list(covered))
+    return sums.select("gene", "kind", "n_stored", "total", F.array(*ranking_of).alias("ranks"))
+
+
+def _ranks_within(stored: DataFrame, keys: list[str], rankings: list[str]) -> DataFrame:
+    """Per group and kind, the sum of ranks within the group under each ranking. The values are shuffled once."""
+    # A radix sort on one number first leaves the window's own, much slower sort little to do.
+    nearly = F.shiftleft(F.hash(*keys).cast("bigint"), 32) + F.expr("bigint(least(norm_data, 15) * pow(2, 28))")
+    presorted = stored.repartition(*keys).sortWithinPartitions(nearly)
+    ranked = totals_within(presorted, keys, "norm_data", {name: F.col(name) for name in rankings})
+    rank_sums = [F.expr(f"sum({name}_through - ({name}_tied - 1) / 2) AS {name}") for name in rankings]
+    return ranked.groupBy(*keys, "kind").agg(*_sizes(), *rank_sums)
+
+
+def _ranks_across_bins(binned: DataFrame, rankings: list[str]) -> DataFrame:
+    """The same per gene, when its values are too many for one task: ranks within bins, plus the counts below.
+
+    The values of an odd bin are all equal and share its middle rank. They are only counted, before the shuffle.
+    """
+    is_tie, keys = F.expr("bin % 2 = 1"), ["gene", "bin"]
+    grouped = binned.groupBy(*keys, F.when(is_tie, F.col("kind")).alias("kind"))
+    counted = materialize(grouped.agg(*_sizes(), *[F.sum(name).alias(name) for name in rankings]))
+    bins = counted.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rankings])
+    offsets = totals_within(bins, ["gene"], "bin", {name: F.col(name) for name in rankings}).selectExpr(
+        *keys, *[f"{name}_through - if(bin % 2 = 1, ({name} - 1) / 2, {name}) AS {name}_offset" for name in rankings]
+    )
+    ties = counted.where(is_tie).withColumns(dict.fromkeys(rankings, F.lit(0.0)))
+    sums = _ranks_within(binned.where(~is_tie), keys, rankings).unionByName(ties).join(lookup(offsets), keys)
+    return sums.groupBy("gene", "kind").agg(
+        *[F.sum(name).alias(name) for name in ("n_stored", "total")],
+        *[F.expr(f"sum({name} + n_stored * {name}_offset) AS {name}") for name in rankings],
     )
 
 
+def _sizes() -> list[Column]:
+    return [F.expr("count(*) AS n_stored"), F.expr("sum(norm_data) AS total")]
+
+
 def _statistics(sides: DataFrame, ranks: bool) -> DataFrame:
     columns = [
         "total / n_cells AS mean_in",

@@ -39,7 +39,7 @@ def running_totals(
     there is at most one per range.
     """
     if fits_one_window(largest_group):
-        return _totals_within(rows, keys, order, weights)
+        return totals_within(rows, keys, order, weights)
 
     sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -49,13 +49,14 @@ def running_totals(
         .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier) for name in weights})
         .dropna()
     )
-    local = _totals_within(sliced, [*keys, "_slice"], order, weights)
+    local = totals_within(sliced, [*keys, "_slice"], order, weights)
     shifted = {f"{name}_through": F.expr(f"{name}_through + coalesce(_{name}, 0)") for name in weights}
     joined = local.join(lookup(offsets), [*keys, "_slice"], "left")
     return joined.withColumns(shifted).drop("_slice", *[f"_{name}" for name in weights])
 
 
-def _totals_within(rows: DataFrame, keys: Sequence[str], order: str, weights: dict[str, Column]) -> DataFrame:
+def totals_within(rows: DataFrame, keys: Sequence[str], order: str, weights: dict[str, Column]) -> DataFrame:
+    """The ``running_totals`` of groups that are known to fit in a task."""
     ordered = Window.partitionBy(*keys).orderBy(order)
     frames = {
         "through": ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow),

@@ -3,10 +3,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cytolake.runtime import local_table
 from cytolake.session import get_session
 from tests.made_up import write_study
+from tests.plans import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,29 @@ def uncoalesced(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Plan joins as for side tables that are too large to broadcast."""
+    monkeypatch.setattr("cytolake.runtime.MAX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during the test."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("parquet", "saveAsTable", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

@@ -3,15 +3,18 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from cytolake.operators import markers
-from cytolake.operators.matrix import genes_of
+from cytolake.operators import markers, ranking, value_bins
+from cytolake.operators.matrix import entries, genes_of
 from cytolake.operators.normalize import log_normalize
 from cytolake.queries.markers import RANK_SUM_SCORES_SQL, marker_rank_sum_tests
+from cytolake.runtime import materialize
 from cytolake.sources.csv_exports import MARKER_COLUMNS, read_marker_csv, write_marker_csv
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import as_matrix
+from tests.plans import exchanges
 
 
 def test_sparse_rank_sums_equal_dense_ones_when_clusterings_cover_different_cells(spark, table):
@@ -32,6 +35,32 @@ def test_sparse_rank_sums_equal_dense_ones_when_clusterings_cover_different_cell
         assert row.pct_out_cluster == pytest.approx((values[~inside] > 0).mean())
 
 
+def test_ranks_across_bins_are_exact_and_shuffle_the_values_once(spark, table, monkeypatch, written_plans):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(value_bins, "BIN_VALUES", 50)
+    rng = np.random.default_rng(0)
+    counts = rng.poisson([30, 9, 2, 0.5, 0.02], (900, 5)).astype(float)
+    counts[::3] = counts[0]
+    labels = pd.DataFrame({"all": rng.choice(list("ab"), 900), "some": rng.choice([*"xyz", None], 900)})
+    cells = table("cell_id bigint, all string, some string", *labels.itertuples())
+    matrix = log_normalize(as_matrix(spark, counts))
+
+    bins = value_bins.with_bins(entries(matrix, "norm_data"), matrix, "norm_data", 900).groupBy("gene", "bin")
+    sizes = bins.agg(F.count("*").alias("n"), F.count_distinct("norm_data").alias("n_distinct")).toPandas()
+    ties = sizes.bin % 2 == 1
+    assert sizes.n[~ties].max() < 150 <= sizes.n[ties].max() and set(sizes.n_distinct[ties]) == {1}
+
+    written_plans.clear()
+    result = materialize(markers.compare_clusters(matrix, genes_of(matrix), cells, list(labels))).collect()
+    assert sum("norm_data" in moved.columns for plan in written_plans for moved in exchanges(plan)) == 1
+    expression = pd.DataFrame(brute_force.log_normalize(counts))
+    assert len(result) == 5 * 5
+    for row in result:
+        cluster = labels[row.cluster_col].dropna()
+        values, inside = expression.loc[cluster.index, int(row.gene[1:])], cluster == row.cluster
+        assert (row.rank_sum, row.mean_in) == (values.rank()[inside].sum(), pytest.approx(values[inside].mean()))
+
+
 def test_scores_and_adjusted_p_values(spark, odd_study):
     tested = marker_rank_sum_tests(spark, odd_study).toArrow()
     assert_same_rows(tested.drop_columns(["pval", "pval_adj"]), run_sql(RANK_SUM_SCORES_SQL, odd_study))
