@@ -77,7 +77,8 @@ def nearest_neighbors(
 
     With an integer column ``space``, each space is searched on its own and ``k`` may differ by space.
     With a second vector ``companion``, the distances between the companions are measured as well. A vector
-    ``carried`` comes back with its point, which spares joining the wide result. ``points`` is read several times.
+    ``carried`` comes back with its point, which spares joining the wide result. A point with a ``horizon`` looks no
+    further than that distance, and not at all if it is negative. ``points`` is read several times.
 
     The approximate search enters every region within its reach, so more of them as the regions multiply. If
     ``n_probes`` is given, it enters only so many siblings, the nearest, which costs neighbours on large inputs.
@@ -137,18 +138,21 @@ def count_odd_neighbors(points: DataFrame, k: int | Mapping[int, int]) -> DataFr
     return counted.union(later_copies.selectExpr("id", "size(neighbors)", n_odd, "0L"))
 
 
-def prepare_search(points: DataFrame, k: int | Mapping[int, int]) -> tuple[Tiling, dict[int, int], DataFrame | None]:
+def prepare_search(
+    points: DataFrame, k: int | Mapping[int, int], min_region_size: int = 0
+) -> tuple[Tiling, dict[int, int], DataFrame | None]:
     """The tiled points to search, ``k`` by space, and the finished rows of the copies that need no search."""
     points = _uniform(points)
     sizes, most_copies = _census(points)
     wanted = {space: k if isinstance(k, int) else k[space] for space in sizes}
     largest_k = max(wanted.values(), default=1)
+    min_region_size = max(min_region_size, 12 * largest_k)
     if most_copies <= max(MAX_COPIES, largest_k + 1):
-        return tile_points(points, sizes, min_region_size=12 * largest_k), wanted, None
+        return tile_points(points, sizes, min_region_size), wanted, None
 
     searched = materialize(_first_copies(points, largest_k + 1))
     searched_sizes = _census(searched)[0]
-    tiling = tile_points(searched, searched_sizes, min_region_size=12 * largest_k)
+    tiling = tile_points(searched, searched_sizes, min_region_size)
     n_extra_tiles = math.ceil((sum(sizes.values()) - sum(searched_sizes.values())) / (TILE_SIZE // 2))
     tile = F.expr(f"{tiling.n_tiles} + pmod(hash(id), {max(n_extra_tiles, 1)})")
     return tiling, wanted, _neighbors_of_later_copies(points, searched, wanted).withColumn("tile", tile)
@@ -169,6 +173,7 @@ def _uniform(points: DataFrame) -> DataFrame:
         "int(space) AS space" if "space" in points.columns else "0 AS space",
         "bigint(id) AS id",
         *[f"CAST({source} AS array<double>) AS {name}" for name, source in {"vector": "vector", **optional}.items()],
+        "double(horizon) AS horizon" if "horizon" in points.columns else "double('inf') AS horizon",
     )
 
 
@@ -210,7 +215,7 @@ def _neighbors_of_later_copies(points: DataFrame, firsts: DataFrame, wanted: dic
 
 
 class Parcel(NamedTuple):
-    """Some points of one tile: their places in it, ids, squared search radii and vectors."""
+    """Some points of one tile: their places in it, ids, squared search radii (NaN for none) and vectors."""
 
     rows: np.ndarray
     ids: np.ndarray
@@ -313,17 +318,21 @@ def _widened(squared: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def _whole_tile(members: pa.Table, k: int, among_themselves: bool) -> Parcel:
     """A tile's points, each with a radius that holds ``k`` neighbours: found before, within the tile, or infinite."""
-    vectors = to_matrix(members["vector"])
-    radii = np.full(len(vectors), np.inf)
+    vectors, horizons = to_matrix(members["vector"]), np.asarray(members["horizon"])
+    radii, seekers = np.full(len(vectors), np.inf), np.flatnonzero(horizons >= 0)
     if among_themselves and len(vectors) > k:
-        for start in range(0, len(vectors), QUERY_BLOCK):
-            block = slice(start, start + QUERY_BLOCK)
+        for block in _in_blocks(seekers):
             radii[block] = np.partition(squared_distances(vectors[block], vectors), k)[:, k]
     if "bound" in members.column_names:
         radii = np.where(np.asarray(members["n_nearby"]) == k, np.asarray(members["bound"]) ** 2, radii)
+    radii = np.where(horizons >= 0, _widened(np.minimum(radii, horizons**2), vectors), np.nan)
     rows, ids = np.arange(len(vectors), dtype=np.int32), np.asarray(members["id"])
     companions, carried = to_matrix(members["companion"]), to_matrix(members["carried"])
-    return Parcel(rows, ids, _widened(radii, vectors), vectors, companions, carried)
+    return Parcel(rows, ids, radii, vectors, companions, carried)
+
+
+def _in_blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + QUERY_BLOCK] for start in range(0, len(rows), QUERY_BLOCK))
 
 
 def _visits(parcel: Parcel, home: int, k: int, regions: Regions, effort: Effort) -> Iterator[pa.RecordBatch]:
@@ -359,9 +368,8 @@ def _compare(batches: Iterator[pa.RecordBatch], first_query_tile: int | None) ->
         if row["hosted_lane"] is not None:
             host, host_tile = parcel, row["tile"]
         elif row["tile"] == host_tile and row["home"] >= (first_query_tile or 0):
-            n_visitors = 0 if at_home and first_query_tile is not None else len(parcel.ids)
-            blocks = (parcel.take(slice(at, at + QUERY_BLOCK)) for at in range(0, n_visitors, QUERY_BLOCK))
-            hits = b"".join(_hits(block, host, row["k"], at_home).tobytes() for block in blocks)
+            seekers = np.flatnonzero(~np.isnan(parcel.radii) & (not at_home or first_query_tile is None))
+            hits = b"".join(_hits(parcel.take(rows), host, row["k"], at_home).tobytes() for rows in _in_blocks(seekers))
             if hits or at_home:
                 label = {name: pa.array([row[name]], pa.int32()) for name in ("home", "k")}
                 own = {name: [row[name] if at_home else b""] for name in ("ids", "carried")}

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cytolake.functions.arrays import (
     concatenated_ranges,
     distance_order,
+    flat,
+    lengths,
     paired_distances,
     place_in_run,
     row_blocks,
@@ -27,6 +29,8 @@ CANDIDATES_PER_MODALITY = 200
 BANDWIDTH_PARTNERS = 20
 MIN_BANDWIDTH = 1e-8
 CROSS_AFFINITY_FLOOR = 1e-4
+# Reading goes on while a candidate could come this close to the best, so that ties and rounding lose none.
+SIMILARITY_SLACK = 1e-12
 # A tile receives about so many of the cells that share its neighbours at a time.
 MAX_GUESTS = 200_000
 PAIRS_PER_BLOCK = 100_000
@@ -35,7 +39,10 @@ SURROUNDINGS_SCHEMA = (
     "space int, kind array<bigint>, overlaps array<bigint>, negated_distances array<double>, "
     "mean_vector array<double>, mean_companion array<double>"
 )
-SHORTLIST_SCHEMA = "id bigint, space int, tile int, neighbors array<bigint>, similarities array<double>"
+SHORTLIST_SCHEMA = (
+    "id bigint, space int, tile int, carried array<double>, neighbors array<bigint>, similarities array<double>, "
+    "n_read int, ceiling double"
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +58,8 @@ def modality_weights(points: DataFrame, k: int, *, exact: bool = True) -> DataFr
 
     A modality weighs more where its own neighbours predict the cell better than the other's do.
     """
-    return _weight_columns(_profiles(_both_spaces(points), k, exact))
+    views = _both_spaces(points)
+    return _weight_columns(_profiles(views, nearest_neighbors(views.drop("companion"), k, exact=exact)))
 
 
 def joint_neighbors(
@@ -59,23 +67,26 @@ def joint_neighbors(
 ) -> JointNeighbors:
     """The ``k`` most similar of each cell's nearest cells in either modality, under its own weights.
 
-    The weights come first, from a narrow search. They travel with the cell through the wide one, whose long
-    lists are cut to ``k`` in the task that made them.
+    The weights come first, from a narrow search. The long lists are then read only as far as the threshold algorithm
+    (Fagin, Lotem and Naor 2003) requires: no unread candidate is more similar than one that stood last in both lists.
+    Each cell reads on in its heavier modality, and only if that list runs out first, in the other.
     """
-    views = _both_spaces(points)
-    profiles = materialize(_profiles(views, k, exact))
+    views, candidates = _both_spaces(points), max(k, candidates)
+    narrow = materialize(nearest_neighbors(views, k, exact=exact))
+    profiles = materialize(_profiles(views, narrow))
     carried = "array(rna_weight, rna.nearest, rna.bandwidth, prot.nearest, prot.bandwidth) AS carried"
-    weighted = materialize(views.join(profiles.selectExpr("id", carried), "id"))
-
-    shortlists = nearest_neighbors(weighted, max(k, candidates), exact=exact).mapInArrow(
-        lambda batches: (_shortlist(rows, k) for rows in row_blocks(batches, 8 * candidates)), SHORTLIST_SCHEMA
-    )
-    ranked = "zip_with(similarities, neighbors, (similarity, id) -> struct(-similarity AS negated, id AS id))"
-    pooled = shortlists.groupBy("id").agg(
-        F.expr("min_by(tile, space) AS tile"), F.expr(f"sort_array(flatten(collect_list({ranked}))) AS pooled")
-    )
-    once_each = F.expr(f"slice(filter(pooled, (c, place) -> array_position(pooled.id, c.id) = place + 1), 1, {k})")
-    neighbors = pooled.withColumn("best", once_each).selectExpr(
+    shortlists = materialize(_shortlists(narrow.join(profiles.selectExpr("id", carried), "id"), k))
+
+    for space, n_read in {"int(carried[0] < 0.5)": k, "int(carried[0] >= 0.5)": candidates}.items():
+        readers = _horizons(_pooled(shortlists, k).where(F.col("n_read") == n_read), space, k)
+        idle = {"horizon": F.expr("nvl(horizon, -1)"), "carried": F.expr("nvl(carried, array_repeat(-1d, 5))")}
+        searched = materialize(views.join(readers, ["id", "space"], "left").withColumns(idle))
+        if searched.where("horizon >= 0").isEmpty():
+            break
+        further = nearest_neighbors(searched, candidates, exact=exact).where("carried[0] >= 0")
+        shortlists = shortlists.union(materialize(_shortlists(further, k)).withColumn("tile", F.lit(None)))
+
+    neighbors = _pooled(shortlists, k).selectExpr(
         "id",
         "tile",
         "best.id AS neighbors",
@@ -85,6 +96,31 @@ def joint_neighbors(
     return JointNeighbors(_weight_columns(profiles), neighbors)
 
 
+def _pooled(shortlists: DataFrame, k: int) -> DataFrame:
+    """Per cell: the ``best`` so far, its longest list, and per modality the most that an unread candidate can gain."""
+    ranked = "zip_with(similarities, neighbors, (similarity, id) -> struct(-similarity AS negated, id AS id))"
+    pooled = shortlists.groupBy("id").agg(
+        F.expr("min(tile) FILTER (WHERE space = 0) AS tile"),
+        F.expr("first(carried) AS carried"),
+        F.expr("max(n_read) AS n_read"),
+        F.array(*[F.expr(f"min(ceiling) FILTER (WHERE space = {space})") for space in (0, 1)]).alias("ceilings"),
+        F.expr(f"sort_array(flatten(collect_list({ranked}))) AS pooled"),
+    )
+    once_each = F.expr(f"slice(filter(pooled, (c, place) -> array_position(pooled.id, c.id) = place + 1), 1, {k})")
+    return pooled.withColumn("best", once_each)
+
+
+def _horizons(pooled: DataFrame, space: str, k: int) -> DataFrame:
+    """The cells that an unread candidate could still serve, and how near in their ``space`` it would have to be."""
+    cells = pooled.selectExpr(
+        *["id", "carried", "ceilings", f"{space} AS space"],
+        f"-get(best, {k - 1}).negated - {SIMILARITY_SLACK}D - ceilings[1 - space] AS lacking",
+    )
+    affinity = "lacking / if(space = 0, carried[0], 1 - carried[0])"
+    horizon = f"if(lacking > 0, carried[1 + 2 * space] - carried[2 + 2 * space] * ln({affinity}), double('inf'))"
+    return cells.where("lacking <= ceilings[space]").selectExpr("id", "space", "carried", f"{horizon} AS horizon")
+
+
 def _both_spaces(points: DataFrame) -> DataFrame:
     """Unit vectors in space 0 for RNA and space 1 for protein, each with the other as its companion."""
     units = points.select("id", *[unit_vector(F.col(name).cast("array<double>")).alias(name) for name in MODALITIES])
@@ -95,30 +131,41 @@ def _weight_columns(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("id", "rna_weight", "1 - rna_weight AS prot_weight")
 
 
+def _shortlists(found: DataFrame, k: int) -> DataFrame:
+    """Long lists are cut to ``k`` in the task that made them."""
+    return found.mapInArrow(
+        lambda batches: (_shortlist(rows, k) for rows in row_blocks(batches, 8 * CANDIDATES_PER_MODALITY)),
+        SHORTLIST_SCHEMA,
+    )
+
+
 def _shortlist(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """The ``k`` most similar of the candidates that one space proposes."""
-    own, other = to_matrix(rows["distances"]), to_matrix(rows["companion_distances"])
-    by_rna, (weight, *scales) = np.asarray(rows["space"])[:, None] == 0, to_matrix(rows["carried"]).T[:, :, None]
+    """The ``k`` most similar of the candidates that one space proposes, and that space's term for the last one read."""
+    counts = lengths(rows["neighbors"])
+    cell, neighbors = np.repeat(np.arange(rows.num_rows), counts), flat(rows["neighbors"])
+    own, other = flat(rows["distances"]), flat(rows["companion_distances"])
+    by_rna, (weight, *scales) = np.asarray(rows["space"])[cell] == 0, to_matrix(rows["carried"])[cell].T
 
     def affinity(distances: np.ndarray, nearest: np.ndarray, bandwidth: np.ndarray) -> np.ndarray:
         return np.exp(-np.maximum(distances - nearest, 0) / bandwidth)
 
-    rna, prot = affinity(np.where(by_rna, own, other), *scales[:2]), affinity(np.where(by_rna, other, own), *scales[2:])
-    columns = {"neighbors": to_matrix(rows["neighbors"]), "similarities": weight * rna + (1 - weight) * prot}
-    best = np.lexsort((columns["neighbors"], -columns["similarities"]))[:, :k]
-    kept = {name: to_lists(np.take_along_axis(values, best, axis=1)) for name, values in columns.items()}
-    return pa.record_batch({name: rows[name] for name in ("id", "space", "tile")} | kept)
+    rna = weight * affinity(np.where(by_rna, own, other), *scales[:2])
+    prot = (1 - weight) * affinity(np.where(by_rna, other, own), *scales[2:])
+    ceilings = np.zeros(rows.num_rows)
+    ceilings[counts > 0] = np.where(by_rna, rna, prot)[np.cumsum(counts)[counts > 0] - 1]
+    best, n_best = np.lexsort((neighbors, -(rna + prot), cell))[place_in_run(cell) < k], np.minimum(counts, k)
+    kept = {"neighbors": to_lists(neighbors[best], n_best), "similarities": to_lists((rna + prot)[best], n_best)}
+    labels = {name: rows[name] for name in ("id", "space", "tile", "carried")}
+    return pa.record_batch(labels | kept | {"n_read": counts, "ceiling": ceilings})
 
 
-def _profiles(views: DataFrame, k: int, exact: bool) -> DataFrame:
+def _profiles(views: DataFrame, narrow: DataFrame) -> DataFrame:
     """Per cell, ``rna_weight`` and a struct per modality.
 
     The struct has the affinity's ``nearest`` distance and ``bandwidth``, and by how much the mean of this
     modality's neighbours misses the cell in this modality and in the other.
     """
-    near = nearest_neighbors(views.drop("companion"), k, exact=exact).selectExpr(
-        "space", "id", "tile", "sort_array(neighbors) AS near", "get(distances, 0) AS nearest"
-    )
+    near = narrow.selectExpr("space", "id", "tile", "sort_array(neighbors) AS near", "get(distances, 0) AS nearest")
     kind = F.array(F.xxhash64("vector"), F.xxhash64("near"))
     cells = materialize(near.join(views, ["space", "id"]).withColumn("kind", kind))
     profile = F.struct(

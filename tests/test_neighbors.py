@@ -3,6 +3,7 @@ import pytest
 
 from cytolake.operators import dual_tree, neighbors, tiling, wnn
 from cytolake.operators.graph import connectivities
+from cytolake.runtime import materialize
 from tests import brute_force
 from tests.made_up import as_points, blobs
 
@@ -160,6 +161,29 @@ def test_weighted_neighbors_equal_brute_force(spark, rna, prot):
         np.testing.assert_allclose(claimed, sorted(known.values(), reverse=True)[:14], atol=1e-6)
 
 
+def test_few_of_the_long_lists_are_read(spark, monkeypatch):
+    shortlists, read = wnn._shortlists, []
+
+    def counting(found, k):
+        read.append(materialize(shortlists(found, k)))
+        return read[-1]
+
+    monkeypatch.setattr(wnn, "_shortlists", counting)
+    rna, prot = np.hsplit(blobs(800, 14, 4), [8])
+    (similarities,) = lists(wnn.joint_neighbors(as_points(spark, rna=rna, prot=prot), 14).neighbors, "similarities")
+    candidates = brute_force.weighted_neighbors(rna, prot, 14, 200)[1]
+    np.testing.assert_allclose(similarities, [sorted(own.values(), reverse=True)[:14] for own in candidates], atol=1e-6)
+    assert sum(row.n_read for rows in read for row in rows.collect()) < 100 * len(rna)
+
+
+def test_a_horizon_shortens_a_list_but_hides_nobody(spark):
+    points = as_points(spark, vector=CLOUDS["blobs"]).selectExpr("*", "array(-1, 2, 99)[id % 3] AS horizon")
+    found = [row.neighbors for row in neighbors.nearest_neighbors(points, 14).sort("id").collect()]
+    ids, distances = brute_force.nearest(CLOUDS["blobs"], 14)
+    within = distances <= np.resize([-1, 2, 99], (len(ids), 1))
+    assert found == [own[kept].tolist() for own, kept in zip(ids, within)] and 0.35 < within.mean() < 0.65
+
+
 def test_guests_dealt_to_many_lanes_give_the_same_weights(spark, monkeypatch):
     monkeypatch.setattr(wnn, "MAX_GUESTS", 25)
     rna, prot = with_crowd(blobs(600, 8, 4)), blobs(600, 5, 4, seed=1)
