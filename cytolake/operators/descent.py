@@ -6,6 +6,7 @@ A neighbour's neighbour is likely a neighbour. Each round joins the lists around
    lists, its guests are the points for which its region is the runner-up.
 2. The task introduces the neighbours of its points to each other until that finds next to nothing.
 3. What all tiles have found for a point is merged into its list.
+4. The lists of a sample are checked against all points. Rounds go on until these hold enough true neighbours.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import functools
 import itertools
 import logging
+import math
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 
 from cytolake.functions.arrays import lengths, to_matrix
 from cytolake.operators.local_joins import NeighborLists
-from cytolake.operators.neighbors import prepare_search
+from cytolake.operators.neighbors import SLACK, nearest_neighbors, prepare_search
+from cytolake.operators.partial_sums import sum_over_partitions
 from cytolake.operators.tiling import Tiling
 from cytolake.runtime import local_table, materialize, result_of, spread
 
@@ -31,49 +35,96 @@ log = logging.getLogger(__name__)
 
 # A tile takes in so many guests at a time, however many list its points.
 MAX_GUESTS = 60_000
+# A tile's work is not quadratic, so tiles are large, which gives them fewer guests.
+MIN_REGION_SIZE = 2000
+AUDITED_POINTS = 256
+# Once a round replaces less than this share of the neighbours, the lists grow by half, up to so many times ``k``.
+STALLED_SHARE = 0.05
+MAX_WIDTH_FACTOR = 4
 
 ARCS_TYPE = "array<struct<distance: double, id: bigint, tile: int, born: int>>"
 FINDINGS = ["space", "id", "tile", "vector", "arcs", "n_compared"]
+RESULT = ["space", "id", "tile", "neighbors", "distances", "n_compared"]
+
+
+class _Round(NamedTuple):
+    """A round joins the arcs that the last one found or, if the lists have just been widened, all."""
+
+    number: int
+    width: int
+    joins_all: bool
+    seed: int
 
 
 def approximate_neighbors(
-    points: DataFrame, k: int | Mapping[int, int], *, spare: int = 4, tolerance: float = 0.02, seed: int = 0
+    points: DataFrame, k: int | Mapping[int, int], *, min_recall: float = 0.96, spare: int = 2, seed: int = 0
 ) -> DataFrame:
     """Nearly all of the ``k`` nearest other points of every ``(id, vector)`` row, with their true distances.
 
-    Lists hold ``spare`` more neighbours while they improve; data without structure in many dimensions needs more.
-    Rounds go on until one replaces less than the share ``tolerance`` of the neighbours. A column ``space`` keeps
-    searches apart, as in ``nearest_neighbors``. ``points`` is read several times.
+    On a sample, at least the share ``min_recall`` of the neighbours are true ones. Lists hold ``spare`` more while they
+    improve, and are widened if they stall. Data so formless that this fails too gets the exact search. A column
+    ``space`` keeps searches apart, as in ``nearest_neighbors``. ``points`` is read several times.
 
     There is one row per point: ``space``, ``id``, its ``tile``, the parallel arrays ``neighbors`` and ``distances``,
-    nearest first, and ``n_compared``, its share of all distances that were measured.
+    nearest first, and ``n_compared``, its share of the distances that the descent measured.
     """
     kept = [name for name in ("space", "id", "vector") if name in points.columns]
-    return result_of(points.sparkSession, lambda: _descend(points.select(kept), k, spare, tolerance, seed))
+    return result_of(points.sparkSession, lambda: _descend(points.select(kept), k, min_recall, spare, seed))
 
 
-def _descend(points: DataFrame, k: int | Mapping[int, int], spare: int, tolerance: float, seed: int) -> DataFrame:
-    tiling, wanted, later_copies = prepare_search(points, k)
-    width = max(wanted.values(), default=1) + spare
+def _descend(points: DataFrame, k: int | Mapping[int, int], min_recall: float, spare: int, seed: int) -> DataFrame:
+    tiling, wanted, later_copies = prepare_search(points, k, MIN_REGION_SIZE)
+    largest_k = max(wanted.values(), default=1)
     ranges = [(space, wanted[space], *own.first_tile[[0, -1]].tolist()) for space, own in tiling.spaces.items()]
     spaces = F.broadcast(local_table(points.sparkSession, ranges, "space int, k int, first_tile int, end_tile int"))
 
-    seated = _first_seats(tiling, spaces, width)
-    for number in itertools.count():
-        join = functools.partial(_join_in_tile, width=width, number=number, seed=seed)
+    turn = _Round(number=0, width=largest_k + spare, joins_all=True, seed=seed)
+    seated = _first_seats(tiling, spaces, turn.width)
+    while True:
         queued = spread(seated, "host", tiling.n_tiles).sortWithinPartitions("host", F.expr("tile != host"), "id")
-        lists = materialize(_merged(queued.mapInArrow(join, seated.select(FINDINGS).schema), width))
-        n_new, n_arcs = lists.selectExpr("inline(arcs)").selectExpr(f"count_if(born = {number})", "count(*)").first()
-        log.info("Round %d of the neighbour descent replaced %d of %d neighbours", number + 1, n_new, n_arcs)
-        if tiling.n_tiles <= 1 or n_new <= tolerance * n_arcs:
+        findings = queued.mapInArrow(functools.partial(_join_in_tile, turn=turn), seated.select(FINDINGS).schema)
+        lists = materialize(_merged(findings, turn.width))
+        best = lists.join(spaces, "space").withColumn("arcs", F.slice("arcs", 1, F.col("k")))
+        found = best.withColumns({"neighbors": F.col("arcs.id"), "distances": F.col("arcs.distance")})
+        recall = _sampled_recall(found, turn)
+        log.info("Round %d of the neighbour descent leaves a sample's recall at %.3f", turn.number + 1, recall)
+        if recall >= min_recall:
             break
-        seated = _later_seats(lists)
+        (replaced,) = lists.selectExpr("inline(arcs)").selectExpr(f"avg(int(born = {turn.number}))").first()
+        stalled = replaced < STALLED_SHARE
+        turn = _Round(turn.number + 1, math.ceil(1.5 * turn.width) if stalled else turn.width, stalled, seed)
+        if turn.width > MAX_WIDTH_FACTOR * largest_k + spare:
+            return nearest_neighbors(points, k).withColumn("n_compared", F.lit(None).cast("double")).select(RESULT)
 
-    best = lists.join(spaces, "space").withColumn("arcs", F.slice("arcs", 1, F.col("k")))
-    found = best.selectExpr("space", "id", "tile", "arcs.id AS neighbors", "arcs.distance AS distances", "n_compared")
     if later_copies is None:
-        return found
-    return found.union(later_copies.withColumn("n_compared", F.lit(0.0)).select(found.columns))
+        return found.select(RESULT)
+    return found.select(RESULT).union(later_copies.withColumn("n_compared", F.lit(0.0)).select(RESULT))
+
+
+def _sampled_recall(found: DataFrame, turn: _Round) -> float:
+    """The share of some points' neighbours than which fewer than ``k`` points are nearer, by one scan of all."""
+    drawn = found.orderBy(F.xxhash64("id", F.lit(turn.seed), F.lit(turn.number))).limit(AUDITED_POINTS)
+    probes = drawn.select("space", "id", "k", "vector", "distances").toArrow().to_pylist()
+
+    def count_nearer(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        n_nearer = np.zeros((len(probes), turn.width))
+        for rows in batches:
+            spaces = {space: rows.filter(np.asarray(rows["space"]) == space) for space in np.unique(rows["space"])}
+            spaces = {space: (np.asarray(own["id"]), to_matrix(own["vector"])) for space, own in spaces.items()}
+            for counts, probe in zip(n_nearer, probes):
+                if probe["space"] in spaces and probe["distances"]:
+                    ids, vectors = spaces[probe["space"]]
+                    limits = np.square(probe["distances"]) * (1 - SLACK)
+                    gaps = vectors - probe["vector"]
+                    squared = np.einsum("ij,ij->i", gaps, gaps)
+                    near = squared[(squared < limits[-1]) & (ids != probe["id"])]
+                    counts[: len(limits)] += np.searchsorted(np.sort(near), limits)
+        return n_nearer
+
+    n_nearer = sum_over_partitions(found.select("space", "id", "vector"), count_nearer, len(probes) * turn.width)
+    listed = zip(probes, n_nearer.reshape(len(probes), turn.width))
+    is_true = [count < probe["k"] for probe, counts in listed for count in counts[: len(probe["distances"])]]
+    return float(np.mean(is_true)) if is_true else 1.0
 
 
 def _first_seats(tiling: Tiling, spaces: DataFrame, width: int) -> DataFrame:
@@ -107,14 +158,14 @@ def _merged(findings: DataFrame, width: int) -> DataFrame:
     return pooled.withColumn("arcs", F.expr(best)).drop("pooled")
 
 
-def _join_in_tile(batches: Iterator[pa.RecordBatch], width: int, number: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _join_in_tile(batches: Iterator[pa.RecordBatch], turn: _Round) -> Iterator[pa.RecordBatch]:
     """Work through rows that are sorted by host, with a host's own points first. Those are passed on as they are."""
     for host, pieces in itertools.groupby(_by_host(batches), lambda rows: rows["host"][0].as_py()):
-        for turn, (own, guests) in enumerate(_parties(pieces, host)):
-            if turn == 0:
+        for party, (own, guests) in enumerate(_parties(pieces, host)):
+            if party == 0:
                 yield from own.select(FINDINGS).to_batches()
             if own:
-                yield _findings(own, guests, width, number, np.random.default_rng([seed, host, turn]))
+                yield _findings(own, guests, turn, np.random.default_rng([turn.seed, host, party]))
 
 
 def _by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +188,12 @@ def _parties(pieces: Iterator[pa.RecordBatch], host: int) -> Iterator[tuple[pa.T
     yield pa.Table.from_batches(own), pa.Table.from_batches(guests)
 
 
-def _findings(own: pa.Table, guests: pa.Table, width: int, number: int, rng: np.random.Generator) -> pa.RecordBatch:
+def _findings(own: pa.Table, guests: pa.Table, turn: _Round, rng: np.random.Generator) -> pa.RecordBatch:
     """The arcs that joins around a tile's points find, for these and for the guests."""
     guests = guests.sort_by([("learns", "descending")])
     rows = pa.concat_tables([own, guests.take(np.unique(guests["id"], return_index=True)[1])])
     ids, tiles, arcs = np.asarray(rows["id"]), np.asarray(rows["tile"]), pc.list_flatten(rows["arcs"])
-    filled = np.arange(width) < lengths(rows["arcs"])[:, None]
+    filled = np.arange(turn.width) < lengths(rows["arcs"])[:, None]
 
     def padded(field: str, blank: float) -> np.ndarray:
         values = np.full(filled.shape, blank)
@@ -150,16 +201,17 @@ def _findings(own: pa.Table, guests: pa.Table, width: int, number: int, rng: np.
         return values
 
     # The first round has joined what it found within a tile.
-    fresh = filled & (padded("born", 0) == number - 1) & ((number > 1) | (padded("tile", 0) != tiles[:, None]))
+    is_new = (padded("born", 0) == turn.number - 1) & ((turn.number > 1) | (padded("tile", 0) != tiles[:, None]))
+    fresh = filled & (is_new | turn.joins_all)
     lists = NeighborLists(ids, to_matrix(rows["vector"]), padded("id", 0), padded("distance", np.inf), fresh)
-    if number == 0:
+    if turn.number == 0:
         lists.seed(rng)
     lists.descend(own.num_rows)
 
     found = lists.found & np.asarray(rows["learns"])[:, None]
     told = np.flatnonzero(found.any(axis=1) | (np.arange(len(ids)) < own.num_rows))
     fields = [lists.distances[found], lists.neighbors[found], tiles[lists.slots[found]]]
-    news = pa.StructArray.from_arrays([*fields, np.full(found.sum(), number, np.int32)], fields=arcs.type.fields)
+    news = pa.StructArray.from_arrays([*fields, np.full(found.sum(), turn.number, np.int32)], fields=arcs.type.fields)
     offsets = np.append(0, np.cumsum(found.sum(axis=1)[told])).astype(np.int32)
     schema = own.select(FINDINGS).schema
     columns = [np.asarray(rows["space"])[told], ids[told], tiles[told], [[]] * len(told)]

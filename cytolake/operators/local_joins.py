@@ -9,10 +9,10 @@ import numpy as np
 from cytolake.functions.arrays import distance_order, paired_distances, place_in_run
 from cytolake.operators.dual_tree import tree_order
 
-SEED_TREES = 4
-ROWS_PER_JOIN = 1024
+SEED_TREES = 8
+CANDIDATES_PER_JOIN = 500_000
 # A task stops joining once fewer than this share of its arcs are new.
-SETTLED_SHARE = 0.002
+SETTLED_SHARE = 0.1
 
 
 class NeighborLists:
@@ -22,7 +22,9 @@ class NeighborLists:
     distance. ``fresh`` arcs have not been joined yet, and ``found`` ones were not known when the task began.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, fresh):
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, fresh: np.ndarray
+    ):
         self.ids, self.vectors, self.neighbors, self.distances, self.fresh = ids, vectors, neighbors, distances, fresh
         by_id = np.argsort(ids)
         slots = by_id.take(np.searchsorted(ids[by_id], neighbors), mode="clip")
@@ -98,7 +100,7 @@ def _unmet_pairs(around: np.ndarray, fresh: np.ndarray, n_pivots: int) -> Iterat
     """The pairs that have a pivot in common, by a fresh arc on either side, and are not yet adjacent."""
     pivots = np.where(around < n_pivots, around, -1)
     active = np.flatnonzero((fresh | fresh.any(axis=1)[pivots]).any(axis=1))
-    for rows in np.split(active, range(ROWS_PER_JOIN, len(active), ROWS_PER_JOIN)):
+    for rows in np.array_split(active, len(active) * around.shape[1] ** 2 // CANDIDATES_PER_JOIN + 1):
         beyond = around[pivots[rows]]
         wanted = (fresh[rows, :, None] | fresh[pivots[rows]]) & (beyond != rows[:, None, None])
         # Where the pivot knows both, the pair is left to its first point.

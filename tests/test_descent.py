@@ -32,7 +32,8 @@ CROWDED = np.vstack([blobs(800, 8, 4), np.full((400, 8), 0.5), np.full((3, 8), 1
     ],
     ids=["no structure", "copies and outliers", "fewer than k", "one point"],
 )
-def test_nearly_all_neighbors_are_found(spark, vectors, least):
+def test_nearly_all_neighbors_are_found(spark, monkeypatch, vectors, least):
+    monkeypatch.setattr(descent, "MIN_REGION_SIZE", 0)
     assert recall(descent.approximate_neighbors(as_points(spark, vector=vectors), 14), vectors, 14) >= least
 
 
@@ -41,13 +42,22 @@ def test_a_deep_tree_of_tiles_and_small_parties_of_guests(spark, monkeypatch):
     monkeypatch.setattr(tiling, "FAN_OUT", 3)
     monkeypatch.setattr(descent, "MAX_GUESTS", 100)
     vectors = blobs(900, 20, 6)
-    assert recall(descent.approximate_neighbors(as_points(spark, vector=vectors), 14), vectors, 14) >= 0.98
+    found = descent.approximate_neighbors(as_points(spark, vector=vectors), 14, min_recall=0.995)
+    assert recall(found, vectors, 14) >= 0.98 and found.first().n_compared > 0
+
+
+def test_formless_data_gets_wider_lists_and_at_last_the_exact_search(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(1400, 64))
+    widened = descent.approximate_neighbors(as_points(spark, vector=vectors), 14)
+    assert recall(widened, vectors, 14) >= 0.95 and widened.first().n_compared > 0
+    monkeypatch.setattr(descent, "MAX_WIDTH_FACTOR", 1)
+    assert recall(descent.approximate_neighbors(as_points(spark, vector=vectors), 14), vectors, 14) == 1
 
 
 def test_spaces_are_searched_apart_and_no_points_give_no_rows(spark):
     vectors = blobs(600, 5, 3)
     points = as_points(spark, vector=vectors).selectExpr("*", "id % 2 AS space")
-    found = descent.approximate_neighbors(points, {0: 3, 1: 8})
+    found = descent.approximate_neighbors(points, {0: 3, 1: 8}, min_recall=0.99)
     assert all(recall(found.where(f"space = {space}"), vectors[space::2], k) >= 0.98 for space, k in enumerate([3, 8]))
     assert descent.approximate_neighbors(points.limit(0), 3).count() == 0
 
