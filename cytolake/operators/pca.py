@@ -24,6 +24,7 @@ from cytolake.runtime import collect_bounded, materialize
 # The widest covariance matrix that is formed in full (128 MiB); wider ones are only multiplied with.
 MAX_EXACT_GENES = 4096
 MAX_GENES = 500_000
+MAX_LOADINGS = 20_000_000
 MIN_VARIANCE = 1e-9
 OVERSAMPLING = 20
 # The iteration holds so many blocks of directions at most, and then restarts from the best.
@@ -95,6 +96,24 @@ class Components:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    def scaling_table(self, spark: SparkSession) -> DataFrame:
+        """Per gene: its mean and deviation, and the ``centre`` that remains after standardising and clipping."""
+        columns = {"gene": self.scaling.genes, "gene_mean": self.scaling.mean, "gene_sd": self.scaling.sd}
+        return spark.createDataFrame(pa.table(columns | {"centre": self.centre}))
+
+    @staticmethod
+    def restore(table: DataFrame, scaling_table: DataFrame, layer: str) -> Components:
+        """The components that these two tables were made from, to project further cells."""
+        genes = collect_bounded(scaling_table, MAX_GENES, "genes to reduce").sort_by("gene")
+        mean, sd, centre = (np.array(genes[name], float) for name in ("gene_mean", "gene_sd", "centre"))
+        rows = collect_bounded(table, min(len(genes) ** 2, MAX_LOADINGS), "loadings")
+        rows = rows.sort_by([("gene", "ascending"), ("component", "ascending")])
+        n_components = len(rows) // max(len(genes), 1)
+        loadings = np.array(rows["loading"], float).reshape(len(genes), n_components)
+        variances = np.array(rows["explained_variance"][:n_components], float)
+        total = variances[0] / rows["variance_ratio"][0].as_py() if n_components else 0.0
+        return Components(Scaling(layer, genes["gene"].combine_chunks(), mean, sd), centre, loadings, variances, total)
+
 
 def leading_eigenpairs(covariance: np.ndarray, n_components: int) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenvalues that are not numerical noise, and their eigenvectors as columns."""

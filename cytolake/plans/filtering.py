@@ -12,7 +12,7 @@ from cytolake.operators import qc
 from cytolake.operators.doublets import score_doublets, with_doublet_report
 from cytolake.operators.matrix import filter_genes, genes_of
 from cytolake.operators.normalize import log_normalize
-from cytolake.runtime import concurrently, materialize
+from cytolake.runtime import concurrently, lookup, materialize
 from cytolake.sources.csv_exports import doublet_qc_table
 from cytolake.sources.dataset import DatasetWriter
 
@@ -43,14 +43,15 @@ def filter_and_normalize(
     """Write the surviving ``cells``, their ``rna/matrix`` and ``rna/features``, and the ``qc/`` reports.
 
     Metrics see all genes, bounds see all validly tagged cells, the gene filter sees the cells that passed,
-    doublet detection sees raw counts, and normalisation sees only what is left.
+    doublet detection sees raw counts, and normalisation sees only what is left. A ``matrix`` in the dataset's
+    buckets is never shuffled on the way: each selection of cells is stored, and comes to it.
     """
     screening = screen(cells, matrix, config.qc)
     cells = qc.passed(screening.cells).drop("qc_status")
     counts = matrix.select("cell_id", "genes", "counts")
 
     def filtered() -> DataFrame:
-        kept = materialize(counts.join(cells.select("cell_id", "source_file"), "cell_id"))
+        kept = counts.join(lookup(cells.select("cell_id", "source_file")), "cell_id")
         return filter_genes(kept, config.qc.min_cells)
 
     kept, genes, _ = concurrently(
@@ -66,7 +67,7 @@ def filter_and_normalize(
 
     def store_matrix() -> None:
         normalized = log_normalize(kept)
-        stored = dataset.put("rna/matrix", normalized if config.store_raw_counts else normalized.drop("counts"))
+        stored = dataset.put_matrix("rna/matrix", normalized if config.store_raw_counts else normalized.drop("counts"))
         dataset.put("rna/features", genes.join(genes_of(stored), "gene"))
 
     concurrently(
@@ -90,7 +91,7 @@ def _detect_doublets(
     cells: DataFrame, matrix: DataFrame, genes: DataFrame, config: DoubletConfig, dataset: DatasetWriter
 ) -> tuple[DataFrame, DataFrame]:
     """Call doublets, and keep the QC export and a snapshot with the doublets still in."""
-    matrix = dataset.put(f"{SNAPSHOT}/rna/matrix", matrix)
+    matrix = dataset.put_matrix(f"{SNAPSHOT}/rna/matrix", matrix)
     calls, _ = concurrently(
         dataset.spark,
         lambda: materialize(score_doublets(matrix, config).withColumnRenamed("threshold", "doublet_threshold")),

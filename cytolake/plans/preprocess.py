@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.config import EmbeddingConfig, PreprocessConfig
 from cytolake.operators.communities import cluster_columns, find_communities, sweep
+from cytolake.operators.descent import approximate_neighbors
 from cytolake.operators.graph import BlockGraph, connectivities, neighbor_graph
 from cytolake.operators.layout import umap_layout
 from cytolake.operators.markers import CLUSTERING_PREFIXES
@@ -19,7 +20,7 @@ from cytolake.operators.normalize import scale_proteins
 from cytolake.operators.pca import Components, Scaling, fit_components, fit_variable_genes, project
 from cytolake.operators.wnn import joint_neighbors
 from cytolake.plans.filtering import filter_and_normalize
-from cytolake.runtime import concurrently, materialize, scratch_scope
+from cytolake.runtime import concurrently, scratch_scope
 from cytolake.sources.dataset import MODALITIES, Dataset, DatasetWriter
 
 log = logging.getLogger(__name__)
@@ -35,15 +36,16 @@ def preprocess(spark: SparkSession, source: str, output: str, config: Preprocess
     counts for the cells that stay.
     """
     merged = Dataset.open(spark, source)
-    with scratch_scope(spark), DatasetWriter(spark, output) as dataset:
+    _require_rna(merged)
+    with scratch_scope(spark), DatasetWriter(spark, output, n_buckets=merged.n_buckets) as dataset:
         dataset.notes["preprocessing"] = dataclasses.asdict(config)
-        filter_and_normalize(merged["cells"], rna_matrix(merged), config, dataset)
+        filter_and_normalize(merged["cells"], merged.bucketed("rna/matrix"), config, dataset)
         if dataset.notes["n_cells"] == 0:
             log.warning("No cell of %s passed quality control; see the table qc/cells", source)
 
         cells = dataset["cells"]
         for modality in (name for name in merged.modalities if name not in MODALITIES):
-            dataset.put(f"{modality}/matrix", merged[f"{modality}/matrix"].join(cells, "cell_id", "left_semi"))
+            dataset.put_matrix(f"{modality}/matrix", merged[f"{modality}/matrix"].join(cells, "cell_id", "left_semi"))
             dataset.put(f"{modality}/features", measured_genes(merged, modality))
         cells = cells.drop(*[name for name in cells.columns if name.startswith(CLUSTERING_PREFIXES)])
         if "prot" in merged.modalities:
@@ -71,9 +73,13 @@ def preprocess(spark: SparkSession, source: str, output: str, config: Preprocess
     return dataset
 
 
-def rna_matrix(dataset: Dataset) -> DataFrame:
+def _require_rna(dataset: Dataset) -> None:
     if "rna" not in dataset.modalities:
         raise ValueError(f"The dataset at {dataset.path} has no RNA modality")
+
+
+def rna_matrix(dataset: Dataset) -> DataFrame:
+    _require_rna(dataset)
     return dataset["rna/matrix"]
 
 
@@ -108,8 +114,8 @@ def _reduce_rna(merged: Dataset, dataset: DatasetWriter, config: EmbeddingConfig
 def _reduce_proteins(merged: Dataset, dataset: DatasetWriter, config: EmbeddingConfig) -> None:
     panel = measured_genes(merged, "prot", listed_only=True)
     proteins = gene_list(panel)
-    counts = materialize(merged["prot/matrix"].join(dataset["cells"].select("cell_id"), "cell_id", "left_semi"))
-    matrix = dataset.put("prot/matrix", scale_proteins(counts, proteins))
+    counts = merged.bucketed("prot/matrix").join(dataset["cells"].select("cell_id"), "cell_id", "left_semi")
+    matrix = dataset.put_matrix("prot/matrix", scale_proteins(counts, proteins))
     components = fit_components(matrix, Scaling.already_scaled(proteins, "scaled"), config.n_pcs_prot)
     _store_reduction(dataset, "prot", components, panel)
 
@@ -120,14 +126,15 @@ def _store_reduction(dataset: DatasetWriter, modality: str, components: Componen
         dataset.spark,
         lambda: dataset.put(f"{modality}/scores", scores),
         lambda: dataset.put(f"{modality}/loadings", components.table(dataset.spark)),
+        lambda: dataset.put(f"{modality}/scaling", components.scaling_table(dataset.spark)),
         lambda: dataset.put(f"{modality}/features", features),
     )
 
 
 def _search(dataset: DatasetWriter, modality: str, config: EmbeddingConfig) -> None:
     points = dataset[f"{modality}/scores"].withColumnRenamed("cell_id", "id")
-    found = nearest_neighbors(points, config.n_neighbors - 1, exact=config.exact_neighbors)
-    _store_graph(dataset, modality, found, config)
+    search = nearest_neighbors if config.exact_neighbors else approximate_neighbors
+    _store_graph(dataset, modality, search(points, config.n_neighbors - 1).drop("n_compared"), config)
 
 
 def _store_graph(dataset: DatasetWriter, name: str, neighbors: DataFrame, config: EmbeddingConfig) -> None:

@@ -12,6 +12,7 @@ from cytolake.operators.merge import cells_with_rows
 from cytolake.operators.normalize import log_normalize, scale_proteins
 from cytolake.operators.pca import Components, Scaling, fit_components, fit_variable_genes, project
 from cytolake.runtime import materialize
+from cytolake.sources.bucketing import bucket_count, materialize_bucketed
 from cytolake.sources.models import read_models
 from cytolake.sources.tables import StudyTables
 
@@ -23,6 +24,15 @@ def rna_matrix(tables: StudyTables, *cell_columns: str) -> DataFrame:
     return build_matrix(tables.counts("rna"), tables["cells"].select("cell_id", *cell_columns))
 
 
+def n_buckets(tables: StudyTables) -> int:
+    return bucket_count(tables.spark, tables["cells"].count())
+
+
+def bucketed_rna_matrix(tables: StudyTables, *cell_columns: str) -> DataFrame:
+    """The same, computed once into the layout in which joins with cell tables leave it where it is."""
+    return materialize_bucketed(rna_matrix(tables, *cell_columns), n_buckets(tables))
+
+
 def stored_metrics(tables: StudyTables, *cell_columns: str) -> DataFrame:
     """All cells' QC metrics, computed once."""
     return materialize(qc.cell_metrics(rna_matrix(tables, "source_file", *cell_columns)))
@@ -35,7 +45,7 @@ def well_covered(stored_matrix: DataFrame) -> DataFrame:
 
 def filtered_expression(tables: StudyTables) -> DataFrame:
     """The well-covered cells and genes, log-normalised."""
-    return log_normalize(well_covered(materialize(rna_matrix(tables))))
+    return log_normalize(well_covered(bucketed_rna_matrix(tables)))
 
 
 def rna_components(expression: DataFrame) -> Components:

@@ -9,7 +9,7 @@ from cytolake.operators import markers
 from cytolake.operators.celltypes import LABEL_SUFFIX, predict, with_annotation_columns
 from cytolake.operators.matrix import genes_of
 from cytolake.operators.normalize import log_normalize
-from cytolake.queries.common import NORMALIZED_SQL, PREDICTIONS_SQL, measured_models, rna_matrix
+from cytolake.queries.common import NORMALIZED_SQL, PREDICTIONS_SQL, bucketed_rna_matrix, measured_models
 from cytolake.runtime import materialize
 from cytolake.sources.tables import StudyTables
 
@@ -57,7 +57,7 @@ members AS (
 
 def _compare_curated_types(spark: SparkSession, tables_dir: str, *, ranks: bool) -> DataFrame:
     tables = StudyTables(spark, tables_dir)
-    matrix = log_normalize(materialize(rna_matrix(tables)))
+    matrix = log_normalize(bucketed_rna_matrix(tables))
     labels = tables["cell_labels"].join(tables["cells"], "cell_id", "left_semi")
     return markers.compare_clusters(matrix, genes_of(matrix), labels, ["cell_type"], ranks=ranks)
 
@@ -88,7 +88,7 @@ SELECT cluster, gene, mean_in, mean_out, pct_in_cluster, pct_out_cluster, avg_lo
 def markers_of_predicted_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best markers of each predicted type; all models share one ranking of the matrix."""
     tables = StudyTables(spark, tables_dir)
-    matrix, models = log_normalize(materialize(rna_matrix(tables))), measured_models(tables)
+    matrix, models = log_normalize(bucketed_rna_matrix(tables)), measured_models(tables)
     labels = predict(matrix, models).drop("conf_score")
     cells = materialize(with_annotation_columns(tables["cells"].select("cell_id"), labels, models.names))
     best = markers.top_markers(markers.compare_clusters(matrix, genes_of(matrix), cells, cells.columns[1:]), 20)

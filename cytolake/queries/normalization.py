@@ -13,6 +13,7 @@ from cytolake.queries.common import (
     EMBEDDING,
     NORMALIZED_SQL,
     WELL_COVERED_SQL,
+    bucketed_rna_matrix,
     filtered_expression,
     protein_matrix,
     rna_matrix,
@@ -49,7 +50,7 @@ def preprocess_layers(spark: SparkSession, tables_dir: str, output: str | None =
     tables = StudyTables(spark, tables_dir)
     config = PreprocessConfig(doublets=DoubletConfig(enabled=False))
     with DatasetWriter(spark, output or scratch_path(spark, "filtered")) as dataset:
-        filter_and_normalize(tables["cells"], materialize(rna_matrix(tables)), config, dataset)
+        filter_and_normalize(tables["cells"], bucketed_rna_matrix(tables), config, dataset)
     return entries(dataset["rna/matrix"], "counts", "norm_data")
 
 

@@ -15,6 +15,7 @@ from cytolake.queries.common import (
     QC,
     VALID_SAMPLE_SQL,
     WELL_COVERED_SQL,
+    bucketed_rna_matrix,
     rna_matrix,
     stored_metrics,
     well_covered,
@@ -255,5 +256,5 @@ FROM staged GROUP BY ALL
 
 def doublet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doublet scores and calls of the well-covered cells, each file judged on its own."""
-    matrix = well_covered(materialize(rna_matrix(StudyTables(spark, tables_dir), "source_file")))
+    matrix = well_covered(bucketed_rna_matrix(StudyTables(spark, tables_dir), "source_file"))
     return score_doublets(matrix, DoubletConfig())

@@ -15,6 +15,7 @@ from cytolake.operators.pca import project
 from cytolake.queries.common import (
     METRICS_SQL,
     PREDICTIONS_SQL,
+    bucketed_rna_matrix,
     measured_models,
     reduced_proteins,
     rna_matrix,
@@ -22,7 +23,7 @@ from cytolake.queries.common import (
     stored_metrics,
     well_covered,
 )
-from cytolake.runtime import lookup, materialize
+from cytolake.runtime import lookup
 from cytolake.sources.dataset import MODALITIES
 from cytolake.sources.tables import StudyTables
 
@@ -130,7 +131,7 @@ def _sampled_plane(scores: DataFrame) -> DataFrame:
 def embedding_points_annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampled cells on the first two RNA components, with metrics, curated type and predicted type."""
     tables = StudyTables(spark, tables_dir)
-    matrix, models = materialize(rna_matrix(tables)), measured_models(tables)
+    matrix, models = bucketed_rna_matrix(tables), measured_models(tables)
     drawn = matrix.join(lookup(_sampled_plane(rna_scores(log_normalize(well_covered(matrix))))), "cell_id")
     labels = predict(log_normalize(drawn), models.select(models.names[:1])).select("cell_id", "predicted_labels")
     points = qc.cell_metrics(drawn).join(labels, "cell_id", "left").join(tables["cell_labels"], "cell_id", "left")
@@ -141,7 +142,7 @@ def embedding_points_annotated(spark: SparkSession, tables_dir: str) -> DataFram
 def gene_expression_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each marker-panel gene's expression at the sampled points of the first two RNA components."""
     tables = StudyTables(spark, tables_dir)
-    matrix = materialize(rna_matrix(tables))
+    matrix = bucketed_rna_matrix(tables)
     points = _sampled_plane(rna_scores(log_normalize(well_covered(matrix))))
     panel = gene_list(tables.features("rna").dropna(subset="panel_no"))
     return reports.expression_points(points, log_normalize(matrix), "norm_data", panel)

@@ -8,6 +8,8 @@ SQL_DEFAULTS = {
     # Count rows compress to about two bytes each, so a split holds far more work than its size suggests.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Joins need not sort a bucket that is stored in order.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Writing a few folders side by side saves sorting all rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "48",
     # Per-cell streaming state never expires, so it belongs on disk rather than on the heap.

@@ -3,6 +3,8 @@
 Every write goes to a new version folder and ends by replacing ``manifest.json``, which lists the folders
 of each table. A stopped write is therefore never seen, a rerun replaces the result in one step, and
 tables or input files that did not change are shared rather than copied. Earlier versions are kept.
+
+A dataset's matrices are bucketed alike by cell, so no join with a cell table ever moves them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import hashlib
 import json
 import posixpath
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -21,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cytolake.sources.bucketing import bucket_count, materialize_bucketed, read_bucketed, write_bucketed
 from cytolake.sources.csv_exports import read_csv, write_csv
 from cytolake.sources.files import DraftFolder, Files, literal_path
 
 MANIFEST = "manifest.json"
-# Names the version that was last begun and the one before it. While that one is current, it is unfinished.
+# Names the version that was last begun, the one before it and its writer. It is unfinished while that one is current.
 BEGUN = "_begun"
 MODALITIES = ("rna", "prot")
 # An upserted table is rewritten in one piece once reading it would merge this many changes.
@@ -37,6 +41,10 @@ def _file_key(source_file: str) -> str:
     return hashlib.md5(source_file.encode("utf-8"), usedforsecurity=False).hexdigest()
 
 
+class WriterSuperseded(RuntimeError):
+    """Another writer has begun on the same dataset, and only that one may go on."""
+
+
 class Dataset:
     """The tables of a stored dataset by name, such as ``cells``, ``rna/matrix`` and ``rna/features``."""
 
@@ -67,6 +75,17 @@ class Dataset:
         stored = [name.partition("/")[0] for name in self.names if name.partition("/")[2] == "matrix"]
         return [modality for modality in dict.fromkeys([*MODALITIES, *stored]) if modality in stored]
 
+    @property
+    def n_buckets(self) -> int:
+        """The number of buckets of the matrices, or the number that would suit them."""
+        stored = [table["buckets"] for table in list(self._tables.values()) if "buckets" in table]
+        return stored[0] if stored else bucket_count(self.spark, self.notes.get("n_cells", 0))
+
+    def bucketed(self, name: str) -> DataFrame:
+        """A matrix that will be joined repeatedly. One that is stored by file is bucketed now, as an intermediate."""
+        rows = self[name]
+        return rows if "buckets" in self._tables[name] else materialize_bucketed(rows, self.n_buckets)
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -88,6 +107,10 @@ class Dataset:
         """Read only some input files' rows of a table that is stored by file."""
         return self._scan(name, self.folders(name, source_files))
 
+    def of_shelf(self, name: str, shelf: int) -> DataFrame:
+        """Read only one folder of a table that was written by ``put_shelved``."""
+        return self._scan(name, [folder for folder in self.folders(name) if folder.endswith(f"/shelf={shelf}")])
+
     def csv(self, name: str, declared: dict[str, str]) -> DataFrame:
         """Read a CSV export; ``declared`` gives the types of the columns it may have."""
         (folder,) = self.folders(name)
@@ -115,6 +138,8 @@ class Dataset:
         return StructType.fromJson(self._tables[name]["schema"])
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        if "buckets" in self._tables[name] and len(folders) == 1:
+            return read_bucketed(self.spark, folders[0], self._schema(name), self._tables[name]["buckets"])
         return self.spark.read.schema(self._schema(name)).parquet(*map(literal_path, folders))
 
 
@@ -124,11 +149,15 @@ class DatasetWriter(Dataset):
     With ``amend`` the version starts from the current tables and notes, otherwise from nothing.
 
     After an error the writer removes the folder that it made. A killed writer cannot, so the next one takes its
-    unfinished version up again and writes over its tables. Published versions are never touched.
+    unfinished version up again and writes over its tables. Should the earlier writer still be alive, it is refused
+    from its next table on, and can publish nothing. Published versions are never touched.
+
+    Matrices that derive from a bucketed one are written without a shuffle if ``n_buckets`` is that one's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, amend: bool = False):
+    def __init__(self, spark: SparkSession, path: str, *, amend: bool = False, n_buckets: int | None = None):
         super().__init__(spark, path, {"version": "", "notes": {}, "tables": {}})
+        self._given_buckets, self._claim = n_buckets, ""
         self._writes: Counter[str] = Counter()
         self._draft: DraftFolder | None = None
         self._published = Dataset.open(spark, path) if Dataset.exists(spark, path) else None
@@ -138,16 +167,19 @@ class DatasetWriter(Dataset):
     def __enter__(self) -> DatasetWriter:
         files, marker = Files(self.spark), f"{self.path}/{BEGUN}"
         current = self._published.version if self._published else ""
-        begun, _, base = (files.read_text(marker) if files.exists(marker) else "").partition(" after ")
+        claim = files.read_text(marker) if files.exists(marker) else ""
+        begun, _, base = claim.partition(" by ")[0].partition(" after ")
         if base == current and re.fullmatch(r"v\d{8}T\d{6}-[0-9a-f]{8}", begun):
             self.version = begun
         else:
             self._draft = DraftFolder(self.spark, self.path, f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-")
             self.version = self._draft.name
-            files.write_text(marker, f"{self.version} after {current}")
+        self._claim = f"{self.version} after {current} by {uuid.uuid4().hex}"
+        files.write_text(marker, self._claim)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        self._check_claim()
         if error_type is None:
             manifest = {"version": self.version, "notes": self.notes, "tables": self._tables}
             Files(self.spark).write_text(f"{self.path}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
@@ -155,6 +187,10 @@ class DatasetWriter(Dataset):
             self._draft.abandon()
             Files(self.spark).write_text(f"{self.path}/{BEGUN}", "")
 
+    def _check_claim(self) -> None:
+        if Files(self.spark).read_text(f"{self.path}/{BEGUN}") != self._claim:
+            raise WriterSuperseded(f"Another writer has taken over the dataset at {self.path}")
+
     @property
     def _mode(self) -> str:
         return "error" if self._draft else "overwrite"
@@ -171,6 +207,7 @@ class DatasetWriter(Dataset):
             self._tables[name] = {**copy.deepcopy(table), "parts": parts}
 
     def _new_part(self, name: str) -> str:
+        self._check_claim()
         self._writes[name] += 1
         return f"{self.version}/{name}" + (f".{self._writes[name]}" if self._writes[name] > 1 else "")
 
@@ -183,6 +220,20 @@ class DatasetWriter(Dataset):
         self.discard(name)
         return self.append(name, rows)
 
+    def put_matrix(self, name: str, rows: DataFrame) -> DataFrame:
+        """As ``put``, bucketed and sorted by cell."""
+        part, n_buckets = self._new_part(name), self._given_buckets or self.n_buckets
+        write_bucketed(rows, self._resolve(part), n_buckets, self._mode)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part], "buckets": n_buckets}
+        return self[name]
+
+    def put_shelved(self, name: str, rows: DataFrame) -> None:
+        """Replace a table by one folder for each value of the integer column ``shelf``, which is not stored itself."""
+        part = self._new_part(name)
+        rows.write.parquet(self._resolve(part), self._mode, partitionBy="shelf")
+        parts = [f"{part}/{child}" for child in Files(self.spark).children(self._resolve(part))]
+        self._tables[name] = {"schema": rows.drop("shelf").schema.jsonValue(), "parts": parts}
+
     def put_csv(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export."""
         part = self._new_part(name)
@@ -192,6 +243,7 @@ class DatasetWriter(Dataset):
     def append(self, name: str, rows: DataFrame, *, by_file: bool = False) -> DataFrame:
         """Add rows to a table, with ``by_file`` in one folder per ``source_file``; return a scan of them."""
         table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": []})
+        table.pop("buckets", None)
         part = self._new_part(name)
         if by_file:
             # Rebalancing gathers each file's rows, but splits a large file over several tasks.

@@ -57,6 +57,15 @@ def test_nothing_of_a_failed_or_killed_write_survives_the_next(spark, tmp_path):
     assert (first["cells"].count(), Dataset.open(spark, str(tmp_path))["cells"].count()) == (3, 5)
 
 
+def test_of_two_live_writers_the_earlier_is_refused(spark, store):
+    with pytest.raises(storage.WriterSuperseded), DatasetWriter(spark, store) as earlier:
+        earlier.put("cells", spark.range(9))
+        with DatasetWriter(spark, store) as later:
+            later.put("cells", spark.range(5))
+        earlier.put("cells", spark.range(7))
+    assert Dataset.open(spark, store)["cells"].count() == 5
+
+
 def test_shared_tables_are_not_copied_and_move_with_the_run(spark, tmp_path):
     with DatasetWriter(spark, f"{tmp_path}/run/first") as first:
         first.put("matrix", spark.range(4))
