@@ -11,12 +11,16 @@ from cytolake.plans.annotate import annotate
 from cytolake.plans.compare import metadata_report, pseudobulk
 from cytolake.plans.explore import menu_points, menu_table
 from cytolake.plans.export import export_matrix_market
+from cytolake.plans.feature_store import feature_values
+from cytolake.plans.mapping import map_inputs
 from cytolake.plans.markers import DEFAULT_MARKERS, export_markers
 from cytolake.plans.merge import merge_inputs
 from cytolake.plans.preprocess import preprocess
 from cytolake.plans.publish import DEFAULT_PANEL, publish_reports
 from cytolake.plans.results import LATEST
+from cytolake.plans.run_changes import DEFAULT_CLUSTERING, compare_runs
 from cytolake.plans.study import STAGES, run_study
+from cytolake.plans.subtypes import find_subtypes
 from cytolake.session import get_session
 
 
@@ -48,6 +52,14 @@ def _parser() -> argparse.ArgumentParser:
     summing.add_argument("--model", required=True)
     comparing = stage("compare", "report cell types and depth by cell columns", "new Parquet folder")
     comparing.add_argument("--by", nargs="+", required=True, metavar="COLUMN")
+    splitting = stage("subtypes", "cluster each predicted cell type on its own", "dataset folder")
+    splitting.add_argument("--model", required=True)
+    mapping = stage("map", "place new input files in a preprocessed dataset", "dataset folder")
+    mapping.add_argument("--new", nargs="+", required=True, metavar="INPUT")
+    changes = stage("changes", "compare a results folder's run with an earlier one", "dataset folder")
+    changes.add_argument("--since", required=True, metavar="RUN", help="the earlier run's name or path")
+    changes.add_argument("--run", default=LATEST)
+    changes.add_argument("--clustering", default=DEFAULT_CLUSTERING)
 
     def view(name: str, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary)
@@ -59,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     points = view("points", "write a finished run's coloured plot points")
     points.add_argument("--by", nargs="+", default=(), metavar="CHOICE", help="by default, every choice")
     points.add_argument("-o", "--output", required=True, help="new Parquet folder")
+    feature = view("feature", "write one gene's or protein's level at a finished run's plot points")
+    feature.add_argument("name")
+    feature.add_argument("--modality", default="rna")
+    feature.add_argument("-o", "--output", required=True, help="new Parquet folder")
     report = view("report", "write a finished run's report tables")
     report.add_argument("--panel", nargs="+", default=DEFAULT_PANEL, metavar="GENE")
     return parser
@@ -88,6 +104,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             pseudobulk(spark, args.input, args.output, args.model)
         case "compare":
             metadata_report(spark, args.input, args.by).write.parquet(args.output)
+        case "subtypes":
+            find_subtypes(spark, args.input, args.output, args.model)
+        case "map":
+            map_inputs(spark, args.input, args.new, args.output)
+        case "changes":
+            compare_runs(spark, args.input, args.input, args.output, args.clustering, args.since, args.run)
+        case "feature":
+            feature_values(spark, args.results_dir, args.modality, args.name, args.run).write.parquet(args.output)
         case "options":
             print(menu_table(spark, args.results_dir, args.run).toPandas().to_string(index=False))
         case "points":

@@ -121,6 +121,17 @@ class AnnotationConfig:
         object.__setattr__(self, "models", names)
 
 
+@dataclass(frozen=True)
+class SubtypeConfig:
+    """Clustering within each cell type. Genes need ``min_cells`` of the type's cells; small types stay whole."""
+
+    embedding: EmbeddingConfig = EmbeddingConfig()
+    min_cells: int | None = QcConfig.min_cells
+    max_unsplit_cells: int = 20
+    resolution: float = 1.0
+    n_markers: int = 20
+
+
 @dataclass(frozen=True)
 class StudyConfig:
     """A whole study. Without ``modalities``, all that the inputs hold are used."""

@@ -88,10 +88,15 @@ def filter_genes(matrix: DataFrame, min_cells: int | None) -> DataFrame:
     """
     if (min_cells or 0) <= 1:
         return matrix
-    stored = matrix.select("cell_id", F.explode("genes").alias("gene"))
-    rare = lookup(stored.groupBy("gene").count().where(F.col("count") < min_cells).select("gene"))
-    edits = stored.join(rare, "gene").groupBy("cell_id").agg(F.collect_list("gene").alias("rare_genes"))
-    return without_genes(matrix.join(lookup(edits), "cell_id", "left"), "rare_genes")
+    counts = matrix.select(F.explode("genes").alias("gene")).groupBy("gene").count()
+    return drop_genes(matrix, counts.where(F.col("count") < min_cells))
+
+
+def drop_genes(matrix: DataFrame, genes: DataFrame) -> DataFrame:
+    """Remove the entries of these genes. Only those entries are gathered, to find the cells to edit."""
+    unwanted = matrix.select("cell_id", F.explode("genes").alias("gene")).join(lookup(genes.select("gene")), "gene")
+    edits = unwanted.groupBy("cell_id").agg(F.collect_list("gene").alias("unwanted_genes"))
+    return without_genes(matrix.join(lookup(edits), "cell_id", "left"), "unwanted_genes")
 
 
 def gene_list(genes: DataFrame) -> list[str]:

@@ -127,9 +127,9 @@ def spread(frame: DataFrame, block: str, n_blocks: int) -> DataFrame:
     return frame.repartitionById(max(1, min(n_blocks, cores), n_blocks // BLOCKS_PER_TASK), block)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list:
     """Submit independent chains of Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(at_once or max(1, len(steps))) as pool:
         inherit = inheritable_thread_target(spark)
         futures = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in futures]
