@@ -95,6 +95,7 @@ def _descend(points: DataFrame, k: int | Mapping[int, int], min_recall: float, s
         turn = _Round(turn.number + 1, math.ceil(1.5 * turn.width) if stalled else turn.width, stalled, seed)
         if turn.width > MAX_WIDTH_FACTOR * largest_k + spare:
             return nearest_neighbors(points, k).withColumn("n_compared", F.lit(None).cast("double")).select(RESULT)
+        seated = _later_seats(lists)
 
     if later_copies is None:
         return found.select(RESULT)
@@ -102,29 +103,32 @@ def _descend(points: DataFrame, k: int | Mapping[int, int], min_recall: float, s
 
 
 def _sampled_recall(found: DataFrame, turn: _Round) -> float:
-    """The share of some points' neighbours than which fewer than ``k`` points are nearer, by one scan of all."""
+    """The share of some points' due neighbours that are listed and true, by one scan of all points.
+
+    A neighbour is true if fewer than ``k`` points are nearer.
+    """
     drawn = found.orderBy(F.xxhash64("id", F.lit(turn.seed), F.lit(turn.number))).limit(AUDITED_POINTS)
     probes = drawn.select("space", "id", "k", "vector", "distances").toArrow().to_pylist()
+    shape = len(probes), 1 + turn.width
 
-    def count_nearer(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        n_nearer = np.zeros((len(probes), turn.width))
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """Per probe: all other points of its space, then those nearer than each of its neighbours."""
+        tallies = np.zeros(shape)
         for rows in batches:
-            spaces = {space: rows.filter(np.asarray(rows["space"]) == space) for space in np.unique(rows["space"])}
-            spaces = {space: (np.asarray(own["id"]), to_matrix(own["vector"])) for space, own in spaces.items()}
-            for counts, probe in zip(n_nearer, probes):
-                if probe["space"] in spaces and probe["distances"]:
-                    ids, vectors = spaces[probe["space"]]
-                    limits = np.square(probe["distances"]) * (1 - SLACK)
-                    gaps = vectors - probe["vector"]
-                    squared = np.einsum("ij,ij->i", gaps, gaps)
-                    near = squared[(squared < limits[-1]) & (ids != probe["id"])]
-                    counts[: len(limits)] += np.searchsorted(np.sort(near), limits)
-        return n_nearer
-
-    n_nearer = sum_over_partitions(found.select("space", "id", "vector"), count_nearer, len(probes) * turn.width)
-    listed = zip(probes, n_nearer.reshape(len(probes), turn.width))
-    is_true = [count < probe["k"] for probe, counts in listed for count in counts[: len(probe["distances"])]]
-    return float(np.mean(is_true)) if is_true else 1.0
+            for space in np.unique(rows["space"]):
+                own = rows.filter(np.asarray(rows["space"]) == space)
+                ids, vectors = np.asarray(own["id"]), to_matrix(own["vector"])
+                for tally, probe in (pair for pair in zip(tallies, probes) if pair[1]["space"] == space):
+                    gaps, limits = vectors - probe["vector"], np.square(probe["distances"]) * (1 - SLACK)
+                    squared = np.einsum("ij,ij->i", gaps, gaps)[ids != probe["id"]]
+                    near = np.sort(squared[squared < limits.max(initial=0)])
+                    tally[: 1 + len(limits)] += [len(squared), *np.searchsorted(near, limits)]
+        return tallies
+
+    tallies = sum_over_partitions(found.select("space", "id", "vector"), count, math.prod(shape)).reshape(shape)
+    n_due = sum(min(probe["k"], tally[0]) for tally, probe in zip(tallies, probes))
+    n_true = sum((tally[1:][: len(probe["distances"])] < probe["k"]).sum() for tally, probe in zip(tallies, probes))
+    return n_true / n_due if n_due else 1.0
 
 
 def _first_seats(tiling: Tiling, spaces: DataFrame, width: int) -> DataFrame:

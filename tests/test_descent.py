@@ -70,4 +70,4 @@ def test_ten_times_the_points_take_about_ten_times_the_pairs():
         lists.descend(size)
         return lists.n_compared
 
-    assert n_compared(10_000) < 15 * n_compared(1000)
+    assert n_compared(10 * descent.MIN_REGION_SIZE) < 15 * n_compared(descent.MIN_REGION_SIZE)
