@@ -5,11 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from cytolake.config import QcConfig
+from cytolake.config import DoubletConfig, QcConfig
 from cytolake.operators import diagnostics, qc, training
+from cytolake.operators.doublets import doublet_rates
 from cytolake.operators.merge import feature_table
 from cytolake.operators.normalize import log_normalize
+from cytolake.operators.reports import cells_per_cluster, celltype_composition
 from cytolake.queries import celltypes, inputs, normalization, reports
+from cytolake.queries.qc import qc_attrition_funnel, qc_removal_summary
 from tests.made_up import START, as_matrix, typed_counts, write_table
 
 TABLES = {
@@ -108,3 +111,40 @@ def test_training_that_runs_out_of_steps_says_so(spark, monkeypatch):
     matrix = log_normalize(as_matrix(spark, typed_counts(np.arange(40) % 2, 30, np.random.default_rng(0))))
     with pytest.warns(RuntimeWarning, match="not converged"):
         training.train_models(matrix.selectExpr("*", "string(cell_id % 2) AS kind"), ["kind"])
+
+
+def test_manifest_removals_and_funnel_worked_out_by_hand(spark, tmp_path):
+    # File a has a median near 303 genes and a median deviation of 2, so only its cell of 20 is an outlier.
+    n_genes = {1: 300, 2: 302, 3: 304, 4: 306, 5: 20, 6: 304, 7: 150}
+    cells = [(cell, "b" if cell == 7 else "a", "A", "Multiplet" if cell == 6 else "s", START) for cell in n_genes]
+    counts = [(cell, file, f"g{gene}", 3.0) for cell, file, *_ in cells for gene in range(n_genes[cell])]
+    files = [("a", 1, ".H5MU", ["ADT", "RNA", None], START), ("b", 2, ".zip", ["rna"], START)]
+    files += [("c", 3, ".mtx", [], START)]
+    for name, rows in {"cells": cells, "rna_counts": counts + counts[:1], "input_files": files}.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+
+    assert sorted(inputs.input_manifest_check(spark, str(tmp_path)).collect()) == [
+        ("a", "multi", "prot,rna", True, True, 6, 1537),
+        ("b", "unsupported", "rna", False, False, 1, 150),
+        ("c", "text", "", False, False, 0, 0),
+    ]
+    removed = qc_removal_summary(spark, str(tmp_path)).sort("qc_mode", "is_total", "source_file").collect()
+    assert [row[3:] for row in removed[:3]] == [(6, 1, 1 / 6), (1, 0, 0), (7, 1, 1 / 7)]
+    assert [row[3:] for row in removed[3:]] == [(6, 1, 1 / 6), (1, 1, 1), (7, 2, 2 / 7)]
+    funnel = sorted(qc_attrition_funnel(spark, str(tmp_path)).collect())
+    assert funnel == [("a", 6, 5, 4, 4, 303, 909), ("b", 1, 1, 1, 0, None, None)]
+
+
+def test_rates_sizes_and_composition_worked_out_by_hand(table):
+    cells = table(
+        "cell_id int, source_file string, sample_name string, predicted_doublet boolean, leiden_1 string",
+        *[(1, "a", "s", True, "2"), (2, "a", "s", False, "2"), (3, "a", "s", False, "10")],
+        *[(4, "a", None, False, "2"), (5, "b", "s", False, None)],
+    )
+    rates = doublet_rates(cells, DoubletConfig()).sort("is_total", "source_file").collect()
+    assert [row[2:] for row in rates] == [(4, 1, 3, 0.25, 0.1), (1, 0, 1, 0, 0.1), (5, 1, 4, 0.2, 0.1)]
+    sizes = sorted(row[1:] for row in cells_per_cluster(cells).collect())
+    assert sizes == [("10", 1, 2, 0), ("2", 3, 1, 1), ("nan", 1, 3, 2)]
+    labels = cells.selectExpr("*", "'m' AS model", "if(cell_id = 1, 'B', 'T') AS predicted_labels")
+    shares = sorted(row[1:] for row in celltype_composition(labels).collect())
+    assert shares == [("a | nan", "T", 1, 1), ("a | s", "B", 1, 1 / 3), ("a | s", "T", 2, 2 / 3), ("b | s", "T", 1, 1)]
