@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# The search for the smallest capacity stops within this share of it.
-CAPACITY_TOLERANCE = 1e-4
-
 Histogram = Sequence[tuple[int, int]]
 Bin = tuple[int, int]
 
@@ -51,6 +48,13 @@ class OpenBins:
             self._root = _join(below, _split(rest, (tightest[0], tightest[1] + 1))[1])
         return tightest
 
+    def take_emptiest(self) -> Bin:
+        """Remove and return the bin with the most room; of equals, the first."""
+        node = self._root
+        while node.right:
+            node = node.right
+        return self.take_tightest(node.key[0])
+
 
 def _split(node: _Node | None, key: Bin) -> tuple[_Node | None, _Node | None]:
     """The trees of the keys below ``key``, and of the others."""
@@ -92,12 +96,11 @@ def best_fit_decreasing(histogram: Histogram, capacity: int) -> list[Placement]:
     return placements
 
 
-def smallest_capacity(histogram: Histogram, n_bins: int) -> int:
-    """The least capacity, found by bisection, at which ``best_fit_decreasing`` needs at most ``n_bins``."""
-
-    def suffices(capacity: int) -> bool:
-        return all(placement.bin < n_bins for placement in best_fit_decreasing(histogram, capacity))
+def fill_evenly(histogram: Histogram, n_bins: int) -> list[Placement]:
+    """Best fit decreasing into so many bins, all open at the even share. What fits nowhere goes to the emptiest.
 
+    No two bins then differ by more than the largest item.
+    """
     # Items above the even share fill a bin each, and must not raise the capacity of the others.
     total, n_shared = sum(size * count for size, count in histogram), n_bins
     for size, count in sorted(histogram, reverse=True):
@@ -105,12 +108,14 @@ def smallest_capacity(histogram: Histogram, n_bins: int) -> int:
             break
         total, n_shared = total - size * count, n_shared - count
 
-    enough = max(1, -(-total // n_shared))
-    too_small = enough - 1
-    step = tolerance = max(1, int(enough * CAPACITY_TOLERANCE))
-    while not suffices(enough):
-        too_small, enough, step = enough, enough + step, 2 * step
-    while enough - too_small > tolerance:
-        middle = (too_small + enough) // 2
-        too_small, enough = (too_small, middle) if suffices(middle) else (middle, enough)
-    return enough
+    bins, placements = OpenBins(), []
+    for number in range(n_bins):
+        bins.add(total // n_shared, number)
+    for size, count in sorted(histogram, reverse=True):
+        while count:
+            room, number = bins.take_tightest(size) or bins.take_emptiest()
+            n_items = max(1, min(count, room // size))
+            placements.append(Placement(size, n_items, number))
+            count -= n_items
+            bins.add(room - n_items * size, number)
+    return placements

@@ -1,7 +1,8 @@
 """Deal indivisible groups of rows to shards by best-fit-decreasing bin packing.
 
-The packing depends only on how many groups there are of each size. So it is planned on a histogram, whose
-length is bounded whatever the data, and each group finds its shard by its rank among those of its size.
+The packing depends only on how many groups there are of each size. So it is planned on a histogram, and each group
+finds its shard by its rank among those of its size. Different sizes add up fast, so the histogram is short: no longer
+than the root of twice the total.
 """
 
 from __future__ import annotations
@@ -11,13 +12,12 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.llm.bin_packing import best_fit_decreasing, smallest_capacity
+from cytolake.llm.bin_packing import best_fit_decreasing, fill_evenly
 from cytolake.operators.ranking import running_totals
 from cytolake.runtime import collect_bounded, local_table, lookup, materialize, result_of
 
-# Sizes are rounded up to this many significant bits, by 0.05 % at most.
-SIZE_BITS = 12
-MAX_SIZE_CLASSES = 64 << (SIZE_BITS - 1)
+# So many different sizes need more than 140 TB.
+MAX_SIZE_CLASSES = 1 << 24
 MAX_SHARDS = 1_000_000
 
 
@@ -28,15 +28,17 @@ def assign_shards(
     order: Column,
     n_shards: int | None = None,
     capacity: int | None = None,
+    size_bits: int | None = None,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, both from 0, replacing columns of those names. A group stays in one shard.
 
-    Give either ``capacity``, to fill as few shards of that size as the method can, or ``n_shards``, to use the
-    least capacity at which so many suffice, which makes them about equal. A group beyond the capacity gets a
-    shard to itself. Within a shard, slots follow ``group`` and then ``order`` without gaps.
+    Give either ``capacity``, to fill as few shards of that size as the method can, or ``n_shards``, to fill so many
+    evenly, to within the largest group. A group beyond the capacity gets a shard to itself. Within a shard, slots
+    follow ``group`` and then ``order`` without gaps. Sizes are exact, unless ``size_bits`` rounds them up to so many
+    significant bits, which shortens the planning.
 
     Null is a group like any other, a null size is 0, and a group weighs at least 1. Equally large groups are
-    placed in the order of their keys. Repeated rows get a slot each.
+    placed in the order of their keys. Repeated rows get a slot each, and an empty table stays empty.
     """
     if (n_shards is None) == (capacity is None) or (capacity if n_shards is None else n_shards) < 1:
         raise ValueError("Give either n_shards or capacity, as a positive number")
@@ -47,7 +49,7 @@ def assign_shards(
         members = materialize(rows.select(kept.alias("row"), size.cast("long").alias("size"), place.alias("place")))
         members = members.withColumn("group", F.struct("place.group"))
         weight = F.greatest(F.sum("size"), F.lit(1))
-        groups = materialize(members.groupBy("group").agg(_rounded_up(weight).alias("size_class")))
+        groups = materialize(members.groupBy("group").agg(_rounded_up(weight, size_bits).alias("size_class")))
         placed = members.join(lookup(_place_groups(groups, n_shards, capacity)), "group")
         counted = running_totals(placed.select("row", "shard", "place"), ["shard"], "place", {"rows": F.lit(1)})
         return counted.select("row.*", "shard", (F.col("rows_through") - 1).alias("slot"))
@@ -61,8 +63,10 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _rounded_up(size: Column) -> Column:
-    unit = F.pow(2.0, F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))).cast("long")
+def _rounded_up(size: Column, n_bits: int | None) -> Column:
+    if n_bits is None:
+        return size
+    unit = F.pow(2.0, F.greatest(F.length(F.bin(size)) - n_bits, F.lit(0))).cast("long")
     return size + F.pmod(-size, unit)
 
 
@@ -71,7 +75,7 @@ def _place_groups(groups: DataFrame, n_shards: int | None, capacity: int | None)
     histogram = list(zip(counts["size_class"].to_pylist(), counts["count"].to_pylist()))
     if (n_shards or sum(min(size, capacity) * count for size, count in histogram) // capacity) > MAX_SHARDS:
         raise ValueError(f"More than {MAX_SHARDS} shards")
-    placements = best_fit_decreasing(histogram, capacity or smallest_capacity(histogram, n_shards))
+    placements = fill_evenly(histogram, n_shards) if n_shards else best_fit_decreasing(histogram, capacity)
 
     steps = []
     for size, own in groupby(placements, lambda placement: placement.size):

@@ -38,11 +38,35 @@ def test_histogram_packing_equals_placing_items_one_by_one(sizes, capacity):
 
 @settings(deadline=None, database=None)
 @given(all_sizes, st.integers(1, 8))
-def test_smallest_capacity_suffices(sizes, n_bins):
-    histogram = list(Counter(sizes).items())
-    capacity = bin_packing.smallest_capacity(histogram, n_bins)
-    assert all(placement.bin < n_bins for placement in bin_packing.best_fit_decreasing(histogram, capacity))
-    assert capacity <= sum(sizes) / n_bins + max(sizes, default=1)
+def test_even_bins_differ_by_the_largest_item_at_most(sizes, n_bins):
+    loads, placed = [0] * n_bins, Counter()
+    for size, count, number in bin_packing.fill_evenly(list(Counter(sizes).items()), n_bins):
+        loads[number] += size * count
+        placed[size] += count
+    assert placed == Counter(sizes) and max(loads) - min(loads) <= max(sizes, default=0)
+
+
+@pytest.mark.parametrize("n_groups", [3, 17, 33, 100])
+@pytest.mark.parametrize("size", [1, 4097])
+def test_equal_groups_differ_by_one_at_most(n_groups, size):
+    counts = [0] * 16
+    for _, count, number in bin_packing.fill_evenly([(size, n_groups)], 16):
+        counts[number] += count
+    assert set(counts) == {n_groups // 16, n_groups // 16 + 1}
+
+
+def test_sizes_are_exact_unless_rounding_is_asked_for(table):
+    rows = table(ROWS, (1, 4097, "a", None, None), (2, 4097, "b", None, None))
+    assert {row.shard for row in assign(rows, capacity=8194).collect()} == {0}
+    assert {row.shard for row in assign(rows, capacity=8194, size_bits=12).collect()} == {0, 1}
+
+
+def test_query_fills_every_shard_from_few_groups_and_null_texts(spark, table, tmp_path):
+    docs = [(-2, None), (-1, ""), *enumerate("abcdefghijklmnopqrstuvwxyzABCDEF")]
+    table("doc_id long, text string", *docs).write.parquet(f"{tmp_path}/documents.parquet")
+    missing, empty, *_ = rows = sorted(queries.document_shards(spark, str(tmp_path)).collect())
+    assert (missing.size, missing.text_crc32, missing.shard) == (1, 0, empty.shard)
+    assert sorted(sum(row.size for row in rows if row.shard == shard) for shard in range(16)) == [4] * 15 + [6]
 
 
 def test_a_giant_group_gets_its_own_shard_and_the_rest_stay_even(table, uncoalesced):
