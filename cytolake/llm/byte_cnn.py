@@ -6,6 +6,8 @@ a hidden layer describes the chunk; and the mean description of all chunks gives
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -60,19 +62,16 @@ def predict(network: Network, chunks: np.ndarray, counts: np.ndarray) -> np.ndar
     return _head(network, pooled.astype(np.float64), counts)[-1]
 
 
-def train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> Network:
-    """Minimise the log loss with Adam and a falling rate."""
-    random = np.random.default_rng(seed)
-    network = untrained(random)
+def train(examples: Iterator[tuple[bytes, float]], n_steps: int, seed: int) -> Network:
+    """Minimise the log loss with Adam and a falling rate. Each step takes, and holds, only the next few examples."""
+    network = untrained(np.random.default_rng(seed))
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    firsts = bounds_of(counts)[:-1]
     for step in range(1, n_steps + 1):
-        texts = random.integers(len(labels), size=BATCH_TEXTS)
-        slopes = [np.zeros_like(weights) for weights in network]
-        for group in batched(texts, lambda text: counts[text], CHUNKS_PER_PASS):
-            own = chunks[concatenated_ranges(firsts[group], counts[group])]
-            for slope, part in zip(slopes, gradients(network, own, counts[group], labels[group])):
-                slope += part * (len(group) / BATCH_TEXTS)
+        batch, slopes = list(islice(examples, BATCH_TEXTS)), [np.zeros_like(weights) for weights in network]
+        for group in batched(batch, lambda example: len(example[0]) // CHUNK_BYTES + 1, CHUNKS_PER_PASS):
+            texts, labels = zip(*group)
+            for slope, part in zip(slopes, gradients(network, *cut_chunks(Texts.of(texts)), np.array(labels))):
+                slope += part * (len(group) / len(batch))
         rate = LEARNING_RATE * min(1.0, 2 * (1 - (step - 1) / n_steps))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.llm import byte_cnn, frames
-from cytolake.llm.texts import text_batches
 from cytolake.runtime import lookup, scratch_scope
 
 
@@ -28,7 +27,8 @@ def fit_quality_model(
     """Fit the network to labels of 0 and 1.
 
     One task learns from at most ``max_examples`` labelled documents, drawn by a hash of the id, and from every
-    byte of each. Their chunks wait in a temporary file of about twice their size, so they need not fit in memory.
+    byte of each. They stream to it in whole, shuffled epochs, as many as it takes to make ``n_steps`` steps, so they
+    need not fit in memory.
 
     Labels without an id, a value or a document are ignored, and several for one id are averaged. Of documents
     that share an id, that with the greatest text is the example. With no example the model scores 0.5 throughout.
@@ -37,30 +37,23 @@ def fit_quality_model(
     targets = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
     targets = targets.groupBy("id").agg(F.avg("label").alias("label")).join(corpus, "id", "left_semi")
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, verdicts = [], []
-        with tempfile.TemporaryFile() as spool:
-            for batch in batches:
-                verdicts += batch["label"].to_pylist()
-                for _, texts in text_batches(batch["text"]):
-                    chunks, own_counts = byte_cnn.cut_chunks(texts)
-                    spool.write(chunks.tobytes())
-                    counts += own_counts.tolist()
-            if not counts:
-                return
-            spool.flush()
-            chunks = np.memmap(spool, chunks.dtype, "r").reshape(-1, byte_cnn.CHUNK_BYTES)
-            network = byte_cnn.train(chunks, np.array(counts), np.array(verdicts), n_steps, seed)
-        yield pa.record_batch({name: [weights.tobytes()] for name, weights in network._asdict().items()})
-
     untrained = byte_cnn.untrained(np.random.default_rng(seed))
     with scratch_scope(docs.sparkSession):
         drawn = lookup(targets.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_examples))
-        labelled = frames.one_row_per_id(corpus.join(drawn, "id"), "id", F.col("text"))
-        sample = labelled.repartition(1).sortWithinPartitions("id")
-        fitted = sample.mapInArrow(train, ", ".join(f"{name} binary" for name in untrained._fields)).first()
-    if fitted is None:
-        return untrained
+        if not (n_drawn := drawn.count()):
+            return untrained
+        n_epochs = max(1, math.ceil(n_steps * byte_cnn.BATCH_TEXTS / n_drawn))
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch["text"], batch["label"]))
+            examples = ((text.as_py(), label.as_py()) for text, label in rows)
+            network = byte_cnn.train(examples, math.ceil(n_epochs * n_drawn / byte_cnn.BATCH_TEXTS), seed)
+            yield pa.record_batch({name: [weights.tobytes()] for name, weights in network._asdict().items()})
+
+        labelled = frames.one_row_per_id(corpus.join(drawn, "id"), "id", F.col("text")).repartition(1)
+        epochs = labelled.selectExpr("*", f"explode(sequence(1, {n_epochs})) AS epoch")
+        shuffled = epochs.sortWithinPartitions("epoch", F.xxhash64("id", "epoch", F.lit(seed)), "id")
+        fitted = shuffled.mapInArrow(train, ", ".join(f"{name} binary" for name in untrained._fields)).first()
     return untrained._make(np.frombuffer(raw, like.dtype).reshape(like.shape) for raw, like in zip(fitted, untrained))
 
 
@@ -68,7 +61,7 @@ def score_quality(docs: DataFrame, model: byte_cnn.Network, text_col: str = "tex
     """Add ``score``, the probability of label 1, replacing a column of that name.
 
     Every byte of a text is read, however long it is. A null text scores as the empty one, and each row is scored
-    by itself. The model, about 17 KB, travels with the tasks; nothing is shuffled.
+    by itself; an empty table stays empty. The model, about 17 KB, travels with the tasks; nothing is shuffled.
     """
     return frames.with_text_measures(
         docs, text_col, lambda texts: [byte_cnn.predict(model, *byte_cnn.cut_chunks(texts))], "score double"

@@ -1,3 +1,4 @@
+import itertools
 import zlib
 
 import numpy as np
@@ -16,6 +17,38 @@ def junk(seed, n_words):
     return prose(seed, n_words).upper().replace(" ", "!! ")
 
 
+def briefly_trained(texts, labels):
+    return byte_cnn.train(itertools.cycle(zip(texts, labels)), 3, seed=0)
+
+
+def test_predictions_equal_a_plain_loop_over_the_bytes():
+    texts = [prose(1, 120).encode(), junk(2, 20).encode(), b"", b"x" * 256, b"y" * 257]
+    network = byte_cnn.Network(*(part.astype(float) for part in briefly_trained(texts, [1, 0, 1, 0, 1])))
+    expected = []
+    for text in texts:
+        symbols, descriptions = list(text) + [byte_cnn.PADDING] * (256 - len(text)), []
+        for start in [*range(0, len(symbols) - 256, 249), len(symbols) - 256]:
+            windows = [network.embedding[symbols[at : at + 8]].ravel() for at in range(start, start + 249)]
+            pooled = np.array([max(weights @ window for window in windows) for weights in network.filters])
+            descriptions.append(np.maximum((pooled - pooled.mean()) @ network.hidden + network.hidden_bias, 0))
+        expected.append(1 / (1 + np.exp(-np.mean(descriptions, axis=0) @ network.output - network.output_bias[0])))
+    assert byte_cnn.predict(network, *byte_cnn.cut_chunks(Texts.of(texts))) == pytest.approx(expected, rel=1e-12)
+
+
+def test_every_drawn_row_is_learned_from_equally_often(table, monkeypatch):
+    def tally(examples, n_steps, seed):
+        """Report how often each text, a number, has come, in place of the embedding."""
+        seen = [int(text) for text, _ in itertools.islice(examples, n_steps * byte_cnn.BATCH_TEXTS)]
+        network = byte_cnn.untrained(np.random.default_rng(seed))
+        network.embedding.flat = np.bincount(seen, minlength=network.embedding.size)
+        return network
+
+    monkeypatch.setattr(byte_cnn, "train", tally)
+    docs, labels = table(DOCS, *enumerate(map(str, range(900)))), table(LABELS, *enumerate([1] * 900))
+    times = quality.fit_quality_model(docs, labels, max_examples=700, n_steps=25).embedding.ravel().tolist()
+    assert (times.count(2), sum(times)) == (700, 1400)
+
+
 @pytest.mark.parametrize("size", [0, 7, 256, 257, 505, 506, 3000])
 def test_chunks_cover_every_filter_position(size):
     text = np.random.default_rng(size).bytes(size)
@@ -26,9 +59,10 @@ def test_chunks_cover_every_filter_position(size):
 
 
 def test_gradients_match_finite_differences():
-    chunks, counts = byte_cnn.cut_chunks(Texts.of([prose(1, 90).encode(), junk(2, 20).encode(), b""]))
+    texts = [prose(1, 90).encode(), junk(2, 20).encode(), b""]
+    chunks, counts = byte_cnn.cut_chunks(Texts.of(texts))
     labels, draw = np.array([1.0, 0.0, 1.0]), np.random.default_rng(0)
-    network = byte_cnn.Network(*(part.astype(float) for part in byte_cnn.train(chunks, counts, labels, 3, seed=0)))
+    network = byte_cnn.Network(*(part.astype(float) for part in briefly_trained(texts, labels)))
 
     def loss(name, change):
         probability = byte_cnn.predict(network._replace(**{name: getattr(network, name) + change}), chunks, counts)
@@ -65,11 +99,12 @@ def test_junk_in_one_corner_of_long_texts_is_learned(table):
 
 
 def test_training_in_small_passes_gives_the_same_model(monkeypatch):
-    chunks, counts = byte_cnn.cut_chunks(Texts.of([prose(1, 300).encode(), junk(2, 40).encode(), b"short"]))
+    texts = [prose(1, 300).encode(), junk(2, 40).encode(), b"short"]
+    chunks, counts = byte_cnn.cut_chunks(Texts.of(texts))
     labels = np.array([1.0, 0.0, 1.0])
-    at_once = byte_cnn.predict(byte_cnn.train(chunks, counts, labels, 3, seed=0), chunks, counts)
+    at_once = byte_cnn.predict(briefly_trained(texts, labels), chunks, counts)
     monkeypatch.setattr(byte_cnn, "CHUNKS_PER_PASS", 3)
-    in_passes = byte_cnn.predict(byte_cnn.train(chunks, counts, labels, 3, seed=0), chunks, counts)
+    in_passes = byte_cnn.predict(briefly_trained(texts, labels), chunks, counts)
     assert in_passes == pytest.approx(at_once, abs=1e-4)
 
 
