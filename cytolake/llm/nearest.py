@@ -3,6 +3,9 @@
 Vectors are dealt by a hash of their id into shards of bounded size, and queries into blocks, so equal vectors
 cannot load one task. A task grows a forest over its shard and answers one block; only ``k`` rows per query and
 shard leave it. Scores are exact; only the choice of candidates is approximate.
+
+Shards are searched in waves of growing size. A query takes the ``k``-th score that it has so far into the next wave,
+where it ascends only far enough to find better. So the share of rows that is scored falls as the table grows.
 """
 
 from __future__ import annotations
@@ -21,35 +24,36 @@ from cytolake.functions.arrays import concatenated_ranges, to_lists, to_matrix
 from cytolake.llm import frames
 from cytolake.llm.prefix_forest import PrefixForest
 from cytolake.llm.texts import bounds_of
-from cytolake.runtime import materialize, spread
+from cytolake.runtime import local_table, materialize, spread
+
+# Each wave multiplies the shards that have been searched by this.
+WAVE_GROWTH = 4
 
-Finder = Callable[[np.ndarray, np.ndarray, int], Iterable[np.ndarray]]
+Finder = Callable[[np.ndarray, np.ndarray, int, np.ndarray], Iterable[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The defaults find over 95 % of the neighbours of random 64-dimensional vectors, the hardest kind.
+    """``max_miss`` is about the probability with which a query's ``k``-th nearest row is missed; nearer ones are safer.
 
-    ``visits`` (per tree) is a multiple of the square root of a shard's size. Every row that is visited is scored.
+    More trees reach that with longer prefixes, and so score fewer rows.
     """
 
-    n_trees: int = 256
-    visits: float = 3.0
+    n_trees: int = 512
+    max_miss: float = 0.02
     shard_rows: int = 1 << 14
     block_queries: int = 1 << 14
     seed: int = 0
 
-    def find(self, vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterable[np.ndarray]:
+    def find(
+        self, vectors: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> Iterable[np.ndarray]:
         """For each query, the best of all rows that the forest gathers: ``k``, one that may be its own, and ties."""
-        n_visits = int(max(self.visits * math.sqrt(len(vectors)), 8 * (k + 1)) * self.n_trees)
-        gathered = PrefixForest(vectors, self.n_trees, self.seed).candidates(queries, n_visits)
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        forest = PrefixForest(vectors, self.n_trees, self.seed)
         # A matrix product rounds otherwise than the final scores do, so cosines this close count as ties.
-        slack = 8 * (vectors.shape[1] + 2) * np.finfo(units.dtype).eps
-        for query, rows in zip(queries, gathered):
-            cosines = units.take(rows, axis=0) @ (query / np.linalg.norm(query))
-            last = -min(k + 1, len(rows))
-            yield rows[cosines >= np.partition(cosines, last)[last] - slack]
+        slack = 8 * (vectors.shape[1] + 2) * np.finfo(vectors.dtype).eps
+        for rows, cosines in forest.candidates(queries, k + 1, self.max_miss, floors):
+            yield rows[cosines >= np.sort(cosines)[-(k + 1) :].min(initial=1) - slack]
 
 
 def nearest_neighbors(
@@ -65,7 +69,7 @@ def nearest_neighbors(
     Every row is indexed. A query never gets the row with its own id, and ties go to the smaller id. Rows take no
     part if their id is null, or their vector is null, empty, zero or holds a null or non-finite number. Only
     vectors of equal length are compared. Of rows that share an id, that with the greatest vector stands for it.
-    Other columns are ignored.
+    Other columns are ignored. If either table is empty, so is the result.
     """
     found = _search(_usable(rows, id_col, vector_col), _usable(queries, id_col, vector_col), k, settings, settings.find)
     return found.withColumnRenamed("id", id_col)
@@ -76,7 +80,7 @@ def recall(
 ) -> float:
     """The share of these queries' true ``k`` nearest rows, by brute force, that ``found`` holds; 1 if none."""
 
-    def every_row(vectors: np.ndarray, block: np.ndarray, _: int) -> Iterable[np.ndarray]:
+    def every_row(vectors: np.ndarray, block: np.ndarray, *_) -> Iterable[np.ndarray]:
         return repeat(np.arange(len(vectors)), len(block))
 
     rows, queries = (_usable(table, id_col, vector_col) for table in (rows, queries))
@@ -102,17 +106,25 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, settings: ForestSetting
         return table.select("*", F.lit(is_query).alias("is_query"), F.explode(tasks).alias("task"))
 
     shard, block = (F.pmod(F.xxhash64("id"), F.lit(count)).cast("int") for count in (n_shards, n_blocks))
-    members = dealt(rows, False, F.sequence(shard * n_blocks, shard * n_blocks + (n_blocks - 1))).union(
-        dealt(queries, True, F.sequence(block, F.lit(n_shards * n_blocks - 1), F.lit(n_blocks)))
-    )
-    answers = (
-        spread(members.withColumn("dimension", F.size("vector")), "task", n_shards * n_blocks)
-        .groupBy("task", "dimension")
-        .applyInArrow(lambda task: _answer(task, k, find), "query_id long, id array<long>, score array<double>")
-        .select("query_id", F.inline(F.arrays_zip("id", "score")))
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return answers.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")).alias("rank")
+    best = local_table(rows.sparkSession, [], "query_id long, rank int, id long, score double")
+    first, end = 0, 1
+    while first < n_shards:
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        first_task, n_tasks = (shard - first) * n_blocks, (end - first) * n_blocks
+        due = rows.where(shard.between(first, end - 1))
+        wave = dealt(due, False, F.sequence(first_task, first_task + (n_blocks - 1)))
+        asking = dealt(queries.join(floors, "id", "left"), True, F.sequence(block, F.lit(n_tasks - 1), F.lit(n_blocks)))
+        members = wave.unionByName(asking, allowMissingColumns=True).fillna({"floor": -1.0})
+        answers = (
+            spread(members.withColumn("dimension", F.size("vector")), "task", n_tasks)
+            .groupBy("task", "dimension")
+            .applyInArrow(lambda task: _answer(task, k, find), "query_id long, id array<long>, score array<double>")
+            .select("query_id", F.inline(F.arrays_zip("id", "score")))
+        )
+        ranked = answers.union(best.drop("rank")).select("query_id", rank, "id", "score")
+        best, first, end = materialize(ranked.where(F.col("rank") <= k)), end, min(end * WAVE_GROWTH, n_shards)
+    return best
 
 
 def _answer(task: pa.Table, k: int, find: Finder) -> pa.Table:
@@ -127,7 +139,8 @@ def _answer(task: pa.Table, k: int, find: Finder) -> pa.Table:
     norms = np.sqrt((distinct * distinct).sum(axis=1))
 
     best_ids, best_scores = [ids[:0]], [norms[:0]]
-    all_candidates = find(distinct, vectors[is_query], k) if len(distinct) and is_query.any() else ()
+    floors = np.asarray(task["floor"])[is_query]
+    all_candidates = find(distinct, vectors[is_query], k, floors) if len(distinct) and is_query.any() else ()
     for query_id, query, candidates in zip(ids[is_query], vectors[is_query], all_candidates):
         scores = (distinct[candidates] * query).sum(axis=1) / (norms[candidates] * np.sqrt((query * query).sum()))
         counts = np.minimum(n_copies[candidates], k + 1)

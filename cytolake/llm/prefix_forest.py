@@ -2,62 +2,86 @@
 
 In each tree a vector's hash string is the signs of its random projections. Vectors with a common prefix lie side
 by side in the sorted strings, so a node of the tree is a range, found by binary search.
+
+Two vectors at an angle agree in a sign with a known probability. So the ascent can stop as soon as a row nearer than
+those found is unlikely to have been missed (as in Aumüller et al., 2019). The nearer they are, the sooner it stops.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
+from cytolake.functions.arrays import concatenated_ranges
+
 HASH_BITS = 32
 VECTORS_PER_BLOCK = 256
 
 
 class PrefixForest:
     def __init__(self, vectors: np.ndarray, n_trees: int, seed: int):
-        self._n_trees = n_trees
+        self._n_trees, self._units = n_trees, _unit_rows(vectors)
         self._planes = _random_planes(vectors.shape[1], n_trees, seed)
-        strings = np.concatenate([self._hash(block) for block in _blocks(vectors)], axis=1)
+        strings = np.empty((n_trees, len(vectors)), np.int64)
+        for block in _blocks(len(vectors)):
+            strings[:, block] = self._hash(self._units[block])
         self._rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in strings])
         strings.sort(axis=1)
-        self._strings, self._n_rows = strings.ravel(), len(vectors)
+        self._strings = strings.ravel()
 
-    def candidates(self, queries: np.ndarray, n_visits: int) -> Iterator[np.ndarray]:
-        """For each query, every row of the nodes at which its ascent stops.
+    def candidates(
+        self, queries: np.ndarray, k: int, max_miss: float, floors: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, every row of the nodes at which its ascent stops, and its cosine. No other row is scored.
 
-        Each tree is descended to its longest match. Then all ascend together, level by level, until their
-        nodes hold ``n_visits`` entries; a tree joins in at the level of its match.
+        Each tree is descended to its longest match. Then all ascend together, level by level; a tree joins in at the
+        level of its match. They stop once a row as near as the ``k``-th found, or as a query's cosine in ``floors``,
+        would have been missed with a probability of ``max_miss`` at most.
         """
-        for block in _blocks(queries):
-            for firsts, sizes in zip(*self._ascend(self._hash(block), n_visits)):
-                met = np.zeros(self._n_rows, bool)
-                for first, size in zip(firsts.tolist(), sizes.tolist()):
-                    met[self._rows[first : first + size]] = True
-                yield np.flatnonzero(met)
+        units, floors = _unit_rows(queries), np.full(len(queries), -1.0) if floors is None else floors
+        for block in _blocks(len(queries)):
+            for unit, strings, floor in zip(units[block], self._hash(units[block]).T, floors[block]):
+                yield self._ascend(unit, strings, k, max_miss, floor)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         """One row of strings per tree. The tree's number leads them, so that one search serves the whole forest."""
         bits = np.packbits(vectors.astype(np.float32) @ self._planes > 0, axis=1)
         return bits.view(">u4").T.astype(np.int64, order="C") | np.arange(self._n_trees)[:, None] << HASH_BITS
 
-    def _descend(self, strings: np.ndarray) -> np.ndarray:
-        """The longest prefix that each string shares with one of its tree: with a neighbour in sorted order."""
+    def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each string belongs in its tree, and its longest common prefix: that with a neighbour there."""
         after = np.searchsorted(self._strings, strings)
         differences = [self._strings.take(place, mode="clip") ^ strings for place in (after - 1, after)]
-        return HASH_BITS - np.frexp(np.minimum(*differences))[1]
+        return after, HASH_BITS - np.frexp(np.minimum(*differences))[1]
 
-    def _ascend(self, strings: np.ndarray, n_visits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the node at which each query stops, in each tree."""
-        depths = self._descend(strings)
-        firsts, sizes = np.zeros_like(strings), np.zeros_like(strings)
+    def _ascend(
+        self, unit: np.ndarray, strings: np.ndarray, k: int, max_miss: float, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        places, depths = self._descend(strings)
+        nodes, cosines, best = np.tile(places, (2, 1)), np.full(len(self._units), np.nan), np.full(k, -1.0)
         for level in range(depths.max(), -1, -1):
-            rising = (depths >= level) & (sizes.sum(axis=0) < n_visits)
-            free_bits = HASH_BITS - level
+            rising, free_bits = depths >= level, HASH_BITS - level
             lowest = strings[rising] >> free_bits << free_bits
-            firsts[rising] = np.searchsorted(self._strings, lowest)
-            sizes[rising] = np.searchsorted(self._strings, lowest + (1 << free_bits)) - firsts[rising]
-        return firsts.T, sizes.T
+            wider = np.searchsorted(self._strings, [lowest, lowest + (1 << free_bits)])
+            starts, sizes = np.append(wider[0], nodes[1, rising]), np.abs(wider - nodes[:, rising]).ravel()
+            nodes[:, rising] = wider
+
+            met = self._rows[concatenated_ranges(starts, sizes)]
+            new = np.sort(met[np.isnan(cosines[met])])
+            new = new[np.diff(new, prepend=-1) > 0]
+            cosines[new] = self._units.take(new, axis=0) @ unit
+            best = np.sort(np.append(best, cosines[new]))[-k:]
+            agreement = 1 - math.acos(min(max(best[0], floor, -1.0), 1.0)) / math.pi
+            if (1 - agreement**level) ** self._n_trees <= max_miss:
+                break
+        rows = np.flatnonzero(~np.isnan(cosines))
+        return rows, cosines[rows]
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _random_planes(dimension: int, n_trees: int, seed: int) -> np.ndarray:
@@ -68,5 +92,5 @@ def _random_planes(dimension: int, n_trees: int, seed: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(1, 0, 2)).reshape(dimension, -1)
 
 
-def _blocks(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.split(vectors, range(VECTORS_PER_BLOCK, len(vectors), VECTORS_PER_BLOCK))
+def _blocks(n_rows: int) -> list[slice]:
+    return [slice(start, start + VECTORS_PER_BLOCK) for start in range(0, n_rows, VECTORS_PER_BLOCK)]

@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 
 from cytolake.llm import nearest, queries
 from cytolake.llm.frames import read_table
+from cytolake.llm.prefix_forest import PrefixForest
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -16,10 +18,37 @@ def test_default_forest_finds_neighbours_among_few_candidates_in_a_full_shard():
     probes, rows = vectors[:100], vectors[100:]
     candidates = list(settings.find(rows, probes, 5))
     assert max(map(len, candidates)) < 0.05 * len(rows)
+    scored = PrefixForest(rows, settings.n_trees, settings.seed).candidates(probes, 6, settings.max_miss)
+    assert np.mean([len(own) for own, _ in scored]) < 0.4 * len(rows)
     truth = np.argsort(-probes @ rows.T, axis=1)[:, :5]
     assert np.mean([np.isin(own, found).mean() for own, found in zip(truth, candidates)]) > 0.95
 
 
+def test_the_more_has_been_searched_the_smaller_the_share_that_is_scored():
+    draw, shares = np.random.default_rng(0), []
+    vectors = draw.normal(size=(64_050, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    probes, shard, earlier = np.split(vectors, [50, 2050])
+    forest = PrefixForest(shard, 512, seed=0)
+    for n_searched in (2000, 16_000, 62_000):
+        floors = np.sort(probes @ earlier[:n_searched].T)[:, -5]
+        scored = [rows for rows, _ in forest.candidates(probes, 5, 0.02, floors)]
+        shares.append(np.mean([len(rows) for rows in scored]) / len(shard))
+        better = [np.isin(np.flatnonzero(own), rows) for own, rows in zip(probes @ shard.T > floors[:, None], scored)]
+        assert np.concatenate(better).mean() >= 0.9
+    assert all(later < 0.9 * earlier for earlier, later in itertools.pairwise(shares))
+
+
+def test_recall_over_several_waves_with_a_third_near_copies(table):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(3000, 64))
+    vectors[::3] = vectors[0] + 1e-3 * draw.normal(size=(1000, 64))
+    rows = table(VECTORS, *enumerate(vectors.tolist()))
+    probes = rows.where("vec_id % 50 = 0")
+    found = nearest.nearest_neighbors(rows, probes, 5, nearest.ForestSettings(n_trees=128, shard_rows=512))
+    assert found.count() == 300 and nearest.recall(found, rows, probes, 5) >= 0.95
+
+
 @pytest.mark.parametrize("noise", [1e-4, 1e-2, 1e-1])
 def test_neighbours_are_found_when_a_third_of_the_rows_are_near_copies(noise):
     settings, draw = nearest.ForestSettings(), np.random.default_rng(0)
