@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +19,8 @@ from cytolake.sources.files import literal_path
 BUNDLE_SCHEMA = "bucket long, records binary"
 # A task gathers about this many records before it bundles them, and a bucket is sized to receive as many.
 BUCKET_RECORDS = 1 << 19
+# Among more buckets than this, a task's bundles would be tiny, so records travel in two steps.
+MAX_FAN_OUT = 2048
 ARROW_BATCH_BYTES = 6 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -93,19 +96,49 @@ def bundles(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.Recor
 
     A shuffle of billions of tiny rows is mostly row overhead. A bundle stores the first byte of all its
     records, then the second, and so on, so that the shuffle's compression removes what they have in common.
+
+    Where the buckets are very many, a row is for a range of them and each record carries its own number, until
+    ``by_bucket`` deals them on.
     """
     buckets = (hashes % np.uint64(n_buckets)).view(np.int64)
+    raw = records.view(np.uint8).reshape(len(records), records.itemsize)
+    if n_buckets <= MAX_FAN_OUT:
+        return _dealt(raw, buckets)
+    labels = buckets.astype(np.uint32).view(np.uint8).reshape(-1, 4)
+    return _dealt(np.hstack([raw, labels]), buckets // math.isqrt(n_buckets))
+
+
+def by_bucket(bundled: DataFrame, dtype: np.dtype, n_buckets: int) -> GroupedData:
+    """The rows that ``bundles`` made of records of this type, grouped by their final bucket."""
+
+    def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = (value.as_py() for batch in batches for value in batch["records"])
+        for some in batched(packed, len, BUCKET_RECORDS * (dtype.itemsize + 4)):
+            raw = _unpacked(some, dtype.itemsize + 4)
+            yield _dealt(raw[:, :-4], raw[:, -4:].copy().view(np.uint32).ravel().astype(np.int64))
+
+    if n_buckets > MAX_FAN_OUT:
+        lane = F.pmod(F.xxhash64("records"), F.lit(math.isqrt(n_buckets)))
+        bundled = bundled.repartition("bucket", lane).sortWithinPartitions("bucket").mapInArrow(deal_on, BUNDLE_SCHEMA)
+    return bundled.groupBy("bucket")
+
+
+def unbundle(bucket: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """All records of a bucket's bundles."""
+    return _unpacked(bucket["records"].to_pylist(), dtype.itemsize).view(dtype).ravel()
+
+
+def _dealt(raw: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = stable_order(buckets)
     firsts, sizes = runs(changes(buckets[order]))
-    raw = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0)
+    raw = raw.take(order, axis=0)
     packed = [raw[first : first + size].T.tobytes() for first, size in zip(firsts.tolist(), sizes.tolist())]
     return pa.record_batch({"bucket": buckets[order[firsts]], "records": pa.array(packed, pa.binary())})
 
 
-def unbundle(bucket: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """All records of a bucket's bundles."""
-    planes = [np.frombuffer(packed, np.uint8).reshape(dtype.itemsize, -1) for packed in bucket["records"].to_pylist()]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(dtype).ravel()
+def _unpacked(packed: list[bytes], width: int) -> np.ndarray:
+    planes = [np.frombuffer(own, np.uint8).reshape(width, -1) for own in packed]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1).T)
 
 
 def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

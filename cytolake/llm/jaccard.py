@@ -1,13 +1,14 @@
 """An exact Jaccard self-join of word n-gram sets by vertical partitioning (after Rong et al., 2017).
 
 N-grams are identified and ordered by a 64-bit hash. That order is cut into equal *fragments*, which cuts every
-set into *segments*. A pair's overlap is counted in each fragment separately and summed.
+set into *segments*. Pairs are found, and their overlaps counted, in each fragment separately (see ``fragment_join``),
+and the partial counts are summed. N-grams with equal hashes count as equal.
 
 Three exact filters keep the pairs few:
 
 - The leading fragments are joined first. A document that has too many n-grams there that no other has cannot
   reach the threshold. This settles most of a corpus for a fraction of its n-grams.
-- Two similar sets share one of the rarest n-grams of each, early enough for the rest to suffice.
+- Two similar sets share one of the rarest n-grams of each. That decides which blocks of documents meet.
 - Where only classes are wanted, documents that are known to be connected are not compared, so a group of near
   copies costs a few pairs per member rather than all pairs.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.arrays import concatenated_ranges, to_lists
-from cytolake.llm import frames
+from cytolake.llm import fragment_join, frames
 from cytolake.llm.components import component_labels
 from cytolake.llm.texts import (
     ASCII_WHITESPACE,
@@ -44,8 +45,6 @@ from cytolake.runtime import local_table, lookup, lookup_of, materialize, result
 # more in each further sweep, until none is left.
 FIRST_PROBES = 3
 PROBE_GROWTH = 8
-# When all links are wanted, the documents under one n-gram meet in blocks of about so many.
-BLOCK_POSTINGS = 512
 BYTES_PER_WORD = 6
 
 _POSTING = np.dtype([("gram", "u4"), ("id", "i8"), ("size", "u4")])
@@ -73,9 +72,6 @@ class Similarity:
     def fragment_of(self, grams: np.ndarray) -> np.ndarray:
         return ((grams >> 32) * self.n_fragments >> 32).view(np.int64)
 
-    def reached_by(self, overlap: Column, total_size: Column) -> Column:
-        return 100 * overlap >= self.percent * (total_size - overlap)
-
 
 class SimilarityGraph(NamedTuple):
     """The whole result of the join. Documents with equal sets stand for each other, so copies are never paired.
@@ -96,7 +92,8 @@ def similarity_classes(
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than an n-gram is
     one n-gram. A null or wordless text has none and links with nothing. Rows that share an id are one
     document, that with the greatest text. A row without an id links with nothing and has a null component.
-    Other columns are ignored.
+    A text of any length counts whole, in a task that holds it at about ten times its size. Other columns are
+    ignored, and an empty table gives no rows.
     """
     corpus = _corpus(docs, id_col, text_col)
 
@@ -132,8 +129,9 @@ def similarity_graph(
     loners, others, distinct = _distinct_sets(_corpus(docs, id_col, text_col), similarity)
 
     def link() -> DataFrame:
-        pairs = materialize(_pairs_by_block(materialize(_prefix_postings(distinct, similarity)), similarity))
-        return _links(pairs, distinct, similarity).toDF("first_id", "second_id", "intersection_size", "union_size")
+        postings = materialize(_prefix_postings(distinct, similarity)).withColumn("component", F.col("id"))
+        members = fragment_join.in_blocks(postings.join(lookup(_unfinished_tokens(postings)), "token"), F.lit(True))
+        return _links(members, distinct, similarity).toDF("first_id", "second_id", "intersection_size", "union_size")
 
     members = others.union(loners).toDF(id_col, "n_shingles", "original_id")
     return SimilarityGraph(materialize(members), result_of(docs.sparkSession, link))
@@ -219,14 +217,9 @@ def _loners(corpus: DataFrame, similarity: Similarity) -> DataFrame:
         size, n_unshared = np.asarray(totals["size"]), np.asarray(totals["n_unshared_sum"])
         return totals.filter(100 * (size - n_unshared) < similarity.percent * size).select(["id", "size"])
 
-    return (
-        corpus.where("id IS NOT NULL")
-        .mapInArrow(by_gram, frames.BUNDLE_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(by_document, frames.BUNDLE_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(out_of_reach, "id long, size long")
-    )
+    postings = corpus.where("id IS NOT NULL").mapInArrow(by_gram, frames.BUNDLE_SCHEMA)
+    tallies = frames.by_bucket(postings, _POSTING, n_buckets).applyInArrow(by_document, frames.BUNDLE_SCHEMA)
+    return frames.by_bucket(tallies, _TALLY, n_buckets).applyInArrow(out_of_reach, "id long, size long")
 
 
 def _leading_postings(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[np.ndarray]:
@@ -281,78 +274,48 @@ def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Component labels of distinct sets.
 
-    In each sweep, some documents under an n-gram are compared with all there that they are not yet connected
-    to, and then leave. An n-gram is finished when those that remain are in one component.
+    In each sweep, some documents, the probes, are compared with all that they could link with and are not yet
+    connected to. Then they leave, so no pair is counted twice. A token is finished when the documents that remain
+    under it are in one component.
     """
     postings = materialize(_prefix_postings(sets, similarity))
     labels = local_table(sets.sparkSession, [], "id long, component long")
     n_probes = FIRST_PROBES
-    while postings.count():
+    while True:
         labelled = postings.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        members = materialize(_choose_probes(labelled, n_probes))
-        pairs = materialize(_candidate_pairs(members, similarity))
-        if pairs.count() and (links := materialize(_links(pairs, sets, similarity).select(pairs.columns))).count():
+        if not (tokens := lookup(_unfinished_tokens(labelled))).count():
+            return labels
+        members = fragment_join.in_blocks(labelled.join(tokens, "token"), _is_probe(n_probes))
+        links = result_of(sets.sparkSession, lambda: _links(members, sets, similarity).select("first", "second"))
+        if links.count():
             labels = lookup_of(sets.sparkSession, lambda: component_labels(labels.union(links)))
-        postings = members.where(~F.col("probe") & (F.col("n_outside") > n_probes)).select(postings.columns)
-        n_probes *= PROBE_GROWTH
-    return labels
-
+        postings, n_probes = members.where("NOT probe").select(postings.columns), n_probes * PROBE_GROWTH
 
-def _choose_probes(postings: DataFrame, n_probes: int) -> DataFrame:
-    """The postings of unfinished n-grams.
 
-    The probes are the document that shares most of itself, and about ``n_probes`` of those outside the n-gram's
-    largest component: all of them if there are no more.
-    """
+def _unfinished_tokens(postings: DataFrame) -> DataFrame:
+    """The tokens with several components: the largest, the documents outside it, and that which shares most."""
     centrality = F.struct((F.col("rest") / F.col("size")).alias("share"), "id")
     parts = postings.groupBy("token", "component").agg(F.count("*").alias("n"), F.max(centrality).alias("centre"))
     tokens = parts.groupBy("token").agg(
+        F.sum("n").alias("n_postings"),
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
         F.max("centre")["id"].alias("centre"),
     )
-    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
-    drawn = (F.col("component") != F.col("largest")) & (draw * F.col("n_outside") <= n_probes)
-    unfinished = postings.join(lookup(tokens.where("n_outside > 0")), "token")
-    return unfinished.withColumn("probe", drawn | (F.col("id") == F.col("centre"))).drop("largest", "centre")
-
+    return tokens.where("n_outside > 0")
 
-def _candidate_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Probes with the documents of other components that could reach the threshold."""
-    met = members.where("probe").alias("a").join(members.alias("b"), "token")
-    return _within_reach(met.where("a.component != b.component"), similarity)
 
+def _is_probe(n_probes: int) -> Column:
+    """Aggregate: whether a document is the centre of its busiest token, or is drawn.
 
-def _pairs_by_block(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs that could reach the threshold. Under a frequent n-gram, each two blocks have a join key."""
-    counts = postings.groupBy("token").count().where("count > 1")
-    blocks = lookup(counts.select("token", F.ceil(F.col("count") / BLOCK_POSTINGS).alias("n_blocks")))
-    dealt = postings.join(blocks, "token").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-    lower = dealt.selectExpr("*", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high")
-    upper = dealt.selectExpr("*", "explode(sequence(0L, block)) AS low", "block AS high")
-    met = lower.alias("a").hint("merge").join(upper.alias("b"), ["token", "low", "high"])
-    return _within_reach(met.where("low < high OR a.id < b.id"), similarity)
-
-
-def _within_reach(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of postings ``a`` and ``b`` that have enough n-grams left from their common one on."""
-    enough = similarity.reached_by(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
-    ends = F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("second")
-    return met.where(enough).select(*ends).distinct()
-
-
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose ``overlap``, counted per fragment and summed, reaches the threshold of their ``union_size``."""
-    involved = lookup(pairs.select(F.posexplode(F.array("first", "second")).alias("side", "id")).distinct())
+    The draw takes about ``n_probes`` of those outside a token's largest component, and all if no token has more.
+    """
+    is_centre = F.max_by(F.col("id") == F.col("centre"), F.struct("n_postings", "token"))
+    n_rivals = F.max(F.when(F.col("component") != F.col("largest"), F.col("n_outside")))
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
+    return is_centre | F.coalesce(draw * n_rivals <= n_probes, F.lit(False))
 
-    def segments(side: int, name: str) -> DataFrame:
-        own = sets.join(involved.where(F.col("side") == side), "id", "left_semi")
-        return own.select(F.col("id").alias(name), F.posexplode("segments").alias("fragment", f"{name}_segment"))
 
-    partial = pairs.join(segments(0, "first"), "first").join(segments(1, "second"), ["second", "fragment"])
-    summed = partial.groupBy("first", "second").agg(
-        F.sum(F.size(F.array_intersect("first_segment", "second_segment"))).alias("overlap"),
-        F.sum(F.size("first_segment") + F.size("second_segment")).alias("total_size"),
-    )
-    linked = summed.where(similarity.reached_by(F.col("overlap"), F.col("total_size")))
-    return linked.selectExpr("first", "second", "overlap", "total_size - overlap AS union_size")
+def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    partial = fragment_join.partial_overlaps(members, sets, similarity.percent)
+    return fragment_join.summed_links(partial, similarity.percent)

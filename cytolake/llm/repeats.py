@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     replace columns of those names. ``text_col`` holds what is kept, less the characters that were cut in half.
 
     A null or empty text has no bytes and stays as it is. Rows that share an id are one document, that with the
-    greatest text. Rows without an id have no place in the order: they take no part and stay as they are.
+    greatest text. Rows without an id have no place in the order: they take no part and stay as they are. A long text
+    is worked on in stretches, and an empty table stays empty.
     """
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be between 1 and {MAX_MIN_BYTES}")
@@ -128,14 +129,10 @@ def _route_windows(corpus: DataFrame, min_bytes: int) -> DataFrame:
         routed = _choose_homes(frames.unbundle(bucket, _RUN))
         return pa.table(frames.bundles(routed, mix(routed["id"]), n_buckets))
 
-    return (
-        corpus.sortWithinPartitions("id")
-        .mapInArrow(by_anchor, frames.BUNDLE_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(by_document, frames.BUNDLE_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(_join_runs, "id long, start long, n_windows long, home int")
-    )
+    anchored = corpus.sortWithinPartitions("id").mapInArrow(by_anchor, frames.BUNDLE_SCHEMA)
+    routed = frames.by_bucket(anchored, _RUN, n_buckets).applyInArrow(by_document, frames.BUNDLE_SCHEMA)
+    schema = "id long, start long, n_windows long, home int"
+    return frames.by_bucket(routed, _ROUTED_RUN, n_buckets).applyInArrow(_join_runs, schema)
 
 
 def _stretch_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[list[_Stretch]]:

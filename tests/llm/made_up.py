@@ -23,3 +23,9 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     for word in words(seed, n_edits):
         parts[draw.randrange(len(parts))] = word
     return " ".join(parts)
+
+
+def templated(seed: int) -> str:
+    """A page of 300 fixed words, of which every tenth takes one of two values."""
+    draw = random.Random(seed)
+    return " ".join(word if at % 10 != 5 else f"{word}{draw.randrange(2)}" for at, word in enumerate(words(0, 300)))

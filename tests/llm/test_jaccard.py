@@ -3,11 +3,12 @@ from collections import Counter
 
 import pytest
 
-from cytolake.llm import jaccard, queries
+from cytolake.llm import fragment_join, jaccard, queries
 from cytolake.llm.components import component_labels
 from cytolake.llm.frames import read_table
+from cytolake.runtime import materialize
 from tests.llm import brute_force
-from tests.llm.made_up import DOCS, edited, prose
+from tests.llm.made_up import DOCS, edited, prose, templated
 
 
 def classes_of(result):
@@ -37,7 +38,8 @@ def test_no_link_is_lost_where_most_probes_fail(table, monkeypatch):
 
 
 def test_the_graph_holds_every_link_once_when_frequent_grams_are_cut_into_blocks(table, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_POSTINGS", 4)
+    for name, limit in {"BLOCK_DOCUMENTS": 4, "LANE_POSTINGS": 8, "GRAMS_PER_PRODUCT": 5}.items():
+        monkeypatch.setattr(fragment_join, name, limit)
     texts = {seed: edited(prose(0, 40), seed, 1 + seed % 5) for seed in range(1, 70)}
     texts |= {100: texts[5], 101: texts[5].replace(" ", "\n"), 102: None, 103: "", 104: prose(9, 3000)}
     docs = table("doc_id long, text string, original_id int", *[(*row, 0) for row in [*texts.items()] * 2])
@@ -52,6 +54,24 @@ def test_the_graph_holds_every_link_once_when_frequent_grams_are_cut_into_blocks
     assert Counter(map(tuple, jaccard.link_counts(graph).drop("n_shingles").collect())) == expected
 
 
+def test_no_pair_of_templated_pages_is_counted_twice(table, monkeypatch):
+    partial_overlaps, sweeps = fragment_join.partial_overlaps, []
+
+    def recording(*arguments):
+        partial = materialize(partial_overlaps(*arguments))
+        sweeps.append(Counter(map(tuple, partial.select("first", "second").collect())))
+        return partial
+
+    monkeypatch.setattr(fragment_join, "partial_overlaps", recording)
+    monkeypatch.setattr(fragment_join, "BLOCK_DOCUMENTS", 16)
+    texts = {seed: templated(seed) for seed in range(120)}
+    expected = brute_force.jaccard_classes(texts)
+    assert 20 < len({component for _, component in expected.values()}) < 120
+    assert classes_of(jaccard.similarity_classes(table(DOCS, *texts.items()))) == expected
+    assert len(sweeps) > 1 and sum(map(len, sweeps)) == len(set().union(*sweeps))
+    assert max(sum(sweeps, Counter()).values()) == jaccard.Similarity.n_fragments
+
+
 def test_one_document_of_each_group_stays_despite_odd_rows(table):
     rows = [(1, "a b", 1), (1, "a b", 1), (2, "a b", 2), (3, "a b", 3), (3, "other", 4), (None, "a b", 5), (4, None, 6)]
     kept = jaccard.drop_near_duplicates(table("doc_id long, text string, component_id int", *rows))
