@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import string
 
 import numpy as np
@@ -14,10 +15,11 @@ from cytolake.functions.arrays import concatenated_ranges, to_lists
 from cytolake.llm import frames, wu_manber
 from cytolake.llm.texts import Texts, bounds_of
 from cytolake.operators.ranking import running_totals
-from cytolake.runtime import materialize
+from cytolake.runtime import lookup, materialize
 
 # The items of one pass over the corpus hold so many bytes, plus one item at most. That bounds the broadcast.
 MAX_PASS_BYTES = 8 << 20
+HITS = ("hit_offsets", "item_ids")
 WORD_BYTES = (string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100))
 
 
@@ -36,23 +38,31 @@ def find_contamination(
     offset of every word inside an occurrence of a window; ``item_ids`` holds those items' ids as sorted strings.
 
     A null or empty text has no words, in either table. Each document row is judged by itself. Items that share
-    an id are listed once; an item without an id hits words but is not listed.
+    an id are listed once; an item without an id hits words but is not listed. A text of any length is searched
+    whole, in a task that holds it at several times its size. An empty benchmark hits nothing, and no documents give
+    no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    earlier_hits, earlier_items = frames.unused_name(), frames.unused_name()
     first, *later = _passes(benchmark.select(F.col(item_id_col).cast("string"), frames.utf8(item_text_col)))
     found = _search(docs, first, window_words, text_col)
-    for items in later:
-        so_far = materialize(found).withColumnsRenamed({"hit_offsets": earlier_hits, "item_ids": earlier_items})
-        united = {
-            "hit_offsets": F.sort_array(F.array_union(earlier_hits, "hit_offsets")),
-            "item_ids": F.sort_array(F.array_union(earlier_items, "item_ids")),
-        }
-        found = _search(so_far, items, window_words, text_col).withColumns(united).drop(earlier_hits, earlier_items)
+    if later:
+        key, further = frames.unused_name(), frames.unused_name()
+        hits = lookup(_hits_by_text(docs.select(frames.utf8(text_col).alias("text")), later, window_words))
+        joined = found.join(hits.toDF(key, further), F.sha2(frames.utf8(text_col), 256) == F.col(key), "left")
+        united = {name: F.coalesce(F.sort_array(F.array_union(name, f"{further}.{name}")), name) for name in HITS}
+        found = joined.withColumns(united).drop(key, further)
     return found.withColumn("contaminated", F.size("hit_offsets") > 0)
 
 
+def _hits_by_text(texts: DataFrame, passes: list[DataFrame], window_words: int) -> DataFrame:
+    """The digest and the ``HITS`` of each text that these passes hit. Only that much of a pass is stored."""
+    found = (_search(texts, items, window_words, "text").where("size(hit_offsets) > 0") for items in passes)
+    stored = [materialize(hits.select(F.sha2("text", 256).alias("digest"), *HITS).distinct()) for hits in found]
+    united = [F.flatten(F.collect_list(name)).alias(name) for name in HITS]
+    return functools.reduce(DataFrame.union, stored).groupBy("digest").agg(F.struct(*united).alias("hits"))
+
+
 def _passes(benchmark: DataFrame) -> list[DataFrame]:
     """The distinct items, in as many parts as it takes to keep each within ``MAX_PASS_BYTES``."""
     items = benchmark.toDF("id", "text").distinct()
