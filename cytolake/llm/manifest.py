@@ -95,7 +95,8 @@ def build_manifest(
     groups = _grow(leaves, shape)
     subroots = groups.trees.selectExpr("struct(0 AS group) AS tree", "tree AS order", "n_leaves", "digest")
     subroots = result_of(spark, lambda: _numbered(subroots, groups.trees.count()))
-    groups = groups._replace(trees=subroots.selectExpr("order AS tree", "n_leaves", "digest", "leaf_index"))
+    placed = subroots.selectExpr("order AS tree", "n_leaves", "digest", "tree AS top_tree", "leaf_index")
+    groups = groups._replace(trees=placed)
     return Manifest(leaves.select("row.*", "leaf_index"), groups, _grow(subroots, shape), group_col, shape)
 
 
@@ -107,7 +108,7 @@ def inclusion_proofs(manifest: Manifest, entries: DataFrame | None = None) -> Da
     """
     entries = (manifest.entries if entries is None else entries).drop("subroot", "root", "proof")
     wanted = entries.select(_tree_of(manifest.group_col), "leaf_index", F.struct("*").alias("row"))
-    subroots = manifest.groups.trees.selectExpr("struct(0 AS group) AS tree", "leaf_index", "struct(*) AS row")
+    subroots = manifest.groups.trees.selectExpr("top_tree AS tree", "leaf_index", "struct(*) AS row")
     top = manifest.top.trees.withColumn("onward", F.array().cast(PROOF_TYPE))
     groups = _with_proofs(subroots, manifest.top.log, top, manifest.shape).selectExpr("row.*", "proof AS onward")
     proven = _with_proofs(wanted, manifest.groups.log, groups, manifest.shape)
