@@ -47,7 +47,7 @@ def format_conversations(
     A null text or role is empty. Turns without a number come first, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored.
     Turns are rendered before the shuffle; a conversation is gathered only because it is one output row. Where one
-    may be too long for a row, use ``format_turns``.
+    may be too long for a row, use ``format_turns``. An empty table gives no rows.
     """
     rendered = _rendered_turns(turns, id_col, order_col, role_col, text_col)
     # The source travels only where it differs from the body, so that few texts are shuffled twice.

@@ -100,7 +100,8 @@ def pack_documents(
     Only a document beyond ``max_tokens`` is cut: into full sequences and a remainder.
 
     A null or empty text is just ``end_id``. Every row is packed, whether its id is repeated or null. Other
-    columns are ignored. Placements are stored as soon as they are made, so a lost executor cannot change them.
+    columns are ignored. Placements are stored as soon as they are made, so a lost executor cannot change them. A text
+    of any length is tokenised whole, in a task that holds it at several times its size. An empty table gives no rows.
     """
     if max_tokens < 1 or n_open < 1:
         raise ValueError("max_tokens and n_open must be positive")

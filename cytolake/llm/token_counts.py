@@ -33,7 +33,8 @@ def count_tokens(
     depends on it.
 
     A null or empty text has 0 tokens, nothing is truncated, a special token's string counts as it does in the
-    library, and each row is counted by itself. Bytes that are not UTF-8 count as replacement characters.
+    library, and each row is counted by itself. Bytes that are not UTF-8 count as replacement characters. An empty
+    table stays empty. Pre-tokens are known by a 63-bit hash, so two with the same hash would get the same count.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)

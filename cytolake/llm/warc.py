@@ -79,7 +79,8 @@ def write_archives(
     Of equal payloads with at least ``min_revisit_bytes``, that with the largest id is a response and the others
     revisit it. Rows that tie for the largest id are all responses, and a null id is the smallest. A null payload
     is empty. A null URL leaves its header out; in others, what a URI may not hold is percent-encoded. Other
-    columns are ignored, and an empty table gives an empty index and no archive.
+    columns are ignored, and an empty table gives an empty index and no archive. A payload of any length is one record,
+    even beyond ``max_file_bytes``.
 
     A file appears only when it is complete, under a name made of its content, so a retried task does no harm.
     """

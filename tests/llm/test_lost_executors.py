@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cytolake.llm import jaccard, packing, queries, repeats, sharding
+from cytolake.llm import jaccard, manifest, packing, queries, repeats, resampling, sharding
 from cytolake.runtime import materialize
 from tests.failures import losing_shuffles
 from tests.llm import brute_force
@@ -21,7 +21,7 @@ def docs(table):
 
 def test_repeat_removal(spark, docs):
     with losing_shuffles(spark):
-        cut = repeats.remove_repeats(docs).collect()
+        cut = materialize(repeats.remove_repeats(docs)).collect()
     spans = sorted((row.doc_id, list(map(tuple, row.removed_spans))) for row in cut)
     assert spans == sorted(brute_force.removed_spans(TEXTS, 100).items())
 
@@ -36,8 +36,17 @@ def test_shards_and_sequences(spark, docs):
     def place():
         shards = sharding.assign_shards(docs, F.length("text"), F.col("text"), F.col("doc_id"), n_shards=4)
         pieces = packing.pack_documents(docs, queries.PACKING_TOKENIZER, end_id=1, max_tokens=48, n_open=3)
-        return sorted(shards.collect()), sorted(packing.assemble_sequences(pieces, 0, 48).collect())
+        return sorted(shards.collect()), sorted(materialize(packing.assemble_sequences(pieces, 0, 48)).collect())
 
     undisturbed = place()
     with losing_shuffles(spark):
         assert place() == undisturbed
+
+
+def test_ranks_and_proofs(spark, docs):
+    leaves = docs.select(F.expr("string(doc_id % 3) AS source"), "doc_id", manifest.leaf_digest("text").alias("leaf"))
+    with losing_shuffles(spark):
+        ranks = resampling.importance_ranks(docs, docs.where("doc_id = 0"), 50).collect()
+        proofs = materialize(manifest.inclusion_proofs(manifest.build_manifest(leaves))).drop("leaf_index").collect()
+    assert sorted(ranks) == brute_force.importance_ranks(list(TEXTS.items()), [TEXTS[0]], 50, 20, 0, 2, 10_000)
+    assert sorted(proofs) == brute_force.merkle_proofs(leaves.collect(), 16)

@@ -1,4 +1,11 @@
+import os
+from collections import Counter, defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from cytolake.llm.queries import PACKING_TOKENIZER
 from cytolake.runtime import materialize
 from tests.llm.made_up import edited, prose
 
@@ -33,7 +40,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, table, tmp_path):
         assert {row.doc_id: row.text for row in docs.collect()} == kept
     assert docs.count() == len(kept)
     assert docs.where("n_chars != length(text) OR concat(score, contaminated, n_removed) != 'abc'").count() == 0
-    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == kept.keys()
+
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
+    ids, filled = defaultdict(list), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    assert ids == {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in kept.items()}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
+        filled[piece.sequence_id] += piece.length
 
 
 def test_no_documents_give_no_sequences(spark, table, tmp_path):
