@@ -9,12 +9,12 @@ those found is unlikely to have been missed (as in Aumüller et al., 2019). The
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 
 from cytolake.functions.arrays import concatenated_ranges
+from cytolake.llm.texts import changes
 
 HASH_BITS = 32
 VECTORS_PER_BLOCK = 256
@@ -42,8 +42,9 @@ class PrefixForest:
         """
         units, floors = _unit_rows(queries), np.full(len(queries), -1.0) if floors is None else floors
         for block in _blocks(len(queries)):
-            for unit, strings, floor in zip(units[block], self._hash(units[block]).T, floors[block]):
-                yield self._ascend(unit, strings, k, max_miss, floor)
+            for cosines in self._ascend(units[block], k, max_miss, floors[block]):
+                rows = np.flatnonzero(~np.isnan(cosines))
+                yield rows, cosines[rows]
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         """One row of strings per tree. The tree's number leads them, so that one search serves the whole forest."""
@@ -56,28 +57,28 @@ class PrefixForest:
         differences = [self._strings.take(place, mode="clip") ^ strings for place in (after - 1, after)]
         return after, HASH_BITS - np.frexp(np.minimum(*differences))[1]
 
-    def _ascend(
-        self, unit: np.ndarray, strings: np.ndarray, k: int, max_miss: float, floor: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _ascend(self, units: np.ndarray, k: int, max_miss: float, floors: np.ndarray) -> np.ndarray:
+        """The cosines of some queries with the rows that they meet, and NaN for all others."""
+        strings = self._hash(units)
         places, depths = self._descend(strings)
-        nodes, cosines, best = np.tile(places, (2, 1)), np.full(len(self._units), np.nan), np.full(k, -1.0)
+        nodes, cosines = np.array([places, places]), np.full((len(units), len(self._units)), np.nan)
+        best, is_open = np.full((len(units), k), -1.0), np.ones(len(units), bool)
         for level in range(depths.max(), -1, -1):
-            rising, free_bits = depths >= level, HASH_BITS - level
-            lowest = strings[rising] >> free_bits << free_bits
-            wider = np.searchsorted(self._strings, [lowest, lowest + (1 << free_bits)])
-            starts, sizes = np.append(wider[0], nodes[1, rising]), np.abs(wider - nodes[:, rising]).ravel()
-            nodes[:, rising] = wider
-
-            met = self._rows[concatenated_ranges(starts, sizes)]
-            new = np.sort(met[np.isnan(cosines[met])])
-            new = new[np.diff(new, prepend=-1) > 0]
-            cosines[new] = self._units.take(new, axis=0) @ unit
-            best = np.sort(np.append(best, cosines[new]))[-k:]
-            agreement = 1 - math.acos(min(max(best[0], floor, -1.0), 1.0)) / math.pi
-            if (1 - agreement**level) ** self._n_trees <= max_miss:
+            rising, free_bits = (depths >= level) & is_open, HASH_BITS - level
+            lowest, narrower = strings[rising] >> free_bits << free_bits, nodes.copy()
+            nodes[:, rising] = np.searchsorted(self._strings, [lowest, lowest + (1 << free_bits)])
+            starts, sizes = np.vstack([nodes[0], narrower[1]]).T, np.vstack(np.abs(nodes - narrower)).T
+            for query in np.flatnonzero(sizes.any(axis=1)):
+                met = self._rows[concatenated_ranges(starts[query], sizes[query])]
+                new = np.sort(met[np.isnan(cosines[query, met])])
+                new = new[changes(new)]
+                cosines[query, new] = scores = self._units.take(new, axis=0) @ units[query]
+                best[query] = np.sort(np.append(best[query], scores))[-k:]
+            agreement = 1 - np.arccos(np.maximum(best[:, 0], floors).clip(-1, 1)) / np.pi
+            is_open &= (1 - agreement**level) ** self._n_trees > max_miss
+            if not is_open.any():
                 break
-        rows = np.flatnonzero(~np.isnan(cosines))
-        return rows, cosines[rows]
+        return cosines
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
