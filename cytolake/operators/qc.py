@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cytolake.config import QcConfig
 from cytolake.functions.layers import of_genes, row_sum, top_sum
 from cytolake.functions.names import GENE_GROUPS, gene_matches, is_valid_sample
-from cytolake.functions.values import percentage
+from cytolake.functions.values import array_literal, percentage
 from cytolake.operators.matrix import cell_columns, gene_totals
 from cytolake.operators.ranking import largest_group_size, summarize
 from cytolake.runtime import lookup
@@ -29,6 +29,7 @@ CUTOFFS = {
     "max_ribo": "pct_counts_ribo",
     "max_hb": "pct_counts_hb",
 }
+SWEPT_NMADS = (2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 10.0)
 SINGLE_GROUP = "all"
 TOTAL = "TOTAL"
 
@@ -128,8 +129,12 @@ def mad_thresholds(
     defined = spread.selectExpr(
         *keys, "n_cells", *[f"if(undefined, NULL, {name}) AS {name}" for name in ("median_value", "mad")]
     )
+    return _with_bounds(defined, nmads)
+
+
+def _with_bounds(statistics: DataFrame, nmads: Column | float) -> DataFrame:
     reach = F.when(F.col("mad") > 0, F.col("mad") * nmads)
-    return defined.withColumns(
+    return statistics.withColumns(
         {
             "lower_bound": F.when(F.col("metric").isin(*TWO_SIDED_METRICS), F.col("median_value") - reach),
             "upper_bound": F.col("median_value") + reach,
@@ -165,6 +170,40 @@ def failures_by_metric(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
+def threshold_sweep(metrics: DataFrame, thresholds: DataFrame, choices: Sequence[float] = SWEPT_NMADS) -> DataFrame:
+    """What each choice of ``nmads`` would keep, per file and overall, and how many cells each metric would remove.
+
+    ``thresholds`` are the ``mad_thresholds`` for any multiplier: medians and deviations do not depend on it, so one
+    more pass over the cells serves all choices, and only counts are shuffled. A cell that fails several metrics counts
+    under each. NaN is judged as in ``flag_outliers``, and no cells give no rows.
+    """
+    if not choices or not all(choice > 0 for choice in choices):
+        raise ValueError("Give at least one choice of nmads, and only positive ones")
+    swept = array_literal(sorted(set(map(float, choices))), "double")
+    bounds = _with_bounds(thresholds.withColumn("nmads", F.explode(swept)), F.col("nmads"))
+    ladders = bounds.groupBy("source_file").pivot("metric", list(OUTLIER_METRICS))
+    ladders = ladders.agg(F.expr("sort_array(collect_list(struct(nmads, lower_bound, upper_bound)))"))
+    ladders = lookup(ladders.select("source_file", F.struct(*OUTLIER_METRICS).alias("bounds")))
+
+    cells = with_source_file(metrics).select("source_file", *OUTLIER_METRICS).join(ladders, "source_file", "left")
+    judged = cells.select("*", F.posexplode(swept).alias("step", "nmads")).selectExpr(
+        "source_file",
+        "nmads",
+        *[
+            f"({m} < get(bounds.{m}, step).lower_bound OR {m} > get(bounds.{m}, step).upper_bound) IS TRUE AS {m}"
+            for m in OUTLIER_METRICS
+        ],
+    )
+    summary = by_file_and_total(
+        judged,
+        F.expr("count(*) AS n_cells"),
+        F.expr(f"count_if(NOT ({' OR '.join(OUTLIER_METRICS)})) AS n_kept"),
+        *[F.count_if(name).alias(f"n_failed_{name}") for name in OUTLIER_METRICS],
+        within=["nmads"],
+    )
+    return summary.withColumn("kept_fraction", F.expr("n_kept / n_cells"))
+
+
 def flag_cutoffs(metrics: DataFrame, config: QcConfig) -> DataFrame:
     """Add ``first_failed``, the first configured cut-off that a cell breaks, and ``keep``."""
     broken = []

@@ -122,6 +122,30 @@ WITH {ALL_CELLS_JUDGED_SQL} SELECT cell_id, source_file, failed_metrics = '' AS
 """
 
 
+def qc_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the validly tagged cells each deviation multiplier would keep, to choose it before a run."""
+    metrics = qc.valid_samples(stored_metrics(StudyTables(spark, tables_dir), "sample_name"))
+    return qc.threshold_sweep(metrics, qc.mad_thresholds(metrics))
+
+
+QC_THRESHOLD_SWEEP_SQL = f"""
+WITH {VALID_CELLS_JUDGED_SQL},
+verdicts AS (
+    SELECT cell_id, source_file, nmads, coalesce(list(metric) FILTER (
+        amount > median_value + nmads * nullif(mad, 0)
+        OR lower_bound IS NOT NULL AND amount < median_value - nmads * mad
+    ), []) AS failed
+    FROM measured JOIN thresholds USING (source_file, metric), unnest({list(qc.SWEPT_NMADS)}::DOUBLE[]) choices(nmads)
+    GROUP BY ALL
+)
+SELECT nmads, grouping(v.source_file) = 1 AS is_total, coalesce(v.source_file, 'TOTAL') AS source_file,
+    count(*) AS n_cells, count(*) FILTER (failed = []) AS n_kept,
+    {", ".join(f"count(*) FILTER (list_contains(failed, '{m}')) AS n_failed_{m}" for m in qc.OUTLIER_METRICS)},
+    n_kept / n_cells AS kept_fraction
+FROM verdicts v GROUP BY GROUPING SETS ((nmads, v.source_file), (nmads))
+"""
+
+
 def qc_filter_ignore_nan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cell's verdict when empty cells do not switch their file's bounds off, beside the default verdict."""
     metrics = stored_metrics(StudyTables(spark, tables_dir))

@@ -22,7 +22,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema([(field.name, field.type) for field in actual.schema]))
     exact = [f.name for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    keys = exact + [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    actual, expected = (table.sort_by([(name, "ascending") for name in keys]) for table in (actual, expected))
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"

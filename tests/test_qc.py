@@ -57,6 +57,23 @@ def test_gene_groups_ignore_case_and_near_misses(spark, table):
     }
 
 
+def test_a_sweep_counts_what_each_multiplier_would_keep(table):
+    # In the first file the median is 10 and the deviation 1. The second has no spread, and so no bounds.
+    rows = [*(("a", float(value)) for value in (6, 9, 10, 10, 11, 12, 30)), ("b", 1.0), ("b", 1.0), ("b", 50.0)]
+    metrics = same_on_all_metrics(table, *rows, ("a", math.nan)).selectExpr("*", "0 AS nmads", "0 AS bounds")
+    thresholds = qc.mad_thresholds(metrics, ignore_nan=True)
+    swept = qc.threshold_sweep(metrics, thresholds, [4, 1, 2, 2.0])
+    counts = swept.select("source_file", "nmads", "n_kept", "n_failed_log1p_total_counts", "n_failed_pct_counts_mt")
+    assert sorted(counts.collect()) == [
+        *[("TOTAL", 1, 7, 4, 3), ("TOTAL", 2, 8, 3, 2), ("TOTAL", 4, 9, 2, 2)],
+        *[("a", 1, 4, 4, 3), ("a", 2, 5, 3, 2), ("a", 4, 6, 2, 2)],
+        *[("b", 1, 3, 0, 0), ("b", 2, 3, 0, 0), ("b", 4, 3, 0, 0)],
+    ]
+    assert qc.threshold_sweep(metrics.limit(0), thresholds).collect() == []
+    with pytest.raises(ValueError):
+        qc.threshold_sweep(metrics, thresholds, [3, 0])
+
+
 def test_bounds_are_per_file_inclusive_and_absent_without_spread(table):
     files = {"spread": [1, 2, 3, 10], "edge": [1, 2, 3, 7.5], "flat": [4, 4, 4, 9], "empty cell": [1, 2, 90, math.nan]}
     metrics = same_on_all_metrics(table, *[(file, value) for file in files for value in files[file]])
