@@ -41,6 +41,17 @@ def test_planted_doublets_are_found_however_a_file_is_split(matrix, monkeypatch,
     assert not calls.predicted_doublet[calls.source_file != "mixed"].any()
 
 
+def test_a_file_of_many_distinct_cells_keeps_its_threshold_and_its_calls(spark):
+    n_singlets, n_planted = 10 * N_SINGLETS, 10 * N_PLANTED
+    mixed_kinds = np.resize(list(itertools.combinations(range(6), 2)), 2 * n_planted)
+    singlets = typed_counts(np.concatenate([np.arange(n_singlets) % 6, mixed_kinds]), 200, np.random.default_rng(1))
+    counts = np.vstack([singlets[:n_singlets], singlets[n_singlets::2] + singlets[n_singlets + 1 :: 2]])
+    calls = doublets.score_doublets(as_matrix(spark, counts), DoubletConfig()).toPandas()
+    planted = calls.cell_id >= n_singlets
+    assert calls.threshold.nunique() == 1
+    assert calls.predicted_doublet[planted].mean() > 0.8 and calls.predicted_doublet[~planted].mean() < 0.05
+
+
 def test_scores_come_from_counts_among_k_neighbors_whatever_the_partitioning(matrix):
     first, second = (
         doublets.score_doublets(rows, DoubletConfig()).where("source_file = 'mixed'").orderBy("cell_id").toPandas()
