@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cytolake.functions.values import is_count
-from cytolake.streaming.deliveries import BLOCK_BITS, BLOCK_CELLS, SEEN_SCHEMA, SeenEntries, in_blocks
+from cytolake.streaming.bundles import BLOCK_BITS, BLOCK_CELLS, bundled, entries_of
+from cytolake.streaming.deliveries import SEEN_SCHEMA, SeenEntries
 
 _STATE_SCHEMA = f"{SEEN_SCHEMA}, sums binary"
 
@@ -36,13 +37,14 @@ def running_cell_sums(count_rows: DataFrame, groups: Mapping[str, Column]) -> Da
         if len(changed):
             state.update(block.saved())
             current = pd.DataFrame(block.sums[changed].reshape(len(changed), -1), columns=names).astype(types)
-            yield current.assign(cell_id=(int(key[0]) << BLOCK_BITS) + changed)
+            # Spark pads the output with rows of objects; pandas warns of that unless all columns are objects.
+            yield current.assign(cell_id=(int(key[0]) << BLOCK_BITS) + changed).astype(object)
 
     memberships = sum(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(groups.values()))
     rows = count_rows.where(is_count(F.col("raw_count"))).dropna(subset=["cell_id", "gene"])
-    placed = in_blocks(rows.select("cell_id", "gene", "raw_count", memberships.alias("memberships")))
+    bundles = bundled(rows.select("cell_id", "gene", "raw_count", memberships.alias("memberships")))
     schema = ", ".join(["cell_id bigint", *(f"n_{name} bigint, total_{name} double" for name in groups)])
-    blocks = placed.groupBy("block")
+    blocks = bundles.groupBy("block")
     return blocks.applyInPandasWithState(update, schema, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
@@ -64,10 +66,12 @@ class _Block(NamedTuple):
     def saved(self) -> tuple[bytes, ...]:
         return *self.seen.saved(), zlib.compress(self.sums.tobytes(), 1)
 
-    def add(self, rows: pd.DataFrame) -> np.ndarray:
-        """Count the rows not seen before, and return the places of their cells."""
-        new = self.seen.admit(rows)
-        places, counts, memberships = (new[name].to_numpy() for name in ("place", "raw_count", "memberships"))
+    def add(self, bundles: pd.DataFrame) -> np.ndarray:
+        """Count the entries not seen before, and return the places of their cells."""
+        entries, owners = entries_of(bundles["entries"])
+        is_new = self.seen.admit(bundles["genes"], entries)
+        places, counts = entries["place"][is_new], entries["raw_count"][is_new]
+        memberships = bundles["memberships"].to_numpy()[owners[is_new]]
         for group in range(self.sums.shape[1]):
             inside = (memberships >> group) & 1
             self.sums[:, group, 0] += np.bincount(places, inside, BLOCK_CELLS)

@@ -1,7 +1,7 @@
 """Telling new count rows from those sent again, with one bit of state per cell and gene.
 
 Cells with neighbouring ids share a block, which remembers the genes that it has met and which of its cells have
-had them. A batch reads and writes only its own blocks.
+had them. A batch reads and writes only its own blocks, and its rows reach them in bundles.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from cytolake.streaming.bundles import BLOCK_CELLS, bundled, entries_of, gene_positions, unbundled
 
-# A block has the cells whose ids differ only in so many low bits. Checkpoints depend on this number.
-BLOCK_BITS = 7
-BLOCK_CELLS = 1 << BLOCK_BITS
 SEEN_SCHEMA = "genes binary, seen binary"
 
 
@@ -28,28 +27,20 @@ def first_deliveries(count_rows: DataFrame) -> DataFrame:
     def admit(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen, changed = SeenEntries(state.getOption), False
         for chunk in chunks:
-            if len(new := seen.admit(chunk)):
+            entries, owners = entries_of(chunk["entries"])
+            if (is_new := seen.admit(chunk["genes"], entries)).any():
                 changed = True
-                yield new
+                marks = [own.tobytes() for own in np.split(is_new, np.flatnonzero(np.diff(owners)) + 1)]
+                # Spark pads the output with rows of objects; pandas warns of that unless all columns are objects.
+                yield chunk.assign(is_new=marks)[np.bincount(owners, is_new) > 0].astype(object)
         if changed:
             state.update(seen.saved())
 
-    # Pandas cannot tell a NaN count from a missing one, and returns both as null.
-    placed = in_blocks(count_rows).withColumn("is_nan", F.isnan("raw_count"))
-    admitted = placed.groupBy("block").applyInPandasWithState(
-        admit, placed.schema.toNullable(), SEEN_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    restored = {
-        "cell_id": F.shiftleft("block", BLOCK_BITS) + F.col("place"),
-        "raw_count": F.when(F.col("is_nan"), float("nan")).otherwise(F.col("raw_count")),
-    }
-    return admitted.withColumns(restored).select(count_rows.columns)
-
-
-def in_blocks(count_rows: DataFrame) -> DataFrame:
-    """Replace ``cell_id`` by the cell's ``block`` and its ``place`` there."""
-    place = F.coalesce(F.col("cell_id").bitwiseAND(BLOCK_CELLS - 1), F.lit(0)).cast("smallint")
-    return count_rows.withColumns({"block": F.shiftright("cell_id", BLOCK_BITS), "place": place}).drop("cell_id")
+    bundles = bundled(count_rows)
+    schema = StructType([*bundles.schema, StructField("is_new", BinaryType())])
+    blocks = bundles.groupBy("block")
+    marked = blocks.applyInPandasWithState(admit, schema, SEEN_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return unbundled(marked, "is_new").select(count_rows.columns)
 
 
 class SeenEntries:
@@ -64,14 +55,16 @@ class SeenEntries:
         genes = json.dumps(list(self._numbers)).encode()
         return zlib.compress(genes, 1), zlib.compress(np.packbits(self._seen), 1)
 
-    def admit(self, rows: pd.DataFrame) -> pd.DataFrame:
-        """Remember these rows, and return one for each ``place`` and ``gene`` not seen before."""
-        codes, met = pd.factorize(rows["gene"])
+    def admit(self, gene_lists: pd.Series, entries: np.ndarray) -> np.ndarray:
+        """Remember the entries of some bundles, and mark one for each cell and gene not seen before."""
+        codes, met = pd.factorize(np.concatenate([np.asarray(own, object) for own in gene_lists]))
         # A null gene has the code -1, which is the end of the list.
         genes = [*met, None] if (codes < 0).any() else met.tolist()
         numbers = np.array([self._numbers.setdefault(gene, len(self._numbers)) for gene in genes], np.int64)
         self._seen = np.pad(self._seen, (0, len(self._numbers) * BLOCK_CELLS - len(self._seen)))
-        bits, firsts = np.unique(numbers[codes] * BLOCK_CELLS + rows["place"].to_numpy(), return_index=True)
-        new = firsts[~self._seen[bits]]
+        wanted = numbers[codes][gene_positions(entries)] * BLOCK_CELLS + entries["place"]
+        bits, firsts = np.unique(wanted, return_index=True)
+        is_new = np.zeros(len(entries), bool)
+        is_new[firsts] = ~self._seen[bits]
         self._seen[bits] = True
-        return rows.take(np.sort(new))
+        return is_new
