@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.llm.bin_packing import best_fit_decreasing, fill_evenly
+from cytolake.llm.lanes import join_groups
 from cytolake.operators.ranking import running_totals
 from cytolake.runtime import collect_bounded, local_table, lookup, materialize, result_of
 
 # So many different sizes need more than 140 TB.
 MAX_SIZE_CLASSES = 1 << 24
 MAX_SHARDS = 1_000_000
+# The rows of one group learn their shard in lanes of about so many.
+LANE_ROWS = 100_000
 
 
 def assign_shards(
@@ -48,9 +51,10 @@ def assign_shards(
     def assign() -> DataFrame:
         members = materialize(rows.select(kept.alias("row"), size.cast("long").alias("size"), place.alias("place")))
         members = members.withColumn("group", F.struct("place.group"))
-        weight = F.greatest(F.sum("size"), F.lit(1))
-        groups = materialize(members.groupBy("group").agg(_rounded_up(weight, size_bits).alias("size_class")))
-        placed = members.join(lookup(_place_groups(groups, n_shards, capacity)), "group")
+        size_class = _rounded_up(F.greatest(F.sum("size"), F.lit(1)), size_bits).alias("size_class")
+        groups = materialize(members.groupBy("group").agg(size_class, F.count("*").alias("n_rows")))
+        shards = _place_groups(groups, n_shards, capacity)
+        placed = join_groups(members, shards, "group", "n_rows", LANE_ROWS, F.col("place.serial"))
         counted = running_totals(placed.select("row", "shard", "place"), ["shard"], "place", {"rows": F.lit(1)})
         return counted.select("row.*", "shard", (F.col("rows_through") - 1).alias("slot"))
 
@@ -84,4 +88,4 @@ def _place_groups(groups: DataFrame, n_shards: int | None, capacity: int | None)
     plan = local_table(groups.sparkSession, steps, "size_class long, last_ranks array<long>, shards array<int>")
     ranked = running_totals(groups, ["size_class"], "group", {"groups": F.lit(1)}).join(lookup(plan), "size_class")
     filled = F.size(F.filter("last_ranks", lambda last: last < F.col("groups_through")))
-    return ranked.select("group", F.col("shards")[filled].alias("shard"))
+    return ranked.select("group", "n_rows", F.col("shards")[filled].alias("shard"))

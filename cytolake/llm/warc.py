@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cytolake.llm import frames
+from cytolake.llm.lanes import join_groups
 from cytolake.llm.texts import batched
-from cytolake.runtime import lookup, scratch_scope
+from cytolake.runtime import scratch_scope
 from cytolake.sources.files import Files, literal_path
 
 COMPRESSION_LEVEL = 3
@@ -34,6 +35,9 @@ MAX_FILE_RECORDS = 100_000
 # Selected records within so many bytes of a file are read by one task.
 SECTION_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
+# Copies of one payload meet their original in lanes of about so many bytes, with an allowance for each header.
+LANE_BYTES = 64 << 20
+HEADER_BYTES = 512
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
@@ -92,10 +96,11 @@ def write_archives(
         F.col(url_col).cast("binary").alias("url"),
         frames.utf8(payload_col).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
+    n_bytes = F.sum(F.length("payload").cast("long") + HEADER_BYTES).alias("n_bytes")
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"), n_bytes)
         .where("n > 1")
         .drop("n")
     )
@@ -107,7 +112,8 @@ def write_archives(
             yield _write_file(chain([first], records), folder, max_file_bytes)
 
     with scratch_scope(spark):
-        marked = rows.join(lookup(originals), "content", "left").drop("content")
+        page = F.struct("page_id", "url")
+        marked = join_groups(rows, originals, "content", "n_bytes", LANE_BYTES, page, "left").drop("content")
         marked.mapInArrow(write_partition, from_arrow_schema(INDEX_SCHEMA)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
