@@ -89,6 +89,30 @@ def test_most_of_a_large_neighborhood_is_counted_without_being_compared(spark, m
     assert n_compared.mean() < 400
 
 
+@pytest.fixture
+def shuffled_bytes(monkeypatch) -> list[int]:
+    """The bytes of packed vectors in each shuffle of a search among many small tiles."""
+    sizes, spread = [], neighbors.spread
+
+    def weighing(frame, *arguments):
+        if "vectors" in frame.columns:
+            frame = materialize(frame)
+            sizes.append(frame.selectExpr("sum(length(vectors))").first()[0])
+        return spread(frame, *arguments)
+
+    monkeypatch.setattr(neighbors, "spread", weighing)
+    monkeypatch.setattr(tiling, "TILE_SIZE", 30)
+    return sizes
+
+
+def test_counting_shuffles_a_tile_once_per_party_of_homes(spark, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(neighbors, "MAX_HELD_BYTES", 10_000, raising=False)
+    vectors = np.random.default_rng(0).normal(size=(1400, 30))
+    (counts,) = lists(neighbors.count_odd_neighbors(as_points(spark, vector=vectors), 5), "n_odd")
+    np.testing.assert_array_equal(counts, (brute_force.nearest(vectors, 5)[0] % 2).sum(axis=1))
+    assert 0 < sum(shuffled_bytes) <= 18 * vectors.nbytes
+
+
 def test_balls_hold_their_points_and_count_them():
     vectors = blobs(500, 6, 3)
     ids = dual_tree.ball_order(vectors)
