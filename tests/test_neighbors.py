@@ -113,6 +113,22 @@ def test_counting_shuffles_a_tile_once_per_party_of_homes(spark, monkeypatch, sh
     assert 0 < sum(shuffled_bytes) <= 18 * vectors.nbytes
 
 
+def test_a_search_shuffles_a_point_once_per_district(spark, shuffled_bytes):
+    vectors = np.random.default_rng(0).normal(size=(1400, 30))
+    (ids,) = lists(neighbors.nearest_neighbors(as_points(spark, vector=vectors), 5), "neighbors")
+    np.testing.assert_array_equal(ids, brute_force.nearest(vectors, 5)[0])
+    assert 0 < sum(shuffled_bytes) <= 13 * vectors.nbytes
+
+
+def test_queries_dealt_to_lanes_find_each_reference_once(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 30)
+    monkeypatch.setattr(neighbors, "TILES_PER_LANE", 4)
+    references, queries = blobs(500, 8, 4), blobs(400, 8, 5) + 0.01
+    found = neighbors.nearest_references(as_points(spark, vector=queries), as_points(spark, vector=references), 3)
+    apart = np.linalg.norm(queries[:, None] - references, axis=2)
+    np.testing.assert_array_equal(lists(found, "neighbors")[0], np.argsort(apart, kind="stable")[:, :3])
+
+
 def test_balls_hold_their_points_and_count_them():
     vectors = blobs(500, 6, 3)
     ids = dual_tree.ball_order(vectors)
