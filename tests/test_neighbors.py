@@ -235,3 +235,19 @@ def test_a_modality_of_pure_noise_weighs_little(spark):
     points = as_points(spark, rna=blobs(400, 8, 4), prot=np.random.default_rng(0).normal(size=(400, 30)))
     (weights,) = lists(wnn.modality_weights(points, 14), "rna_weight")
     assert np.median(weights) > 0.9
+
+
+def test_adjacent_tiles_share_their_guests(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 30)
+    spread, n_seats = wnn.spread, []
+
+    def counting(seated, *arguments):
+        seated = materialize(seated)
+        n_seats.append(seated.count())
+        return spread(seated, *arguments)
+
+    monkeypatch.setattr(wnn, "spread", counting)
+    rna, prot = np.hsplit(np.random.default_rng(0).normal(size=(600, 30)), [20])
+    (weights,) = lists(wnn.modality_weights(as_points(spark, rna=rna, prot=prot), 14), "rna_weight")
+    np.testing.assert_allclose(weights, brute_force.weighted_neighbors(rna, prot, 14, 30)[0], atol=1e-6)
+    assert 0 < sum(n_seats) <= 8 * 2 * len(rna)
