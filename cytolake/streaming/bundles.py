@@ -1,11 +1,12 @@
 """Count rows packed by block of cells, so that a stream shuffles, sorts and hands to pandas only a few rows.
 
 A streaming ``groupBy`` would keep its lists as state, so each task packs the rows that it reads by itself. Repeated
-rows collapse there, before the shuffle.
+rows collapse there, before the shuffle. Gene names are packed as bytes too, or pandas would make an object of each.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,15 +21,17 @@ BLOCK_BITS = 7
 BLOCK_CELLS = 1 << BLOCK_BITS
 ROWS_PER_PACKING = 1 << 19
 
-# A bundle's entries are in the order of its ``genes``, and the first of each gene ``opens`` it.
+# A bundle's entries are in the order of its genes, and the first of each gene ``opens`` it.
 ENTRY = np.dtype([("opens", "?"), ("place", "u1"), ("missing", "?"), ("raw_count", "<f8")])
 
-_BUNDLE_FIELDS = "genes array<string>, entries binary"
+# ``names`` joins the genes' names, and ``name_sizes`` has the bytes of each, -1 for null.
+_CONTENTS = ("names", "name_sizes", "entries")
+_BUNDLE_FIELDS = ", ".join(f"{name} binary" for name in _CONTENTS)
 _ROW_FIELDS = "place smallint, gene string, raw_count double"
 
 
 def bundled(count_rows: DataFrame) -> DataFrame:
-    """Pack ``cell_id``, ``gene`` and ``raw_count`` into ``block``, ``genes`` and ``entries``.
+    """Pack ``cell_id``, ``gene`` and ``raw_count`` into ``block``, ``names``, ``name_sizes`` and ``entries``.
 
     The rows of a bundle agree in all further columns, which it keeps. Of those that also agree in cell and gene, it
     holds the first. Null is a value like any other throughout.
@@ -47,14 +50,15 @@ def bundled(count_rows: DataFrame) -> DataFrame:
 
 def unbundled(bundles: DataFrame, chosen: str) -> DataFrame:
     """The count rows of those entries for which the binary column ``chosen`` has a byte of 1."""
-    labels = bundles.drop("genes", "entries", chosen)
-    keys = labels.columns
+    labels = bundles.drop(*_CONTENTS, chosen)
+    keys, max_entries = labels.columns, ROWS_PER_PACKING
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches, max_entries):
             entries, owners = entries_of(batch["entries"].to_pylist())
             wanted = np.flatnonzero(np.frombuffer(b"".join(batch[chosen].to_pylist()), bool))
-            genes, entries = pc.list_flatten(batch["genes"]).take(gene_positions(entries)[wanted]), entries[wanted]
+            genes = genes_of(batch["names"].to_pylist(), batch["name_sizes"].to_pylist())
+            genes, entries = genes.take(gene_positions(entries)[wanted]), entries[wanted]
             counts = pa.array(entries["raw_count"].copy(), mask=entries["missing"].copy())
             values = {"place": entries["place"].astype(np.int16), "gene": genes, "raw_count": counts}
             yield pa.record_batch({key: batch[key].take(owners[wanted]) for key in keys} | values)
@@ -70,8 +74,16 @@ def entries_of(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(packed), ENTRY), np.arange(len(packed)).repeat(sizes)
 
 
+def genes_of(names: Iterable[bytes], name_sizes: Iterable[bytes]) -> pa.Array:
+    """The genes of some bundles, one bundle's after the other's."""
+    sizes = np.frombuffer(b"".join(name_sizes), np.int32)
+    offsets = np.append(0, np.cumsum(np.maximum(sizes, 0))).astype(np.int32)
+    buffers = np.packbits(sizes >= 0, bitorder="little"), offsets, b"".join(names)
+    return pa.Array.from_buffers(pa.string(), len(sizes), list(map(pa.py_buffer, buffers)))
+
+
 def gene_positions(entries: np.ndarray) -> np.ndarray:
-    """Where each entry's gene stands in the joined ``genes`` of the same bundles."""
+    """Where each entry's gene stands among the ``genes_of`` the same bundles."""
     return np.cumsum(entries["opens"]) - 1
 
 
@@ -79,6 +91,14 @@ def _extended(frame: DataFrame, fields: str) -> StructType:
     return StructType([*frame.schema, *StructType.fromDDL(fields)]).toNullable()
 
 
+def _pieces(batches: Iterable[pa.RecordBatch], max_entries: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of bundles so that a piece exceeds so many entries by less than one bundle."""
+    for batch in batches:
+        piece = np.cumsum(pc.binary_length(batch["entries"]), dtype=np.int64) // (max_entries * ENTRY.itemsize)
+        for start, end in itertools.pairwise(np.flatnonzero(np.diff(piece, prepend=-1, append=-1))):
+            yield batch.slice(start, end - start)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:
@@ -103,10 +123,17 @@ def _packed(rows: pa.Table, keys: list[str]) -> pa.Table:
     starts = np.flatnonzero(np.diff(bundle[order], prepend=-1))
     bounds = np.append(starts, len(order)).astype(np.int32)
     gene_bounds = np.searchsorted(np.flatnonzero(opens), bounds).astype(np.int32)
-    genes = pa.ListArray.from_arrays(gene_bounds, rows["gene"].take(order[opens]).combine_chunks())
-    buffers = [None, pa.py_buffer(bounds * ENTRY.itemsize), pa.py_buffer(entries.tobytes())]
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return rows.select(keys).take(order[starts]).append_column("genes", genes).append_column("entries", packed)
+    genes = rows["gene"].take(order[opens]).combine_chunks()
+    names = pc.binary_join(pa.ListArray.from_arrays(gene_bounds, genes.fill_null("")), "").cast(pa.binary())
+    name_sizes = _as_bytes(pc.binary_length(genes).fill_null(-1).to_numpy(), gene_bounds)
+    labels = rows.select(keys).take(order[starts])
+    return pa.table([*labels.columns, names, name_sizes, _as_bytes(entries, bounds)], [*keys, *_CONTENTS])
+
+
+def _as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column of the values between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _codes(column: pa.ChunkedArray) -> np.ndarray:

@@ -69,7 +69,7 @@ class _Block(NamedTuple):
     def add(self, bundles: pd.DataFrame) -> np.ndarray:
         """Count the entries not seen before, and return the places of their cells."""
         entries, owners = entries_of(bundles["entries"])
-        is_new = self.seen.admit(bundles["genes"], entries)
+        is_new = self.seen.admit(bundles, entries)
         places, counts = entries["place"][is_new], entries["raw_count"][is_new]
         memberships = bundles["memberships"].to_numpy()[owners[is_new]]
         for group in range(self.sums.shape[1]):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from cytolake.streaming.bundles import BLOCK_CELLS, bundled, entries_of, gene_positions, unbundled
+from cytolake.streaming.bundles import BLOCK_CELLS, bundled, entries_of, gene_positions, genes_of, unbundled
 
 SEEN_SCHEMA = "genes binary, seen binary"
 
@@ -28,7 +28,7 @@ def first_deliveries(count_rows: DataFrame) -> DataFrame:
         seen, changed = SeenEntries(state.getOption), False
         for chunk in chunks:
             entries, owners = entries_of(chunk["entries"])
-            if (is_new := seen.admit(chunk["genes"], entries)).any():
+            if (is_new := seen.admit(chunk, entries)).any():
                 changed = True
                 marks = [own.tobytes() for own in np.split(is_new, np.flatnonzero(np.diff(owners)) + 1)]
                 # Spark pads the output with rows of objects; pandas warns of that unless all columns are objects.
@@ -55,11 +55,10 @@ class SeenEntries:
         genes = json.dumps(list(self._numbers)).encode()
         return zlib.compress(genes, 1), zlib.compress(np.packbits(self._seen), 1)
 
-    def admit(self, gene_lists: pd.Series, entries: np.ndarray) -> np.ndarray:
+    def admit(self, bundles: pd.DataFrame, entries: np.ndarray) -> np.ndarray:
         """Remember the entries of some bundles, and mark one for each cell and gene not seen before."""
-        codes, met = pd.factorize(np.concatenate([np.asarray(own, object) for own in gene_lists]))
-        # A null gene has the code -1, which is the end of the list.
-        genes = [*met, None] if (codes < 0).any() else met.tolist()
+        met = genes_of(bundles["names"], bundles["name_sizes"]).dictionary_encode("encode")
+        codes, genes = np.asarray(met.indices), met.dictionary.to_pylist()
         numbers = np.array([self._numbers.setdefault(gene, len(self._numbers)) for gene in genes], np.int64)
         self._seen = np.pad(self._seen, (0, len(self._numbers) * BLOCK_CELLS - len(self._seen)))
         wanted = numbers[codes][gene_positions(entries)] * BLOCK_CELLS + entries["place"]

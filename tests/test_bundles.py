@@ -42,3 +42,12 @@ def test_a_task_sends_one_row_per_block_and_a_hot_entry_once(spark):
     packed = bundles.bundled(rows.selectExpr("entry % 512 AS cell_id", "string(entry DIV 512) AS gene", "1D raw_count"))
     sizes = [len(row.entries) // bundles.ENTRY.itemsize for row in packed.collect()]
     assert len(sizes) == 512 // bundles.BLOCK_CELLS and sum(sizes) == 60_001
+
+
+def test_bundles_hold_no_lists_and_are_unpacked_a_few_at_a_time(spark):
+    rows = spark.range(20_000, numPartitions=1)
+    packed = bundles.bundled(rows.selectExpr("id * 8 AS cell_id", "string(id % 7) AS gene", "1D AS raw_count"))
+    assert {kind for _, kind in packed.dtypes} == {"bigint", "binary"}
+    pieces = list(bundles._pieces(packed.toArrow().to_batches(), 1000))
+    sizes = [len(bundles.entries_of(piece["entries"].to_pylist())[0]) for piece in pieces]
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000 + bundles.BLOCK_CELLS // 8
