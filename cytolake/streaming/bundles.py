@@ -28,6 +28,7 @@ ENTRY = np.dtype([("opens", "?"), ("place", "u1"), ("missing", "?"), ("raw_count
 _CONTENTS = ("names", "name_sizes", "entries")
 _BUNDLE_FIELDS = ", ".join(f"{name} binary" for name in _CONTENTS)
 _ROW_FIELDS = "place smallint, gene string, raw_count double"
+_MATRIX_FIELDS = "place smallint, genes array<string>, counts array<double>"
 
 
 def bundled(count_rows: DataFrame) -> DataFrame:
@@ -48,23 +49,52 @@ def bundled(count_rows: DataFrame) -> DataFrame:
     return placed.mapInArrow(pack, _extended(placed.select(keys), _BUNDLE_FIELDS))
 
 
-def unbundled(bundles: DataFrame, chosen: str) -> DataFrame:
-    """The count rows of those entries for which the binary column ``chosen`` has a byte of 1."""
+def unbundled(bundles: DataFrame, chosen: str, *, faulty_only: bool = False) -> DataFrame:
+    """The count rows of those entries for which the binary column ``chosen`` has a byte of 1.
+
+    With ``faulty_only``, only the rows whose count is null, not finite or negative.
+    """
     labels = bundles.drop(*_CONTENTS, chosen)
     keys, max_entries = labels.columns, ROWS_PER_PACKING
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches, max_entries):
-            entries, owners = entries_of(batch["entries"].to_pylist())
-            wanted = np.flatnonzero(np.frombuffer(b"".join(batch[chosen].to_pylist()), bool))
-            genes = genes_of(batch["names"].to_pylist(), batch["name_sizes"].to_pylist())
+            entries, owners, genes, wanted = _opened(batch, chosen)
+            if faulty_only:
+                wanted = wanted & ~(_is_finite(entries) & (entries["raw_count"] >= 0))
+            wanted = np.flatnonzero(wanted)
             genes, entries = genes.take(gene_positions(entries)[wanted]), entries[wanted]
             counts = pa.array(entries["raw_count"].copy(), mask=entries["missing"].copy())
             values = {"place": entries["place"].astype(np.int16), "gene": genes, "raw_count": counts}
             yield pa.record_batch({key: batch[key].take(owners[wanted]) for key in keys} | values)
 
-    rows = bundles.mapInArrow(unpack, _extended(labels, _ROW_FIELDS))
-    return rows.withColumn("cell_id", F.shiftleft("block", BLOCK_BITS) + F.col("place")).drop("block", "place")
+    return _with_cell_id(bundles.mapInArrow(unpack, _extended(labels, _ROW_FIELDS)))
+
+
+def matrix_rows(bundles: DataFrame, chosen: str, label: str) -> DataFrame:
+    """The finite positive counts among the ``chosen`` entries, as ``cell_id``, ``label``, ``genes`` and ``counts``.
+
+    Nothing is shuffled, so a cell has one row only as far as the bundles of its block lie together.
+    """
+    keys, max_entries = ["block", label], ROWS_PER_PACKING
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches, max_entries):
+            entries, owners, genes, wanted = _opened(batch, chosen)
+            wanted = np.flatnonzero(wanted & _is_finite(entries) & (entries["raw_count"] > 0))
+            cells = _groups(pa.table(batch), keys)[owners] * BLOCK_CELLS + entries["place"]
+            order = wanted[np.argsort(cells[wanted], kind="stable")]
+            bounds = np.flatnonzero(np.diff(cells[order], prepend=-1, append=-1)) if len(order) else np.zeros(1, int)
+            firsts, offsets = order[bounds[:-1]], bounds.astype(np.int32)
+            values = {
+                "place": entries["place"][firsts].astype(np.int16),
+                "genes": pa.ListArray.from_arrays(offsets, genes.take(gene_positions(entries)[order])),
+                "counts": pa.ListArray.from_arrays(offsets, entries["raw_count"][order]),
+            }
+            yield pa.record_batch({key: batch[key].take(owners[firsts]) for key in keys} | values)
+
+    rows = bundles.mapInArrow(regroup, _extended(bundles.select(keys), _MATRIX_FIELDS))
+    return _with_cell_id(rows).select("cell_id", label, "genes", "counts")
 
 
 def entries_of(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +117,20 @@ def gene_positions(entries: np.ndarray) -> np.ndarray:
     return np.cumsum(entries["opens"]) - 1
 
 
+def _opened(batch: pa.RecordBatch, chosen: str) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The entries of some bundles, the bundle of each, the genes, and which entries are chosen."""
+    genes = genes_of(batch["names"].to_pylist(), batch["name_sizes"].to_pylist())
+    return *entries_of(batch["entries"].to_pylist()), genes, np.frombuffer(b"".join(batch[chosen].to_pylist()), bool)
+
+
+def _is_finite(entries: np.ndarray) -> np.ndarray:
+    return ~entries["missing"] & np.isfinite(entries["raw_count"])
+
+
+def _with_cell_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell_id", F.shiftleft("block", BLOCK_BITS) + F.col("place")).drop("block", "place")
+
+
 def _extended(frame: DataFrame, fields: str) -> StructType:
     return StructType([*frame.schema, *StructType.fromDDL(fields)]).toNullable()
 
@@ -112,9 +156,7 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _packed(rows: pa.Table, keys: list[str]) -> pa.Table:
-    bundle, places = np.zeros(rows.num_rows, np.int64), rows["place"].to_numpy()
-    for key in keys:
-        bundle = _codes(pa.chunked_array([bundle * rows.num_rows + _codes(rows[key])]))
+    bundle, places = _groups(rows, keys), rows["place"].to_numpy()
     listing = bundle * rows.num_rows + _codes(rows["gene"])
     _, order = np.unique(listing * BLOCK_CELLS + places, return_index=True)
 
@@ -136,6 +178,14 @@ def _as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _groups(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    """A number below the table's length for each combination of the keys."""
+    group = np.zeros(rows.num_rows, np.int64)
+    for key in keys:
+        group = _codes(pa.chunked_array([group * rows.num_rows + _codes(rows[key])]))
+    return group
+
+
 def _codes(column: pa.ChunkedArray) -> np.ndarray:
     """A number below the column's length for each of its values, null included."""
     return np.asarray(column.combine_chunks().dictionary_encode("encode").indices, np.int64)

@@ -23,6 +23,11 @@ SEEN_SCHEMA = "genes binary, seen binary"
 
 def first_deliveries(count_rows: DataFrame) -> DataFrame:
     """The first row of a stream for each ``cell_id`` and ``gene``. In both, null is a value like any other."""
+    return unbundled(marked_deliveries(count_rows), "is_new").select(count_rows.columns)
+
+
+def marked_deliveries(count_rows: DataFrame) -> DataFrame:
+    """The bundles that hold those first rows, block by block. ``is_new`` has a byte of 1 for each of them."""
 
     def admit(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen, changed = SeenEntries(state.getOption), False
@@ -39,8 +44,7 @@ def first_deliveries(count_rows: DataFrame) -> DataFrame:
     bundles = bundled(count_rows)
     schema = StructType([*bundles.schema, StructField("is_new", BinaryType())])
     blocks = bundles.groupBy("block")
-    marked = blocks.applyInPandasWithState(admit, schema, SEEN_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return unbundled(marked, "is_new").select(count_rows.columns)
+    return blocks.applyInPandasWithState(admit, schema, SEEN_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 class SeenEntries:

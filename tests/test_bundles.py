@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytolake.streaming import bundles
+from tests.plans import exchanges, plan_of
 
 COUNT_ROWS = "cell_id long, source_file string, gene string, raw_count double"
 
@@ -51,3 +52,17 @@ def test_bundles_hold_no_lists_and_are_unpacked_a_few_at_a_time(spark):
     pieces = list(bundles._pieces(packed.toArrow().to_batches(), 1000))
     sizes = [len(bundles.entries_of(piece["entries"].to_pylist())[0]) for piece in pieces]
     assert sum(sizes) == 20_000 and max(sizes) <= 1000 + bundles.BLOCK_CELLS // 8
+
+
+def test_bundles_become_matrix_rows_and_faulty_rows_without_a_shuffle(table):
+    usable = [(5, "lane", "g", 1.0), (5, "lane", None, 2.0), (5, None, "h", 3.0), (None, "lane", "g", 4.0)]
+    faulty = [(-1, "lane", str(count), count) for count in (None, math.nan, math.inf, -math.inf, -1.0)]
+    packed = bundles.bundled(table(COUNT_ROWS, *usable, *faulty, (6, "lane", "g", -0.0)).coalesce(1))
+    packed = packed.selectExpr("*", f"unhex(repeat('01', int(length(entries) / {bundles.ENTRY.itemsize}))) AS chosen")
+    matrix = bundles.matrix_rows(packed, "chosen", "source_file")
+    assert exchanges(plan_of(matrix)) == []
+    found = {(cell, file): dict(zip(genes, counts)) for cell, file, genes, counts in matrix.collect()}
+    assert found == {(5, "lane"): {"g": 1.0, None: 2.0}, (5, None): {"h": 3.0}, (None, "lane"): {"g": 4.0}}
+    rest = bundles.unbundled(packed, "chosen", faulty_only=True).select("cell_id", "source_file", "gene", "raw_count")
+    assert sorted(repr(tuple(row)) for row in rest.collect()) == sorted(map(repr, faulty))
+    assert bundles.matrix_rows(packed.where("block = -1"), "chosen", "source_file").count() == 0
