@@ -13,7 +13,7 @@ from cytolake.plans.compare import pseudobulk
 from cytolake.plans.export import export_matrix_market
 from cytolake.plans.filtering import SNAPSHOT, filter_and_normalize
 from cytolake.plans.merge import store_inputs
-from cytolake.queries.normalization import PREPROCESS_LAYERS_SQL
+from cytolake.queries.normalization import PREPROCESS_LAYERS_SQL, preprocess_layers
 from cytolake.runtime import materialize
 from cytolake.sources.bucketing import bucket_count
 from cytolake.sources.dataset import Dataset, DatasetWriter
@@ -81,3 +81,10 @@ def test_no_stage_moves_the_matrix_to_its_cells(spark, odd_study, tmp_path, no_b
     assert sum("Bucketed: true" in plan and "SortMergeJoin" in plan for plan in written_plans) >= 7
     kept = entries(filtered[f"{SNAPSHOT}/rna/matrix"], "counts").toArrow()
     assert_same_rows(kept, run_sql(PREPROCESS_LAYERS_SQL, odd_study).drop_columns("norm_data"))
+
+
+def test_filtered_layers_are_stored_in_buckets_that_suit_their_cells(spark, odd_study, tmp_path, monkeypatch):
+    n_cells = StudyTables(spark, odd_study)["cells"].count()
+    monkeypatch.setattr("cytolake.sources.bucketing.CELLS_PER_BUCKET", n_cells / 9.5)
+    preprocess_layers(spark, odd_study, f"{tmp_path}/filtered")
+    assert Dataset.open(spark, f"{tmp_path}/filtered").n_buckets == 10
