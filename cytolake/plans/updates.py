@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.operators.matrix import build_matrix
+from cytolake.operators.count_pieces import opened
+from cytolake.operators.matrix import packed_matrix
 from cytolake.operators.merge import cell_totals, feature_table, name_cells
 from cytolake.operators.reports import MAX_FILES
 from cytolake.operators.tags import apply_calls, latest_calls
@@ -38,7 +39,7 @@ def apply_delivery(store: str, delivery: int, files: DataFrame, cells: DataFrame
         new_cells = materialize(name_cells(cells.join(F.broadcast(fresh.drop("delivery")), "source_file")))
         origins = new_cells.select("cell_id", "source_file", "input_no")
         dataset.replace_files("cells", new_cells, names)
-        dataset.replace_files("rna/matrix", build_matrix(count_rows, origins), names)
+        dataset.replace_files("rna/matrix", packed_matrix(count_rows, origins), names, opened)
         dataset.put(DELIVERIES, stored.join(fresh, "source_file", "left_anti").unionByName(fresh))
         dataset.notes["n_cells"] = dataset["cells"].count()
         if "rna/features" in dataset:

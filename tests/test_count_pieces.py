@@ -3,6 +3,7 @@
 import pytest
 
 from cytolake.operators.matrix import build_matrix
+from cytolake.plans.updates import apply_delivery
 from cytolake.sources.bucketing import materialize_bucketed
 from tests.plans import exchanges
 
@@ -31,3 +32,12 @@ def test_a_stored_matrix_is_shuffled_once_and_only_in_pieces(table, no_broadcast
     assert sorted(materialize_bucketed(matrix, 7).collect()) == [(1, ["a"], [2.0]), (2, [], [])]
     moves = [moved.columns for plan in written_plans for moved in exchanges(plan)]
     assert sorted(moves) == [["cell_id"], ["cell_id", "joined", "listed", "small", "exact"]]
+
+
+def test_a_delivery_is_gathered_by_file_before_it_is_opened(table, tmp_path, written_plans):
+    files = table("source_file string, input_no int", ("f", 1))
+    cells = table("cell_id long, source_file string, barcode string", (1, "f", "b"))
+    stored = apply_delivery(f"{tmp_path}/store", 1, files, cells, table(COUNT_ROWS, (1, "a", 2.0)))["rna/matrix"]
+    assert stored.columns == ["cell_id", "source_file", "input_no", "genes", "counts"]
+    assert stored.collect() == [(1, "f", 1, ["a"], [2.0])]
+    assert not any("genes" in moved.columns for plan in written_plans for moved in exchanges(plan))
