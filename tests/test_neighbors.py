@@ -251,3 +251,22 @@ def test_adjacent_tiles_share_their_guests(spark, monkeypatch):
     (weights,) = lists(wnn.modality_weights(as_points(spark, rna=rna, prot=prot), 14), "rna_weight")
     np.testing.assert_allclose(weights, brute_force.weighted_neighbors(rna, prot, 14, 30)[0], atol=1e-6)
     assert 0 < sum(n_seats) <= 8 * 2 * len(rna)
+
+
+def test_companions_stay_at_home_while_radii_are_tightened(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 60)
+    monkeypatch.setattr(neighbors, "MIN_TILES_TO_TIGHTEN", 0)
+    sizes, spread = [], neighbors.spread
+
+    def weighing(frame, *arguments):
+        if "companions" in frame.columns:
+            sizes.append(frame.selectExpr("sum(length(companions))").first()[0])
+        return spread(frame, *arguments)
+
+    monkeypatch.setattr(neighbors, "spread", weighing)
+    vectors, companions = np.random.default_rng(0).normal(size=(2, 500, 6))
+    found = neighbors.nearest_neighbors(as_points(spark, vector=vectors, companion=companions), 5)
+    ids, apart = lists(found, "neighbors", "companion_distances")
+    np.testing.assert_array_equal(ids, brute_force.nearest(vectors, 5)[0])
+    np.testing.assert_allclose(apart, np.linalg.norm(companions[ids] - companions[:, None], axis=2))
+    assert sizes[0] == 0 < sizes[-1]
