@@ -250,3 +250,14 @@ def test_batched_moves_raise_the_quality_and_refined_parts_are_connected(resolut
 def test_joint_sweep_covers_exactly_the_cells_with_both_vectors(spark, odd_study):
     clusters = atlas.wnn_cluster_sweep(spark, odd_study).toPandas()
     assert clusters.groupby("cluster_col").atlas_id.apply(sorted).tolist() == [list(range(-59, 54))] * 10
+
+
+def test_a_large_graph_is_clustered_in_pools_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 40)
+    monkeypatch.setattr(communities, "MAX_TASK_EDGES", 3000)
+    monkeypatch.setattr(communities, "N_POOLS", 4, raising=False)
+    tiled, weighted = both_graphs(spark, VECTORS)
+    stepped, step = [], graph.BlockGraph.step
+    monkeypatch.setattr(graph.BlockGraph, "step", lambda own, *given: stepped.append(own) or step(own, *given))
+    assert_good_communities(tiled, weighted)
+    assert stepped[0].n_blocks <= 4 and stepped[0].seats.count() < tiled.seats.count() / 2
