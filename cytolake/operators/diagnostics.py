@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytolake.runtime import lookup, materialize
+
 
 def clustering_quality(communities: DataFrame, edges: DataFrame) -> DataFrame:
     """Per clustering: its clusters, the largest one's share of the cells, and its modularity.
 
     Modularity is taken at the clustering's own resolution, and with the weights its method uses. Both
-    inputs are read several times. Each edge is joined once, to the labels of all clusterings.
+    inputs are read several times. Cells that all clusterings keep together are of one kind. Edges are summed by the
+    kinds of their ends, and only these sums meet the labels.
     """
     keys = ["cluster_col", "cluster"]
-    labels = communities.groupBy("id").agg(
-        F.expr("sort_array(collect_list(struct(cluster_col, cluster))) AS labels")
-    )
-    labelled = edges.join(labels.toDF("src", "near"), "src").join(labels.toDF("dst", "far"), "dst")
-    bundles = labelled.groupBy("near", "far").agg(F.expr("count(*) AS n_edges"), F.expr("sum(weight) AS weight"))
+    all_labels = F.expr("sort_array(collect_list(struct(cluster_col, cluster))) AS labels")
+    labels = materialize(communities.groupBy("id").agg(all_labels))
+    kinds = lookup(labels.groupBy("labels").agg(F.min("id").alias("kind")))
+    members = lookup(labels.join(kinds, "labels").select("id", "kind"))
+    typed = edges.join(members.toDF("src", "near_kind"), "src").join(members.toDF("dst", "far_kind"), "dst")
+    summed = typed.groupBy("near_kind", "far_kind").agg(F.expr("count(*) AS n_edges"), F.expr("sum(weight) AS weight"))
+    bundles = summed.join(kinds.toDF("near", "near_kind"), "near_kind").join(kinds.toDF("far", "far_kind"), "far_kind")
     ends = bundles.selectExpr("n_edges", "weight", "inline(arrays_zip(near, far))").selectExpr(
         "n_edges", "weight", "near = far AS inside", "inline(array(near, far))"
     )

@@ -16,6 +16,7 @@ from cytolake.queries import atlas
 from cytolake.runtime import materialize
 from tests import brute_force
 from tests.made_up import as_points, blobs
+from tests.plans import exchanges, plan_of
 
 VECTORS = blobs(1500, 10, 7)
 WITH_COPIES = np.vstack([VECTORS[:700], np.tile(VECTORS[0], (400, 1))])
@@ -261,3 +262,12 @@ def test_a_large_graph_is_clustered_in_pools_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(graph.BlockGraph, "step", lambda own, *given: stepped.append(own) or step(own, *given))
     assert_good_communities(tiled, weighted)
     assert stepped[0].n_blocks <= 4 and stepped[0].seats.count() < tiled.seats.count() / 2
+
+
+def test_edges_are_summed_without_their_labels(table, no_broadcasts):
+    columns = "id long, cluster_col string, cluster_type string, resolution double, cluster string, cluster_size long"
+    found = table(columns, *[(node, "leiden_1.0", "leiden", 1.0, str(node // 2), 2) for node in range(4)])
+    edges = table("src long, dst long, weight double", (0, 1, 2.0), (1, 2, 1.0), (2, 3, 2.0))
+    quality = clustering_quality(found, edges)
+    assert not any({"dst", "near"} <= set(moved.columns) for moved in exchanges(plan_of(quality)))
+    assert quality.first().modularity == pytest.approx(0.3)
