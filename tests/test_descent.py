@@ -71,3 +71,19 @@ def test_ten_times_the_points_take_about_ten_times_the_pairs():
         return lists.n_compared
 
     assert n_compared(10 * descent.MIN_REGION_SIZE) < 15 * n_compared(descent.MIN_REGION_SIZE)
+
+
+def test_adjacent_tiles_share_their_guests_and_keep_their_own_numbers(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIZE", 30)
+    monkeypatch.setattr(descent, "N_POOLS", 4, raising=False)
+    hosts, spread = [], descent.spread
+
+    def counting(seated, block, n_blocks):
+        hosts.append(seated.select(block).distinct().count())
+        return spread(seated, block, n_blocks)
+
+    monkeypatch.setattr(descent, "spread", counting)
+    vectors = blobs(1200, 8, 4)
+    found = descent.approximate_neighbors(as_points(spark, vector=vectors), 14)
+    assert max(hosts) < found.select("tile").distinct().count() / 4
+    assert recall(found, vectors, 14) >= 0.95
