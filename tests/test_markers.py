@@ -101,3 +101,17 @@ def test_marker_csv_keeps_text_and_order_and_is_replaced_whole(spark, table, tmp
 
     write_marker_csv(table(schema), str(path))
     assert read_marker_csv(spark, str(path)).count() == 0
+
+
+def test_values_are_shuffled_in_packed_pieces_and_ranked_across_them(spark, table, written_plans):
+    counts = np.random.default_rng(1).poisson([9, 2, 0.3], (200, 3)).astype(float)
+    clusters = pd.Series(np.resize(list("abc"), 200))
+    cells = table("cell_id bigint, leiden string", *clusters.items())
+    matrix = materialize(log_normalize(as_matrix(spark, counts)).repartition(5))
+    written_plans.clear()
+    result = materialize(markers.compare_clusters(matrix, genes_of(matrix), cells, ["leiden"])).collect()
+
+    moves = [moved.columns for plan in written_plans for moved in exchanges(plan) if "norm_data" in moved.columns]
+    assert moves == [["gene", "kinds", "norm_data", "covered"]]
+    ranks = pd.DataFrame(brute_force.log_normalize(counts)).rank().groupby(clusters).sum()
+    assert {(row.cluster, int(row.gene[1:])): row.rank_sum for row in result} == ranks.stack().to_dict()
