@@ -13,6 +13,7 @@ from cytolake.queries.qc import QC_CELL_METRICS_SQL, qc_thresholds_approximate
 from cytolake.queries.reports import qc_quartiles_approximate
 from tests.compare import run_sql
 from tests.made_up import as_matrix
+from tests.plans import plan_of
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 COUNT_ROWS = "cell_id bigint, gene string, raw_count double"
@@ -166,3 +167,16 @@ def test_size_estimates_ignore_repeats_and_row_order(spark):
     rows = rows.selectExpr("id AS cell_id", "'f' AS source_file", "string(id % 5000) AS gene", "1d AS raw_count")
     once, twice = (estimate_sizes(frame).drop("n_rows") for frame in (rows, rows.union(rows).repartition(30)))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_all_gene_groups_are_summed_from_one_pass_over_a_row(table):
+    genes = ["mt-1", "MTOR", "RPS3", "rpl4", "HBP1", "HBB", None, "", "x-MT-"]
+    rows = (1, genes, [2.0**place for place in range(len(genes))]), (2, [], [])
+    matrix = table("cell_id long, genes array<string>, counts array<double>", *rows).repartition(1)
+    metrics = qc.cell_metrics(matrix).selectExpr("total_counts_mt", "total_counts_ribo", "total_counts_hb")
+    assert sum(plan_of(metrics).count(f"{call}(genes#") for call in ("arrays_zip", "zip_with")) == 1
+    assert metrics.collect() == [(1, 12, 32), (0, 0, 0)]
+
+    overlapping = qc.cell_metrics(matrix, {"m": "MT", "either": "x|mt-"})
+    assert overlapping.select("total_counts_m", "total_counts_either").first() == (3, 257)
+    assert qc.cell_metrics(matrix, {}).first().total_counts == 511
