@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -109,3 +110,22 @@ def test_example_configuration_shows_the_defaults(spark):
 def test_bad_configuration_is_refused(change, message):
     with pytest.raises(ValueError, match=message):
         from_mapping(StudyConfig, {"inputs": ["a.counts"], "annotation": ANNOTATION, **change})
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_shuffle_files_are_freed_as_soon_as_their_table_is_stored(spark):
+    earlier = shuffle_files(spark)
+    with runtime.scratch_scope(spark):
+        with runtime.scratch_scope(spark):
+            pass
+        stored = runtime.materialize(spark.range(1000).repartition(3, "id"))
+        deadline = time.monotonic() + 5
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files(spark) - earlier
+        assert sorted(stored.collect()) == list(zip(range(1000)))
+    assert spark.conf.get(runtime.SHUFFLE_CLEANUP, None) is None
