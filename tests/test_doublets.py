@@ -9,6 +9,7 @@ from cytolake.operators import doublets, tiling
 from cytolake.queries.qc import doublet_scores
 from tests import brute_force
 from tests.made_up import as_matrix, typed_counts
+from tests.plans import exchanges
 
 N_SINGLETS, N_PLANTED = 540, 60
 
@@ -97,3 +98,10 @@ def test_scores_single_out_multiplet_tags_and_call_few_cells(spark, large_study)
     tags = pd.read_parquet(f"{large_study}/cells.parquet").set_index("cell_id").sample_name[large.cell_id]
     multiplet = tags.str.contains("multiplet", case=False, na=False).to_numpy()
     assert brute_force.roc_area(large.doublet_score.to_numpy(), multiplet) >= 0.9
+
+
+def test_only_the_counts_of_a_files_panel_are_shuffled_to_its_shards(matrix, written_plans):
+    config = DoubletConfig(n_genes=10, n_components=5)
+    assert doublets._embed(matrix, doublets._plan_shards(matrix), config).count() == 3 * (N_SINGLETS + N_PLANTED + 120)
+    to_shards = [moved.columns for plan in written_plans for moved in exchanges(plan) if "shard" in moved.columns]
+    assert any("counts" in columns for columns in to_shards) and not any("genes" in columns for columns in to_shards)
