@@ -271,3 +271,14 @@ def test_edges_are_summed_without_their_labels(table, no_broadcasts):
     quality = clustering_quality(found, edges)
     assert not any({"dst", "near"} <= set(moved.columns) for moved in exchanges(plan_of(quality)))
     assert quality.first().modularity == pytest.approx(0.3)
+
+
+@pytest.mark.parametrize("method", ["leiden", "louvain"])
+def test_blocks_shrink_a_large_graph_enough_to_need_no_further_level(spark, monkeypatch, method):
+    monkeypatch.setattr(communities, "MAX_TASK_EDGES", 400)
+    monkeypatch.setattr(communities, "N_POOLS", 3)
+    sheet, weighted = both_graphs(spark, np.random.default_rng(0).uniform(size=(4000, 3)) * [4, 4, 1])
+    upper_level = Mock(wraps=communities._cut_into_blocks)
+    monkeypatch.setattr(communities, "_cut_into_blocks", upper_level)
+    assert_good_communities(sheet, weighted, [communities.Clustering(method, 1.0)])
+    assert not upper_level.called
