@@ -6,6 +6,7 @@ from cytolake.operators.graph import connectivities
 from cytolake.runtime import materialize
 from tests import brute_force
 from tests.made_up import as_points, blobs
+from tests.plans import plan_of
 
 
 def lists(found, *names):
@@ -270,3 +271,12 @@ def test_companions_stay_at_home_while_radii_are_tightened(spark, monkeypatch):
     np.testing.assert_array_equal(ids, brute_force.nearest(vectors, 5)[0])
     np.testing.assert_allclose(apart, np.linalg.norm(companions[ids] - companions[:, None], axis=2))
     assert sizes[0] == 0 < sizes[-1]
+
+
+def test_pooling_keeps_a_candidates_best_place_and_lists_the_ids_once_per_cell(table):
+    lists = (0, [7, 5, 9], [0.9, 0.5, 0.1]), (1, [5, 7, 3], [0.95, 0.9, 0.1])
+    rows = [(1, space, 0, [0.5], ids, similarities, 3, 0.1) for space, ids, similarities in lists]
+    shortlists = table(wnn.SHORTLIST_SCHEMA, *rows)
+    assert "array_position(pooled" not in plan_of(wnn._pooled(shortlists, 3))
+    assert wnn._pooled(shortlists, 3).first().best == [(-0.95, 5), (-0.9, 7), (-0.1, 3)]
+    assert [found.id for found in wnn._pooled(shortlists, 9).first().best] == [5, 7, 3, 9]
