@@ -2,10 +2,11 @@
 
 import pytest
 
+from cytolake.operators.count_pieces import join_cells
 from cytolake.operators.matrix import build_matrix
 from cytolake.plans.updates import apply_delivery
 from cytolake.sources.bucketing import materialize_bucketed
-from tests.plans import exchanges
+from tests.plans import exchanges, plan_of
 
 COUNT_ROWS = "cell_id long, gene string, raw_count double"
 
@@ -41,3 +42,19 @@ def test_a_delivery_is_gathered_by_file_before_it_is_opened(table, tmp_path, wri
     assert stored.columns == ["cell_id", "source_file", "input_no", "genes", "counts"]
     assert stored.collect() == [(1, "f", 1, ["a"], [2.0])]
     assert not any("genes" in moved.columns for plan in written_plans for moved in exchanges(plan))
+
+
+def test_counts_meet_a_large_cell_table_in_pieces_and_keep_every_row(table, no_broadcasts):
+    # Made-up entries: repeated, unusable, or unfit for the compact forms.
+    counts = (2.0, 2.0, 0.5, 32768.0, -0.0, -1.0, None, float("nan"), float("inf"))
+    owned = [(1, "a", 3.0), (1, "a", 3.0), (1, "", 1.0)]
+    owned += [(2, gene, count) for gene in ("a", "a\tb", None) for count in counts]
+    cells = [(1, "f"), (1, "g"), (2, None), (3, "f"), (None, "f")]
+    rows = table(COUNT_ROWS, *owned, (None, "a", 1.0), (9, "a", 1.0))
+    joined = join_cells(rows, table("cell_id long, source_file string", *cells))
+    assert sorted(moved.columns for moved in exchanges(plan_of(joined))) == [
+        ["cell_id", "_piece"],
+        ["cell_id", "source_file"],
+    ]
+    expected = [(*row, name) for row in owned for cell, name in cells if cell == row[0]]
+    assert sorted(repr(tuple(row)) for row in joined.collect()) == sorted(map(repr, expected))
