@@ -2,7 +2,7 @@
 
 import pytest
 
-from cytolake.operators import graph, layout
+from cytolake.operators import communities, graph, layout
 from cytolake.operators.neighbors import nearest_neighbors
 from cytolake.runtime import materialize
 from tests.failures import losing_shuffles
@@ -32,3 +32,9 @@ def test_held_edges_outlast_lost_shuffle_output(spark, blocks):
     expected = sorted(layout.umap_layout(blocks).collect())
     with losing_shuffles(spark):
         assert sorted(layout.umap_layout(blocks).collect()) == expected
+
+
+def test_clustering_shuffles_the_edges_once_for_all_iterations(blocks, written_plans):
+    assert communities.find_communities(blocks, [communities.Clustering("louvain", 1.0)]).count() == blocks.n_nodes
+    steps = [plan for plan in written_plans if edge_shuffles([plan])]
+    assert len(steps) == communities.ITERATIONS and edge_shuffles(steps) == edge_shuffles(steps[:1])
